@@ -1,0 +1,77 @@
+"""The pointer file that says which Parquet folders make up a table right now.
+
+Plain Parquet cannot be overwritten safely, so every write goes to a new folder, and becomes
+visible when the next numbered pointer file appears. A table has one writer at a time.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Mapping
+from dataclasses import asdict, dataclass, field, replace
+from typing import NamedTuple
+
+from runsheet.sources.files import Files
+
+
+class Load(NamedTuple):
+    """One delivery from a source whose numbers only grow. A table takes each load once."""
+
+    source: str
+    number: int
+
+
+@dataclass(frozen=True)
+class Receipt:
+    """What a load did to a table. The times are ISO 8601 instants."""
+
+    load_number: int
+    rows_before: int
+    rows_inserted: int
+    rows_changed: int
+    rows_after: int
+    started_at: str
+    finished_at: str
+
+
+@dataclass(frozen=True)
+class Part:
+    """A Parquet folder, relative to the table's own unless adopted. No month means any month."""
+
+    path: str
+    month: int | None = None
+    adopted: bool = False
+
+
+@dataclass(frozen=True)
+class Snapshot:
+    """A table at one moment. Version 0 is a table that does not exist yet."""
+
+    version: int = 0
+    schema: dict | None = None
+    parts: tuple[Part, ...] = ()
+    highest_key: int | None = None
+    last_loads: Mapping[str, int] = field(default_factory=dict)
+    receipts: Mapping[str, Receipt] = field(default_factory=dict)
+
+    def has_taken(self, load: Load | None) -> bool:
+        """Whether this load, or a later one from the same source, is already in the table."""
+        return load is not None and self.last_loads.get(load.source, -1) >= load.number
+
+
+def read_snapshot(files: Files, home: str) -> Snapshot:
+    """The newest snapshot of the table kept in the folder ``home``."""
+    name = files.last_name(f"{home}/snapshots/*.json")
+    if name is None:
+        return Snapshot()
+    saved = json.loads(files.read_text(f"{home}/snapshots/{name}"))
+    saved["parts"] = tuple(Part(**part) for part in saved["parts"])
+    saved["receipts"] = {source: Receipt(**each) for source, each in saved["receipts"].items()}
+    return Snapshot(**saved)
+
+
+def publish_snapshot(files: Files, home: str, edited: Snapshot) -> None:
+    """Publish an edited snapshot as the next version; fails if that version exists already."""
+    snapshot = replace(edited, version=edited.version + 1)
+    path = f"{home}/snapshots/{snapshot.version:010d}.json"
+    files.create_text(path, json.dumps(asdict(snapshot)))
