@@ -11,7 +11,6 @@ from runsheet.mart.star import readings
 from runsheet.mart.treatments import PROCEDURES, newest_treatments
 from runsheet.mart.vitals import IS_KEYED_SET
 from runsheet.operators.graph import count_companions
-from runsheet.operators.reshape import stack
 from runsheet.operators.timeline import nearest_in_time
 from runsheet.sources.scratch import Scratch
 
@@ -51,15 +50,19 @@ def surrounding_readings(
     observations = readings(measurements, vital_types, codes).selectExpr(
         "pcr_number", "vital_type_code", "vital_taken_time AS time", "value_numeric AS value"
     )
-    series = {code: f"vital_type_code = {literal(code)}" for code in codes}
-    matched = nearest_in_time(events.distinct(), observations, ["pcr_number"], series, reach_seconds)
-    cells = [(side, part) for side in ("before", "after") for part in ("time", "value")]
-    return stack(
-        matched,
-        ["pcr_number", "procedure_code", "time AS procedure_time"],
-        ["vital_type_code", *(f"{side}_{part}" for side, part in cells)],
-        [(literal(code), *(f"{code}_{side}.{part}" for side, part in cells)) for code in codes],
-    ).where("before_time IS NOT NULL OR after_time IS NOT NULL")
+    each_type = f"explode(array({', '.join(map(literal, codes))})) AS vital_type_code"
+    asked = events.distinct().selectExpr("*", each_type)
+    matched = nearest_in_time(asked, observations, ["pcr_number", "vital_type_code"], reach_seconds)
+    return matched.where("before IS NOT NULL OR after IS NOT NULL").selectExpr(
+        "pcr_number",
+        "procedure_code",
+        "time AS procedure_time",
+        "vital_type_code",
+        "before.time AS before_time",
+        "before.value AS before_value",
+        "after.time AS after_time",
+        "after.value AS after_value",
+    )
 
 
 def provider_scorecard(

@@ -1,4 +1,4 @@
-"""Clinical measures and reviews, each run on a folder of plain tables."""
+"""Clinical measures and reviews, each run on a folder of tables."""
 
 from collections.abc import Mapping
 

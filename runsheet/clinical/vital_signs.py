@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from runsheet.functions.coma_scale import COMPONENTS
 from runsheet.functions.sketches import approximate_percentiles, distinct_sketch
 from runsheet.functions.syntax import exprs, first_match, literal, mapped
-from runsheet.functions.times import date_of, month_of, seconds_between
+from runsheet.functions.times import date_of, hour_start, month_of, seconds_between
 from runsheet.mart.star import readings, with_type_code
 
 # The lowest and highest possible value of each type that has limits.
@@ -83,18 +83,18 @@ def implausible_readings(
 def trends(measurements: DataFrame, vital_types: DataFrame) -> DataFrame:
     """How each numeric sign moved over each report, with the longest gap between readings.
 
-    Each day of a series is summarised on its own; the summaries then supply the gaps between days.
+    Each hour of a series is summarised on its own, and the summaries supply the gaps between.
     """
     series = ["pcr_number", "vital_type_code"]
     spans = readings(measurements, vital_types).selectExpr(
         *series,
-        f"{date_of('vital_taken_time')} AS day",
+        f"{hour_start('vital_taken_time')} AS hour",
         "1L AS readings",
         *(f"vital_taken_time AS {end}_time" for end in ("first", "last")),
         *(f"value_numeric AS {kind}_value" for kind in ("first", "last", "min", "max")),
         "bigint(NULL) AS longest_gap_seconds",
     )
-    return _join_spans(_join_spans(spans, [*series, "day"]), series)
+    return _join_spans(_join_spans(spans, [*series, "hour"]), series)
 
 
 def wide_sets(measurements: DataFrame, vital_types: DataFrame) -> DataFrame:

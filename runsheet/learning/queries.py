@@ -1,4 +1,4 @@
-"""Models, each trained and applied on a folder of plain tables."""
+"""Models, each trained and applied on a folder of tables."""
 
 from datetime import date
 

@@ -20,7 +20,7 @@ from runsheet.model.mart import (
 )
 from runsheet.operators.merge import IS_UPDATE, insert_missing, upsert, upsert_coalesce
 from runsheet.operators.reshape import stack
-from runsheet.sources.tables import literal_rows
+from runsheet.sources.literals import literal_rows
 
 UNKNOWN = literal(UNKNOWN_CODE)
 

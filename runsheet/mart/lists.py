@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from runsheet.functions.text import list_items, non_blank, split_list
 from runsheet.mart.incidents import newest_versions
 from runsheet.mart.treatments import PROCEDURES, newest_treatments
+from runsheet.mart.vitals import IS_KEYED_SET
 from runsheet.operators.reshape import explode_list
 
 COMPLICATION_DELIMITERS = "|;,"
@@ -36,6 +37,13 @@ def complications(procedures: DataFrame) -> DataFrame:
     )
 
 
+def coma_qualifiers(vitals: DataFrame) -> DataFrame:
+    """One row per item in the coma-scale qualifier list of each keyed vital set, repeats dropped."""
+    keep = ["pcr_number", "vital_taken_time"]
+    items = explode_list(vitals.where(IS_KEYED_SET), keep, "gcs_qualifier_list", "qualifier")
+    return items.drop("item_position").distinct()
+
+
 def paired_impressions(reports: DataFrame) -> DataFrame:
     """Secondary impression codes and descriptions, paired by their place in the two lists."""
     codes, descriptions = (

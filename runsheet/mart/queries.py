@@ -1,4 +1,4 @@
-"""Row-level transformations, each run on a folder of plain tables."""
+"""Row-level transformations, each run on a folder of tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,8 +7,7 @@ from runsheet.mart.treatments import deidentify
 from runsheet.mart.vitals import score_coma_texts, unpivot_measurements
 from runsheet.model.mart import FACT_INCIDENT
 from runsheet.model.stage import PROCEDURES_STG, VITALS_STG
-from runsheet.sources.tables import read_table
-from runsheet.sources.warehouse import Warehouse
+from runsheet.sources.tables import read_table, sandbox
 
 EXAMPLE_SALT = "example-salt:"
 PROCEDURE_IDENTIFIERS = {
@@ -27,6 +26,11 @@ def unpivot_vitals(spark: SparkSession, folder: str) -> DataFrame:
     return unpivot_measurements(read_table(spark, folder, VITALS_STG))
 
 
+def coma_qualifiers(spark: SparkSession, folder: str) -> DataFrame:
+    """List what hindered each staged coma assessment, such as sedation, one factor per row."""
+    return lists.coma_qualifiers(read_table(spark, folder, VITALS_STG))
+
+
 def procedure_complications(spark: SparkSession, folder: str) -> DataFrame:
     """List each procedure's complications, whichever delimiter the export used."""
     return lists.complications(read_table(spark, folder, PROCEDURES_STG))
@@ -43,4 +47,4 @@ def deidentify_procedures(spark: SparkSession, folder: str, salt: str = EXAMPLE_
     Pass a secret ``salt`` for real data: ids are short enough to guess from a known one.
     """
     shareable = deidentify(read_table(spark, folder, PROCEDURES_STG), PROCEDURE_IDENTIFIERS, salt)
-    return Warehouse.sandbox(spark, folder).publish_result("shared", "procedures", shareable)
+    return sandbox(spark, folder).publish_result("shared", "procedures", shareable)

@@ -35,7 +35,8 @@ _COMA_WORDS = {
 }
 
 
-def _coma_score(column: str, corrected: bool) -> str:
+def coma_score(column: str, corrected: bool) -> str:
+    """The classic or corrected score of a coma-scale text."""
     words = _COMA_WORDS[column]
     if corrected:
         words = [rf"(^|[^\pL\p{{Nd}}_])({word.replace('extend', 'exten')})" for word in words]
@@ -55,7 +56,7 @@ def measurements(corrected: bool = False) -> str:
     for field in VITALS_STG.fields[3:-1]:
         name, number, text = field.name, "NULL", f'"{field.name}"'
         if name in _COMA_WORDS:
-            number = _coma_score(name, corrected)
+            number = coma_score(name, corrected)
         elif field.type_name == "int":
             number = text
         elif name == "obtained_prior_care":
@@ -100,11 +101,17 @@ CREW_MEMBERS = f"""
 
 COMA_SCORES_SQL = f"""
     SELECT pcr_number, vital_taken_time, gcs_eye, gcs_verbal, gcs_motor,
-           {", ".join(f"{_coma_score(c, False)} AS {c[4:]}_score" for c in _COMA_WORDS)}
+           {", ".join(f"{coma_score(c, False)} AS {c[4:]}_score" for c in _COMA_WORDS)}
     FROM vitals_stg WHERE pcr_number IS NOT NULL AND vital_taken_time IS NOT NULL"""
 
 MEASUREMENTS_SQL = f"SELECT * EXCLUDE (export_date) FROM ({measurements()})"
 
+COMA_QUALIFIERS_SQL = """
+    SELECT DISTINCT * FROM (
+        SELECT pcr_number, vital_taken_time,
+               trim(unnest(string_split(gcs_qualifier_list, '|')), ' ') AS qualifier FROM vitals_stg)
+    WHERE pcr_number IS NOT NULL AND vital_taken_time IS NOT NULL AND qualifier != ''"""
+
 COMPLICATIONS_SQL = f"""
     SELECT pcr_number, procedure_code, procedure_time,
            row_number() OVER (PARTITION BY pcr_number, procedure_code, procedure_time

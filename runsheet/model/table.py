@@ -30,6 +30,12 @@ class Field:
     nemsis_element: str | None = None
     default: object = None
 
+    @classmethod
+    def of(cls, column: T.StructField) -> Field:
+        """The field that a Spark column stands for, with any documentation that it carries."""
+        notes = column.metadata
+        return cls(column.name, column.dataType, notes.get("comment"), notes.get("nemsis_element"))
+
     @property
     def type_name(self) -> str:
         return self.type.simpleString()
@@ -96,7 +102,7 @@ class Table:
     @classmethod
     def for_rows(cls, zone: str, name: str, rows: DataFrame) -> Table:
         """A table without constraints that has the columns of ``rows``."""
-        return cls(zone, name, tuple(Field(f.name, f.dataType) for f in rows.schema))
+        return cls(zone, name, tuple(map(Field.of, rows.schema)))
 
     @property
     def columns(self) -> list[str]:
@@ -112,5 +118,6 @@ class Table:
         return tuple(by_name[name] for name in names)
 
     def widened(self, *fields: Field) -> Table:
-        """The same table with further columns, which are null in rows written without them."""
-        return replace(self, fields=self.fields + fields)
+        """The same table with the fields that it lacks, null in rows written without them."""
+        further = tuple(field for field in fields if field.name not in self.columns)
+        return replace(self, fields=self.fields + further)

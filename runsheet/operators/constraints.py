@@ -1,29 +1,39 @@
 """The checks that a database would enforce and Parquet files do not."""
 
-from collections.abc import Mapping, Sequence
-from typing import NamedTuple
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
 from runsheet.functions.syntax import exprs, first_match, literal
-from runsheet.model.table import TEXT, ForeignKey, Rule, Table
-from runsheet.operators.joins import key_bytes, look_up
-from runsheet.operators.merge import IS_UPDATE
+from runsheet.model.table import ForeignKey, Rule, Table
+from runsheet.operators.joins import look_up
 from runsheet.operators.reshape import stack
 
+PROBLEM = "_problem"
+
+Reader = Callable[[Table], DataFrame]
+
 
 class ConstraintError(ValueError):
     """Rows about to be published break a constraint of their table."""
 
 
-class Audit(NamedTuple):
-    """What a set of changes amounts to. ``problem`` names a broken constraint, if there is one."""
+def with_problems(rows: DataFrame, table: Table, read: Reader) -> DataFrame:
+    """Add ``PROBLEM``, which names the first of the table's constraints that a row breaks.
 
-    inserted: int
-    updated: int
-    updated_key_bytes: int
-    highest_key: int
-    problem: str | None
+    Rows that come from a merge are already partitioned by their key, so testing that it is
+    unique costs them no shuffle.
+    """
+    problems = {f"{rule.column} breaks {rule.name}": rule.is_broken for rule in table.rules}
+    for key in filter(None, [", ".join(table.key), table.surrogate]):
+        problems[f"({key}) is not unique"] = f"count(*) OVER (PARTITION BY {key}) > 1"
+    dimensions = {each: read(each) for each in {key.dimension for key in table.foreign_keys}}
+    for foreign_key in table.foreign_keys:
+        dimension = foreign_key.dimension
+        rows, is_dangling = _mark_members(rows, foreign_key, dimensions[dimension])
+        problems[f"{foreign_key.column} names no member of {dimension.name}"] = is_dangling
+    first_problem = first_match((test, literal(problem)) for problem, test in problems.items())
+    return rows.selectExpr("*", f"string({first_problem}) AS {PROBLEM}")
 
 
 def broken_rules(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -68,39 +78,7 @@ def key_usage(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 def dangling_rows(rows: DataFrame, foreign_key: ForeignKey, dimension: DataFrame) -> DataFrame:
     """The rows whose foreign key names no member. A null key passes."""
     marked, is_dangling = _mark_members(rows, foreign_key, dimension)
-    return marked.where(is_dangling).select(*rows.columns)
-
-
-def audit_changes(changes: DataFrame, table: Table, dimensions: Mapping[str, DataFrame]) -> Audit:
-    """Count the changes and test them against all of the table's constraints, in one query."""
-    failures = {f"{rule.column} breaks {rule.name}": rule.is_broken for rule in table.rules}
-    for foreign_key in table.foreign_keys:
-        name = foreign_key.dimension.name
-        changes, is_dangling = _mark_members(changes, foreign_key, dimensions[name])
-        failures[f"{foreign_key.column} names no member of {name}"] = is_dangling
-
-    first_failure = first_match([(test, str(n)) for n, test in enumerate(failures.values())], "-1")
-    per_key = changes.groupBy(*table.key).agg(
-        *exprs(
-            "count(*) AS copies",
-            f"max({first_failure}) AS failure",
-            f"max({IS_UPDATE}) AS is_update",
-            f"max({table.surrogate or 0}) AS surrogate",
-        )
-    )
-    text_key = [field.name for field in table.pick(*table.key) if field.type == TEXT]
-    shares_surrogate = "count(DISTINCT surrogate) < count(*)" if table.surrogate else "false"
-    problems = [(f"max(failure) = {n}", literal(problem)) for n, problem in enumerate(failures)]
-    problems.append(("max(copies) > 1", literal(f"({', '.join(table.key)}) is not unique")))
-    problems.append((shares_surrogate, literal(f"{table.surrogate} is not unique")))
-    [totals] = per_key.selectExpr(
-        "count_if(NOT is_update)",
-        "count_if(is_update)",
-        f"coalesce(sum(IF(is_update, {key_bytes(text_key)}, 0)), 0)",
-        "coalesce(max(surrogate), 0)",
-        first_match(problems),
-    ).collect()
-    return Audit(*totals)
+    return marked.where(is_dangling).drop(marked.columns[-1])
 
 
 def _mark_members(

@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterator
 from itertools import count
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from runsheet.functions.syntax import exprs
@@ -14,6 +14,8 @@ from runsheet.sources.scratch import Scratch
 
 EDGES_PER_CHUNK = 1_000_000
 
+Batches = Iterator[pa.RecordBatch]
+
 
 def connected_components(
     edges: DataFrame, scratch: Scratch, edges_per_chunk: int = EDGES_PER_CHUNK
@@ -26,12 +28,11 @@ def connected_components(
     only edges lead to themselves are left out.
     """
     merges = []
-    edges = edges.where("a != b")
+    edges = scratch.keep(edges.where("a != b").distinct())
     for seed in count():
         both_ways = stack(edges, [], ["a", "b"], [("a", "b"), ("b", "a")]).hint("rebalance", "a")
-        seen = both_ways.mapInPandas(
-            _chunk_roots(seed, edges_per_chunk), "node STRING, root STRING, rank BIGINT"
-        )
+        ranked = both_ways.selectExpr("*", *(f"xxhash64({n}, {seed}) AS {n}_rank" for n in "ab"))
+        seen = ranked.mapInArrow(_chunk_roots(edges_per_chunk), "node STRING, root STRING, rank LONG")
         lowest = seen.groupBy("node").agg(*exprs("min(struct(rank, root)).root AS component"))
         merged = scratch.keep(lowest)
         merges.append(merged)
@@ -53,14 +54,14 @@ def connected_components(
 def count_companions(groups: DataFrame) -> DataFrame:
     """For each ``member`` of the arrays ``members``, count the others it shares a group with.
 
-    Repeats of a group are dropped first. A member's largest group is then counted by its size
-    alone, so one huge group is never paired off. Only the rest of its groups are searched, for
-    companions who are not in that largest one.
+    Each group should be given once. A member's largest group is counted by its size alone, so
+    one huge group is never paired off. Only the rest of its groups are searched, for companions
+    who are not in that largest one.
     """
-    distinct = groups.selectExpr("sort_array(members) AS members").distinct()
-    seats = distinct.selectExpr("members", "unhex(sha2(to_json(members), 256)) AS team").selectExpr(
-        "team", "array_size(members) AS size", "explode(members) AS member"
+    teams = groups.selectExpr(
+        "members", "unhex(sha2(to_json(members), 256)) AS team", "array_size(members) AS size"
     )
+    seats = teams.selectExpr("team", "size", "explode(members) AS member")
     homes = (
         seats.groupBy("member")
         .agg(*exprs("max(struct(size, team)) AS largest"))
@@ -81,35 +82,36 @@ def count_companions(groups: DataFrame) -> DataFrame:
     )
 
 
-def _chunk_roots(
-    seed: int, edges_per_chunk: int
-) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+def _chunk_roots(edges_per_chunk: int) -> Callable[[Batches], Batches]:
     """A task that finds each node's lowest-ranked relative among the edges of a chunk.
 
     The functions are nested so that they are shipped whole and executors need not import them.
     """
 
-    def roots(edges: pd.DataFrame) -> pd.DataFrame:
-        codes, nodes = pd.factorize(np.concatenate([edges.a.to_numpy(), edges.b.to_numpy()]))
-        ranks = pd.util.hash_array(nodes, hash_key=f"{seed:016d}").view(np.int64)
+    def roots(chunk: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        edges = pa.Table.from_batches(chunk)
+        ends = pa.concat_arrays(edges["a"].chunks + edges["b"].chunks).dictionary_encode()
+        codes = ends.indices.to_numpy()
+        ranks = np.empty(len(ends.dictionary), np.int64)
+        ranks[codes] = np.concatenate([edges["a_rank"], edges["b_rank"]])
         by_rank = np.argsort(ranks)
         a, b = np.argsort(by_rank)[codes].reshape(2, -1)
-        root = np.arange(len(nodes))
+        root = np.arange(len(ranks))
         while (root[a] != root[b]).any():
             np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
             while (root != root[root]).any():
                 root = root[root]
-        nodes, ranks = nodes[by_rank], ranks[by_rank]
-        return pd.DataFrame({"node": nodes, "root": nodes[root], "rank": ranks[root]})
+        nodes, ranks = ends.dictionary.take(by_rank), ranks[by_rank]
+        return pa.table({"node": nodes, "root": nodes.take(root), "rank": ranks[root]}).to_batches()
 
-    def task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        chunk: list[pd.DataFrame] = []
+    def task(batches: Batches) -> Batches:
+        chunk = []
         for batch in batches:
             chunk.append(batch)
             if sum(map(len, chunk)) >= edges_per_chunk:
-                yield roots(pd.concat(chunk))
+                yield from roots(chunk)
                 chunk = []
         if chunk:
-            yield roots(pd.concat(chunk))
+            yield from roots(chunk)
 
     return task

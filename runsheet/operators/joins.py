@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_LIMIT_BYTES = 128 << 20
+BROADCAST_LIMIT_BYTES = 64 << 20
 _HASH_ENTRY_BYTES = 64
 
 

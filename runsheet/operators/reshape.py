@@ -4,6 +4,7 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from runsheet.functions.syntax import literal
 from runsheet.functions.text import list_items
@@ -30,13 +31,13 @@ def explode_list(
 def conform(rows: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """Exactly the given fields, in order. Absent columns get their default; nulls stay null."""
     present = set(rows.columns)
-    return rows.selectExpr(
-        *(
-            f"CAST({f.name if f.name in present else literal(f.default)} AS {f.type_name}) "
-            f"AS {f.name}"
-            for f in fields
-        )
-    )
+    defaults = [
+        f"{literal(field.default)} AS {field.name}"
+        for field in fields
+        if field.name not in present and field.default is not None
+    ]
+    schema = StructType([field.as_struct_field() for field in fields])
+    return (rows.selectExpr("*", *defaults) if defaults else rows).to(schema)
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from runsheet.functions.syntax import exprs
-from runsheet.functions.times import date_of, day_start, hour_start
+from runsheet.functions.times import day_start, hour_start, seconds_between
 from runsheet.operators.reshape import stack
 
 
@@ -24,62 +24,55 @@ class Period(NamedTuple):
 DAY = Period(day_start, 86_400)
 HOUR = Period(hour_start, 3_600)
 
+_EPOCH = "TIMESTAMP_NTZ'1970-01-01'"
+# With pieces this long, a quarter of all observations lie within reach of a cut.
+_REACHES_PER_PIECE = 8
+
 
 def previous_times(rows: DataFrame, key: Sequence[str], time: str) -> DataFrame:
-    """Each distinct key and non-null ``time``, with the key's ``previous_time`` if it has one."""
+    """Each distinct ``time`` of a key but its first, with the key's ``previous_time``."""
     keys = ", ".join(key)
     moments = rows.where(f"{time} IS NOT NULL").select(*key, time).distinct()
-    within_day = moments.selectExpr(
-        "*",
-        f"lag({time}) OVER (PARTITION BY {keys}, {date_of(time)} ORDER BY {time}) AS previous_time",
-    )
-    days = moments.groupBy(*key, *exprs(date_of(time))).agg(
+    in_hour = f"OVER (PARTITION BY {keys}, {hour_start(time)} ORDER BY {time})"
+    within_hours = moments.selectExpr("*", f"lag({time}) {in_hour} AS previous_time")
+    hours = moments.groupBy(*key, *exprs(hour_start(time))).agg(
         *exprs(f"min({time}) AS opening", f"max({time}) AS closing")
     )
-    across_days = days.selectExpr(
+    across_hours = hours.selectExpr(
         *key, "opening", f"lag(closing) OVER (PARTITION BY {keys} ORDER BY opening)"
     )
-    return within_day.where("previous_time IS NOT NULL").union(across_days)
+    return within_hours.union(across_hours).where("previous_time IS NOT NULL")
 
 
 def nearest_in_time(
-    events: DataFrame,
-    observations: DataFrame,
-    key: Sequence[str],
-    series: Mapping[str, str],
-    reach_seconds: int,
+    events: DataFrame, observations: DataFrame, key: Sequence[str], reach_seconds: int
 ) -> DataFrame:
-    """An as-of join in both directions, for several series at once, with a single shuffle.
+    """An as-of join in both directions, with a single shuffle and no candidate pairs.
 
-    Both inputs have the ``key`` and a ``time``; observations also have a ``value``. For each
-    series, named with the condition that selects its observations, every event gains the structs
-    ``<name>_before`` (the latest at or before it) and ``<name>_after`` (the earliest after it),
-    null unless within reach. Observations within reach of midnight are copied across it.
+    Both inputs have the ``key`` and a ``time``; observations also have a ``value``. Every event
+    gains the structs ``before`` (the latest observation at or before it) and ``after`` (the
+    earliest after it), null unless within reach. Observations near a cut are copied across it.
     """
     reach = f"INTERVAL {reach_seconds} SECONDS"
-    first_day, last_day = (f"unix_date({date_of(f'time {sign} {reach}')})" for sign in "-+")
-    observed = observations.selectExpr(
-        "*", "false AS _is_event", f"explode(sequence({first_day}, {last_day})) AS _day"
-    )
-    asked = events.selectExpr("*", "true AS _is_event", f"unix_date({date_of('time')}) AS _day")
+    piece_seconds = max(_REACHES_PER_PIECE * reach_seconds, HOUR.seconds)
 
-    def nearest(condition: str, direction: str) -> str:
-        return (
-            f"last(IF(NOT _is_event AND ({condition}), struct(time, value), NULL), true) "
-            f"OVER (PARTITION BY {', '.join(key)}, _day "
-            f"ORDER BY time {direction}, _is_event {direction} ROWS UNBOUNDED PRECEDING)"
-        )
+    def piece_of(time: str) -> str:
+        return f"floor({seconds_between(_EPOCH, time)} / {piece_seconds})"
 
-    found = {
-        f"{name}_{side}": nearest(condition, direction)
-        for name, condition in series.items()
+    reached = f"sequence({piece_of(f'time - {reach}')}, {piece_of(f'time + {reach}')})"
+    observed = observations.selectExpr(
+        *key, "time", "struct(time, value) AS _seen", f"explode({reached}) AS _piece"
+    )
+    asked = events.selectExpr("*", f"{piece_of('time')} AS _piece")
+    nearest = (
+        f"last(_seen, true) OVER (PARTITION BY {', '.join(key)}, _piece "
+        f"ORDER BY time {direction}, _seen IS NULL {direction} ROWS UNBOUNDED PRECEDING) AS {side}"
         for side, direction in (("before", "ASC"), ("after", "DESC"))
-    }
-    timeline = asked.unionByName(observed, allowMissingColumns=True)
-    matched = timeline.selectExpr("*", *(f"{match} AS {name}" for name, match in found.items()))
-    return matched.where("_is_event").selectExpr(
+    )
+    matched = asked.unionByName(observed, allowMissingColumns=True).selectExpr("*", *nearest)
+    return matched.where("_seen IS NULL").selectExpr(
         *events.columns,
-        *(f"IF(abs({name}.time - time) <= {reach}, {name}, NULL) AS {name}" for name in found),
+        *(f"IF(abs({s}.time - time) <= {reach}, {s}, NULL) AS {s}" for s in ("before", "after")),
     )
 
 

@@ -9,12 +9,9 @@ from runsheet.plans.promotion import Promotion
 from runsheet.quality.gate import run_gate
 from runsheet.sources.drop_folder import DropFolder
 from runsheet.sources.warehouse import Warehouse
-from runsheet.staging.feeds import INCIDENT_FEED, MEDICATION_FEED, PROCEDURE_FEED, VITAL_FEED
+from runsheet.staging.feeds import ALL_FEEDS, CORE_FEEDS
 from runsheet.staging.loader import refused_files, stage_folder
 
-CORE_FEEDS = (INCIDENT_FEED, VITAL_FEED)
-EXTENDED_FEEDS = (*CORE_FEEDS, PROCEDURE_FEED, MEDICATION_FEED)
-
 log = logging.getLogger(__name__)
 
 
@@ -34,7 +31,7 @@ def run_daily_load(
     """
     warehouse = Warehouse(spark, warehouse_folder)
     folder = DropFolder(exports) if isinstance(exports, str) else exports
-    stage_folder(warehouse, folder, EXTENDED_FEEDS if extended else CORE_FEEDS, by_name=by_name)
+    stage_folder(warehouse, folder, ALL_FEEDS if extended else CORE_FEEDS, by_name=by_name)
     if refused := refused_files(warehouse).count():
         log.warning("%d export files stand refused; the file ledger gives the reasons", refused)
 

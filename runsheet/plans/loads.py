@@ -25,7 +25,7 @@ from runsheet.model.mart import (
 from runsheet.operators.constraints import broken_rules
 from runsheet.operators.merge import upsert_newer
 from runsheet.session import concurrently
-from runsheet.sources.snapshots import Load
+from runsheet.sources.table_folder import Load
 from runsheet.sources.warehouse import Warehouse
 
 INCIDENT_DIMENSIONS = (DIM_UNIT, DIM_DESTINATION, DIM_DISPOSITION)

@@ -11,8 +11,8 @@ from runsheet.model.etl import EXPORT_LOG, LOAD_LOG
 from runsheet.model.mart import DIM_VITAL_TYPE, FACT_INCIDENT, FACT_VITAL
 from runsheet.model.stage import INCIDENTS_STG, VITALS_STG
 from runsheet.model.table import Table
-from runsheet.sources.snapshots import Load
-from runsheet.sources.tables import literal_rows
+from runsheet.sources.table_folder import Load
+from runsheet.sources.literals import literal_rows
 from runsheet.sources.warehouse import Warehouse
 
 

@@ -10,7 +10,7 @@ from runsheet.model.stage import MEDICATIONS_STG
 from runsheet.operators.reshape import conform
 from runsheet.plans.loads import load_treatments
 from runsheet.sources.scratch import Scratch
-from runsheet.sources.snapshots import Load
+from runsheet.sources.table_folder import Load
 from runsheet.sources.warehouse import Warehouse
 
 PENDING_MEDICATIONS = replace(MEDICATIONS_STG, zone="etl", name="pending_medications")

@@ -11,7 +11,7 @@ from runsheet.plans import loads
 from runsheet.plans.logs import log_loads
 from runsheet.plans.medications import load_medications
 from runsheet.session import concurrently
-from runsheet.sources.snapshots import Load
+from runsheet.sources.table_folder import Load
 from runsheet.sources.warehouse import Warehouse
 
 CORE_STAGE = (INCIDENTS_STG, VITALS_STG)

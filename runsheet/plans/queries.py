@@ -1,4 +1,4 @@
-"""Loads run on a folder of plain tables. Each writes to a sandbox and returns what it wrote."""
+"""Loads run on a folder of tables. Each writes to a sandbox and returns what it wrote."""
 
 from datetime import date
 
@@ -27,14 +27,15 @@ from runsheet.model.stage import INCIDENTS_STG, PROCEDURES_STG, VITALS_STG
 from runsheet.operators.reshape import union_all
 from runsheet.plans import loads
 from runsheet.plans.backfill import backfill
-from runsheet.plans.daily import CORE_FEEDS, run_daily_load
+from runsheet.plans.daily import run_daily_load
 from runsheet.plans.loads import INCIDENT_DIMENSIONS, incident_dimensions
 from runsheet.plans.logs import load_summary, log_staged_exports
 from runsheet.plans.promotion import CORE_STAGE, Promotion, promote
 from runsheet.plans.setup import create_and_seed
 from runsheet.reports.calls import with_dimensions
-from runsheet.sources.tables import read_table, read_tables
+from runsheet.sources.tables import read_table, read_tables, sandbox
 from runsheet.sources.warehouse import Warehouse
+from runsheet.staging.feeds import CORE_FEEDS
 from runsheet.staging.queries import replayed_exports
 
 SECOND_RUN_FROM = date(2025, 4, 1)
@@ -42,13 +43,13 @@ SECOND_RUN_FROM = date(2025, 4, 1)
 
 def daily_load(spark: SparkSession, folder: str) -> DataFrame:
     """Run the whole daily load on the landed exports, and return its row counts by table."""
-    warehouse = Warehouse.sandbox(spark, folder, *CORE_MART)
+    warehouse = sandbox(spark, folder, *CORE_MART)
     return run_daily_load(spark, replayed_exports(spark, folder, *CORE_FEEDS), warehouse.root)
 
 
 def promote_mart(spark: SparkSession, folder: str) -> DataFrame:
     """Promote the stage, and show every report with its members and its measurement count."""
-    warehouse = Warehouse.sandbox(spark, folder, *CORE_STAGE, *CORE_MART)
+    warehouse = sandbox(spark, folder, *CORE_STAGE, *CORE_MART)
     promote(warehouse)
     reports = with_dimensions(warehouse.read(FACT_INCIDENT), incident_dimensions(warehouse))
     measured = (
@@ -73,7 +74,7 @@ def promote_mart(spark: SparkSession, folder: str) -> DataFrame:
 
 def resume_promotion(spark: SparkSession, folder: str) -> DataFrame:
     """Stop a promotion short of the measurement fact, restart it, and return its row counts."""
-    stopped = Warehouse.sandbox(spark, folder, *CORE_STAGE, *CORE_MART)
+    stopped = sandbox(spark, folder, *CORE_STAGE, *CORE_MART)
     Promotion(stopped).run(defer=[FACT_VITAL])
     reopened = Warehouse(spark, stopped.root)
     return load_summary(reopened, promote(reopened))
@@ -81,7 +82,7 @@ def resume_promotion(spark: SparkSession, folder: str) -> DataFrame:
 
 def create_and_seed_mart(spark: SparkSession, folder: str) -> DataFrame:
     """Set a warehouse up around stored dimensions, and list their members, marking the new."""
-    warehouse = Warehouse.sandbox(spark, folder, *INCIDENT_DIMENSIONS)
+    warehouse = sandbox(spark, folder, *INCIDENT_DIMENSIONS)
     before = _members(incident_dimensions(warehouse))
     create_and_seed(warehouse)
     after = _members(incident_dimensions(warehouse))
@@ -91,7 +92,7 @@ def create_and_seed_mart(spark: SparkSession, folder: str) -> DataFrame:
 
 def upsert_dim_unit(spark: SparkSession, folder: str) -> DataFrame:
     """Add the staged units to their dimension and derive each one's service level."""
-    warehouse = Warehouse.sandbox(spark, folder, DIM_UNIT)
+    warehouse = sandbox(spark, folder, DIM_UNIT)
     incidents = read_table(spark, folder, INCIDENTS_STG)
     warehouse.merge(DIM_UNIT, dimensions.unit_changes(incidents, warehouse.read(DIM_UNIT)))
     return warehouse.read(DIM_UNIT)
@@ -99,7 +100,7 @@ def upsert_dim_unit(spark: SparkSession, folder: str) -> DataFrame:
 
 def upsert_dim_destination(spark: SparkSession, folder: str) -> DataFrame:
     """Add the staged facilities to their dimension and refresh names without erasing any."""
-    warehouse = Warehouse.sandbox(spark, folder, DIM_DESTINATION)
+    warehouse = sandbox(spark, folder, DIM_DESTINATION)
     incidents, stored = read_table(spark, folder, INCIDENTS_STG), warehouse.read(DIM_DESTINATION)
     warehouse.merge(DIM_DESTINATION, dimensions.destination_changes(incidents, stored))
     return warehouse.read(DIM_DESTINATION)
@@ -107,7 +108,7 @@ def upsert_dim_destination(spark: SparkSession, folder: str) -> DataFrame:
 
 def upsert_dim_disposition(spark: SparkSession, folder: str) -> DataFrame:
     """Add unseen disposition labels to their dimension, leaving curated ones untouched."""
-    warehouse = Warehouse.sandbox(spark, folder, DIM_DISPOSITION)
+    warehouse = sandbox(spark, folder, DIM_DISPOSITION)
     incidents, stored = read_table(spark, folder, INCIDENTS_STG), warehouse.read(DIM_DISPOSITION)
     warehouse.merge(DIM_DISPOSITION, dimensions.disposition_changes(incidents, stored))
     return warehouse.read(DIM_DISPOSITION)
@@ -115,14 +116,14 @@ def upsert_dim_disposition(spark: SparkSession, folder: str) -> DataFrame:
 
 def upsert_dim_vital_type(spark: SparkSession, folder: str) -> DataFrame:
     """Restore the standard measurement types in their dimension, keeping keys and local types."""
-    warehouse = Warehouse.sandbox(spark, folder, DIM_VITAL_TYPE)
+    warehouse = sandbox(spark, folder, DIM_VITAL_TYPE)
     loads.load_vital_types(warehouse)
     return warehouse.read(DIM_VITAL_TYPE)
 
 
 def upsert_dim_provider(spark: SparkSession, folder: str) -> DataFrame:
     """Build the provider dimension from staged crew lists and procedure performers."""
-    warehouse = Warehouse.sandbox(spark, folder)
+    warehouse = sandbox(spark, folder)
     loads.load_providers(warehouse, *read_tables(spark, folder, INCIDENTS_STG, PROCEDURES_STG))
     return warehouse.read(DIM_PROVIDER)
 
@@ -131,7 +132,7 @@ def upsert_dim_procedure(
     spark: SparkSession, folder: str, second_run_from: date = SECOND_RUN_FROM
 ) -> DataFrame:
     """Build the procedure dimension from earlier exports, then refresh it from later ones."""
-    warehouse = Warehouse.sandbox(spark, folder)
+    warehouse = sandbox(spark, folder)
     procedures = read_table(spark, folder, PROCEDURES_STG)
     for comparison in ("<", ">="):
         exports = procedures.where(f"export_date {comparison} {literal(second_run_from)}")
@@ -141,7 +142,7 @@ def upsert_dim_procedure(
 
 def upsert_dim_location(spark: SparkSession, folder: str) -> DataFrame:
     """Build the location dimension from stored reports, then add and mark the staged ones."""
-    warehouse = Warehouse.sandbox(spark, folder)
+    warehouse = sandbox(spark, folder)
     loads.load_locations(warehouse, read_table(spark, folder, FACT_INCIDENT))
     before = warehouse.read(DIM_LOCATION)
     loads.load_locations(warehouse, read_table(spark, folder, INCIDENTS_STG))
@@ -150,12 +151,12 @@ def upsert_dim_location(spark: SparkSession, folder: str) -> DataFrame:
 
 def first_load_fact_incident(spark: SparkSession, folder: str) -> DataFrame:
     """Build the report fact and its dimensions from the stage alone."""
-    return _loaded_reports(Warehouse.sandbox(spark, folder, INCIDENTS_STG), corrected=False)
+    return _loaded_reports(sandbox(spark, folder, INCIDENTS_STG), corrected=False)
 
 
 def upsert_fact_incident(spark: SparkSession, folder: str, corrected: bool = False) -> DataFrame:
     """Merge staged reports into the stored report fact, the newer version winning."""
-    warehouse = Warehouse.sandbox(spark, folder, INCIDENTS_STG, *INCIDENT_DIMENSIONS, FACT_INCIDENT)
+    warehouse = sandbox(spark, folder, INCIDENTS_STG, *INCIDENT_DIMENSIONS, FACT_INCIDENT)
     return _loaded_reports(warehouse, corrected=corrected)
 
 
@@ -166,19 +167,19 @@ def upsert_fact_incident_corrected(spark: SparkSession, folder: str) -> DataFram
 
 def backfill_incident_exports(spark: SparkSession, folder: str) -> DataFrame:
     """Load a backlog of incident exports in one pass, with the result of loading them daily."""
-    warehouse = Warehouse.sandbox(spark, folder, INCIDENTS_STG, *INCIDENT_DIMENSIONS, FACT_INCIDENT)
+    warehouse = sandbox(spark, folder, INCIDENTS_STG, *INCIDENT_DIMENSIONS, FACT_INCIDENT)
     backfill(warehouse)
     return with_member_names(warehouse.read(FACT_INCIDENT), incident_dimensions(warehouse))
 
 
 def repair_fact_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Resolve every stored report's keys again after dimension fixes, and list what changed."""
-    return loads.repair_keys(Warehouse.sandbox(spark, folder, *INCIDENT_DIMENSIONS, FACT_INCIDENT))
+    return loads.repair_keys(sandbox(spark, folder, *INCIDENT_DIMENSIONS, FACT_INCIDENT))
 
 
 def first_load_fact_vital(spark: SparkSession, folder: str) -> DataFrame:
     """Build the measurement fact and its type dimension from the stage alone."""
-    warehouse = Warehouse.sandbox(spark, folder)
+    warehouse = sandbox(spark, folder)
     loads.load_vital_types(warehouse)
     loads.load_vitals(warehouse, read_table(spark, folder, VITALS_STG))
     coded = warehouse.read(FACT_VITAL).join(warehouse.read(DIM_VITAL_TYPE), "vital_type_key")
@@ -187,7 +188,7 @@ def first_load_fact_vital(spark: SparkSession, folder: str) -> DataFrame:
 
 def upsert_fact_vital(spark: SparkSession, folder: str, corrected: bool = False) -> DataFrame:
     """Merge staged vital signs into the stored measurement fact, the newer value winning."""
-    warehouse = Warehouse.sandbox(spark, folder, DIM_VITAL_TYPE, FACT_VITAL)
+    warehouse = sandbox(spark, folder, DIM_VITAL_TYPE, FACT_VITAL)
     loads.load_vitals(warehouse, read_table(spark, folder, VITALS_STG), corrected=corrected)
     return warehouse.read(FACT_VITAL)
 
@@ -199,21 +200,21 @@ def upsert_fact_vital_corrected(spark: SparkSession, folder: str) -> DataFrame:
 
 def upsert_fact_procedure(spark: SparkSession, folder: str) -> DataFrame:
     """Build the procedure fact and its dimension from the stage, with yes/no texts parsed."""
-    warehouse = Warehouse.sandbox(spark, folder)
+    warehouse = sandbox(spark, folder)
     loads.load_treatments(warehouse, read_table(spark, folder, PROCEDURES_STG), PROCEDURES)
     return with_codes(warehouse.read(FACT_PROCEDURE), warehouse.read(DIM_PROCEDURE), PROCEDURES)
 
 
 def crew_bridge(spark: SparkSession, folder: str) -> DataFrame:
     """Build the bridge between staged reports and the members of their crews."""
-    warehouse = Warehouse.sandbox(spark, folder)
+    warehouse = sandbox(spark, folder)
     loads.load_crews(warehouse, read_table(spark, folder, INCIDENTS_STG))
     return warehouse.read(CREW_BRIDGE)
 
 
 def load_log(spark: SparkSession, folder: str) -> DataFrame:
     """Log the rows that each staged export date reads, drops, inserts, updates and leaves."""
-    warehouse = Warehouse.sandbox(
+    warehouse = sandbox(
         spark, folder, *CORE_STAGE, DIM_VITAL_TYPE, FACT_INCIDENT, FACT_VITAL
     )
     log_staged_exports(warehouse)

@@ -7,11 +7,11 @@ from runsheet.model.mart import DIM_DESTINATION, DIM_DISPOSITION, DIM_UNIT, MART
 from runsheet.model.stage import INCIDENTS_STG
 from runsheet.plans.loads import incident_dimensions
 from runsheet.session import concurrently
-from runsheet.sources.tables import literal_rows
+from runsheet.sources.literals import literal_rows
 from runsheet.sources.warehouse import Warehouse
-from runsheet.staging.feeds import MEDICATION_FEED, STANDARD_FEEDS
+from runsheet.staging.feeds import ALL_FEEDS
 
-STAGE = tuple(feed.table for feed in (*STANDARD_FEEDS, MEDICATION_FEED))
+STAGE = tuple(feed.table for feed in ALL_FEEDS)
 
 
 def create_and_seed(warehouse: Warehouse) -> None:

@@ -4,6 +4,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
+from runsheet.functions.coma_scale import COMPONENTS, coma_score
 from runsheet.functions.syntax import exprs, first_match, literal, one_of
 from runsheet.functions.text import is_blank
 from runsheet.functions.times import seconds_between
@@ -29,6 +30,8 @@ DURATION_LIMITS = {
     "transport": 7_200,
     "total": 43_200,
 }
+# How far the clocks of a monitor and of dispatch may plausibly differ.
+CLOCK_GRACE_SECONDS = 300
 NO_CONTACT_SLUGS = ("no_patient_contact", "no_patient_found", "canceled_prior")
 CURATED_OTHER_SLUGS = sorted({seed.slug for seed in seeds.DISPOSITIONS if seed.category == "other"})
 
@@ -120,6 +123,45 @@ def contact_contradictions(
     )
 
 
+def vitals_outside_call(
+    reports: DataFrame, measurements: DataFrame, grace_seconds: int = CLOCK_GRACE_SECONDS
+) -> DataFrame:
+    """Vital sets timed well before their unit was dispatched or after it was free again."""
+    sets = measurements.groupBy("pcr_number", "vital_taken_time").agg(
+        *exprs("count(*) AS measurements")
+    )
+    early = seconds_between("vital_taken_time", "unit_dispatch_time")
+    late = seconds_between("unit_in_service_time", "vital_taken_time")
+    return (
+        sets.join(reports, "pcr_number")
+        .where(f"greatest({early}, {late}) > {grace_seconds}")
+        .selectExpr(
+            *sets.columns,
+            f"IF({early} > {grace_seconds}, 'before_dispatch', 'after_in_service') AS problem",
+            f"IF({early} > {grace_seconds}, {early}, {late}) AS seconds_outside",
+        )
+    )
+
+
+def coma_score_disagreements(vitals: DataFrame) -> DataFrame:
+    """The coma texts that classic and corrected scoring read differently, with their use.
+
+    Each distinct text is scored once, however many sets hold it.
+    """
+    cells = stack(vitals, [], ["column_name", "text"], [(literal(c), c) for c in COMPONENTS])
+    scores = (
+        first_match(
+            (f"column_name = {literal(column)}", coma_score("text", component, corrected=corrected))
+            for column, component in COMPONENTS.items()
+        )
+        + f" AS {name}"
+        for name, corrected in (("classic_score", False), ("corrected_score", True))
+    )
+    texts = cells.groupBy("column_name", "text").agg(*exprs("count(*) AS staged_sets", *scores))
+    # Involving the count keeps Spark from moving the filter, and the scoring, below the grouping.
+    return texts.where("IF(classic_score <=> corrected_score, 0, staged_sets) > 0")
+
+
 def uncurated_dispositions(reports: DataFrame, dispositions: DataFrame) -> DataFrame:
     """The labels that still have their default category, with how much each is used."""
     uses = stack(

@@ -8,9 +8,9 @@ from runsheet.clinical.pain import missing_pain_scores
 from runsheet.functions.syntax import literal
 from runsheet.model.mart import DIM_DISPOSITION, DIM_VITAL_TYPE, FACT_INCIDENT, FACT_VITAL
 from runsheet.model.stage import INCIDENTS_STG, PROCEDURES_STG, VITALS_STG
+from runsheet.operators.constraints import Reader
 from runsheet.operators.reshape import union_all
 from runsheet.quality import findings, versions
-from runsheet.quality.integrity import Reader
 from runsheet.session import concurrently
 from runsheet.sources.warehouse import Warehouse
 

@@ -4,8 +4,6 @@ Loads validate only the rows that they write. These cover what was adopted or ed
 and measure how far the stage is from what the mart demands.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 
 from runsheet.functions.syntax import exprs, literal
@@ -20,10 +18,9 @@ from runsheet.model.mart import (
 from runsheet.model.stage import INCIDENTS_STG, PROCEDURES_STG, VITALS_STG
 from runsheet.model.table import Table, in_normal_form, not_null
 from runsheet.operators import constraints
+from runsheet.operators.constraints import Reader
 from runsheet.operators.reshape import union_all
 
-Reader = Callable[[Table], DataFrame]
-
 ROW_RULES = {
     INCIDENTS_STG: (*INCIDENTS_STG.rules, in_normal_form("unit_code")),
     VITALS_STG: not_null("pcr_number", "vital_taken_time", "last_modified"),

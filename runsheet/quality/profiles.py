@@ -9,7 +9,7 @@ from runsheet.functions.syntax import exprs, literal
 from runsheet.functions.times import month_of
 from runsheet.model.table import BOOLEAN, INT, TEXT, Field, Table
 from runsheet.operators.reshape import stack
-from runsheet.sources.tables import literal_rows
+from runsheet.sources.literals import literal_rows
 
 _DICTIONARY = (
     Field("column_name", TEXT),
@@ -30,6 +30,22 @@ def dictionary(spark: SparkSession, table: Table) -> DataFrame:
     return literal_rows(spark, _DICTIONARY, entries)
 
 
+def documented_completeness(rows: DataFrame, table: Table) -> DataFrame:
+    """The dictionary with each column's constraints, and how many rows leave it null."""
+    filled = (f"count({column}) AS {column}" for column in table.columns)
+    columns = stack(
+        rows.selectExpr("count(*) AS total", *filled),
+        [],
+        ["column_name", "constraints", "total_rows", "null_count"],
+        [
+            (literal(column), literal(_constraints(table, column)), "total", f"total - {column}")
+            for column in table.columns
+        ],
+    )
+    documented = dictionary(rows.sparkSession, table).join(columns, "column_name")
+    return documented.selectExpr(f"{literal(table.name)} AS table_name", "*")
+
+
 def exact_profile(rows: DataFrame, table: Table) -> DataFrame:
     """The dictionary with exact null, blank and distinct counts, from one scan of the rows."""
     texts = rows.selectExpr(*(f"string({column}) AS {column}" for column in table.columns))
@@ -76,3 +92,14 @@ def monthly_profile(staged: DataFrame, fields: Sequence[Field]) -> DataFrame:
             for name in (field.name for field in fields)
         ],
     )
+
+
+def _constraints(table: Table, column: str) -> str:
+    keys = {"surrogate_key": column == table.surrogate, "natural_key": column in table.key}
+    return ", ".join(
+        [
+            *(name for name, applies in keys.items() if applies),
+            *(f"key_of {key.dimension.name}" for key in table.foreign_keys if key.column == column),
+            *(rule.name for rule in table.rules if rule.column == column),
+        ]
+    )

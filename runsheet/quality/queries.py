@@ -1,38 +1,37 @@
-"""Quality checks, each run on a folder of plain tables."""
+"""Quality checks, each run on a folder of tables."""
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from runsheet.model.mart import DIM_DISPOSITION, FACT_INCIDENT, FACT_VITAL
-from runsheet.model.stage import INCIDENTS_STG, VITALS_STG, exported_fields
+from runsheet.model.mart import CORE_MART, DIM_DISPOSITION, FACT_INCIDENT, FACT_VITAL
+from runsheet.model.stage import EXPORT_LINES, INCIDENTS_STG, VITALS_STG, exported_fields
+from runsheet.operators.reshape import union_all
 from runsheet.quality import findings, gate, integrity, profiles, versions
-from runsheet.sources.tables import read_table, read_tables
-from runsheet.sources.warehouse import Warehouse
+from runsheet.sources.tables import read_table, read_tables, sandbox, table_reader
 
 
 def qa_gate(spark: SparkSession, folder: str, gate_percent: float = gate.GATE_PERCENT) -> DataFrame:
     """Run the nine gated checks, write their findings, and tell which of them pass."""
-    return gate.run_gate(Warehouse.sandbox(spark, folder, *gate.GATE_INPUTS), gate_percent)
+    return gate.run_gate(sandbox(spark, folder, *gate.GATE_INPUTS), gate_percent)
 
 
 def check_row_constraints(spark: SparkSession, folder: str) -> DataFrame:
     """Write the rows that break a required-value, allowed-value or form rule, and count them."""
-    read = partial(read_table, spark, folder)
-    warehouse = Warehouse.sandbox(spark, folder)
+    read = table_reader(spark, folder)
+    warehouse = sandbox(spark, folder)
     warehouse.publish_result("qa", "failing_rows", integrity.failing_rows(read))
     return integrity.rule_summary(read)
 
 
 def check_unique_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Verify the mart's unique keys, and measure the repeats in each stage table."""
-    return integrity.key_summary(partial(read_table, spark, folder))
+    return integrity.key_summary(table_reader(spark, folder))
 
 
 def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Find the fact keys that name no dimension member."""
-    return integrity.missing_members(partial(read_table, spark, folder))
+    return integrity.missing_members(table_reader(spark, folder))
 
 
 def chronology_violations(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,6 +63,16 @@ def contact_contradictions(spark: SparkSession, folder: str) -> DataFrame:
     return findings.contact_contradictions(*tables)
 
 
+def vitals_outside_call(spark: SparkSession, folder: str) -> DataFrame:
+    """Flag vital sets timed outside their call, which points to a wrong clock or wrong report."""
+    return findings.vitals_outside_call(*read_tables(spark, folder, FACT_INCIDENT, FACT_VITAL))
+
+
+def coma_score_disagreements(spark: SparkSession, folder: str) -> DataFrame:
+    """List the staged coma texts whose score would change under the corrected rules."""
+    return findings.coma_score_disagreements(read_table(spark, folder, VITALS_STG))
+
+
 def uncurated_dispositions(spark: SparkSession, folder: str) -> DataFrame:
     """List the disposition labels that await curation, with how much each is used."""
     tables = read_tables(spark, folder, FACT_INCIDENT, DIM_DISPOSITION)
@@ -87,6 +96,11 @@ def duplicate_vitals(spark: SparkSession, folder: str) -> DataFrame:
     return versions.duplicate_vitals(read_table(spark, folder, VITALS_STG))
 
 
+def resent_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """Find export files that were sent again under another name."""
+    return versions.resent_files(read_table(spark, folder, EXPORT_LINES))
+
+
 def reconcile_stage_with_mart(spark: SparkSession, folder: str) -> DataFrame:
     """Preview what a load would do with each staged report, without changing the mart."""
     return versions.reconcile(*read_tables(spark, folder, INCIDENTS_STG, FACT_INCIDENT))
@@ -95,7 +109,13 @@ def reconcile_stage_with_mart(spark: SparkSession, folder: str) -> DataFrame:
 def report_change_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Write the trail of fields filled, cleared and changed between versions of each report."""
     trail = versions.change_audit(read_table(spark, folder, INCIDENTS_STG))
-    return Warehouse.sandbox(spark, folder).publish_result("etl", "report_changes", trail)
+    return sandbox(spark, folder).publish_result("etl", "report_changes", trail)
+
+
+def mart_data_dictionary(spark: SparkSession, folder: str) -> DataFrame:
+    """Document every column of the core mart, with its constraints and how often it is null."""
+    read = table_reader(spark, folder)
+    return union_all(profiles.documented_completeness(read(table), table) for table in CORE_MART)
 
 
 def profile_incident_columns(spark: SparkSession, folder: str) -> DataFrame:

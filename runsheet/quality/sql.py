@@ -1,7 +1,8 @@
 """The quality checks stated in plain DuckDB SQL, which the tests compare the queries with."""
 
 from runsheet.clinical.sql import MISSING_PAIN_SCORES_SQL
-from runsheet.mart.sql import measurements, newest_reports, seconds
+from runsheet.mart.sql import coma_score, measurements, newest_reports, seconds
+from runsheet.model.mart import CORE_MART
 from runsheet.model.stage import CALL_SEQUENCE, INCIDENTS_STG, REPORT_CONTENT, VITALS_STG
 from runsheet.reports.sql import CALL_DURATIONS
 
@@ -58,6 +59,30 @@ CONTACT_CONTRADICTIONS_SQL = """
         WHERE slug IN ('no_patient_contact', 'no_patient_found', 'canceled_prior'))
     WHERE has_contact_time OR measurements > 0"""
 
+VITALS_OUTSIDE_CALL_SQL = f"""
+    SELECT pcr_number, vital_taken_time, count(*) AS measurements,
+           if(early > 300, 'before_dispatch', 'after_in_service') AS problem,
+           if(early > 300, early, late) AS seconds_outside
+    FROM (SELECT pcr_number, vital_taken_time,
+                 {seconds("vital_taken_time", "unit_dispatch_time")} AS early,
+                 {seconds("unit_in_service_time", "vital_taken_time")} AS late
+          FROM fact_vital JOIN fact_incident USING (pcr_number))
+    WHERE early > 300 OR late > 300 GROUP BY ALL"""
+
+COMA_SCORE_DISAGREEMENTS_SQL = " UNION ALL ".join(
+    f"""SELECT '{column}' AS column_name, {column} AS text, count(*) AS staged_sets,
+               {coma_score(column, False)} AS classic_score,
+               {coma_score(column, True)} AS corrected_score
+        FROM vitals_stg GROUP BY {column} HAVING classic_score IS DISTINCT FROM corrected_score"""
+    for column in ("gcs_eye", "gcs_verbal", "gcs_motor")
+)
+
+RESENT_FILES_SQL = """
+    SELECT file_name, min(file_name) OVER (PARTITION BY content) AS first_sent_as, records
+    FROM (SELECT file_name, list(line_text ORDER BY line_text) AS content, count(*) - 1 AS records
+          FROM export_lines GROUP BY file_name)
+    WHERE records > 0 QUALIFY file_name != first_sent_as"""
+
 UNCURATED_DISPOSITIONS_SQL = """
     SELECT source_type, label_raw, slug, count(pcr_number) AS reports,
            min(unit_dispatch_time) AS first_used, max(unit_dispatch_time) AS last_used
@@ -218,3 +243,10 @@ MONTHLY_VITAL_COLUMN_COUNTS_SQL = " UNION ALL ".join(
                {_column_counts(column)} FROM vitals_stg GROUP BY 1"""
     for column in VITALS_STG.columns[:-1]
 )
+
+MART_NULL_COUNTS_SQL = " UNION ALL ".join(
+    f"""SELECT '{table.name}' AS table_name, '{column}' AS column_name, count(*) AS total_rows,
+               count(*) FILTER ({column} IS NULL) AS null_count FROM {table.name}"""
+    for table in CORE_MART
+    for column in table.columns
+)

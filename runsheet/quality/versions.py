@@ -1,4 +1,4 @@
-"""Checks on the several versions in which one report or measurement was exported."""
+"""Checks on the several versions in which one file, report or measurement was exported."""
 
 from pyspark.sql import DataFrame
 
@@ -47,6 +47,24 @@ def duplicate_vitals(vitals: DataFrame) -> DataFrame:
     return entries.where("entries > 1")
 
 
+def resent_files(records: DataFrame) -> DataFrame:
+    """Export files that hold the same lines as an earlier-named one, in whatever order.
+
+    A file's fingerprint is its line count and two sums of line hashes, so it is built up in
+    parts and no file has to be brought together.
+    """
+    sums = (f"sum(xxhash64({n}, line_text)::DECIMAL(28, 0)) AS sum{n}" for n in (1, 2))
+    files = records.groupBy("file_name").agg(*exprs("count(*) - 1 AS records", *sums))
+    files = files.where("records > 0")
+    fingerprint = ["records", "sum1", "sum2"]
+    originals = files.groupBy(*fingerprint).agg(*exprs("min(file_name) AS first_sent_as"))
+    return (
+        files.join(splittable(originals), fingerprint)
+        .where("file_name != first_sent_as")
+        .select("file_name", "first_sent_as", "records")
+    )
+
+
 def reconcile(incidents: DataFrame, fact: DataFrame) -> DataFrame:
     """What a load would do with each staged report, including corrections it would ignore."""
     shared = [column for column in REPORT_CONTENT if column in fact.columns]

@@ -1,4 +1,4 @@
-"""Operational reports, each run on a folder of plain tables."""
+"""Operational reports, each run on a folder of tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,8 +7,7 @@ from runsheet.model.mart import DIM_DESTINATION, DIM_DISPOSITION, DIM_UNIT, FACT
 from runsheet.model.stage import INCIDENTS_STG
 from runsheet.reports import calls, timeliness, workload
 from runsheet.sources.scratch import Scratch
-from runsheet.sources.tables import read_table, read_tables
-from runsheet.sources.warehouse import Warehouse
+from runsheet.sources.tables import read_table, read_tables, sandbox
 
 
 def response_times(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,7 +48,7 @@ def incident_star(spark: SparkSession, folder: str) -> DataFrame:
     """Write the flat table of reports, members and intervals that dashboards read."""
     dimensions = Dimensions(*read_tables(spark, folder, DIM_UNIT, DIM_DESTINATION, DIM_DISPOSITION))
     star = calls.incident_star(read_table(spark, folder, FACT_INCIDENT), dimensions)
-    return Warehouse.sandbox(spark, folder).publish_result("reports", "incident_star", star)
+    return sandbox(spark, folder).publish_result("reports", "incident_star", star)
 
 
 def transport_outcome(spark: SparkSession, folder: str) -> DataFrame:

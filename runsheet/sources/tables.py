@@ -1,11 +1,11 @@
-"""Plain Parquet tables and literal rows, always under a declared schema."""
-
-from collections.abc import Iterable, Sequence
+"""What the named queries run on: a warehouse, or a folder of plain ``<table>.parquet`` tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from runsheet.functions.syntax import literal
-from runsheet.model.table import Field, Table
+from runsheet.model.table import Table
+from runsheet.operators.constraints import Reader
+from runsheet.sources.scratch import new_work_folder
+from runsheet.sources.warehouse import Warehouse
 
 
 def table_path(folder: str, table: Table) -> str:
@@ -13,24 +13,34 @@ def table_path(folder: str, table: Table) -> str:
     return f"{folder.rstrip('/')}/{table.name}.parquet"
 
 
+def table_reader(spark: SparkSession, folder: str) -> Reader:
+    """A function that reads any table of the folder under its declared schema."""
+    warehouse = Warehouse(spark, folder)
+    if warehouse.exists():
+        return warehouse.read
+    return lambda table: spark.read.schema(table.schema).parquet(table_path(folder, table))
+
+
 def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    """A table from a folder of plain tables."""
-    return spark.read.schema(table.schema).parquet(table_path(folder, table))
+    """One table of the folder."""
+    return table_reader(spark, folder)(table)
 
 
 def read_tables(spark: SparkSession, folder: str, *tables: Table) -> list[DataFrame]:
-    """Several tables from a folder of plain tables, in the order asked for."""
-    return [read_table(spark, folder, table) for table in tables]
-
-
-def literal_rows(
-    spark: SparkSession, fields: Sequence[Field], rows: Iterable[Sequence[object]] = ()
-) -> DataFrame:
-    """A few rows written into the query plan itself, so that Spark knows how small they are."""
-    tuples = [f"({', '.join(map(literal, row))})" for row in rows]
-    values = ", ".join(tuples) or f"({', '.join('NULL' for _ in fields)})"
-    columns = ", ".join(
-        f"CAST(col{place} AS {field.type_name}) AS {field.name}"
-        for place, field in enumerate(fields, start=1)
-    )
-    return spark.sql(f"SELECT {columns} FROM VALUES {values} LIMIT {len(tuples)}")
+    """Several tables of the folder, in the order asked for."""
+    return list(map(table_reader(spark, folder), tables))
+
+
+def sandbox(spark: SparkSession, folder: str, *tables: Table) -> Warehouse:
+    """A new warehouse in the session's work folder, starting from these tables of ``folder``.
+
+    No data is copied and ``folder`` is never written to, so any load can be rehearsed this way.
+    """
+    source, copy = Warehouse(spark, folder), Warehouse(spark, new_work_folder(spark))
+    is_warehouse = source.exists()
+    for table in tables:
+        if is_warehouse:
+            copy.clone(table, source)
+        else:
+            copy.adopt(table, table_path(folder, table))
+    return copy

@@ -2,34 +2,38 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from dataclasses import replace
 from datetime import datetime, timezone
-from uuid import uuid4
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from runsheet.functions.syntax import exprs
 from runsheet.functions.times import month_id
 from runsheet.model.mart import uses_of
-from runsheet.model.table import BOOLEAN, Field, Table
-from runsheet.operators.constraints import Audit, ConstraintError, audit_changes
+from runsheet.model.table import BOOLEAN, TEXT, Field, Table
+from runsheet.operators.constraints import PROBLEM, ConstraintError, with_problems
 from runsheet.operators.joins import fits_broadcast, key_bytes, splittable
 from runsheet.operators.keys import assign_keys
 from runsheet.operators.merge import IS_UPDATE
 from runsheet.operators.reshape import conform, union_all
+from runsheet.session import concurrently
 from runsheet.sources.files import Files
-from runsheet.sources.scratch import new_work_folder
-from runsheet.sources.snapshots import (
-    Load,
-    Part,
-    Receipt,
-    Snapshot,
-    publish_snapshot,
-    read_snapshot,
-)
-from runsheet.sources.tables import literal_rows, table_path
+from runsheet.sources.table_folder import Load, Part, Receipt, Snapshot, TableFolder
+
+_UPDATE_FLAG = Field(IS_UPDATE, BOOLEAN, default=False)
+
+
+class _Written(NamedTuple):
+    """Validated rows that are on disk but not yet published."""
+
+    parts: tuple[Part, ...]
+    inserted: int
+    updated: int
+    updated_key_bytes: int
+    highest_key: int
 
 
 class Warehouse:
@@ -45,17 +49,13 @@ class Warehouse:
         self.root = root.rstrip("/")
         self._files = Files(spark, self.root)
 
-    @classmethod
-    def sandbox(cls, spark: SparkSession, folder: str, *tables: Table) -> Warehouse:
-        """A new warehouse in the session's work folder that starts from plain tables."""
-        warehouse = cls(spark, new_work_folder(spark))
-        for table in tables:
-            warehouse.adopt(table, table_path(folder, table))
-        return warehouse
+    def exists(self) -> bool:
+        """Whether a table has been created in the landing zone, the stage or the mart."""
+        return bool(self._files.last_name(f"{self.root}/{{landing,stage,mart}}/*/snapshots"))
 
     def snapshot(self, table: Table) -> Snapshot:
         """The table's current state."""
-        return read_snapshot(self._files, self._home(table))
+        return self._folder(table).snapshot()
 
     def read(self, table: Table) -> DataFrame:
         """All rows of the table; none if it does not exist yet."""
@@ -67,40 +67,47 @@ class Warehouse:
         If the key includes the partitioning time, only the batch's months are read. If the batch
         is small, rows with other values of ``on`` are dropped before they reach a shuffle.
         """
-        parts = self.snapshot(table).parts
-        if not parts:
-            return self._scan(table, parts)
+        snapshot = self.snapshot(table)
+        if not snapshot.parts:
+            return self._scan(table, ())
         keyed_by_month = table.month_column in table.key
-        [(size, months)] = batch.selectExpr(
-            f"coalesce(sum({key_bytes([on])}), 0)",
-            f"collect_set({month_id(table.month_column)})" if keyed_by_month else "NULL",
-        ).collect()
-        stored = self._scan(table, _in_months(parts, months) if keyed_by_month else parts)
+        size, months = batch.selectExpr(
+            f"coalesce(sum({key_bytes([on])}), 0)", _months(table) if keyed_by_month else "NULL"
+        ).first()
+        stored = self._scan(table, snapshot.parts_in(months) if keyed_by_month else snapshot.parts)
         if fits_broadcast(size):
             return stored.join(F.broadcast(batch.select(on)), on, "left_semi")
         return stored
 
     def adopt(self, table: Table, path: str) -> None:
         """Start a new table from existing Parquet data, which is neither copied nor changed."""
-        snapshot = Snapshot(parts=(Part(path, adopted=True),))
-        publish_snapshot(self._files, self._home(table), snapshot)
+        self._folder(table).start(Snapshot(parts=(Part(path, adopted=True),)))
+
+    def clone(self, table: Table, source: Warehouse) -> None:
+        """Start a new table from its current state in another warehouse, sharing the files."""
+        origin = source._folder(table)
+        snapshot = origin.snapshot()
+        parts = tuple(Part(origin.locate(part), part.month, adopted=True) for part in snapshot.parts)
+        self._folder(table).start(replace(snapshot, parts=parts, last_loads={}, receipts={}))
 
     def create(self, table: Table) -> None:
         """Create the table if it is missing, and add the columns that it lacks.
 
         Stored rows are rewritten only if a new column has a default.
         """
-        before = self.snapshot(table)
-        present = self._stored_columns(before)
-        missing = [field for field in table.fields if field.name not in present]
-        if not missing:
-            return
-        parts = before.parts
-        if parts and any(field.default is not None for field in missing):
-            whole = _with_stored_columns(table, before)
-            old = replace(whole, fields=tuple(f for f in whole.fields if f not in missing))
-            parts = self._write(whole, self._scan(old, parts))
-        self._publish(table, before, None, parts=parts)
+        folder = self._folder(table)
+        snapshot = folder.snapshot()
+        if snapshot.parts and not snapshot.schema:
+            found = self.spark.read.parquet(snapshot.parts[0].path).schema
+            snapshot = replace(snapshot, schema=found.jsonValue())
+        stored = snapshot.with_stored_columns(replace(table, fields=()))
+        missing = [field for field in table.fields if field.name not in stored.columns]
+        if snapshot.parts and any(field.default is not None for field in missing):
+            rows = folder.scan(stored, snapshot.parts)
+            parts = folder.write(snapshot.with_stored_columns(table), rows)
+            snapshot = replace(snapshot, parts=parts)
+        if missing:
+            folder.publish(table, snapshot)
 
     def append(
         self, table: Table, rows: DataFrame, *, once_per: Sequence[str] | None = None
@@ -108,162 +115,148 @@ class Warehouse:
         """Add rows to a table without a key, skipping values of ``once_per`` that it holds."""
         if table.key:
             raise ValueError(f"{table.name} has a unique key; merge into it instead")
-        before = self.snapshot(table)
+        folder = self._folder(table)
+        before = folder.snapshot()
         if once_per and before.parts:
-            held = self._scan(table, before.parts).select(*once_per).distinct()
+            held = folder.scan(table, before.parts).select(*once_per).distinct()
             rows = rows.join(splittable(held), list(once_per), "left_anti")
-        self._publish(table, before, None, parts=before.parts + self._write(table, rows))
+        folder.publish(table, replace(before, parts=before.parts + folder.write(table, rows)))
+
+    def clear(self, table: Table, as_of: Snapshot) -> None:
+        """Drop the rows that an append-only table held ``as_of`` a snapshot; later ones stay."""
+        before = self.snapshot(table)
+        remaining = tuple(part for part in before.parts if part not in as_of.parts)
+        if remaining != before.parts:
+            self._folder(table).publish(table, replace(before, parts=remaining))
 
     def overwrite(self, table: Table, rows: DataFrame, load: Load | None = None) -> None:
         """Replace the table's whole content. The rows may be derived from the table itself."""
         before = self.snapshot(table)
         if before.has_taken(load):
             return
-        parts = self._write(table, rows)
-        highest_key = None
-        if table.key:
-            written = self._scan(table, parts).selectExpr("*", f"false AS {IS_UPDATE}")
-            audit = self._validate(table, written)
-            if table.surrogate:
-                highest_key = max(self._highest_key(table, before), audit.highest_key)
-        self._publish(table, before, load, parts=parts, highest_key=highest_key)
+        written = self._write_checked(table, rows)
+        after = replace(before, parts=written.parts)
+        if table.surrogate:
+            highest_key = max(self._highest_key(table, before), written.highest_key)
+            after = replace(after, highest_key=highest_key)
+        self._folder(table).publish(table, after, load)
 
     def publish_result(self, zone: str, name: str, rows: DataFrame) -> DataFrame:
         """Store the result of a query as a table of its own, and read it back."""
         table = Table.for_rows(zone, name, rows)
-        self.overwrite(table, rows)
-        return self.read(table)
-
-    def clear(self, table: Table, as_of: Snapshot) -> None:
-        """Drop the rows that an append-only table held ``as_of`` a snapshot; later ones stay."""
-        before = self.snapshot(table)
-        remaining = tuple(part for part in before.parts if part not in as_of.parts)
-        if remaining != before.parts:
-            self._publish(table, before, None, parts=remaining)
+        folder = self._folder(table)
+        parts = folder.write(table, rows)
+        folder.publish(table, replace(folder.snapshot(), parts=parts))
+        return folder.scan(table, parts)
 
     def merge(self, table: Table, changes: DataFrame, load: Load | None = None) -> None:
         """Apply the output of a merge operator, giving new dimension members their keys.
 
-        The changes are written and validated first. Then only the months in which a stored row
-        is replaced are rewritten; a month that merely gains rows is left as it is.
+        The changes are written first. Then only the months in which a stored row is replaced
+        are rewritten; a month that merely gains rows is left as it is.
         """
         started_at = _now()
-        before = self.snapshot(table)
+        after = before = self.snapshot(table)
         if before.has_taken(load):
             return
-        flagged = table.widened(Field(IS_UPDATE, BOOLEAN))
-        highest_key = None
+        flagged = table.widened(_UPDATE_FLAG)
         if table.surrogate:
-            highest_key = self._highest_key(table, before)
-            changes = conform(changes, flagged.fields)
-            changes = assign_keys(changes, table.key, table.surrogate, highest_key)
-
-        added = self._write(flagged, changes)
-        written = self._scan(flagged, added)
-        audit = self._validate(table, written)
-        parts = before.parts
-        if audit.updated:
-            replaced = written.where(IS_UPDATE).select(*table.key)
-            if fits_broadcast(audit.updated_key_bytes):
+            floor = self._highest_key(table, before)
+            members = conform(changes, flagged.fields)
+            keyed = assign_keys(members, table.key, table.surrogate, floor)
+            written = self._write_checked(flagged, keyed)
+            after = replace(after, highest_key=max(floor, written.highest_key))
+        else:
+            written = self._write_checked(flagged, changes)
+
+        if written.updated:
+            replaced = self._scan(flagged, written.parts).where(IS_UPDATE).select(*table.key)
+            if fits_broadcast(written.updated_key_bytes):
                 replaced = F.broadcast(replaced)
-            parts = self._without(_with_stored_columns(table, before), parts, replaced)
-        if audit.inserted or audit.updated:
-            parts += added
-
-        receipts = dict(before.receipts)
+            after = replace(after, parts=self._parts_without(table, before, replaced))
+        if written.inserted or written.updated:
+            after = replace(after, parts=after.parts + written.parts)
         if load:
-            rows_before = self._scan(table, before.parts).count()
-            rows_after = self._scan(table, parts).count()
-            counts = (rows_before, audit.inserted, audit.updated, rows_after)
-            receipts[load.source] = Receipt(load.number, *counts, started_at, _now())
-        if table.surrogate:
-            highest_key = max(highest_key, audit.highest_key)
-        self._publish(table, before, load, parts=parts, highest_key=highest_key, receipts=receipts)
-
-    def _home(self, table: Table) -> str:
-        return f"{self.root}/{table.zone}/{table.name}"
+            counts = [self._scan(table, state.parts).count for state in (before, after)]
+            rows_before, rows_after = concurrently(self.spark, counts)
+            counted = (rows_before, written.inserted, written.updated, rows_after)
+            receipt = Receipt(load.number, *counted, started_at, _now())
+            after = replace(after, receipts={**before.receipts, load.source: receipt})
+        self._folder(table).publish(table, after, load)
+
+    def compact(self, table: Table) -> None:
+        """Rewrite a table that has grown many small parts, or was adopted, into even files."""
+        folder = self._folder(table)
+        before = folder.snapshot()
+        if before.parts:
+            whole = before.with_stored_columns(table)
+            parts = folder.write(whole, _rebalanced(table, folder.scan(whole, before.parts)))
+            folder.publish(table, replace(before, parts=parts))
+
+    def _folder(self, table: Table) -> TableFolder:
+        return TableFolder(self.spark, self._files, f"{self.root}/{table.zone}/{table.name}")
 
     def _scan(self, table: Table, parts: Sequence[Part]) -> DataFrame:
-        if not parts:
-            return literal_rows(self.spark, table.fields)
-        paths = [p.path if p.adopted else f"{self._home(table)}/{p.path}" for p in parts]
-        return self.spark.read.schema(table.schema).parquet(*paths)
-
-    def _write(self, table: Table, rows: DataFrame, *, regroup: bool = True) -> tuple[Part, ...]:
-        """Write rows to a new, unpublished folder, by month and sorted by key if partitioned."""
-        folder = f"data/{uuid4().hex}"
-        path = f"{self._home(table)}/{folder}"
-        rows = conform(rows, table.fields).to(table.schema)
-        if table.month_column is None:
-            rows.write.parquet(path)
-            return (Part(folder),)
-        rows = rows.selectExpr("*", f"{month_id(table.month_column)} AS month")
-        if regroup:
-            rows = rows.hint("rebalance", "month")
-        rows.sortWithinPartitions("month", *table.key).write.partitionBy("month").parquet(path)
-        names = self._files.names(f"{path}/month=*")
-        return tuple(Part(f"{folder}/{name}", int(name.removeprefix("month="))) for name in names)
-
-    def _without(self, table: Table, parts: tuple[Part, ...], keys: DataFrame) -> tuple[Part, ...]:
-        """The parts, with those that hold any of the keys rewritten to leave them out."""
-        touched = parts
-        if any(part.month is not None for part in parts):
+        return self._folder(table).scan(table, parts)
+
+    def _write_checked(self, table: Table, rows: DataFrame) -> _Written:
+        """Write rows, counting them and testing every constraint on their way to the files."""
+        rows = with_problems(conform(rows, table.widened(_UPDATE_FLAG).fields), table, self.read)
+        text_key = [field.name for field in table.pick(*table.key) if field.type == TEXT]
+        observation = Observation()
+        observed = (_rebalanced(table, rows) if table.month_column else rows).observe(
+            observation,
+            *exprs(
+                f"min({PROBLEM}) AS problem",
+                f"count_if(NOT {IS_UPDATE}) AS inserted",
+                f"count_if({IS_UPDATE}) AS updated",
+                f"coalesce(sum(IF({IS_UPDATE}, {key_bytes(text_key)}, 0)), 0) AS updated_key_bytes",
+                f"coalesce(max({table.surrogate or 0}), 0) AS highest_key",
+            ),
+        )
+        parts = self._folder(table).write(table, observed)
+        totals = dict(observation.get)
+        if problem := totals.pop("problem"):
+            raise ConstraintError(f"{table.name} was left unchanged: {problem}")
+        return _Written(parts, **totals)
+
+    def _parts_without(self, table: Table, before: Snapshot, keys: DataFrame) -> tuple[Part, ...]:
+        """The table's parts, with the months that hold any of the keys rewritten to omit them."""
+        touched = before.parts
+        if any(part.month is not None for part in touched):
             holders = keys
             if table.month_column not in table.key:
-                holders = self._scan(table, parts).join(keys, list(table.key), "left_semi")
-            [[months]] = holders.selectExpr(
-                f"collect_set({month_id(table.month_column)})"
-            ).collect()
-            touched = _in_months(parts, months)
-        kept = self._scan(table, touched).join(keys, list(table.key), "left_anti")
-        rewritten = self._write(table, kept, regroup=any(part.month is None for part in touched))
-        return tuple(part for part in parts if part not in touched) + rewritten
-
-    def _validate(self, table: Table, written: DataFrame) -> Audit:
-        dimensions = {foreign_key.dimension for foreign_key in table.foreign_keys}
-        audit = audit_changes(written, table, {each.name: self.read(each) for each in dimensions})
-        if audit.problem:
-            raise ConstraintError(f"{table.name} was left unchanged: {audit.problem}")
-        return audit
+                holders = self._scan(table, touched).join(keys, list(table.key), "left_semi")
+            touched = before.parts_in(holders.selectExpr(_months(table)).first()[0])
+        whole = before.with_stored_columns(table)
+        kept = self._scan(whole, touched).join(keys, list(table.key), "left_anti")
+        if table.month_column and any(part.month is None for part in touched):
+            kept = _rebalanced(table, kept)
+        untouched = tuple(part for part in before.parts if part not in touched)
+        return untouched + self._folder(table).write(whole, kept)
 
     def _highest_key(self, dimension: Table, snapshot: Snapshot) -> int:
         """The highest key ever handed out. Facts can still hold the key of a deleted member."""
         if snapshot.highest_key is not None:
             return snapshot.highest_key
-        holders = [(dimension, dimension.surrogate), *uses_of(dimension)]
         keys = [
             self._scan(table, parts).selectExpr(f"{column} AS used")
-            for table, column in holders
+            for table, column in [(dimension, dimension.surrogate), *uses_of(dimension)]
             if (parts := self.snapshot(table).parts)
         ]
         return union_all(keys).selectExpr("greatest(max(used), 0)").first()[0] if keys else 0
 
-    def _stored_columns(self, snapshot: Snapshot) -> list[str]:
-        if snapshot.schema:
-            return StructType.fromJson(snapshot.schema).names
-        return self.spark.read.parquet(snapshot.parts[0].path).columns if snapshot.parts else []
-
-    def _publish(self, table: Table, before: Snapshot, load: Load | None, **edits: object) -> None:
-        last_loads = dict(before.last_loads) | ({load.source: load.number} if load else {})
-        schema = _with_stored_columns(table, before).schema.jsonValue()
-        after = replace(before, schema=schema, last_loads=last_loads, **edits)
-        publish_snapshot(self._files, self._home(table), after)
-
-
-def _with_stored_columns(table: Table, snapshot: Snapshot) -> Table:
-    """The table plus any columns that other writers added, which a rewrite must not lose."""
-    stored = StructType.fromJson(snapshot.schema) if snapshot.schema else ()
-    return table.widened(
-        *(
-            Field(f.name, f.dataType, f.metadata.get("comment"), f.metadata.get("nemsis_element"))
-            for f in stored
-            if f.name not in table.columns
-        )
-    )
+
+def _rebalanced(table: Table, rows: DataFrame) -> DataFrame:
+    """The rows in tasks of even size, each with few months. Spark splits a large month."""
+    if table.month_column is None:
+        return rows.hint("rebalance")
+    dated = rows.selectExpr("*", f"{month_id(table.month_column)} AS _month")
+    return dated.hint("rebalance", "_month")
 
 
-def _in_months(parts: Sequence[Part], months: Collection[int]) -> tuple[Part, ...]:
-    return tuple(part for part in parts if part.month is None or part.month in months)
+def _months(table: Table) -> str:
+    return f"collect_set({month_id(table.month_column)})"
 
 
 def _now() -> str:

@@ -1,4 +1,4 @@
-"""Staging runs that replay the landed exports of a folder of plain tables into a sandbox."""
+"""Staging runs that replay the landed exports of a folder of tables into a sandbox."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -6,8 +6,7 @@ from runsheet.model.etl import QUARANTINE
 from runsheet.model.stage import EXPORT_LINES, VITALS_STG, exported_fields
 from runsheet.sources.drop_folder import DropFolder, restore_exports
 from runsheet.sources.scratch import new_work_folder
-from runsheet.sources.tables import read_table
-from runsheet.sources.warehouse import Warehouse
+from runsheet.sources.tables import read_table, sandbox
 from runsheet.staging.feeds import (
     INCIDENT_FEED,
     PROCEDURE_FEED,
@@ -42,7 +41,7 @@ def stage_procedures_csv_by_name(spark: SparkSession, folder: str) -> DataFrame:
 def evolve_vitals_stage(spark: SparkSession, folder: str) -> DataFrame:
     """Add the stroke scale score to the vitals stage, then append old and new layouts to it."""
     feed = STROKE_SCORED_VITAL_FEED
-    warehouse = Warehouse.sandbox(spark, folder, VITALS_STG)
+    warehouse = sandbox(spark, folder, VITALS_STG)
     warehouse.create(feed.table)
     stage_folder(warehouse, replayed_exports(spark, folder, feed), [feed], by_name=True)
     return warehouse.read(feed.table).drop("export_date")
@@ -50,7 +49,7 @@ def evolve_vitals_stage(spark: SparkSession, folder: str) -> DataFrame:
 
 def land_and_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Land every export, stage its good records, and list the bad ones with their reason."""
-    warehouse = Warehouse.sandbox(spark, folder)
+    warehouse = sandbox(spark, folder)
     stage_with_quarantine(warehouse, read_table(spark, folder, EXPORT_LINES))
     return warehouse.read(QUARANTINE)
 
@@ -62,7 +61,7 @@ def replayed_exports(spark: SparkSession, folder: str, *feeds: Feed) -> DropFold
 
 
 def _staged(spark: SparkSession, folder: str, feed: Feed, *, by_name: bool) -> DataFrame:
-    warehouse = Warehouse.sandbox(spark, folder)
+    warehouse = sandbox(spark, folder)
     stage_folder(warehouse, replayed_exports(spark, folder, feed), [feed], by_name=by_name)
     exported = (field.name for field in exported_fields(feed.table))
     return warehouse.read(feed.table).selectExpr("file_name", *exported)

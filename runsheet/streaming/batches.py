@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from runsheet.model.table import Table
-from runsheet.sources.snapshots import Load
+from runsheet.sources.table_folder import Load
 
 
 @dataclass(frozen=True)

@@ -1,5 +1,7 @@
 """Streams that load the stage and the mart."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,8 +15,9 @@ from runsheet.plans.loads import INCIDENT_DIMENSIONS, incident_dimensions, load_
 from runsheet.plans.logs import log_loads
 from runsheet.sources.drop_folder import DropFolder
 from runsheet.sources.scratch import Scratch
-from runsheet.sources.snapshots import Load
+from runsheet.sources.table_folder import Load
 from runsheet.sources.warehouse import Warehouse
+from runsheet.staging.feeds import STANDARD_FEEDS, Feed
 from runsheet.staging.loader import stage_files
 from runsheet.streaming.batches import StreamRun
 
@@ -33,13 +36,18 @@ STREAMED_MEASUREMENTS = FACT_VITAL.widened(EXPORT_DATE)
 
 
 def watch_drop_folder(
-    warehouse: Warehouse, folder: DropFolder, run: StreamRun, *, by_name: bool = False
+    warehouse: Warehouse,
+    folder: DropFolder,
+    run: StreamRun,
+    feeds: Sequence[Feed] = STANDARD_FEEDS,
+    *,
+    by_name: bool = False,
 ) -> StreamingQuery:
     """Stage each export that appears in the folder, once. Exports must appear whole."""
 
     def stage(lines: DataFrame, _: Load) -> None:
         with Scratch(warehouse.spark) as scratch:
-            stage_files(warehouse, scratch.keep(folder.assemble(lines)), by_name=by_name)
+            stage_files(warehouse, scratch.keep(folder.assemble(lines)), feeds, by_name=by_name)
 
     return run.start(folder.lines(warehouse.spark.readStream), stage)
 

@@ -21,7 +21,7 @@ from runsheet.operators.ranking import Order
 from runsheet.operators.reshape import conform, union_all
 from runsheet.quality.findings import chronology_violations
 from runsheet.sources.scratch import Scratch
-from runsheet.sources.snapshots import Load
+from runsheet.sources.table_folder import Load
 from runsheet.sources.warehouse import Warehouse
 from runsheet.streaming.batches import StreamRun
 from runsheet.streaming.loading import BY_VERSION_AND_EXPORT

@@ -9,8 +9,7 @@ from runsheet.model.stage import INCIDENTS_STG, VITALS_STG
 from runsheet.model.table import Table
 from runsheet.plans.loads import INCIDENT_DIMENSIONS, incident_dimensions
 from runsheet.sources.scratch import new_work_folder
-from runsheet.sources.tables import table_path
-from runsheet.sources.warehouse import Warehouse
+from runsheet.sources.tables import sandbox, table_path
 from runsheet.staging.queries import replayed_exports
 from runsheet.streaming import loading, monitors
 from runsheet.streaming.batches import StreamRun, stream_table
@@ -18,7 +17,7 @@ from runsheet.streaming.batches import StreamRun, stream_table
 
 def stream_drop_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Stage each export that appears in a drop folder once, and return the ledger of files."""
-    warehouse = Warehouse.sandbox(spark, folder)
+    warehouse = sandbox(spark, folder)
     exports = replayed_exports(spark, folder)
     loading.watch_drop_folder(warehouse, exports, _new_run(spark)).awaitTermination()
     ledger = warehouse.read(FILE_LEDGER)
@@ -27,7 +26,7 @@ def stream_drop_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_promote_incidents(spark: SparkSession, folder: str) -> DataFrame:
     """Merge arriving incident exports into the mart, applying corrections of any age."""
-    warehouse = Warehouse.sandbox(spark, folder, *INCIDENT_DIMENSIONS, FACT_INCIDENT)
+    warehouse = sandbox(spark, folder, *INCIDENT_DIMENSIONS, FACT_INCIDENT)
     incidents = _stream(spark, folder, INCIDENTS_STG)
     loading.promote_incident_stream(warehouse, incidents, _new_run(spark)).awaitTermination()
     return with_member_names(warehouse.read(FACT_INCIDENT), incident_dimensions(warehouse))
@@ -35,7 +34,7 @@ def stream_promote_incidents(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_promote_vitals(spark: SparkSession, folder: str) -> DataFrame:
     """Merge arriving vital signs into the measurement fact, applying corrections of any age."""
-    warehouse = Warehouse.sandbox(spark, folder, DIM_VITAL_TYPE, FACT_VITAL)
+    warehouse = sandbox(spark, folder, DIM_VITAL_TYPE, FACT_VITAL)
     vitals = _stream(spark, folder, VITALS_STG)
     loading.promote_vital_stream(warehouse, vitals, _new_run(spark)).awaitTermination()
     return warehouse.read(FACT_VITAL)
@@ -43,7 +42,7 @@ def stream_promote_vitals(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_chronology_flags(spark: SparkSession, folder: str) -> DataFrame:
     """Flag arriving report versions whose times are out of order, once however often sent."""
-    warehouse = Warehouse.sandbox(spark, folder)
+    warehouse = sandbox(spark, folder)
     incidents = _stream(spark, folder, INCIDENTS_STG)
     monitors.flag_chronology(warehouse, incidents, _new_run(spark)).awaitTermination()
     return warehouse.read(monitors.CHRONOLOGY_FLAGS)
@@ -51,7 +50,7 @@ def stream_chronology_flags(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_daily_volume(spark: SparkSession, folder: str) -> DataFrame:
     """Keep daily counts and response times current as corrections move reports between days."""
-    warehouse = Warehouse.sandbox(spark, folder)
+    warehouse = sandbox(spark, folder)
     incidents = _stream(spark, folder, INCIDENTS_STG)
     monitors.track_daily_volume(warehouse, incidents, _new_run(spark)).awaitTermination()
     return warehouse.read(monitors.DAILY_VOLUME).drop("response_seconds")
@@ -59,7 +58,7 @@ def stream_daily_volume(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_orphan_vitals(spark: SparkSession, folder: str) -> DataFrame:
     """Match the two arriving feeds, listing vital signs whose report came late or never."""
-    warehouse = Warehouse.sandbox(spark, folder, FACT_INCIDENT)
+    warehouse = sandbox(spark, folder, FACT_INCIDENT)
     feeds = (_stream(spark, folder, table) for table in (VITALS_STG, INCIDENTS_STG))
     monitors.track_orphan_vitals(warehouse, *feeds, _new_run(spark)).awaitTermination()
     return warehouse.read(monitors.ORPHAN_VITALS)
