@@ -115,6 +115,12 @@ def _compact(args: argparse.Namespace) -> None:
     _open(args).compact(TABLES[args.table])
 
 
+def _unused(args: argparse.Namespace) -> None:
+    """Print the folders that a table no longer uses, for a retention job to delete."""
+    for folder in _open(args).unused_folders(TABLES[args.table]):
+        print(folder)
+
+
 def _list(_: argparse.Namespace) -> None:
     """List the named queries."""
     for name, query in named_queries().items():
@@ -142,6 +148,7 @@ _COMMANDS = {
     "repair-keys": (_repair_keys, "warehouse"),
     "gate": (_gate, "warehouse", "--percent"),
     "compact": (_compact, "warehouse", "table"),
+    "unused": (_unused, "warehouse", "table"),
     "list": (_list,),
     "query": (_query, "name", "folder", "--output"),
 }

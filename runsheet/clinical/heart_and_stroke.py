@@ -94,7 +94,9 @@ def measure_rates(results: DataFrame) -> DataFrame:
     )
 
 
-def _care_given(measurements: DataFrame, procedures: DataFrame, vital_types: DataFrame) -> DataFrame:
+def _care_given(
+    measurements: DataFrame, procedures: DataFrame, vital_types: DataFrame
+) -> DataFrame:
     """Per report, the evidence that the measures ask for. An ECG may be charted in either feed."""
     twelve_lead = literal(TWELVE_LEAD)
     care = first_match(

@@ -25,7 +25,7 @@ def pain_assessment_rate(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pain_reassessment(spark: SparkSession, folder: str) -> DataFrame:
-    """Tell, per unit, how often an injured patient's pain was scored again and how often it fell."""
+    """Tell, per unit, how often an injured patient's pain was scored again, and fell."""
     return pain.reassessment(*read_tables(spark, folder, *_PAIN_TABLES, DIM_UNIT))
 
 

@@ -10,7 +10,8 @@ _PAIN_SCORES = "fact_vital JOIN dim_vital_type USING (vital_type_key) WHERE is_p
 _INJURED = f"""
     SELECT fact_incident.*, pcr_number IN (SELECT pcr_number FROM {_PAIN_SCORES}) AS is_assessed
     FROM fact_incident JOIN dim_disposition ON transport_disp_key = disposition_key
-    WHERE category = 'transport' AND trim(primary_impression_code, ' ')[1] IN ('S', 's', 'T', 't')"""
+    WHERE category = 'transport'
+      AND trim(primary_impression_code, ' ')[1] IN ('S', 's', 'T', 't')"""
 
 MISSING_PAIN_SCORES_SQL = f"""
     SELECT pcr_number, unit_code, unit_dispatch_time, primary_impression_code

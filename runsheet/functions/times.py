@@ -55,7 +55,9 @@ def clock_status(time: str, zone: str) -> str:
 
     first = to_utc(time, zone)
     at_next_days_offset = f"({to_utc(f'{time} + INTERVAL 24 HOURS', zone)} - INTERVAL 24 HOURS)"
-    occurs_again = f"{at_next_days_offset} != {first} AND {shows_time(at_next_days_offset)}"
-    return first_match(
-        [(f"NOT {shows_time(first)}", "'skipped'"), (occurs_again, "'ambiguous'")], "'normal'"
-    )
+    cases = [
+        (f"{first} = {at_next_days_offset}", "'normal'"),
+        (f"NOT {shows_time(first)}", "'skipped'"),
+        (shows_time(at_next_days_offset), "'ambiguous'"),
+    ]
+    return first_match(cases, "'normal'")

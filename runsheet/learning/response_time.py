@@ -14,7 +14,7 @@ LONGEST_RESPONSE_SECONDS = 3_600
 
 # The factors, in the order in which they are fitted. None is ever null.
 FACTORS = {
-    "area": f"left({non_blank('scene_postal_code', '')}, 5)",
+    "area": f"substring_index({non_blank('scene_postal_code', '')}, '-', 1)",
     "conditions": (
         f"concat({non_blank('response_mode_to_scene', '')}, '/', hour(unit_dispatch_time) DIV 6)"
     ),
@@ -44,7 +44,8 @@ def expected_response_times(reports: DataFrame, cutoff: date, scratch: Scratch)
     )
     [[overall]] = cells.selectExpr("sum(log_total) / sum(reports)").collect()
     start = f"double({literal(overall)}) AS fitted"
-    cells, unseen = cells.selectExpr("*", start), calls.where("NOT is_training").selectExpr("*", start)
+    cells = cells.selectExpr("*", start)
+    unseen = calls.where("NOT is_training").selectExpr("*", start)
 
     for factor in FACTORS:
         effect = f"sum(log_total - reports * fitted) / (sum(reports) + {PRIOR_REPORTS}) AS effect"

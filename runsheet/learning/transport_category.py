@@ -73,7 +73,11 @@ def _classifier(features: list[str]) -> Pipeline:
     labels = StringIndexer(
         inputCol="known_category", outputCol="label", stringOrderType="alphabetAsc"
     )
+    vectors = VectorAssembler(inputCols=features, outputCol="features")
     tree = DecisionTreeClassifier(
-        weightCol="weight", maxDepth=TREE_DEPTH, minWeightFractionPerNode=SMALLEST_LEAF_SHARE, seed=0
+        weightCol="weight",
+        maxDepth=TREE_DEPTH,
+        minWeightFractionPerNode=SMALLEST_LEAF_SHARE,
+        seed=0,
     )
-    return Pipeline(stages=[labels, VectorAssembler(inputCols=features, outputCol="features"), tree])
+    return Pipeline(stages=[labels, vectors, tree])

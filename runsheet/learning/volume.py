@@ -9,8 +9,10 @@ from runsheet.functions.times import date_of
 from runsheet.mart.star import with_service_level
 
 HORIZON_DAYS = 28
-# The weight that a week keeps for each week of its age. Volume drifts faster than its rhythm.
-VOLUME_DECAY = 0.85
+# The weekly volume is smoothed over this many weeks, with whichever gain fits them best.
+VOLUME_WEEKS = 26
+GAINS = (0.05, 0.15, 0.3, 0.6, 1.0)
+# The weight that a day keeps, in its weekday's share of a week, for each week of its age.
 RHYTHM_DECAY = 0.98
 
 
@@ -19,7 +21,7 @@ def forecast_volume(
 ) -> DataFrame:
     """Forecast each service level's daily reports from ``origin`` on, beside the true counts.
 
-    The forecast is the smoothed weekly volume times the weekday's smoothed share of a week, both
+    The forecast is the smoothed weekly volume times the weekday's usual share of a week, both
     taken from days before the origin only.
     """
     start = literal(origin)
@@ -28,30 +30,56 @@ def forecast_volume(
         .groupBy(*exprs("service_level", f"{date_of('unit_dispatch_time')} AS day"))
         .agg(*exprs("count(*) AS reports"))
     )
-    history = daily.where(f"day < {start}").selectExpr(
-        "*", f"datediff({start}, day) AS days_back", f"(datediff({start}, day) - 1) DIV 7 AS age"
+    history = daily.selectExpr(
+        "*",
+        f"datediff({start}, day) AS days_back",
+        f"datediff({start}, min(day) OVER (PARTITION BY service_level)) AS days_known",
     )
-    # Days without reports have no row, so the total weight is summed as a geometric series.
-    oldest = f"pow({VOLUME_DECAY}, max(days_back) DIV 7)"
-    weeks = f"(1 - {oldest}) / (1 - {VOLUME_DECAY}) + {oldest} * (max(days_back) % 7) / 7"
-    by_weekday = ", ".join(
-        f"1 + sum(IF(weekday(day) = {weekday}, reports * pow({RHYTHM_DECAY}, age), 0))"
+    in_a_whole_week = "days_back BETWEEN 1 AND days_known DIV 7 * 7"
+    by_week = (
+        f"sum(IF(ceil(days_back / 7) = {weeks_back}, reports, 0))"
+        for weeks_back in range(VOLUME_WEEKS, 0, -1)
+    )
+    by_weekday = (
+        f"1 + sum(IF({in_a_whole_week} AND weekday(day) = {weekday}, "
+        f"reports * pow({RHYTHM_DECAY}, ceil(days_back / 7)), 0))"
         for weekday in range(7)
     )
+    actuals = (f"sum(IF(days_back = {-ahead}, reports, 0))" for ahead in range(days))
     levels = history.groupBy("service_level").agg(
         *exprs(
-            f"sum(reports * pow({VOLUME_DECAY}, age)) / ({weeks}) AS weekly",
-            f"IF(max(days_back) >= 7, array({by_weekday}), array_repeat(1D, 7)) AS rhythm",
+            "max(days_known) AS days_known",
+            f"array({', '.join(by_week)}) AS weeks",
+            f"array({', '.join(by_weekday)}) AS rhythm",
+            f"array({', '.join(actuals)}) AS actuals",
         )
     )
-    share = "rhythm[weekday(day)] / aggregate(rhythm, 0D, (total, each) -> total + each)"
+    whole_weeks = f"slice(weeks, -int(least(days_known DIV 7, {VOLUME_WEEKS})), {VOLUME_WEEKS})"
+    share = f"rhythm[weekday({start} + ahead)] / {_total('rhythm')}"
+    daily_mean = "element_at(weeks, -1) / days_known"
     return (
-        levels.selectExpr("*", f"explode(sequence({start}, {start} + {days - 1})) AS day")
-        .join(daily, ["service_level", "day"], "left")
+        levels.where("days_known > 0")
+        .selectExpr("*", "posexplode(actuals) AS (ahead, actual_reports)")
         .selectExpr(
             "service_level",
-            "day AS forecast_date",
-            "coalesce(reports, 0) AS actual_reports",
-            f"weekly * {share} AS forecast_reports",
+            f"{start} + ahead AS forecast_date",
+            "actual_reports",
+            f"IF(days_known < 7, {daily_mean}, {_smoothed(whole_weeks)} * {share}) "
+            "AS forecast_reports",
         )
     )
+
+
+def _total(numbers: str) -> str:
+    return f"aggregate({numbers}, 0D, (total, number) -> total + number)"
+
+
+def _smoothed(series: str) -> str:
+    """The last level of exponential smoothing, at the gain with the least one-step error."""
+    first = f"struct(0D AS error, {_total(series)} / array_size({series}) AS level)"
+    step = (
+        "(fit, seen) -> struct(fit.error + pow(seen - fit.level, 2) AS error, "
+        "fit.level + gain * (seen - fit.level) AS level)"
+    )
+    gains = f"array({', '.join(map(literal, GAINS))})"
+    return f"array_min(transform({gains}, gain -> aggregate({series}, {first}, {step}))).level"

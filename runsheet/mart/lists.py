@@ -38,7 +38,7 @@ def complications(procedures: DataFrame) -> DataFrame:
 
 
 def coma_qualifiers(vitals: DataFrame) -> DataFrame:
-    """One row per item in the coma-scale qualifier list of each keyed vital set, repeats dropped."""
+    """One row per report, time taken and distinct item of the coma-scale qualifier list."""
     keep = ["pcr_number", "vital_taken_time"]
     items = explode_list(vitals.where(IS_KEYED_SET), keep, "gcs_qualifier_list", "qualifier")
     return items.drop("item_position").distinct()

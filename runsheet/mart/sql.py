@@ -23,8 +23,9 @@ def newest_reports(undated: str = "FIRST", per: str = "pcr_number") -> str:
 
 
 def _flag(text: str) -> str:
-    return f"""CASE WHEN lower(trim({text}, ' ')) IN ('true', 't', '1', 'y', 'yes') THEN true
-                    WHEN lower(trim({text}, ' ')) IN ('false', 'f', '0', 'n', 'no') THEN false END"""
+    word = f"lower(trim({text}, ' '))"
+    return f"""CASE WHEN {word} IN ('true', 't', '1', 'y', 'yes') THEN true
+                    WHEN {word} IN ('false', 'f', '0', 'n', 'no') THEN false END"""
 
 
 # The keyword patterns of each coma-scale component, from its best score down to 1.
@@ -67,7 +68,8 @@ def measurements(corrected: bool = False) -> str:
                cell.number::DECIMAL(18, 4) AS value_numeric, cell.text AS value_text,
                CASE WHEN cell.code IN ('sbp', 'dbp', 'map', 'etco2') THEN 'mmHg'
                     WHEN cell.code = 'spo2' THEN '%' WHEN cell.code = 'heart_rate' THEN 'bpm'
-                    WHEN cell.code = 'resp_rate' THEN 'rpm' WHEN cell.code = 'temperature_f' THEN 'F'
+                    WHEN cell.code = 'resp_rate' THEN 'rpm'
+                    WHEN cell.code = 'temperature_f' THEN 'F'
                     WHEN cell.code = 'blood_glucose' THEN 'mg/dL' END AS unit,
                CASE WHEN starts_with(cell.code, 'pain_') THEN pain_scale_type END AS scale_name,
                CASE WHEN starts_with(cell.code, 'gcs_') THEN gcs_qualifier_list END AS qualifiers,
@@ -109,7 +111,8 @@ MEASUREMENTS_SQL = f"SELECT * EXCLUDE (export_date) FROM ({measurements()})"
 COMA_QUALIFIERS_SQL = """
     SELECT DISTINCT * FROM (
         SELECT pcr_number, vital_taken_time,
-               trim(unnest(string_split(gcs_qualifier_list, '|')), ' ') AS qualifier FROM vitals_stg)
+               trim(unnest(string_split(gcs_qualifier_list, '|')), ' ') AS qualifier
+        FROM vitals_stg)
     WHERE pcr_number IS NOT NULL AND vital_taken_time IS NOT NULL AND qualifier != ''"""
 
 COMPLICATIONS_SQL = f"""

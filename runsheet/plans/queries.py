@@ -36,7 +36,7 @@ from runsheet.reports.calls import with_dimensions
 from runsheet.sources.tables import read_table, read_tables, sandbox
 from runsheet.sources.warehouse import Warehouse
 from runsheet.staging.feeds import CORE_FEEDS
-from runsheet.staging.queries import replayed_exports
+from runsheet.staging.replay import replayed_exports
 
 SECOND_RUN_FROM = date(2025, 4, 1)
 
@@ -238,8 +238,10 @@ def _members(stored: Dimensions) -> DataFrame:
             "concat(source_type, '_disposition')", "label_raw", "category", "disposition_key"
         ),
     )
-    return union_all(each.toDF("dimension", "member", "attribute", "member_key") for each in listings)
+    names = ("dimension", "member", "attribute", "member_key")
+    return union_all(listing.toDF(*names) for listing in listings)
 
 
 def _marking_new(after: DataFrame, before: DataFrame, key: list[str]) -> DataFrame:
-    return after.join(before.selectExpr(*key, "false AS is_new"), key, "left").fillna(True, "is_new")
+    known = before.selectExpr(*key, "false AS is_new")
+    return after.join(known, key, "left").fillna(True, "is_new")

@@ -140,6 +140,7 @@ CHANGE_AUDIT_SQL = f"""
     WINDOW history AS (PARTITION BY pcr_number, column_name ORDER BY last_modified)
     QUALIFY previous_modified IS NOT NULL AND cell IS DISTINCT FROM lag(cell) OVER history"""
 
+_CATEGORIES = "transport no_transport canceled standby transfer other"
 _ROW_RULES = [
     *(
         (table, column, "not_null", "IS NULL")
@@ -158,7 +159,7 @@ _ROW_RULES = [
         for table, column, values in (
             ("dim_unit", "service_level", "ALS BLS UNKNOWN"),
             ("dim_disposition", "source_type", "transport unit"),
-            ("dim_disposition", "category", "transport no_transport canceled standby transfer other"),
+            ("dim_disposition", "category", _CATEGORIES),
             ("dim_vital_type", "scale_family", "numeric faces ordinal text boolean"),
         )
     ),

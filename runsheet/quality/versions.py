@@ -37,11 +37,18 @@ def duplicate_vitals(vitals: DataFrame) -> DataFrame:
     moment = ["pcr_number", "vital_taken_time"]
     shared = vitals.groupBy(*moment).count().where("count > 1")
     measurements = unpivot_measurements(vitals.join(splittable(shared), moment, "left_semi"))
-    entries = measurements.groupBy("pcr_number", "vital_type_code", "vital_taken_time").agg(
-        *exprs(
-            "count(*) AS entries",
-            "count(DISTINCT value_text) AS distinct_values",
-            "count(DISTINCT last_modified) AS distinct_versions",
+    key = ["pcr_number", "vital_type_code", "vital_taken_time"]
+    varying = ["value_text", "last_modified"]
+    variants = measurements.groupingSets([[*key, column] for column in varying], *key, *varying)
+    entries = (
+        variants.agg(*exprs("count(*) AS copies"))
+        .groupBy(*key)
+        .agg(
+            *exprs(
+                "sum(IF(value_text IS NULL, 0, copies)) AS entries",
+                "count(value_text) AS distinct_values",
+                "count(last_modified) AS distinct_versions",
+            )
         )
     )
     return entries.where("entries > 1")

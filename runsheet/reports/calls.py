@@ -69,7 +69,8 @@ def volume_cube(reports: DataFrame, units: DataFrame, dispositions: DataFrame) -
     cells go through the distinct count, which would otherwise shuffle every report eight times.
     """
     axes = ["dispatch_month", "service_level", "dispatch_reason"]
-    rows = with_disposition(with_service_level(reports, units), dispositions, "transport", "category")
+    rows = with_service_level(reports, units)
+    rows = with_disposition(rows, dispositions, "transport", "category")
     cells = (
         rows.selectExpr(
             DISPATCH_MONTH,

@@ -45,5 +45,7 @@ def hourly_peaks(reports: DataFrame) -> DataFrame:
 
 
 def _open_spans(reports: DataFrame, *keep: str) -> DataFrame:
-    spans = reports.selectExpr(*keep, "unit_dispatch_time AS opens", "unit_in_service_time AS closes")
+    spans = reports.selectExpr(
+        *keep, "unit_dispatch_time AS opens", "unit_in_service_time AS closes"
+    )
     return spans.where(f"closes > opens AND closes - opens <= INTERVAL {LONGEST_CALL_HOURS} HOURS")

@@ -13,6 +13,8 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A load compiles a few hundred classes, and a stream needs the same ones for every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Split a hot join key even when that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }

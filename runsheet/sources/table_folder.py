@@ -53,11 +53,15 @@ class Part:
 
 @dataclass(frozen=True)
 class Snapshot:
-    """A table at one moment. Version 0 is a table that does not exist yet."""
+    """A table at one moment. Version 0 is a table that does not exist yet.
+
+    ``rows`` and ``highest_key`` are None until a write has had a reason to find them out.
+    """
 
     version: int = 0
     schema: dict | None = None
     parts: tuple[Part, ...] = ()
+    rows: int | None = None
     highest_key: int | None = None
     last_loads: Mapping[str, int] = field(default_factory=dict)
     receipts: Mapping[str, Receipt] = field(default_factory=dict)
@@ -94,11 +98,14 @@ class TableFolder:
         saved["receipts"] = {source: Receipt(**each) for source, each in saved["receipts"].items()}
         return Snapshot(**saved)
 
-    def publish(self, table: Table, edited: Snapshot, load: Load | None = None) -> None:
+    def publish(
+        self, table: Table, edited: Snapshot, load: Load | None = None, rows: int | None = None
+    ) -> None:
         """Publish an edited snapshot as the next version; fails if that version exists already."""
         snapshot = replace(
             edited,
             version=edited.version + 1,
+            rows=rows,
             schema=edited.with_stored_columns(table).schema.jsonValue(),
             last_loads=dict(edited.last_loads) | ({load.source: load.number} if load else {}),
         )
@@ -128,9 +135,24 @@ class TableFolder:
             return (Part(folder),)
         rows = rows.selectExpr("*", f"{month_id(table.month_column)} AS month")
         rows.sortWithinPartitions("month", *table.key).write.partitionBy("month").parquet(path)
-        names = self.files.names(f"{path}/month=*")
+        names = self._month_folders(folder)
         return tuple(Part(f"{folder}/{name}", int(name.removeprefix("month="))) for name in names)
 
+    def unused_folders(self) -> list[str]:
+        """The data folders of earlier versions, failed writes and any write still under way."""
+        used = {part.path for part in self.snapshot().parts}
+        partly_used = {path.rpartition("/")[0] for path in used}
+        found = []
+        for folder in (f"data/{name}" for name in self.files.names(f"{self.path}/data/*")):
+            if folder in partly_used:
+                found += [f"{folder}/{month}" for month in self._month_folders(folder)]
+            else:
+                found.append(folder)
+        return [f"{self.path}/{folder}" for folder in found if folder not in used]
+
+    def _month_folders(self, folder: str) -> list[str]:
+        return self.files.names(f"{self.path}/{folder}/month=*")
+
     def _save(self, snapshot: Snapshot) -> None:
         path = f"{self.path}/snapshots/{snapshot.version:010d}.json"
         self.files.create_text(path, json.dumps(asdict(snapshot)))

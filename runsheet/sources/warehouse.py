@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import datetime, timezone
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -71,11 +72,12 @@ class Warehouse:
         if not snapshot.parts:
             return self._scan(table, ())
         keyed_by_month = table.month_column in table.key
-        size, months = batch.selectExpr(
-            f"coalesce(sum({key_bytes([on])}), 0)", _months(table) if keyed_by_month else "NULL"
-        ).first()
-        stored = self._scan(table, snapshot.parts_in(months) if keyed_by_month else snapshot.parts)
-        if fits_broadcast(size):
+        month = month_id(table.month_column) if keyed_by_month else "NULL"
+        totals = batch.groupBy(F.expr(month)).agg(F.expr(f"sum({key_bytes([on])})"))
+        bytes_by_month = dict(totals.collect())
+        parts = snapshot.parts_in(bytes_by_month) if keyed_by_month else snapshot.parts
+        stored = self._scan(table, parts)
+        if fits_broadcast(sum(bytes_by_month.values())):
             return stored.join(F.broadcast(batch.select(on)), on, "left_semi")
         return stored
 
@@ -87,7 +89,7 @@ class Warehouse:
         """Start a new table from its current state in another warehouse, sharing the files."""
         origin = source._folder(table)
         snapshot = origin.snapshot()
-        parts = tuple(Part(origin.locate(part), part.month, adopted=True) for part in snapshot.parts)
+        parts = tuple(replace(p, path=origin.locate(p), adopted=True) for p in snapshot.parts)
         self._folder(table).start(replace(snapshot, parts=parts, last_loads={}, receipts={}))
 
     def create(self, table: Table) -> None:
@@ -177,12 +179,13 @@ class Warehouse:
         if written.inserted or written.updated:
             after = replace(after, parts=after.parts + written.parts)
         if load:
-            counts = [self._scan(table, state.parts).count for state in (before, after)]
-            rows_before, rows_after = concurrently(self.spark, counts)
+            rows_before, rows_after = self._count_rows(table, before, after)
             counted = (rows_before, written.inserted, written.updated, rows_after)
             receipt = Receipt(load.number, *counted, started_at, _now())
             after = replace(after, receipts={**before.receipts, load.source: receipt})
-        self._folder(table).publish(table, after, load)
+            self._folder(table).publish(table, after, load, rows_after)
+        elif after != before:
+            self._folder(table).publish(table, after)
 
     def compact(self, table: Table) -> None:
         """Rewrite a table that has grown many small parts, or was adopted, into even files."""
@@ -193,12 +196,19 @@ class Warehouse:
             parts = folder.write(whole, _rebalanced(table, folder.scan(whole, before.parts)))
             folder.publish(table, replace(before, parts=parts))
 
+    def unused_folders(self, table: Table) -> list[str]:
+        """What a retention job may delete, once no reader, writer or sandbox is using the table."""
+        return self._folder(table).unused_folders()
+
     def _folder(self, table: Table) -> TableFolder:
         return TableFolder(self.spark, self._files, f"{self.root}/{table.zone}/{table.name}")
 
     def _scan(self, table: Table, parts: Sequence[Part]) -> DataFrame:
         return self._folder(table).scan(table, parts)
 
+    def _count(self, table: Table, parts: Sequence[Part]) -> int:
+        return self._scan(table, parts).count() if parts else 0
+
     def _write_checked(self, table: Table, rows: DataFrame) -> _Written:
         """Write rows, counting them and testing every constraint on their way to the files."""
         rows = with_problems(conform(rows, table.widened(_UPDATE_FLAG).fields), table, self.read)
@@ -227,7 +237,8 @@ class Warehouse:
             holders = keys
             if table.month_column not in table.key:
                 holders = self._scan(table, touched).join(keys, list(table.key), "left_semi")
-            touched = before.parts_in(holders.selectExpr(_months(table)).first()[0])
+            months = holders.selectExpr(month_id(table.month_column)).distinct().collect()
+            touched = before.parts_in({month for [month] in months})
         whole = before.with_stored_columns(table)
         kept = self._scan(whole, touched).join(keys, list(table.key), "left_anti")
         if table.month_column and any(part.month is None for part in touched):
@@ -235,6 +246,16 @@ class Warehouse:
         untouched = tuple(part for part in before.parts if part not in touched)
         return untouched + self._folder(table).write(whole, kept)
 
+    def _count_rows(self, table: Table, before: Snapshot, after: Snapshot) -> tuple[int, int]:
+        """The rows before and after a merge. Parts that it left alone are rarely recounted."""
+        dropped = [part for part in before.parts if part not in after.parts]
+        added = [part for part in after.parts if part not in before.parts]
+        uncounted = [part for part in before.parts if before.rows is None and part in after.parts]
+        counts = [partial(self._count, table, parts) for parts in (dropped, added, uncounted)]
+        lost, gained, rest = concurrently(self.spark, counts)
+        rows_before = lost + rest if before.rows is None else before.rows
+        return rows_before, rows_before - lost + gained
+
     def _highest_key(self, dimension: Table, snapshot: Snapshot) -> int:
         """The highest key ever handed out. Facts can still hold the key of a deleted member."""
         if snapshot.highest_key is not None:
@@ -255,9 +276,5 @@ def _rebalanced(table: Table, rows: DataFrame) -> DataFrame:
     return dated.hint("rebalance", "_month")
 
 
-def _months(table: Table) -> str:
-    return f"collect_set({month_id(table.month_column)})"
-
-
 def _now() -> str:
     return datetime.now(timezone.utc).isoformat()

@@ -4,8 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from runsheet.model.etl import QUARANTINE
 from runsheet.model.stage import EXPORT_LINES, VITALS_STG, exported_fields
-from runsheet.sources.drop_folder import DropFolder, restore_exports
-from runsheet.sources.scratch import new_work_folder
 from runsheet.sources.tables import read_table, sandbox
 from runsheet.staging.feeds import (
     INCIDENT_FEED,
@@ -13,9 +11,9 @@ from runsheet.staging.feeds import (
     STROKE_SCORED_VITAL_FEED,
     VITAL_FEED,
     Feed,
-    in_any,
 )
 from runsheet.staging.loader import stage_folder, stage_with_quarantine
+from runsheet.staging.replay import replayed_exports
 
 
 def stage_incidents_csv(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,12 +52,6 @@ def land_and_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.read(QUARANTINE)
 
 
-def replayed_exports(spark: SparkSession, folder: str, *feeds: Feed) -> DropFolder:
-    """A new drop folder with the landed exports of these feeds, or with all of them."""
-    landed = read_table(spark, folder, EXPORT_LINES)
-    return restore_exports(landed.where(in_any(feeds)) if feeds else landed, new_work_folder(spark))
-
-
 def _staged(spark: SparkSession, folder: str, feed: Feed, *, by_name: bool) -> DataFrame:
     warehouse = sandbox(spark, folder)
     stage_folder(warehouse, replayed_exports(spark, folder, feed), [feed], by_name=by_name)

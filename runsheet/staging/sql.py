@@ -27,7 +27,7 @@ def _fields(line: str) -> str:
                 FOR f IN regexp_extract_all({line} || ',', '((?:[^",]|"[^"]*")*),', 1)]"""
 
 
-def judged_records(feed: Feed, by_name: bool) -> str:
+def validated_records(feed: Feed, by_name: bool) -> str:
     """The feed's records, typed, with the reason and column of each bad one."""
     typed, faults = [], []
     for place, field in enumerate(exported_fields(feed.table), start=1):
@@ -54,7 +54,7 @@ def staged_rows(feed: Feed, by_name: bool) -> str:
     """The rows of the feed's files that have no bad record."""
     return f"""
         SELECT * EXCLUDE (line_no, line_text, bad_column, reason)
-        FROM ({judged_records(feed, by_name)})
+        FROM ({validated_records(feed, by_name)})
         QUALIFY count(reason) OVER (PARTITION BY file_name) = 0"""
 
 
@@ -73,7 +73,7 @@ def verdicts(by_name: bool) -> str:
     return " UNION ALL ".join(
         f"""SELECT file_name, line_no, line_text, reason,
                    CASE WHEN reason = 'bad_value' THEN bad_column END AS column_name
-            FROM ({judged_records(feed, by_name)})"""
+            FROM ({validated_records(feed, by_name)})"""
         for feed in STANDARD_FEEDS
     )
 

@@ -28,7 +28,7 @@ BY_VERSION_AND_EXPORT = (
     Order("export_date", nulls_first=True),
 )
 
-# Streamed rows keep what settles a tie, so that a rival in a later batch is judged the same way.
+# Streamed rows keep what settles a tie, so that a rival in a later batch is ranked the same way.
 STREAMED_REPORTS = FACT_INCIDENT.widened(
     *INCIDENTS_STG.pick("shift", "crew_member_id_list"), EXPORT_DATE
 )
@@ -49,7 +49,7 @@ def watch_drop_folder(
         with Scratch(warehouse.spark) as scratch:
             stage_files(warehouse, scratch.keep(folder.assemble(lines)), feeds, by_name=by_name)
 
-    return run.start(folder.lines(warehouse.spark.readStream), stage)
+    return run.start(folder.stream_lines(warehouse.spark), stage)
 
 
 def promote_incident_stream(

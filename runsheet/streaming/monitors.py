@@ -91,7 +91,9 @@ def flag_chronology(warehouse: Warehouse, incidents: DataFrame, run: StreamRun)
     return run.start(incidents, flag)
 
 
-def track_daily_volume(warehouse: Warehouse, incidents: DataFrame, run: StreamRun) -> StreamingQuery:
+def track_daily_volume(
+    warehouse: Warehouse, incidents: DataFrame, run: StreamRun
+) -> StreamingQuery:
     """Keep daily counts current by adding each winning version and withdrawing the one it beat.
 
     The summary is written before the versions, so a repeated batch finds the same differences.

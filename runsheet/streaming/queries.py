@@ -10,7 +10,7 @@ from runsheet.model.table import Table
 from runsheet.plans.loads import INCIDENT_DIMENSIONS, incident_dimensions
 from runsheet.sources.scratch import new_work_folder
 from runsheet.sources.tables import sandbox, table_path
-from runsheet.staging.queries import replayed_exports
+from runsheet.staging.replay import replayed_exports
 from runsheet.streaming import loading, monitors
 from runsheet.streaming.batches import StreamRun, stream_table
 

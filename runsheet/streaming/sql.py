@@ -19,7 +19,8 @@ _CURRENT_VERSIONS = f"""
 FILE_LEDGER_SQL = f"""
     SELECT *, if(status = 'loaded', records, 0) AS staged_rows FROM (
         SELECT *, if(feed IS NULL OR file_name IN (
-                         SELECT file_name FROM ({verdicts(by_name=False)}) WHERE reason IS NOT NULL),
+                         SELECT file_name FROM ({verdicts(by_name=False)})
+                         WHERE reason IS NOT NULL),
                      'refused', 'loaded') AS status
         FROM (SELECT file_name,
                      nullif(regexp_extract(file_name, '^(incidents|vitals|procedures)_', 1), '')

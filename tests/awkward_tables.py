@@ -73,11 +73,13 @@ def write_awkward_tables(folder: Path, seed: int = 0) -> None:
     incidents = [_report(rng, stage.INCIDENTS_STG, _hot(rng, REPORTS[10:])) for _ in range(200)]
     vitals = [_event(rng, stage.VITALS_STG, "vital_taken_time") for _ in range(250)]
     procedures = [_event(rng, stage.PROCEDURES_STG, "procedure_time") for _ in range(250)]
+    unmeasured = [f"u{n:02d}" for n in range(40)]
+    reports = [_report(rng, mart.FACT_INCIDENT, number) for number in REPORTS[:45] + unmeasured]
     tables = {
         stage.INCIDENTS_STG: incidents + incidents[:20],
         stage.VITALS_STG: vitals + vitals[:20],
         stage.PROCEDURES_STG: procedures + procedures[:20],
-        mart.FACT_INCIDENT: [_report(rng, mart.FACT_INCIDENT, number) for number in REPORTS[:45]],
+        mart.FACT_INCIDENT: reports,
         mart.FACT_VITAL: _measurements(rng),
         **_dimensions(),
     }
@@ -125,8 +127,8 @@ def _measurements(rng: random.Random) -> list[dict]:
 
 def _dimensions() -> dict[Table, list[dict]]:
     members = {
-        mart.DIM_UNIT: [(1, "A1", "ALS", "by hand"), (2, "R9", "BLS", None), (4, "_UNK", "BLS", "")],
-        mart.DIM_DESTINATION: [(1, "H1", "Old", "kept"), (2, "", None, None), (3, "low", "l", None)],
+        mart.DIM_UNIT: [(1, "A1", "ALS", "edited"), (2, "R9", "BLS", None), (4, "_UNK", "BLS", "")],
+        mart.DIM_DESTINATION: [(1, "H1", "Old", "kept"), (2, "", None, None), (3, "low", "l")],
         mart.DIM_DISPOSITION: [
             (1, "transport", "Carried", "carried", "transport", True, True, False),
             (2, *seeds.DISPOSITIONS[7]),
@@ -140,7 +142,9 @@ def _dimensions() -> dict[Table, list[dict]]:
             for key, code in enumerate(VITAL_CODES, start=1)
         ],
     }
-    return {table: [dict(zip(table.columns, row)) for row in rows] for table, rows in members.items()}
+    return {
+        table: [dict(zip(table.columns, row)) for row in rows] for table, rows in members.items()
+    }
 
 
 def _csv_field(value: object) -> str:

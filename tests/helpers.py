@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from runsheet.model.stage import exported_fields
 from runsheet.model.table import Table
 from runsheet.operators.reshape import conform
 from runsheet.sources.literals import literal_rows
@@ -56,3 +57,18 @@ def run_sql(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
 def physical_plan(rows: DataFrame) -> str:
     """The plan that Spark starts out with."""
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> None:
+    """Assert that the result equals what the SQL gives, in the columns that the SQL has."""
+    columns, expected = run_sql(folder, sql)
+    assert expected, "the tables should give the query something to find"
+    assert_rows(result, " ".join(columns), expected)
+
+
+def write_csv(path: Path, table: Table, *rows: dict) -> None:
+    """Write an export in the table's usual layout. Values are written as given, unquoted."""
+    names = [field.name for field in exported_fields(table)]
+    lines = [names, *([str(row.get(name, "")) for name in names] for row in rows)]
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text("".join(",".join(line) + "\n" for line in lines))
