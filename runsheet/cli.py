@@ -4,6 +4,7 @@ import argparse
 import logging
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -40,6 +41,7 @@ _ARGUMENTS = {
     "folder": {"help": "a warehouse, or a folder of <table>.parquet tables"},
     "checkpoint": {"help": "folder in which the stream saves its progress"},
     "--by-name": {"action": "store_true", "help": "map CSV fields by header, not by position"},
+    "--promote": {"action": "store_true", "help": "promote each batch once it is staged"},
     "--corrected": {"action": "store_true", "help": "use the corrected merge and scoring rules"},
     "--extended": {"action": "store_true", "help": "also load crews, procedures and medications"},
     "--first": {"type": date.fromisoformat, "help": "first export date to load"},
@@ -57,7 +59,9 @@ def _setup(args: argparse.Namespace) -> None:
 
 def _adopt(args: argparse.Namespace) -> None:
     """Start a table from existing Parquet data, without copying it."""
-    _open(args).adopt(TABLES[args.table], args.path)
+    warehouse, table = _open(args), TABLES[args.table]
+    warehouse.adopt(table, args.path)
+    warehouse.create(table)
 
 
 def _daily_load(args: argparse.Namespace) -> None:
@@ -81,9 +85,11 @@ def _land(args: argparse.Namespace) -> None:
 
 
 def _watch(args: argparse.Namespace) -> None:
-    """Stage exports as they appear in a folder."""
+    """Stage exports as they appear in a folder, and promote them if asked to."""
     folder, run = DropFolder(args.exports), StreamRun(args.checkpoint, args.every)
-    watch_drop_folder(_open(args), folder, run, ALL_FEEDS, by_name=args.by_name).awaitTermination()
+    promotion = partial(promote, corrected=args.corrected, extended=args.extended)
+    options = {"by_name": args.by_name, "then": promotion if args.promote else None}
+    watch_drop_folder(_open(args), folder, run, ALL_FEEDS, **options).awaitTermination()
 
 
 def _promote(args: argparse.Namespace) -> None:
@@ -138,19 +144,22 @@ def _query(args: argparse.Namespace) -> None:
 
 _COMMANDS = {
     "setup": (_setup, "warehouse"),
-    "adopt": (_adopt, "warehouse", "table", "path"),
-    "daily-load": (_daily_load, "exports", "warehouse", "--by-name", "--corrected", "--extended"),
-    "stage": (_stage, "exports", "warehouse", "--by-name"),
-    "land": (_land, "exports", "warehouse"),
-    "watch": (_watch, "exports", "warehouse", "checkpoint", "--by-name", "--every"),
-    "promote": (_promote, "warehouse", "--corrected", "--extended"),
-    "backfill": (_backfill, "warehouse", "--first", "--last"),
+    "adopt": (_adopt, "warehouse table path"),
+    "daily-load": (_daily_load, "exports warehouse --by-name --corrected --extended"),
+    "stage": (_stage, "exports warehouse --by-name"),
+    "land": (_land, "exports warehouse"),
+    "watch": (
+        _watch,
+        "exports warehouse checkpoint --every --by-name --promote --corrected --extended",
+    ),
+    "promote": (_promote, "warehouse --corrected --extended"),
+    "backfill": (_backfill, "warehouse --first --last"),
     "repair-keys": (_repair_keys, "warehouse"),
-    "gate": (_gate, "warehouse", "--percent"),
-    "compact": (_compact, "warehouse", "table"),
-    "unused": (_unused, "warehouse", "table"),
-    "list": (_list,),
-    "query": (_query, "name", "folder", "--output"),
+    "gate": (_gate, "warehouse --percent"),
+    "compact": (_compact, "warehouse table"),
+    "unused": (_unused, "warehouse table"),
+    "list": (_list, ""),
+    "query": (_query, "name folder --output"),
 }
 
 
@@ -158,10 +167,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     parser = argparse.ArgumentParser(prog="runsheet", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
-    for name, (run, *arguments) in _COMMANDS.items():
+    for name, (run, arguments) in _COMMANDS.items():
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
-        for argument in arguments:
+        for argument in arguments.split():
             command.add_argument(argument, **_ARGUMENTS[argument])
     args = parser.parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")

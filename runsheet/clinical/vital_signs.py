@@ -86,15 +86,23 @@ def trends(measurements: DataFrame, vital_types: DataFrame) -> DataFrame:
     Each hour of a series is summarised on its own, and the summaries supply the gaps between.
     """
     series = ["pcr_number", "vital_type_code"]
-    spans = readings(measurements, vital_types).selectExpr(
+    points = readings(measurements, vital_types).selectExpr(
         *series,
         f"{hour_start('vital_taken_time')} AS hour",
+        "vital_taken_time AS time",
+        "value_numeric AS value",
+    )
+    single_readings = points.selectExpr(
+        *series,
+        "hour",
         "1L AS readings",
-        *(f"vital_taken_time AS {end}_time" for end in ("first", "last")),
-        *(f"value_numeric AS {kind}_value" for kind in ("first", "last", "min", "max")),
-        "bigint(NULL) AS longest_gap_seconds",
+        *(f"time AS {end}_time" for end in ("first", "last")),
+        *(f"value AS {kind}_value" for kind in ("first", "last", "min", "max")),
+        f"{_gap_before('time', 'time', [*series, 'hour'])} AS gap",
     )
-    return _join_spans(_join_spans(spans, [*series, "hour"]), series)
+    hours = _summarise(single_readings, [*series, "hour"])
+    widest = f"greatest(longest_gap_seconds, {_gap_before('first_time', 'last_time', series)})"
+    return _summarise(hours.selectExpr("*", f"{widest} AS gap"), series)
 
 
 def wide_sets(measurements: DataFrame, vital_types: DataFrame) -> DataFrame:
@@ -142,11 +150,15 @@ def _cell(code: str, value: str, name: str) -> str:
     return f"max(IF(vital_type_code = {literal(code)}, {value}, NULL)) AS {name}"
 
 
-def _join_spans(spans: DataFrame, key: list[str]) -> DataFrame:
-    """Combine the summaries of a key's non-overlapping stretches of time into one."""
-    previous_end = f"lag(last_time) OVER (PARTITION BY {', '.join(key)} ORDER BY first_time)"
-    gapped = spans.selectExpr("*", f"{seconds_between(previous_end, 'first_time')} AS gap")
-    return gapped.groupBy(*key).agg(
+def _gap_before(start: str, end: str, key: list[str]) -> str:
+    """The seconds from the end of the key's previous stretch of time to the start of this one."""
+    previous_end = f"lag({end}) OVER (PARTITION BY {', '.join(key)} ORDER BY {start})"
+    return seconds_between(previous_end, start)
+
+
+def _summarise(stretches: DataFrame, key: list[str]) -> DataFrame:
+    """Combine the summaries of a key's stretches of time into one."""
+    return stretches.groupBy(*key).agg(
         *exprs(
             "sum(readings) AS readings",
             "min(first_time) AS first_time",
@@ -155,6 +167,6 @@ def _join_spans(spans: DataFrame, key: list[str]) -> DataFrame:
             "max_by(last_value, last_time) AS last_value",
             "min(min_value) AS min_value",
             "max(max_value) AS max_value",
-            "max(greatest(longest_gap_seconds, gap)) AS longest_gap_seconds",
+            "max(gap) AS longest_gap_seconds",
         )
     )

@@ -20,3 +20,9 @@ def approximate_percentiles(value: str, percents: Iterable[int]) -> str:
     """Aggregate: an array with, for each percent, one of the values that lies near that rank."""
     fractions = ", ".join(f"{percent / 100}D" for percent in percents)
     return f"percentile_approx({value}, array({fractions}), {PERCENTILE_ACCURACY})"
+
+
+def bag_fingerprint(value: str) -> str:
+    """Aggregate: 128 bits that are equal for groups with the same values, in whatever order."""
+    sums = (f"sum(CAST(xxhash64({seed}, {value}) AS DECIMAL(28, 0)))" for seed in (1, 2))
+    return f"concat_ws('/', {', '.join(sums)})"

@@ -7,12 +7,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from runsheet.functions.sketches import bag_fingerprint
 from runsheet.functions.syntax import exprs
 from runsheet.operators.joins import look_up, splittable
 from runsheet.operators.reshape import stack
 from runsheet.sources.scratch import Scratch
 
 EDGES_PER_CHUNK = 1_000_000
+SMALL_GROUP = 8
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -54,31 +56,37 @@ def connected_components(
 def count_companions(groups: DataFrame) -> DataFrame:
     """For each ``member`` of the arrays ``members``, count the others it shares a group with.
 
-    Each group should be given once. A member's largest group is counted by its size alone, so
-    one huge group is never paired off. Only the rest of its groups are searched, for companions
-    who are not in that largest one.
+    The count is exact, but only small groups are paired off. Members of exactly the same large
+    groups form a *circle*, and the people in those groups are gathered once for the whole circle.
     """
-    teams = groups.selectExpr(
-        "members", "unhex(sha2(to_json(members), 256)) AS team", "array_size(members) AS size"
+    is_small = f"array_size(members) <= {SMALL_GROUP}"
+    seats = (
+        groups.where(f"NOT {is_small}")
+        .selectExpr("members", "sha2(to_json(members), 256) AS team")
+        .selectExpr("team", "explode(members) AS member")
     )
-    seats = teams.selectExpr("team", "size", "explode(members) AS member")
-    homes = (
-        seats.groupBy("member")
-        .agg(*exprs("max(struct(size, team)) AS largest"))
-        .selectExpr("member", "largest.team AS home", "largest.size AS home_size")
+    circles = seats.groupBy("member").agg(*exprs(f"{bag_fingerprint('team')} AS circle"))
+    delegates = circles.groupBy("circle").agg(*exprs("min(member) AS member"))
+    acquaintances = (
+        seats.join(delegates, "member")
+        .join(seats.selectExpr("team", "member AS companion"), "team")
+        .select("circle", "companion")
+        .distinct()
     )
-    visits = seats.join(splittable(homes), "member").where("team != home")
-    met = visits.join(seats.selectExpr("team", "member AS companion"), "team")
-    housemates = seats.selectExpr("team AS home", "member AS companion")
-    further = (
-        met.select("member", "home", "companion")
+    in_large_groups = circles.join(splittable(acquaintances.groupBy("circle").count()), "circle")
+    only_in_small_groups = (
+        groups.where(is_small)
+        .selectExpr("members", "explode(members) AS member")
+        .selectExpr("member", "explode(members) AS companion")
         .distinct()
-        .join(housemates, ["home", "companion"], "left_anti")
-        .groupBy("member")
-        .agg(*exprs("count(*) AS further"))
+        .join(splittable(circles), "member", "left")
+        .join(splittable(acquaintances), ["circle", "companion"], "left_anti")
     )
-    return homes.join(further, "member", "left").selectExpr(
-        "member", "home_size - 1 + coalesce(further, 0) AS companions"
+    return (
+        in_large_groups.select("member", "count")
+        .union(only_in_small_groups.selectExpr("member", "1"))
+        .groupBy("member")
+        .agg(*exprs("sum(count) - 1 AS companions"))
     )
 
 

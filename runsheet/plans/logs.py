@@ -13,7 +13,7 @@ from runsheet.model.stage import INCIDENTS_STG, VITALS_STG
 from runsheet.model.table import Table
 from runsheet.sources.literals import literal_rows
 from runsheet.sources.table_folder import Load
-from runsheet.sources.warehouse import Warehouse
+from runsheet.sources.warehouse import LOG_PARTS, Warehouse
 
 
 def log_loads(warehouse: Warehouse, source: str, tables: Iterable[Table]) -> None:
@@ -29,6 +29,7 @@ def log_loads(warehouse: Warehouse, source: str, tables: Iterable[Table]) -> Non
     if entries:
         rows = literal_rows(warehouse.spark, LOAD_LOG.fields, entries).coalesce(1)
         warehouse.append(LOAD_LOG, rows, once_per=["source", "table_name", "load_number"])
+        warehouse.compact(LOAD_LOG, above_parts=LOG_PARTS)
 
 
 def load_summary(warehouse: Warehouse, load: Load) -> DataFrame:

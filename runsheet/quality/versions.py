@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame
 
+from runsheet.functions.sketches import bag_fingerprint
 from runsheet.functions.syntax import exprs, first_match, literal
 from runsheet.mart.incidents import BY_CONTENT, newest_versions
 from runsheet.mart.vitals import unpivot_measurements
 from runsheet.model.stage import REPORT_CONTENT
 from runsheet.operators.joins import splittable
 from runsheet.operators.ranking import first_per_key
-from runsheet.operators.reshape import stack
 from runsheet.operators.timeline import previous_times
 
 
@@ -55,18 +55,13 @@ def duplicate_vitals(vitals: DataFrame) -> DataFrame:
 
 
 def resent_files(records: DataFrame) -> DataFrame:
-    """Export files that hold the same lines as an earlier-named one, in whatever order.
-
-    A file's fingerprint is its line count and two sums of line hashes, so it is built up in
-    parts and no file has to be brought together.
-    """
-    sums = (f"sum(xxhash64({n}, line_text)::DECIMAL(28, 0)) AS sum{n}" for n in (1, 2))
-    files = records.groupBy("file_name").agg(*exprs("count(*) - 1 AS records", *sums))
+    """Export files that hold the same lines as an earlier-named one, in whatever order."""
+    content = f"{bag_fingerprint('line_text')} AS content"
+    files = records.groupBy("file_name").agg(*exprs("count(*) - 1 AS records", content))
     files = files.where("records > 0")
-    fingerprint = ["records", "sum1", "sum2"]
-    originals = files.groupBy(*fingerprint).agg(*exprs("min(file_name) AS first_sent_as"))
+    originals = files.groupBy("content").agg(*exprs("min(file_name) AS first_sent_as"))
     return (
-        files.join(splittable(originals), fingerprint)
+        files.join(splittable(originals), "content")
         .where("file_name != first_sent_as")
         .select("file_name", "first_sent_as", "records")
     )
@@ -117,18 +112,14 @@ def change_audit(incidents: DataFrame) -> DataFrame:
     )
     pairs = versions.join(steps, version).join(earlier, ["pcr_number", "previous_time"])
 
-    def change_type(column: str) -> str:
-        kinds = [
-            (f"old_{column} <=> {column}", "NULL"),
-            (f"old_{column} IS NULL", "'filled'"),
-            (f"{column} IS NULL", "'cleared'"),
-        ]
-        return first_match(kinds, "'changed'")
+    def change(column: str) -> str:
+        kinds = [(f"old_{column} IS NULL", "'filled'"), (f"{column} IS NULL", "'cleared'")]
+        entry = f"struct({literal(column)}, {first_match(kinds, literal('changed'))})"
+        return f"IF(old_{column} <=> {column}, NULL, {entry})"
 
-    cells = stack(
-        pairs,
-        [*version, "previous_time AS previous_modified"],
-        ["column_name", "change_type"],
-        [(literal(column), change_type(column)) for column in REPORT_CONTENT],
+    changes = f"array_compact(array({', '.join(map(change, REPORT_CONTENT))}))"
+    return pairs.selectExpr(
+        *version,
+        "previous_time AS previous_modified",
+        f"inline({changes}) AS (column_name, change_type)",
     )
-    return cells.where("change_type IS NOT NULL")

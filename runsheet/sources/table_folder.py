@@ -9,6 +9,7 @@ from __future__ import annotations
 import json
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from itertools import groupby
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -17,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from runsheet.functions.times import month_id
 from runsheet.model.table import Field, Table
-from runsheet.operators.reshape import conform
+from runsheet.operators.reshape import conform, union_all
 from runsheet.sources.files import Files
 from runsheet.sources.literals import literal_rows
 
@@ -123,7 +124,10 @@ class TableFolder:
         """The rows of the parts under the table's schema."""
         if not parts:
             return literal_rows(self.spark, table.fields)
-        return self.spark.read.schema(table.schema).parquet(*map(self.locate, parts))
+        # Adopted data may have partition folders of its own, which Spark cannot mix with others.
+        groups = groupby(parts, key=lambda part: part.adopted)
+        reader = self.spark.read.schema(table.schema)
+        return union_all(reader.parquet(*map(self.locate, group)) for _, group in groups)
 
     def write(self, table: Table, rows: DataFrame) -> tuple[Part, ...]:
         """Write rows as new, unpublished parts: one per month, sorted by key, if partitioned."""

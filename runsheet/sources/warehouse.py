@@ -24,6 +24,9 @@ from runsheet.session import concurrently
 from runsheet.sources.files import Files
 from runsheet.sources.table_folder import Load, Part, Receipt, Snapshot, TableFolder
 
+# Logs gain a part with every load. They are small, so they are compacted beyond this many.
+LOG_PARTS = 32
+
 _UPDATE_FLAG = Field(IS_UPDATE, BOOLEAN, default=False)
 
 
@@ -187,11 +190,11 @@ class Warehouse:
         elif after != before:
             self._folder(table).publish(table, after)
 
-    def compact(self, table: Table) -> None:
-        """Rewrite a table that has grown many small parts, or was adopted, into even files."""
+    def compact(self, table: Table, *, above_parts: int = 0) -> None:
+        """Rewrite a table into evenly sized files, if it has more parts than ``above_parts``."""
         folder = self._folder(table)
         before = folder.snapshot()
-        if before.parts:
+        if len(before.parts) > above_parts:
             whole = before.with_stored_columns(table)
             parts = folder.write(whole, _rebalanced(table, folder.scan(whole, before.parts)))
             folder.publish(table, replace(before, parts=parts))

@@ -1,6 +1,6 @@
 """Streams that load the stage and the mart."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -42,12 +42,18 @@ def watch_drop_folder(
     feeds: Sequence[Feed] = STANDARD_FEEDS,
     *,
     by_name: bool = False,
+    then: Callable[[Warehouse], object] | None = None,
 ) -> StreamingQuery:
-    """Stage each export that appears in the folder, once. Exports must appear whole."""
+    """Stage each export that appears in the folder, once. Exports must appear whole.
+
+    ``then`` runs after each batch and must be safe to repeat, as a promotion is.
+    """
 
     def stage(lines: DataFrame, _: Load) -> None:
         with Scratch(warehouse.spark) as scratch:
             stage_files(warehouse, scratch.keep(folder.assemble(lines)), feeds, by_name=by_name)
+        if then:
+            then(warehouse)
 
     return run.start(folder.stream_lines(warehouse.spark), stage)
 

@@ -22,7 +22,7 @@ from runsheet.operators.reshape import conform, union_all
 from runsheet.quality.findings import chronology_violations
 from runsheet.sources.scratch import Scratch
 from runsheet.sources.table_folder import Load
-from runsheet.sources.warehouse import Warehouse
+from runsheet.sources.warehouse import LOG_PARTS, Warehouse
 from runsheet.streaming.batches import StreamRun
 from runsheet.streaming.loading import BY_VERSION_AND_EXPORT
 
@@ -87,6 +87,7 @@ def flag_chronology(warehouse: Warehouse, incidents: DataFrame, run: StreamRun)
         flags = conform(violations, CHRONOLOGY_FLAGS.fields)
         raised = warehouse.read_overlap(CHRONOLOGY_FLAGS, flags)
         warehouse.append(CHRONOLOGY_FLAGS, flags.subtract(raised))
+        warehouse.compact(CHRONOLOGY_FLAGS, above_parts=LOG_PARTS)
 
     return run.start(incidents, flag)
 

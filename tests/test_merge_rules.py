@@ -1,14 +1,20 @@
 """Worked examples of the merge rules, classic beside corrected."""
 
+from collections import Counter
+from datetime import date
+from itertools import product
+
 import pytest
 
 from runsheet.mart import dimensions
-from runsheet.mart.incidents import Dimensions, incident_changes
+from runsheet.mart.incidents import Dimensions, backlog_changes, incident_changes
 from runsheet.mart.vitals import MEASURED, unpivot_measurements, vital_changes
 from runsheet.model import mart
 from runsheet.model.stage import INCIDENTS_STG, VITALS_STG
 from runsheet.model.table import INT
-from tests.helpers import T1, T2, T3, assert_rows, rows_of
+from runsheet.plans.logs import incident_export_effects
+from runsheet.sources.tables import read_tables
+from tests.helpers import T1, T2, T3, assert_rows, bag, rows_of, write_parquet
 
 
 def _table(spark, table, columns, rows):
@@ -121,3 +127,47 @@ def test_measurements_are_chosen_one_by_one(spark):
         "vital_type_key value_numeric value_text unit last_modified",
         [(0, 130, "130", "mmHg", T2), (1, 80, "80", "mmHg", T1), (2, 99, "99", "bpm", T1)],
     )
+
+
+def test_a_backlog_equals_daily_loads_for_every_history_of_three_days(spark, members, tmp_path):
+    absent = object()
+    days = [date(2025, 2, day) for day in (1, 2, 3)]
+    stored, staged, written, actions = [], [], {}, Counter()
+    for n, (held, *history) in enumerate(product([absent, None, T1, T2, T3], repeat=4)):
+        number, incident = str(n), "stored"
+        if held is not absent:
+            row = {"pcr_number": number, "last_modified": held}
+            stored.append(row | {"incident_number": incident})
+        for day, version in zip(days, history):
+            if version is absent:
+                continue
+            row = {"pcr_number": number, "last_modified": version, "export_date": day}
+            staged.append(row | {"incident_number": str(day)})
+            if held is absent:
+                action, incident = "inserted", str(day)
+            else:
+                action = "updated" if held and version and version > held else "unchanged"
+            if action != "unchanged":
+                held, written[number] = version, (number, day, incident)
+            actions[day, action] += 1
+
+    for table, rows in ((INCIDENTS_STG, staged), (mart.FACT_INCIDENT, stored)):
+        write_parquet(tmp_path / f"{table.name}.parquet", table, rows)
+    incidents, fact = read_tables(spark, str(tmp_path), INCIDENTS_STG, mart.FACT_INCIDENT)
+    changes = backlog_changes(incidents, fact, members)
+    assert_rows(changes, "pcr_number export_date incident_number", written.values())
+    kinds = ("inserted", "updated", "unchanged")
+    counts = [(day, *(actions[day, kind] for kind in kinds)) for day in days]
+    assert_rows(incident_export_effects(incidents, fact), f"export_date {' '.join(kinds)}", counts)
+
+
+def test_repeats_row_order_and_partitioning_do_not_change_the_winners(spark, awkward, members):
+    def changes(rearrange):
+        incidents, vitals = map(rearrange, read_tables(spark, awkward, INCIDENTS_STG, VITALS_STG))
+        reports, *vital_mart = read_tables(
+            spark, awkward, mart.FACT_INCIDENT, mart.FACT_VITAL, mart.DIM_VITAL_TYPE
+        )
+        report_changes = incident_changes(incidents, reports, members).drop("export_date")
+        return bag(report_changes.collect()), bag(vital_changes(vitals, *vital_mart).collect())
+
+    assert changes(lambda rows: rows) == changes(lambda rows: rows.union(rows).repartition(5))

@@ -143,11 +143,18 @@ def test_components_of_a_long_chain_and_a_hub_that_no_task_sees_whole(frame, scr
     assert found == [(2, {"p"}), (501, {"h"}), (1_001, {"c"})]
 
 
-def test_companions_equal_brute_force_beside_a_huge_group(frame):
-    rng, huge = random.Random(6), range(40, 50_040)
-    small = [rng.sample(range(80), rng.randrange(5)) for _ in range(150)]
-    groups = frame([(list(members),) for members in (huge, *small)], members=ArrayType(INT))
-    expected = dict.fromkeys(huge, len(huge) - 1)
-    for member in set().union(*small):
-        expected[member] = len(set().union(*(g for g in (huge, *small) if member in g))) - 1
-    assert dict(count_companions(groups).collect()) == expected
+def test_companions_equal_brute_force(frame):
+    rng = random.Random(6)
+    groups = [rng.sample(range(150), rng.choice([0, 1, 2, 3, 8, 9, 20])) for _ in range(60)]
+    expected = {
+        member: len(set().union(*(group for group in groups if member in group))) - 1
+        for member in set().union(*groups)
+    }
+    rows = [(members,) for members in (*groups, *groups[:20], None)]
+    assert dict(count_companions(frame(rows, members=ArrayType(INT))).collect()) == expected
+
+
+def test_overlapping_huge_groups_are_not_paired_off(frame):
+    rows = [(list(range(start, start + 60_000)),) for start in (0, 20_000)]
+    counts = count_companions(frame(rows, members=ArrayType(INT))).groupBy("companions").count()
+    assert dict(counts.collect()) == {59_999: 40_000, 79_999: 40_000}

@@ -84,9 +84,15 @@ def test_orphan_vitals_are_not_counted_twice(spark, awkward, feed_roughly):
 
 
 def test_the_drop_folder_stages_each_file_once(warehouse, tmp_path, run, crash_before):
+    staged_after_batch = []
+
+    def count(loaded):
+        staged_after_batch.append(loaded.read(PROCEDURES_STG).count())
+
     def catch_up():
         folder = DropFolder(str(tmp_path / "drop"))
-        loading.watch_drop_folder(warehouse, folder, run, [PROCEDURE_FEED]).awaitTermination()
+        stream = loading.watch_drop_folder(warehouse, folder, run, [PROCEDURE_FEED], then=count)
+        stream.awaitTermination()
 
     write_csv(tmp_path / "drop" / "procedures_1.csv", PROCEDURES_STG, {"pcr_number": '"a\nb"'})
     crash_before(FILE_LEDGER)
@@ -96,3 +102,4 @@ def test_the_drop_folder_stages_each_file_once(warehouse, tmp_path, run, crash_b
     catch_up()
     assert_rows(warehouse.read(PROCEDURES_STG), "pcr_number", [("a\nb",), ("c",)])
     assert_rows(warehouse.read(FILE_LEDGER), "status staged_rows", [("loaded", 1)] * 2)
+    assert staged_after_batch == [1, 2]

@@ -138,6 +138,13 @@ def test_create_adds_missing_columns_once_and_keeps_local_ones(warehouse, tmp_pa
         warehouse.adopt(DIM_UNIT, str(tmp_path / "old.parquet"))
 
 
+def test_adopted_data_may_be_partitioned_in_its_own_way(spark, warehouse, tmp_path):
+    _calls(spark, a=JANUARY).write.partitionBy("pcr_number").parquet(str(tmp_path / "old"))
+    warehouse.adopt(CALLS, str(tmp_path / "old"))
+    _put(warehouse, b=MARCH)
+    assert dict(warehouse.read(CALLS).collect()) == {"a": JANUARY, "b": MARCH}
+
+
 def test_clearing_spares_later_rows_and_compacting_loses_none(spark, warehouse):
     log = replace(CALLS, key=(), month_column=None)
     warehouse.append(log, _calls(spark, a=JANUARY))
