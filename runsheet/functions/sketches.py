@@ -1,4 +1,4 @@
-"""Mergeable fixed-size summaries, for groups of any size."""
+"""Fixed-size summaries of rows and of groups of any size."""
 
 from collections.abc import Iterable
 
@@ -22,6 +22,13 @@ def approximate_percentiles(value: str, percents: Iterable[int]) -> str:
     return f"percentile_approx({value}, array({fractions}), {PERCENTILE_ACCURACY})"
 
 
+def row_fingerprint(columns: Iterable[str]) -> list[str]:
+    """Two 64-bit hashes that stand in for the columns' values, nulls included."""
+    # The hash skips nulls, so on its own it could not tell which column a value is in.
+    cells = ", ".join(f"{column} IS NULL, {column}" for column in columns)
+    return [f"xxhash64({seed}, {cells}) AS fingerprint{seed}" for seed in (1, 2)]
+
+
 def bag_fingerprint(value: str) -> str:
     """Aggregate: 128 bits that are equal for groups with the same values, in whatever order."""
     sums = (f"sum(CAST(xxhash64({seed}, {value}) AS DECIMAL(28, 0)))" for seed in (1, 2))

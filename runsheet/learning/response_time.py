@@ -12,13 +12,13 @@ from runsheet.sources.scratch import Scratch
 
 LONGEST_RESPONSE_SECONDS = 3_600
 
-# The factors, in the order in which they are fitted. None is ever null.
+# The factors, in the order in which they are fitted. None is ever null. The unit is left out on
+# purpose: with an effect of its own, a slow unit would merely be expected to be slow.
 FACTORS = {
     "area": f"substring_index({non_blank('scene_postal_code', '')}, '-', 1)",
     "conditions": (
         f"concat({non_blank('response_mode_to_scene', '')}, '/', hour(unit_dispatch_time) DIV 6)"
     ),
-    "unit": "coalesce(unit_key, -1)",
 }
 # An effect is pulled towards zero as if this many average reports had also been seen.
 PRIOR_REPORTS = 2

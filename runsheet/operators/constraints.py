@@ -1,6 +1,7 @@
 """The checks that a database would enforce and Parquet files do not."""
 
 from collections.abc import Callable, Sequence
+from functools import cache
 
 from pyspark.sql import DataFrame
 
@@ -27,11 +28,9 @@ def with_problems(rows: DataFrame, table: Table, read: Reader) -> DataFrame:
     problems = {f"{rule.column} breaks {rule.name}": rule.is_broken for rule in table.rules}
     for key in filter(None, [", ".join(table.key), table.surrogate]):
         problems[f"({key}) is not unique"] = f"count(*) OVER (PARTITION BY {key}) > 1"
-    dimensions = {each: read(each) for each in {key.dimension for key in table.foreign_keys}}
-    for foreign_key in table.foreign_keys:
-        dimension = foreign_key.dimension
-        rows, is_dangling = _mark_members(rows, foreign_key, dimensions[dimension])
-        problems[f"{foreign_key.column} names no member of {dimension.name}"] = is_dangling
+    rows, is_dangling = _mark_members(rows, table, read)
+    for foreign_key, test in is_dangling.items():
+        problems[f"{foreign_key.column} names no member of {foreign_key.dimension.name}"] = test
     first_problem = first_match((test, literal(problem)) for problem, test in problems.items())
     return rows.selectExpr("*", f"string({first_problem}) AS {PROBLEM}")
 
@@ -48,20 +47,6 @@ def broken_rules(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return verdicts.where("is_broken").select("column_name", "rule", "failing_row")
 
 
-def count_broken_rules(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """One row per rule, with the number of rows checked and of rows that break it."""
-    counts = (f"count_if({rule.is_broken}) AS broken{n}" for n, rule in enumerate(rules))
-    return stack(
-        rows.selectExpr("count(*) AS checked", *counts),
-        [],
-        ["column_name", "rule", "rows_checked", "violations"],
-        [
-            (literal(rule.column), literal(rule.name), "checked", f"broken{n}")
-            for n, rule in enumerate(rules)
-        ],
-    )
-
-
 def key_usage(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row that tells how far ``key`` is from unique. Keys with a null collide with nothing."""
     complete = " AND ".join(f"{column} IS NOT NULL" for column in key)
@@ -75,16 +60,25 @@ def key_usage(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     )
 
 
-def dangling_rows(rows: DataFrame, foreign_key: ForeignKey, dimension: DataFrame) -> DataFrame:
-    """The rows whose foreign key names no member. A null key passes."""
-    marked, is_dangling = _mark_members(rows, foreign_key, dimension)
-    return marked.where(is_dangling).drop(marked.columns[-1])
+def dangling_keys(table: Table, read: Reader, keep: Sequence[str]) -> DataFrame:
+    """One row per stored row and foreign key that names no member. A null key passes."""
+    marked, is_dangling = _mark_members(read(table), table, read)
+    missing = [
+        (literal(foreign_key.column), f"IF({test}, {foreign_key.column}, NULL)")
+        for foreign_key, test in is_dangling.items()
+    ]
+    keys = stack(marked, keep, ["column_name", "missing_key"], missing)
+    return keys.where("missing_key IS NOT NULL")
 
 
 def _mark_members(
-    rows: DataFrame, foreign_key: ForeignKey, dimension: DataFrame
-) -> tuple[DataFrame, str]:
-    column = foreign_key.column
-    on = (column, foreign_key.dimension.surrogate)
-    marked = look_up(rows, dimension, on, f"true AS _has_{column}")
-    return marked, f"{column} IS NOT NULL AND _has_{column} IS NULL"
+    rows: DataFrame, table: Table, read: Reader
+) -> tuple[DataFrame, dict[ForeignKey, str]]:
+    """The rows joined to their dimensions, and for each foreign key a test that it dangles."""
+    read_once, is_dangling = cache(read), {}
+    for foreign_key in table.foreign_keys:
+        column, dimension = foreign_key.column, foreign_key.dimension
+        on = (column, dimension.surrogate)
+        rows = look_up(rows, read_once(dimension), on, f"true AS _has_{column}")
+        is_dangling[foreign_key] = f"{column} IS NOT NULL AND _has_{column} IS NULL"
+    return rows, is_dangling

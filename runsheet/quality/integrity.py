@@ -19,7 +19,7 @@ from runsheet.model.stage import INCIDENTS_STG, PROCEDURES_STG, VITALS_STG
 from runsheet.model.table import Table, in_normal_form, not_null
 from runsheet.operators import constraints
 from runsheet.operators.constraints import Reader
-from runsheet.operators.reshape import union_all
+from runsheet.operators.reshape import stack, union_all
 
 ROW_RULES = {
     INCIDENTS_STG: (*INCIDENTS_STG.rules, in_normal_form("unit_code")),
@@ -48,12 +48,20 @@ def failing_rows(read: Reader) -> DataFrame:
     )
 
 
-def rule_summary(read: Reader) -> DataFrame:
-    """Rows checked and rows failing, for every rule."""
-    return union_all(
-        _named(table, constraints.count_broken_rules(read(table), rules))
+def rule_summary(read: Reader, failing: DataFrame) -> DataFrame:
+    """Rows checked and ``failing_rows`` found, for every rule. The tables are only counted."""
+    checked = union_all(
+        stack(
+            _named(table, read(table).selectExpr("count(*) AS total")),
+            ["table_name"],
+            ["column_name", "rule", "rows_checked"],
+            [(literal(rule.column), literal(rule.name), "total") for rule in rules],
+        )
         for table, rules in ROW_RULES.items()
     )
+    each_rule = ["table_name", "column_name", "rule"]
+    violations = failing.groupBy(*each_rule).agg(*exprs("count(*) AS violations"))
+    return checked.join(violations, each_rule, "left").fillna(0, "violations")
 
 
 def key_summary(read: Reader) -> DataFrame:
@@ -67,14 +75,8 @@ def key_summary(read: Reader) -> DataFrame:
 def missing_members(read: Reader) -> DataFrame:
     """The fact keys that name no dimension member, with how many rows and reports carry each."""
     dangling = union_all(
-        constraints.dangling_rows(read(fact), foreign_key, read(foreign_key.dimension)).selectExpr(
-            f"{literal(fact.name)} AS table_name",
-            f"{literal(foreign_key.column)} AS column_name",
-            f"{foreign_key.column} AS missing_key",
-            "pcr_number",
-        )
-        for fact in CORE_MART
-        for foreign_key in fact.foreign_keys
+        _named(fact, constraints.dangling_keys(fact, read, keep=["pcr_number"]))
+        for fact in (FACT_INCIDENT, FACT_VITAL)
     )
     return dangling.groupBy("table_name", "column_name", "missing_key").agg(
         *exprs("count(*) AS fact_rows", "count(DISTINCT pcr_number) AS reports")

@@ -20,8 +20,8 @@ def check_row_constraints(spark: SparkSession, folder: str) -> DataFrame:
     """Write the rows that break a required-value, allowed-value or form rule, and count them."""
     read = table_reader(spark, folder)
     warehouse = sandbox(spark, folder)
-    warehouse.publish_result("qa", "failing_rows", integrity.failing_rows(read))
-    return integrity.rule_summary(read)
+    failing = warehouse.publish_result("qa", "failing_rows", integrity.failing_rows(read))
+    return integrity.rule_summary(read, failing)
 
 
 def check_unique_keys(spark: SparkSession, folder: str) -> DataFrame:

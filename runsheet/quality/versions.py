@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from runsheet.functions.sketches import bag_fingerprint
+from runsheet.functions.sketches import bag_fingerprint, row_fingerprint
 from runsheet.functions.syntax import exprs, first_match, literal
 from runsheet.mart.incidents import BY_CONTENT, newest_versions
 from runsheet.mart.vitals import unpivot_measurements
@@ -13,8 +13,12 @@ from runsheet.operators.timeline import previous_times
 
 
 def duplicate_incidents(incidents: DataFrame) -> DataFrame:
-    """Reports staged more than once, and whether their newest version is ambiguous."""
-    contents = incidents.groupBy("pcr_number", "last_modified", *REPORT_CONTENT).agg(
+    """Reports staged more than once, and whether their newest version is ambiguous.
+
+    Contents are compared by a 128-bit fingerprint, so that the wide rows are never shuffled.
+    """
+    content = exprs(*row_fingerprint(REPORT_CONTENT))
+    contents = incidents.groupBy("pcr_number", "last_modified", *content).agg(
         *exprs("count(*) AS copies")
     )
     versions = contents.groupBy("pcr_number", "last_modified").agg(

@@ -23,6 +23,12 @@ from runsheet.sources.files import Files
 from runsheet.sources.literals import literal_rows
 
 
+def read_parquet(spark: SparkSession, table: Table, *paths: str) -> DataFrame:
+    """Parquet data under the table's schema, with any partition columns in their declared place."""
+    rows = spark.read.schema(table.schema).parquet(*paths)
+    return rows if rows.columns == table.columns else rows.select(*table.columns)
+
+
 class Load(NamedTuple):
     """One delivery from a source whose numbers only grow. A table takes each load once."""
 
@@ -126,8 +132,8 @@ class TableFolder:
             return literal_rows(self.spark, table.fields)
         # Adopted data may have partition folders of its own, which Spark cannot mix with others.
         groups = groupby(parts, key=lambda part: part.adopted)
-        reader = self.spark.read.schema(table.schema)
-        return union_all(reader.parquet(*map(self.locate, group)) for _, group in groups)
+        paths = (map(self.locate, group) for _, group in groups)
+        return union_all(read_parquet(self.spark, table, *group) for group in paths)
 
     def write(self, table: Table, rows: DataFrame) -> tuple[Part, ...]:
         """Write rows as new, unpublished parts: one per month, sorted by key, if partitioned."""

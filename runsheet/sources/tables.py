@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from runsheet.model.table import Table
 from runsheet.operators.constraints import Reader
 from runsheet.sources.scratch import new_work_folder
+from runsheet.sources.table_folder import read_parquet
 from runsheet.sources.warehouse import Warehouse
 
 
@@ -18,7 +19,7 @@ def table_reader(spark: SparkSession, folder: str) -> Reader:
     warehouse = Warehouse(spark, folder)
     if warehouse.exists():
         return warehouse.read
-    return lambda table: spark.read.schema(table.schema).parquet(table_path(folder, table))
+    return lambda table: read_parquet(spark, table, table_path(folder, table))
 
 
 def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:

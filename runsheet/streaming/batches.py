@@ -10,6 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 from runsheet.model.table import Table
 from runsheet.sources.table_folder import Load
 
+# A large backlog is taken in several batches, so that a failure costs at most one of them.
+BYTES_PER_BATCH = 256 << 30
+
 
 @dataclass(frozen=True)
 class StreamRun:
@@ -39,12 +42,10 @@ class StreamRun:
 
 
 def stream_table(
-    spark: SparkSession, path: str, table: Table, files_per_batch: int | None = None
+    spark: SparkSession, path: str, table: Table, bytes_per_batch: int = BYTES_PER_BATCH
 ) -> DataFrame:
     """The Parquet files at ``path``, a folder or a single file, as a stream of the table's rows."""
-    reader = spark.readStream.schema(table.schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(table.schema).option("maxBytesPerTrigger", bytes_per_batch)
     # Spark streams a single file only if it is named by a glob.
     parent, name = posixpath.split(path.rstrip("/"))
     return reader.parquet(posixpath.join(parent, f"{{{name}}}"))

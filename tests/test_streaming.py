@@ -16,7 +16,7 @@ from runsheet.sources.tables import sandbox, table_path
 from runsheet.staging.feeds import PROCEDURE_FEED
 from runsheet.streaming import loading, monitors, sql
 from runsheet.streaming.batches import StreamRun, stream_table
-from tests.helpers import assert_matches_sql, assert_rows, write_csv
+from tests.helpers import assert_matches_sql, assert_rows, write_csv, write_parquet
 
 
 @pytest.fixture
@@ -51,6 +51,16 @@ def feed_roughly(spark, awkward, tmp_path, run, crash_before):
     return feed
 
 
+def test_a_backlog_is_taken_in_batches_of_bounded_size(spark, tmp_path, run):
+    for name in "abc":
+        write_parquet(tmp_path / "feed" / f"{name}.parquet", VITALS_STG, [{"pcr_number": name}])
+    seen = []
+    stream = stream_table(spark, str(tmp_path / "feed"), VITALS_STG, bytes_per_batch=1)
+    query = run.start(stream, lambda rows, load: seen.append((load.number, rows.count())))
+    query.awaitTermination()
+    assert seen == [(0, 1), (1, 1), (2, 1)]
+
+
 def test_promoting_incidents(spark, awkward, feed_roughly):
     warehouse = sandbox(spark, awkward, *INCIDENT_DIMENSIONS, FACT_INCIDENT)
     feed_roughly(loading.promote_incident_stream, warehouse, [INCIDENTS_STG], LOAD_LOG)
