@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from runsheet.learning.response_time import expected_response_times
+from runsheet.learning.response_time import benchmark_units, expected_response_times
 from runsheet.learning.transport_category import suggest_categories
 from runsheet.learning.volume import forecast_volume
 from runsheet.model.mart import DIM_DISPOSITION, DIM_UNIT, FACT_INCIDENT
@@ -30,6 +30,14 @@ def expected_response_time(
     return expected_response_times(reports, cutoff, Scratch(spark))
 
 
+def unit_response_benchmark(
+    spark: SparkSession, folder: str, cutoff: date = TRAINING_CUTOFF
+) -> DataFrame:
+    """Tell which units respond slower or faster than expected for the calls that they get."""
+    expectations = expected_response_time(spark, folder, cutoff)
+    return benchmark_units(expectations, *read_tables(spark, folder, FACT_INCIDENT, DIM_UNIT))
+
+
 def forecast_daily_volume(
     spark: SparkSession, folder: str, origin: date = FORECAST_ORIGIN
 ) -> DataFrame:

@@ -5,9 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runsheet.functions.syntax import exprs, literal
+from runsheet.functions.syntax import exprs, first_match, literal
 from runsheet.functions.text import non_blank
-from runsheet.mart.star import interval_seconds
+from runsheet.mart.star import interval_seconds, with_unit_code
 from runsheet.sources.scratch import Scratch
 
 LONGEST_RESPONSE_SECONDS = 3_600
@@ -22,6 +22,9 @@ FACTORS = {
 }
 # An effect is pulled towards zero as if this many average reports had also been seen.
 PRIOR_REPORTS = 2
+# What it takes for a unit to stand out. The bar is high because hundreds of units are tested.
+FEWEST_CALLS = 10
+STANDARD_ERRORS = 3
 
 
 def expected_response_times(reports: DataFrame, cutoff: date, scratch: Scratch) -> DataFrame:
@@ -58,6 +61,28 @@ def expected_response_times(reports: DataFrame, cutoff: date, scratch: Scratch)
     )
 
 
+def benchmark_units(expectations: DataFrame, reports: DataFrame, units: DataFrame) -> DataFrame:
+    """Each unit's typical ratio of actual to expected response time, and whether it stands out.
+
+    A unit is slower or faster only if that is beyond what the spread of its own calls explains.
+    """
+    calls = expectations.join(with_unit_code(reports, units), "pcr_number")
+    excess = "log1p(actual_seconds) - log1p(expected_seconds)"
+    errors = f"try_divide(avg({excess}) * sqrt(count(*)), stddev({excess}))"
+    standing = [
+        (f"count(expected_seconds) < {FEWEST_CALLS}", "'too_few_calls'"),
+        (f"{errors} > {STANDARD_ERRORS}", "'slower'"),
+        (f"{errors} < -{STANDARD_ERRORS}", "'faster'"),
+    ]
+    return calls.groupBy("unit_code").agg(
+        *exprs(
+            "count(*) AS calls",
+            f"exp(avg({excess})) AS ratio_to_expected",
+            f"{first_match(standing, literal('as_expected'))} AS standing",
+        )
+    )
+
+
 def _add_effects(rows: DataFrame, effects: DataFrame, factor: str) -> DataFrame:
     matched = rows.join(effects, factor, "left")
     return matched.withColumn("fitted", F.expr("fitted + coalesce(effect, 0)")).drop("effect")

@@ -1,5 +1,7 @@
 """Row-level transformations, each run on a folder of tables."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from runsheet.mart import lists
@@ -15,6 +17,8 @@ PROCEDURE_IDENTIFIERS = {
     "authorizing_physician": "physician_hash",
 }
 
+log = logging.getLogger(__name__)
+
 
 def score_gcs(spark: SparkSession, folder: str) -> DataFrame:
     """Score the eye, verbal and motor texts of every staged vital set."""
@@ -46,5 +50,7 @@ def deidentify_procedures(spark: SparkSession, folder: str, salt: str = EXAMPLE_
 
     Pass a secret ``salt`` for real data: ids are short enough to guess from a known one.
     """
+    if salt == EXAMPLE_SALT:
+        log.warning("hashing with the example salt, which is public")
     shareable = deidentify(read_table(spark, folder, PROCEDURES_STG), PROCEDURE_IDENTIFIERS, salt)
     return sandbox(spark, folder).publish_result("shared", "procedures", shareable)

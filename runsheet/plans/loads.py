@@ -104,6 +104,13 @@ def load_treatments(
 ) -> None:
     """Load the procedure or medication dimension, and then its fact."""
     load_treatment_codes(warehouse, staged, kind, load)
+    load_treatment_fact(warehouse, staged, kind, load)
+
+
+def load_treatment_fact(
+    warehouse: Warehouse, staged: DataFrame, kind: Treatment, load: Load | None = None
+) -> None:
+    """Merge staged procedures or medications into their fact. Their codes must be loaded first."""
     stored = warehouse.read_overlap(kind.fact, staged)
     changes = treatment_changes(staged, stored, warehouse.read(kind.dimension), kind)
     warehouse.merge(kind.fact, changes, load)

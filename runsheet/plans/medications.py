@@ -8,7 +8,7 @@ from runsheet.mart.treatments import MEDICATIONS
 from runsheet.model.mart import FACT_INCIDENT
 from runsheet.model.stage import MEDICATIONS_STG
 from runsheet.operators.reshape import conform
-from runsheet.plans.loads import load_treatments
+from runsheet.plans.loads import load_treatment_codes, load_treatment_fact
 from runsheet.sources.scratch import Scratch
 from runsheet.sources.table_folder import Load
 from runsheet.sources.warehouse import Warehouse
@@ -25,5 +25,8 @@ def load_medications(warehouse: Warehouse, staged: DataFrame, load: Load | None
     reports = warehouse.read(FACT_INCIDENT).selectExpr("pcr_number", "true AS has_report")
     with Scratch(warehouse.spark) as scratch:
         doses = scratch.keep(doses.where(MEDICATIONS.is_keyed).join(reports, "pcr_number", "left"))
-        load_treatments(warehouse, doses.where("has_report"), MEDICATIONS, load)
-        warehouse.overwrite(PENDING_MEDICATIONS, doses.where("has_report IS NULL").distinct(), load)
+        load_treatment_codes(warehouse, doses, MEDICATIONS, load)
+        # Reports may have come since a failed attempt, so a repeated load merges again, unlogged.
+        unless_repeated = None if warehouse.snapshot(MEDICATIONS.fact).has_taken(load) else load
+        load_treatment_fact(warehouse, doses.where("has_report"), MEDICATIONS, unless_repeated)
+        warehouse.overwrite(PENDING_MEDICATIONS, doses.where("has_report IS NULL").distinct())

@@ -15,6 +15,8 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A load compiles a few hundred classes, and a stream needs the same ones for every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The first upper() or lower() would otherwise spend seconds per JVM building ICU tables.
+    "spark.sql.icu.caseMappings.enabled": "false",
     # Split a hot join key even when that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
@@ -23,7 +25,7 @@ DEFAULT_SETTINGS = {
 def get_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """A session for the command line and tests. Results do not depend on these settings."""
+    """A session for the command line and tests. The library works without these settings."""
     builder = SparkSession.builder.appName("runsheet")
     if master:
         builder = builder.master(master)

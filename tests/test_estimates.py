@@ -8,8 +8,9 @@ import pytest
 
 from runsheet.clinical.queries import vital_distributions_approx
 from runsheet.clinical.sql import READINGS
+from runsheet.functions.syntax import literal
 from runsheet.learning import queries as learning
-from runsheet.learning.response_time import expected_response_times
+from runsheet.learning.response_time import benchmark_units, expected_response_times
 from runsheet.learning.transport_category import suggest_categories
 from runsheet.learning.volume import forecast_volume
 from runsheet.model.mart import DIM_DISPOSITION, DIM_UNIT, FACT_INCIDENT
@@ -104,6 +105,22 @@ def test_expectations_from_no_example_and_for_unseen_values(spark, scratch, cuto
     assert found.where("pcr_number != 'old'").collect() == [("new", 900, expected)]
 
 
+def test_a_unit_is_not_slow_merely_for_serving_a_remote_area(spark, scratch):
+    calls = spark.range(1_200).selectExpr(
+        "string(id) AS pcr_number",
+        "IF(id = 1199, 4, id % 4) AS unit_key",
+        "IF(unit_key = 0, 'remote', 'town') AS scene_postal_code",
+        "'Lights on' AS response_mode_to_scene",
+        f"IF(id < 600, {literal(T1)}, {literal(T3)}) AS unit_dispatch_time",
+        "array(1200, 200, 300, 450, 300)[unit_key] * (0.8 + id % 5 / 10) AS seconds",
+        "unit_dispatch_time + seconds * INTERVAL 1 SECOND AS unit_arrival_time",
+    )
+    units = rows_of(spark, DIM_UNIT, *({"unit_key": n, "unit_code": f"A{n}"} for n in range(5)))
+    found = benchmark_units(expected_response_times(calls, T2, scratch), calls, units)
+    standings = ["as_expected", "faster", "as_expected", "slower", "too_few_calls"]
+    assert [row.standing for row in sorted(found.collect())] == standings
+
+
 def test_the_forecast_beats_repeating_last_week(spark, sample):
     counts = """SELECT coalesce(service_level, 'UNKNOWN'), unit_dispatch_time::DATE, count(*)
                 FROM fact_incident LEFT JOIN dim_unit USING (unit_key) GROUP BY ALL"""

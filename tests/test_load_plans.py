@@ -9,12 +9,13 @@ from runsheet.mart.treatments import MEDICATIONS, PROCEDURES, with_codes
 from runsheet.model import mart
 from runsheet.model.etl import EXPORT_LOG, LOAD_LOG, LOADED_EXPORTS
 from runsheet.model.stage import INCIDENTS_STG, MEDICATIONS_STG, PROCEDURES_STG
-from runsheet.plans import loads, sql
+from runsheet.plans import loads, queries, sql
 from runsheet.plans.backfill import backfill
 from runsheet.plans.logs import load_summary, log_staged_exports
 from runsheet.plans.medications import PENDING_MEDICATIONS, load_medications
 from runsheet.plans.promotion import CORE_STAGE, promote
 from runsheet.plans.setup import create_and_seed
+from runsheet.sources.table_folder import Load
 from runsheet.sources.tables import read_table, sandbox
 from tests.awkward_tables import EXPORT_DATES
 from tests.helpers import T1, T2, T3, assert_matches_sql, assert_rows, rows_of
@@ -71,6 +72,28 @@ def test_a_newer_version_replaces_the_whole_crew_even_with_nobody(spark, warehou
     assert_rows(bridge, "pcr_number crew_member_id crew_position", [("a", "2", 1), ("a", "4", 2)])
 
 
+@pytest.mark.parametrize("dimension", mart.CORE_DIMENSIONS, ids=lambda table: table.name)
+def test_stored_members_keep_their_keys_and_new_ones_get_higher_keys(spark, awkward, dimension):
+    def keys(rows):
+        members = rows.select(dimension.surrogate, *dimension.key).collect()
+        return {member[1:]: member[0] for member in members}
+
+    before = keys(read_table(spark, awkward, dimension))
+    after = keys(getattr(queries, f"upsert_{dimension.name}")(spark, awkward))
+    assert before.items() < after.items()
+    assert len(set(after.values())) == len(after)
+    assert min(after[member] for member in after.keys() - before.keys()) > max(before.values())
+
+
+def test_repairing_keys_changes_nothing_else_and_is_needed_once(spark, awkward):
+    warehouse = sandbox(spark, awkward, *loads.INCIDENT_DIMENSIONS, mart.FACT_INCIDENT)
+    keys = [foreign_key.column for foreign_key in mart.FACT_INCIDENT.foreign_keys]
+    before = warehouse.read(mart.FACT_INCIDENT).drop(*keys)
+    assert not loads.repair_keys(warehouse).isEmpty()
+    assert loads.repair_keys(warehouse).isEmpty()
+    assert_rows(warehouse.read(mart.FACT_INCIDENT), " ".join(before.columns), before.collect())
+
+
 def test_providers_keep_their_key_when_an_earlier_export_arrives(spark, warehouse):
     def load(crew, day):
         incidents = rows_of(spark, INCIDENTS_STG, {"crew_member_id_list": crew, "export_date": day})
@@ -82,15 +105,16 @@ def test_providers_keep_their_key_when_an_earlier_export_arrives(spark, warehous
     assert second["02"].provider_key > max(row.provider_key for row in first.values())
 
 
-def test_a_dose_waits_for_its_report(spark, warehouse):
+@pytest.mark.parametrize("next_load", [0, 1], ids=["repeated load", "later load"])
+def test_a_dose_waits_for_its_report(spark, warehouse, next_load):
     dose = {"pcr_number": "a", "medication_time": T1, "medication_code": " rx1", "dose": 1}
     correction = dose | {"dose": 2, "prior_to_ems": "Y", "last_modified": T2}
     doses = [dose, correction, dose | {"medication_time": None}]
-    load_medications(warehouse, rows_of(spark, MEDICATIONS_STG, *doses))
+    load_medications(warehouse, rows_of(spark, MEDICATIONS_STG, *doses), Load("test", 0))
     assert warehouse.read(mart.FACT_MEDICATION).isEmpty()
 
     warehouse.overwrite(mart.FACT_INCIDENT, rows_of(spark, mart.FACT_INCIDENT, {"pcr_number": "a"}))
-    load_medications(warehouse, rows_of(spark, MEDICATIONS_STG))
+    load_medications(warehouse, rows_of(spark, MEDICATIONS_STG), Load("test", next_load))
     tables = map(warehouse.read, (mart.FACT_MEDICATION, mart.DIM_MEDICATION))
     given = with_codes(*tables, MEDICATIONS)
     assert_rows(given, "medication_code dose prior_to_ems", [("RX1", 2, True)])
