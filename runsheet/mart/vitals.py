@@ -8,7 +8,7 @@ from runsheet.functions.coma_scale import COMPONENTS, coma_score
 from runsheet.functions.syntax import first_match, literal, mapped, one_of
 from runsheet.functions.text import yes_no
 from runsheet.model.mart import FACT_VITAL
-from runsheet.model.stage import VITALS_STG, exported_fields
+from runsheet.model.stage import STROKE_SCALE_SCORE, VITALS_STG, exported_fields
 from runsheet.model.table import INT, Field
 from runsheet.operators.joins import look_up
 from runsheet.operators.merge import upsert_newer
@@ -19,6 +19,8 @@ IS_KEYED_SET = "pcr_number IS NOT NULL AND vital_taken_time IS NOT NULL"
 # Every exported column is a measurement of its own, apart from these.
 _NOT_MEASURED = ("pcr_number", "vital_taken_time", "last_modified", "gcs_qualifier_list")
 MEASURED = tuple(field for field in exported_fields(VITALS_STG) if field.name not in _NOT_MEASURED)
+# Measured too, in a stage that has been widened to hold them.
+LATER_MEASURED = (STROKE_SCALE_SCORE,)
 
 # The unit of measure of each type that has one.
 UNITS = {
@@ -60,6 +62,7 @@ def unpivot_measurements(
     vitals: DataFrame, *, corrected: bool = False, keep: Sequence[str] = ()
 ) -> DataFrame:
     """One row per usable cell of each keyed vital set, repeats included, in a single scan."""
+    measured = [*MEASURED, *(field for field in LATER_MEASURED if field.name in vitals.columns)]
     ids = ["pcr_number", "vital_taken_time", "last_modified", "scale", "gcs_qualifier_list", *keep]
     cells = vitals.where(IS_KEYED_SET).selectExpr(
         "pcr_number",
@@ -68,11 +71,11 @@ def unpivot_measurements(
         "pain_scale_type AS scale",
         "gcs_qualifier_list",
         *keep,
-        *(f"{_usable_text(field, corrected)} AS {field.name}" for field in MEASURED),
+        *(f"{_usable_text(field, corrected)} AS {field.name}" for field in measured),
     )
     code = "vital_type_code"
     numbers = [
-        (one_of(code, (f.name for f in MEASURED if f.type == INT)), "CAST(value_text AS INT)"),
+        (one_of(code, (f.name for f in measured if f.type == INT)), "CAST(value_text AS INT)"),
         *(
             (f"{code} = {literal(name)}", coma_score("value_text", component, corrected=corrected))
             for name, component in COMPONENTS.items()

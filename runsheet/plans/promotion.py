@@ -54,7 +54,8 @@ class Promotion:
         def step(loader: Callable[..., None], *inputs: object, **options: bool):
             return partial(loader, warehouse, *inputs, self.load, **options)
 
-        incidents, vitals = map(warehouse.read, CORE_STAGE)
+        incidents = warehouse.read(INCIDENTS_STG)
+        vitals = warehouse.read(self._snapshots[VITALS_STG].with_stored_columns(VITALS_STG))
         dimensions = [
             step(loads.load_incident_dimensions, incidents, corrected=self._corrected),
             step(loads.load_vital_types),

@@ -103,7 +103,9 @@ def resent_exports(spark: SparkSession, folder: str) -> DataFrame:
 
 def reconcile_stage_with_mart(spark: SparkSession, folder: str) -> DataFrame:
     """Preview what a load would do with each staged report, without changing the mart."""
-    return versions.reconcile(*read_tables(spark, folder, INCIDENTS_STG, FACT_INCIDENT))
+    incidents = read_table(spark, folder, INCIDENTS_STG)
+    stored = sandbox(spark, folder, FACT_INCIDENT).read_overlap(FACT_INCIDENT, incidents)
+    return versions.reconcile(incidents, stored)
 
 
 def report_change_audit(spark: SparkSession, folder: str) -> DataFrame:

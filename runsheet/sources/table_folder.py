@@ -135,8 +135,8 @@ class TableFolder:
         paths = (map(self.locate, group) for _, group in groups)
         return union_all(read_parquet(self.spark, table, *group) for group in paths)
 
-    def write(self, table: Table, rows: DataFrame) -> tuple[Part, ...]:
-        """Write rows as new, unpublished parts: one per month, sorted by key, if partitioned."""
+    def write(self, table: Table, rows: DataFrame, sort_by: Sequence[str] = ()) -> tuple[Part, ...]:
+        """Write rows as new, unpublished parts: one per month, if the table is partitioned."""
         folder = f"data/{uuid4().hex}"
         path = f"{self.path}/{folder}"
         rows = conform(rows, table.fields)
@@ -144,7 +144,7 @@ class TableFolder:
             rows.write.parquet(path)
             return (Part(folder),)
         rows = rows.selectExpr("*", f"{month_id(table.month_column)} AS month")
-        rows.sortWithinPartitions("month", *table.key).write.partitionBy("month").parquet(path)
+        rows.sortWithinPartitions("month", *sort_by).write.partitionBy("month").parquet(path)
         names = self._month_folders(folder)
         return tuple(Part(f"{folder}/{name}", int(name.removeprefix("month="))) for name in names)
 

@@ -196,7 +196,8 @@ class Warehouse:
         before = folder.snapshot()
         if len(before.parts) > above_parts:
             whole = before.with_stored_columns(table)
-            parts = folder.write(whole, _rebalanced(table, folder.scan(whole, before.parts)))
+            rows = _rebalanced(table, folder.scan(whole, before.parts))
+            parts = folder.write(whole, rows, sort_by=table.key)
             folder.publish(table, replace(before, parts=parts))
 
     def unused_folders(self, table: Table) -> list[str]:
@@ -227,7 +228,7 @@ class Warehouse:
                 f"coalesce(max({table.surrogate or 0}), 0) AS highest_key",
             ),
         )
-        parts = self._folder(table).write(table, observed)
+        parts = self._folder(table).write(table, observed, sort_by=table.key)
         totals = dict(observation.get)
         if problem := totals.pop("problem"):
             raise ConstraintError(f"{table.name} was left unchanged: {problem}")
@@ -244,8 +245,6 @@ class Warehouse:
             touched = before.parts_in({month for [month] in months})
         whole = before.with_stored_columns(table)
         kept = self._scan(whole, touched).join(keys, list(table.key), "left_anti")
-        if table.month_column and any(part.month is None for part in touched):
-            kept = _rebalanced(table, kept)
         untouched = tuple(part for part in before.parts if part not in touched)
         return untouched + self._folder(table).write(whole, kept)
 

@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from runsheet.mart.incidents import BY_CONTENT, resolve_keys
+from runsheet.mart.incidents import BY_CONTENT, ROLES, resolve_keys
 from runsheet.mart.vitals import BY_VALUE, keyed_measurements
 from runsheet.model.mart import DIM_VITAL_TYPE, FACT_INCIDENT, FACT_VITAL
 from runsheet.model.stage import EXPORT_DATE, INCIDENTS_STG
@@ -67,7 +67,10 @@ def promote_incident_stream(
     """
 
     def promote(batch: DataFrame, load: Load) -> None:
-        load_incident_dimensions(warehouse, batch, load, corrected=True)
+        with Scratch(warehouse.spark) as scratch:
+            # Spark cannot prune a micro-batch's columns, so the dimensions share one pass over it.
+            texts = batch.select("destination_name", *(role.text for role in ROLES)).distinct()
+            load_incident_dimensions(warehouse, scratch.keep(texts), load, corrected=True)
         stored = warehouse.read_overlap(STREAMED_REPORTS, batch)
         order = (*BY_VERSION_AND_EXPORT, *BY_CONTENT)
         winners = upsert_best(stored, batch, FACT_INCIDENT.key, order)

@@ -4,7 +4,7 @@ from runsheet.catalog import named_queries
 from runsheet.cli import main
 from runsheet.model import mart, stage
 from runsheet.model.etl import LOAD_LOG
-from tests.helpers import T1, T2, assert_rows, write_csv
+from tests.helpers import T1, T2, assert_rows, write_csv, write_parquet
 
 
 def test_list_describes_every_query(capsys):
@@ -36,3 +36,24 @@ def test_from_csv_files_to_a_report(spark, warehouse, tmp_path, capsys):
     assert_rows(spark.read.parquet(output), "service_level mean_seconds", [("ALS", 86_400)])
     assert main(["gate", warehouse.root]) == 1
     assert "extreme_durations" in capsys.readouterr().out
+
+
+def test_taking_over_an_existing_mart(warehouse, tmp_path, capsys):
+    report = {"pcr_number": "a", "unit_code": "A1", "unit_key": 77, "unit_dispatch_time": T1}
+    existing = {
+        mart.DIM_UNIT: {"unit_key": 5, "unit_code": "A1", "service_level": "BLS"},
+        mart.FACT_INCIDENT: report,
+    }
+    for table, row in existing.items():
+        write_parquet(tmp_path / table.name, table, [row])
+        main(["adopt", warehouse.root, table.name, str(tmp_path / table.name)])
+    main(["setup", warehouse.root])
+    main(["repair-keys", warehouse.root])
+    main(["compact", warehouse.root, "fact_incident"])
+    assert_rows(warehouse.read(mart.FACT_INCIDENT), "pcr_number unit_key", [("a", 5)])
+
+    capsys.readouterr()
+    main(["unused", warehouse.root, "fact_incident"])
+    [replaced] = capsys.readouterr().out.splitlines()
+    assert replaced.startswith(warehouse.root)
+    assert not any(replaced in file for file in warehouse.read(mart.FACT_INCIDENT).inputFiles())

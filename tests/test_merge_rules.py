@@ -10,7 +10,7 @@ from runsheet.mart import dimensions
 from runsheet.mart.incidents import Dimensions, backlog_changes, incident_changes
 from runsheet.mart.vitals import MEASURED, unpivot_measurements, vital_changes
 from runsheet.model import mart
-from runsheet.model.stage import INCIDENTS_STG, VITALS_STG
+from runsheet.model.stage import INCIDENTS_STG, STROKE_SCALE_SCORE, VITALS_STG
 from runsheet.model.table import INT
 from runsheet.plans.logs import incident_export_effects
 from runsheet.sources.tables import read_tables
@@ -112,6 +112,13 @@ def test_a_full_vital_set_gives_29_measurements(spark):
     assert_rows(unpivot_measurements(vitals), "pcr_number last_modified", [("a", T1)] * 29)
 
 
+def test_a_widened_stage_also_gives_stroke_scale_scores(spark):
+    scored = {"pcr_number": "a", "vital_taken_time": T1, "stroke_scale_score": 3}
+    vitals = rows_of(spark, VITALS_STG.widened(STROKE_SCALE_SCORE), scored)
+    expected = [("stroke_scale_score", 3)]
+    assert_rows(unpivot_measurements(vitals), "vital_type_code value_numeric", expected)
+
+
 def test_measurements_are_chosen_one_by_one(spark):
     sets = [
         {"last_modified": T1, "sbp": 120, "dbp": 80, "heart_rate": 100, "spo2": 97},
