@@ -165,10 +165,12 @@ def upsert_fact_incident_corrected(spark: SparkSession, folder: str) -> DataFram
     return upsert_fact_incident(spark, folder, corrected=True)
 
 
-def backfill_incident_exports(spark: SparkSession, folder: str) -> DataFrame:
+def backfill_incident_exports(
+    spark: SparkSession, folder: str, first: date | None = None, last: date | None = None
+) -> DataFrame:
     """Load a backlog of incident exports in one pass, with the result of loading them daily."""
     warehouse = sandbox(spark, folder, INCIDENTS_STG, *INCIDENT_DIMENSIONS, FACT_INCIDENT)
-    backfill(warehouse)
+    backfill(warehouse, first, last)
     return with_member_names(warehouse.read(FACT_INCIDENT), incident_dimensions(warehouse))
 
 

@@ -1,5 +1,7 @@
 """A first day in the life of a warehouse, through the command line."""
 
+from pathlib import Path
+
 from runsheet.catalog import named_queries
 from runsheet.cli import main
 from runsheet.model import mart, stage
@@ -54,6 +56,7 @@ def test_taking_over_an_existing_mart(warehouse, tmp_path, capsys):
 
     capsys.readouterr()
     main(["unused", warehouse.root, "fact_incident"])
-    [replaced] = capsys.readouterr().out.splitlines()
-    assert replaced.startswith(warehouse.root)
-    assert not any(replaced in file for file in warehouse.read(mart.FACT_INCIDENT).inputFiles())
+    unused = {Path(line) for line in capsys.readouterr().out.splitlines()}
+    [in_use] = set(Path(warehouse.root).glob("mart/fact_incident/data/*")) - unused
+    assert unused
+    assert all(in_use.name in file for file in warehouse.read(mart.FACT_INCIDENT).inputFiles())

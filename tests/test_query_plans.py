@@ -34,6 +34,13 @@ def test_no_pairing_no_python_and_no_single_task(spark, sample, name):
     assert ("Exchange hashpartitioning" in plan) == (name in SHUFFLED)
 
 
+@pytest.mark.parametrize("name", ["vital_trends", "vitals_around_procedures", "duplicate_vitals"])
+def test_raw_rows_are_never_shuffled_by_report_alone(spark, sample, name):
+    plan = physical_plan(named_queries()[name](spark, sample))
+    first_shuffle = re.findall(r"Exchange hashpartitioning\((.*)\), ", plan)[-1]
+    assert re.search("hour|piece|time", first_shuffle)
+
+
 def test_a_report_reads_only_its_columns(spark, sample):
     plan = physical_plan(named_queries()["response_times"](spark, sample))
     [fact_scan] = re.findall(r"FileScan parquet \[([^]]*unit_arrival_time[^]]*)\]", plan)
