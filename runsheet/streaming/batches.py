@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from runsheet.model.table import Table
+from runsheet.sources.files import Files
 from runsheet.sources.table_folder import Load
 
 # A large backlog is taken in several batches, so that a failure costs at most one of them.
@@ -45,6 +46,8 @@ def stream_table(
     spark: SparkSession, path: str, table: Table, bytes_per_batch: int = BYTES_PER_BATCH
 ) -> DataFrame:
     """The Parquet files at ``path``, a folder or a single file, as a stream of the table's rows."""
+    if not Files(spark, path).last_name(path):
+        raise FileNotFoundError(f"there is no Parquet file or folder to stream at {path}")
     reader = spark.readStream.schema(table.schema).option("maxBytesPerTrigger", bytes_per_batch)
     # Spark streams a single file only if it is named by a glob.
     parent, name = posixpath.split(path.rstrip("/"))

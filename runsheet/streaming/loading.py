@@ -9,6 +9,7 @@ from runsheet.mart.incidents import BY_CONTENT, ROLES, resolve_keys
 from runsheet.mart.vitals import BY_VALUE, keyed_measurements
 from runsheet.model.mart import DIM_VITAL_TYPE, FACT_INCIDENT, FACT_VITAL
 from runsheet.model.stage import EXPORT_DATE, INCIDENTS_STG
+from runsheet.model.table import Table
 from runsheet.operators.merge import upsert_best
 from runsheet.operators.ranking import Order
 from runsheet.plans.loads import INCIDENT_DIMENSIONS, incident_dimensions, load_incident_dimensions
@@ -71,7 +72,7 @@ def promote_incident_stream(
             # Spark cannot prune a micro-batch's columns, so the dimensions share one pass over it.
             texts = batch.select("destination_name", *(role.text for role in ROLES)).distinct()
             load_incident_dimensions(warehouse, scratch.keep(texts), load, corrected=True)
-        stored = warehouse.read_overlap(STREAMED_REPORTS, batch)
+        stored = _rivals(warehouse, STREAMED_REPORTS, batch)
         order = (*BY_VERSION_AND_EXPORT, *BY_CONTENT)
         winners = upsert_best(stored, batch, FACT_INCIDENT.key, order)
         changes = resolve_keys(winners, incident_dimensions(warehouse), corrected=True)
@@ -90,10 +91,24 @@ def promote_vital_stream(
         measurements = keyed_measurements(
             batch, warehouse.read(DIM_VITAL_TYPE), corrected=corrected, keep=["export_date"]
         )
-        stored = warehouse.read_overlap(STREAMED_MEASUREMENTS, batch)
+        stored = _rivals(warehouse, STREAMED_MEASUREMENTS, batch)
         order = (*BY_VERSION_AND_EXPORT, *BY_VALUE)
         changes = upsert_best(stored, measurements, FACT_VITAL.key, order)
         warehouse.merge(STREAMED_MEASUREMENTS, changes, load)
         log_loads(warehouse, load.source, [FACT_VITAL])
 
     return run.start(vitals, promote)
+
+
+def _rivals(warehouse: Warehouse, fact: Table, batch: DataFrame) -> DataFrame:
+    """The stored rows that the batch competes with.
+
+    Rows from batch loads win a tie whatever they hold, so their content is left out of the shuffle.
+    """
+    deciding = (*fact.key, "last_modified", "export_date")
+    content = (
+        f"IF(export_date IS NULL, NULL, {column}) AS {column}"
+        for column in fact.columns
+        if column not in deciding
+    )
+    return warehouse.read_overlap(fact, batch).selectExpr(*deciding, *content)

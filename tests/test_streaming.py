@@ -51,6 +51,11 @@ def feed_roughly(spark, awkward, tmp_path, run, crash_before):
     return feed
 
 
+def test_a_missing_feed_is_an_error_rather_than_an_empty_stream(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        stream_table(spark, str(tmp_path / "absent"), VITALS_STG)
+
+
 def test_a_backlog_is_taken_in_batches_of_bounded_size(spark, tmp_path, run):
     for name in "abc":
         write_parquet(tmp_path / "feed" / f"{name}.parquet", VITALS_STG, [{"pcr_number": name}])
