@@ -69,18 +69,7 @@ def provider_scorecard(
     incidents: DataFrame, vitals: DataFrame, procedures: DataFrame, scratch: Scratch
 ) -> DataFrame:
     """One row per crew member: reports, how well they are documented, partners and procedures."""
-    charted = vitals.where(IS_KEYED_SET).selectExpr("pcr_number", "true AS has_vitals").distinct()
-    reports = report_crews(incidents, "incident_validity_score").join(charted, "pcr_number", "left")
-    crews = scratch.keep(
-        reports.groupBy(*exprs("sort_array(crew) AS members")).agg(
-            *exprs(
-                "count(*) AS reports",
-                "sum(incident_validity_score) AS score_total",
-                "count(incident_validity_score) AS scored",
-                "count(has_vitals) AS charted",
-            )
-        )
-    )
+    crews = scratch.keep(_crew_totals(incidents, vitals))
     documentation = (
         crews.selectExpr("*", "explode(members) AS member")
         .groupBy("member")
@@ -111,3 +100,17 @@ def provider_scorecard(
             "coalesce(successes, 0) AS successful_procedures",
         )
     )
+
+
+def _crew_totals(incidents: DataFrame, vitals: DataFrame) -> DataFrame:
+    """One row per distinct set of crew ``members``, with totals over the reports they wrote."""
+    charted = vitals.where(IS_KEYED_SET).selectExpr("pcr_number", "true AS has_vitals").distinct()
+    reports = report_crews(incidents, "incident_validity_score").join(charted, "pcr_number", "left")
+    return reports.groupBy(*exprs("sort_array(crew) AS members")).agg(
+        *exprs(
+            "count(*) AS reports",
+            "sum(incident_validity_score) AS score_total",
+            "count(incident_validity_score) AS scored",
+            "count(has_vitals) AS charted",
+        )
+    )

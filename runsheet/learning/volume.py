@@ -30,6 +30,29 @@ def forecast_volume(
         .groupBy(*exprs("service_level", f"{date_of('unit_dispatch_time')} AS day"))
         .agg(*exprs("count(*) AS reports"))
     )
+    whole_weeks = f"slice(weeks, -int(least(days_known DIV 7, {VOLUME_WEEKS})), {VOLUME_WEEKS})"
+    share = f"rhythm[weekday({start} + ahead)] / {_total('rhythm')}"
+    daily_mean = "element_at(weeks, -1) / days_known"
+    return (
+        _histories(daily, start, days)
+        .where("days_known > 0")
+        .selectExpr("*", "posexplode(actuals) AS (ahead, actual_reports)")
+        .selectExpr(
+            "service_level",
+            f"{start} + ahead AS forecast_date",
+            "actual_reports",
+            f"IF(days_known < 7, {daily_mean}, {_smoothed(whole_weeks)} * {share}) "
+            "AS forecast_reports",
+        )
+    )
+
+
+def _histories(daily: DataFrame, start: str, days: int) -> DataFrame:
+    """One row per service level, with its daily counts gathered into arrays of fixed length.
+
+    ``weeks`` has the weekly totals up to the start, oldest first; ``rhythm`` a weighted total per
+    weekday; and ``actuals`` the counts from the start on. A day without reports counts as 0.
+    """
     history = daily.selectExpr(
         "*",
         f"datediff({start}, day) AS days_back",
@@ -46,7 +69,7 @@ def forecast_volume(
         for weekday in range(7)
     )
     actuals = (f"sum(IF(days_back = {-ahead}, reports, 0))" for ahead in range(days))
-    levels = history.groupBy("service_level").agg(
+    return history.groupBy("service_level").agg(
         *exprs(
             "max(days_known) AS days_known",
             f"array({', '.join(by_week)}) AS weeks",
@@ -54,20 +77,6 @@ def forecast_volume(
             f"array({', '.join(actuals)}) AS actuals",
         )
     )
-    whole_weeks = f"slice(weeks, -int(least(days_known DIV 7, {VOLUME_WEEKS})), {VOLUME_WEEKS})"
-    share = f"rhythm[weekday({start} + ahead)] / {_total('rhythm')}"
-    daily_mean = "element_at(weeks, -1) / days_known"
-    return (
-        levels.where("days_known > 0")
-        .selectExpr("*", "posexplode(actuals) AS (ahead, actual_reports)")
-        .selectExpr(
-            "service_level",
-            f"{start} + ahead AS forecast_date",
-            "actual_reports",
-            f"IF(days_known < 7, {daily_mean}, {_smoothed(whole_weeks)} * {share}) "
-            "AS forecast_reports",
-        )
-    )
 
 
 def _total(numbers: str) -> str:

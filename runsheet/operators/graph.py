@@ -14,6 +14,7 @@ from runsheet.operators.reshape import stack
 from runsheet.sources.scratch import Scratch
 
 EDGES_PER_CHUNK = 1_000_000
+# Up to this size a group's members are simply paired, which costs a bounded amount per member.
 SMALL_GROUP = 8
 
 Batches = Iterator[pa.RecordBatch]
@@ -102,6 +103,8 @@ def _chunk_roots(edges_per_chunk: int) -> Callable[[Batches], Batches]:
         codes = ends.indices.to_numpy()
         ranks = np.empty(len(ends.dictionary), np.int64)
         ranks[codes] = np.concatenate([edges["a_rank"], edges["b_rank"]])
+        # Nodes are numbered by rank. Each edge hangs its higher root under its lower one, and
+        # paths are then shortened, until both ends of every edge agree.
         by_rank = np.argsort(ranks)
         a, b = np.argsort(by_rank)[codes].reshape(2, -1)
         root = np.arange(len(ranks))

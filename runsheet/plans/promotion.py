@@ -4,7 +4,7 @@ from collections.abc import Callable, Collection, Sequence
 from functools import partial
 
 from runsheet.mart.treatments import PROCEDURES
-from runsheet.model.mart import FACT_INCIDENT, FACT_VITAL, MART
+from runsheet.model.mart import CORE_MART, FACT_INCIDENT, FACT_VITAL, MART
 from runsheet.model.stage import INCIDENTS_STG, MEDICATIONS_STG, PROCEDURES_STG, VITALS_STG
 from runsheet.model.table import Table
 from runsheet.plans import loads
@@ -44,6 +44,9 @@ class Promotion:
 
     def clear_stage(self) -> None:
         """Drop the promoted rows from the stage. Rows staged since the promotion began stay."""
+        for table in MART if self._extended else CORE_MART:
+            if not self._warehouse.snapshot(table).has_taken(self.load):
+                raise RuntimeError(f"the stage is kept: {table.name} has not been loaded from it")
         for table in EXTENDED_STAGE if self._extended else CORE_STAGE:
             self._warehouse.clear(table, self._snapshots[table])
 

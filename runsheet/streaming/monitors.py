@@ -119,16 +119,20 @@ def track_orphan_vitals(
 ) -> StreamingQuery:
     """Keep the list of vital sets whose report was exported after them, or not at all.
 
-    Both feeds add to one running total per report number, so their order does not matter.
+    Both feeds add to one running total per report number, so their order does not matter. Only
+    the numbers in a batch are looked at again, and the list is written before their totals.
     """
     sets = vitals.selectExpr("pcr_number", "export_date", "true AS is_vital_set")
     reports = incidents.selectExpr("pcr_number", "export_date", "false AS is_vital_set")
 
     def update(batch: DataFrame, load: Load) -> None:
         held = warehouse.read_overlap(FEED_ARRIVALS, batch)
-        warehouse.merge(FEED_ARRIVALS, _arrival_changes(held, batch), load)
-        orphans = _orphans(warehouse.read(FEED_ARRIVALS), warehouse.read(FACT_INCIDENT))
-        warehouse.overwrite(ORPHAN_VITALS, orphans, load)
+        with Scratch(warehouse.spark) as scratch:
+            changes = scratch.keep(_arrival_changes(held, batch))
+            listed = _revised_list(warehouse.read(ORPHAN_VITALS), changes)
+            stored = warehouse.read_overlap(FACT_INCIDENT, listed)
+            warehouse.overwrite(ORPHAN_VITALS, listed.join(stored, "pcr_number", "left_anti"), load)
+            warehouse.merge(FEED_ARRIVALS, changes, load)
 
     return run.start(sets.union(reports).where("pcr_number IS NOT NULL"), update)
 
@@ -169,12 +173,12 @@ def _arrival_changes(held: DataFrame, batch: DataFrame) -> DataFrame:
     return upsert(held, arrived, FEED_ARRIVALS.key, values=combined)
 
 
-def _orphans(arrivals: DataFrame, stored_reports: DataFrame) -> DataFrame:
+def _revised_list(listed: DataFrame, changes: DataFrame) -> DataFrame:
     status = first_match(
         [
             ("first_report_date IS NULL", "'missing'"),
             ("first_report_date > first_vitals_date", "'late'"),
         ]
     )
-    flagged = arrivals.selectExpr("*", f"{status} AS status").where("status IS NOT NULL")
-    return flagged.join(stored_reports, "pcr_number", "left_anti")
+    flagged = changes.selectExpr("*", f"{status} AS status").where("status IS NOT NULL")
+    return listed.join(changes, "pcr_number", "left_anti").union(flagged.select(*listed.columns))

@@ -13,7 +13,7 @@ from runsheet.plans import loads, queries, sql
 from runsheet.plans.backfill import backfill
 from runsheet.plans.logs import load_summary, log_staged_exports
 from runsheet.plans.medications import PENDING_MEDICATIONS, load_medications
-from runsheet.plans.promotion import CORE_STAGE, promote
+from runsheet.plans.promotion import CORE_STAGE, Promotion, promote
 from runsheet.plans.setup import create_and_seed
 from runsheet.sources.table_folder import Load
 from runsheet.sources.tables import read_table, sandbox
@@ -41,6 +41,13 @@ def test_a_crashed_promotion_resumes_and_a_replay_changes_nothing(spark, awkward
     assert_rows(replay, "rows_inserted rows_changed", [(0, 0)] * 6)
 
 
+def test_the_stage_cannot_be_cleared_before_it_is_promoted(spark, awkward):
+    warehouse = sandbox(spark, awkward, *CORE_STAGE)
+    with pytest.raises(RuntimeError, match="the stage is kept"):
+        Promotion(warehouse).clear_stage()
+    assert all(warehouse.snapshot(table).parts for table in CORE_STAGE)
+
+
 def test_a_backfill_continues_after_the_last_recorded_date(spark, awkward):
     tables = (INCIDENTS_STG, *loads.INCIDENT_DIMENSIONS, mart.FACT_INCIDENT)
     warehouse = sandbox(spark, awkward, *tables)

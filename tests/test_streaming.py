@@ -92,10 +92,13 @@ def test_daily_volume_is_not_adjusted_twice(awkward, warehouse, feed_roughly):
     assert_matches_sql(warehouse.read(monitors.DAILY_VOLUME), awkward, sql.DAILY_VOLUME_SQL)
 
 
-def test_orphan_vitals_are_not_counted_twice(spark, awkward, feed_roughly):
-    warehouse, orphans = sandbox(spark, awkward, FACT_INCIDENT), monitors.ORPHAN_VITALS
-    feed_roughly(monitors.track_orphan_vitals, warehouse, [VITALS_STG, INCIDENTS_STG], orphans)
-    assert_matches_sql(warehouse.read(orphans), awkward, sql.ORPHAN_VITALS_SQL)
+@pytest.mark.parametrize(
+    "crash_at", [monitors.ORPHAN_VITALS, monitors.FEED_ARRIVALS], ids=lambda table: table.name
+)
+def test_orphan_vitals_are_not_counted_twice(spark, awkward, feed_roughly, crash_at):
+    warehouse = sandbox(spark, awkward, FACT_INCIDENT)
+    feed_roughly(monitors.track_orphan_vitals, warehouse, [VITALS_STG, INCIDENTS_STG], crash_at)
+    assert_matches_sql(warehouse.read(monitors.ORPHAN_VITALS), awkward, sql.ORPHAN_VITALS_SQL)
 
 
 def test_the_drop_folder_stages_each_file_once(warehouse, tmp_path, run, crash_before):
