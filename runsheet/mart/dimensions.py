@@ -87,11 +87,14 @@ def curated_disposition_changes(stored: DataFrame) -> DataFrame:
     return insert_missing(stored, curated, DIM_DISPOSITION.key)
 
 
-def vital_type_changes(stored: DataFrame) -> DataFrame:
-    """The standard measurement types that are missing or were edited. Local types stay."""
+def vital_type_changes(stored: DataFrame, *, keep_edits: bool = False) -> DataFrame:
+    """The standard measurement types that are missing or, unless edits are kept, were edited.
+
+    Local types always stay.
+    """
     fields = DIM_VITAL_TYPE.pick(*seeds.VitalType._fields)
     standard = literal_rows(stored.sparkSession, fields, seeds.VITAL_TYPES)
-    return upsert(stored, standard, DIM_VITAL_TYPE.key)
+    return (insert_missing if keep_edits else upsert)(stored, standard, DIM_VITAL_TYPE.key)
 
 
 def coded_member_changes(staged: DataFrame, stored: DataFrame, code: str, name: str) -> DataFrame:

@@ -2,8 +2,13 @@
 
 from functools import partial
 
-from runsheet.mart.dimensions import curated_disposition_changes, destination_changes, unit_changes
-from runsheet.model.mart import DIM_DESTINATION, DIM_DISPOSITION, DIM_UNIT, MART
+from runsheet.mart.dimensions import (
+    curated_disposition_changes,
+    destination_changes,
+    unit_changes,
+    vital_type_changes,
+)
+from runsheet.model.mart import DIM_DESTINATION, DIM_DISPOSITION, DIM_UNIT, DIM_VITAL_TYPE, MART
 from runsheet.model.stage import INCIDENTS_STG
 from runsheet.plans.loads import incident_dimensions
 from runsheet.session import concurrently
@@ -15,7 +20,7 @@ STAGE = tuple(feed.table for feed in ALL_FEEDS)
 
 
 def create_and_seed(warehouse: Warehouse) -> None:
-    """Create missing tables and columns; insert missing unknown members and curated labels."""
+    """Create missing tables and columns, and insert the seed members that are missing."""
     concurrently(warehouse.spark, [partial(warehouse.create, table) for table in (*STAGE, *MART)])
     stored = incident_dimensions(warehouse)
     nothing_staged = literal_rows(warehouse.spark, INCIDENTS_STG.fields)
@@ -23,5 +28,6 @@ def create_and_seed(warehouse: Warehouse) -> None:
         DIM_UNIT: unit_changes(nothing_staged, stored.units),
         DIM_DESTINATION: destination_changes(nothing_staged, stored.destinations),
         DIM_DISPOSITION: curated_disposition_changes(stored.dispositions),
+        DIM_VITAL_TYPE: vital_type_changes(warehouse.read(DIM_VITAL_TYPE), keep_edits=True),
     }
     concurrently(warehouse.spark, [partial(warehouse.merge, *seed) for seed in seeds.items()])

@@ -144,3 +144,4 @@ def test_setting_up_twice_changes_nothing(warehouse):
     canceled = warehouse.read(mart.DIM_DISPOSITION).where("is_canceled")
     expected = [("canceled_on_scene", True), ("canceled_prior", False)]
     assert_rows(canceled, "slug is_patient_encounter", expected)
+    assert warehouse.read(mart.DIM_VITAL_TYPE).count() == 31
