@@ -39,6 +39,16 @@ def mapped(expression: str, values: Mapping[object, object]) -> str:
     return first_match((f"{expression} = {literal(k)}", literal(v)) for k, v in values.items())
 
 
+def let(name: str, value: str, body: str) -> str:
+    """``body`` with ``name`` bound to ``value``, which is computed once however often it is used."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
+def quoted(name: str) -> str:
+    """A column name that may hold dots, spaces or backticks, as an identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def exprs(*expressions: str) -> list[Column]:
     """SQL expressions as columns, for ``agg`` and ``groupBy``."""
     return [F.expr(expression) for expression in expressions]

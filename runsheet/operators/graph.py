@@ -31,11 +31,12 @@ def connected_components(
     only edges lead to themselves are left out.
     """
     merges, find_roots = [], _chunk_roots(edges_per_chunk)
+    node_type = edges.schema["a"].dataType.simpleString()
     edges = scratch.keep(edges.where("a != b").distinct())
     for seed in count():
         both_ways = stack(edges, [], ["a", "b"], [("a", "b"), ("b", "a")]).hint("rebalance", "a")
         ranked = both_ways.selectExpr("*", *(f"xxhash64({n}, {seed}) AS {n}_rank" for n in "ab"))
-        seen = ranked.mapInArrow(find_roots, "node STRING, root STRING, rank LONG")
+        seen = ranked.mapInArrow(find_roots, f"node {node_type}, root {node_type}, rank LONG")
         lowest = seen.groupBy("node").agg(*exprs("min(struct(rank, root)).root AS component"))
         merged = scratch.keep(lowest)
         merges.append(merged)

@@ -42,6 +42,13 @@ def fits_broadcast(measured_bytes: int) -> bool:
     return measured_bytes <= BROADCAST_LIMIT_BYTES
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Measure rows of numbers and text, and mark them for broadcast only if they fit."""
+    texts = [name for name, type_name in rows.dtypes if type_name == "string"]
+    measured = rows.selectExpr(f"coalesce(sum({key_bytes(texts)}), 0)").first()[0]
+    return F.broadcast(rows) if fits_broadcast(measured) else rows
+
+
 def splittable(totals: DataFrame) -> DataFrame:
     """Prepare per-key totals for a join back onto rows in which one key may be hot.
 

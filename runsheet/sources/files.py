@@ -21,6 +21,10 @@ class Files:
         matches = self._matches(pattern)
         return matches[-1].getPath().getName() if matches else None
 
+    def qualified(self, path: str) -> str:
+        """The path in full, with the scheme of its file system."""
+        return self._fs.makeQualified(self._path(path)).toString()
+
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._fs.open(self._path(path))
