@@ -1,14 +1,13 @@
 """BPE encoding by forced boundaries, and decoding.
 
 A merge always yields a vocabulary token, so two bytes that stand side by side in no token can
-never be merged. Pre-tokens are cut between all such bytes; the fragments are merged on their own,
-remembered, and concatenated. The ids are those of the tokenizers library.
+never be merged. Pre-tokens are cut between all such bytes; the fragments are merged on their own
+and then concatenated. The ids are those of the tokenizers library.
 """
 
-import heapq
 import json
 import re
-from functools import lru_cache
+from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -18,11 +17,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from runsheet.llm.batches import annotate, per_worker, running_offsets, whole_text
+from runsheet.llm.batches import (
+    annotate,
+    per_worker,
+    places,
+    run_starts,
+    running_offsets,
+    whole_text,
+)
 from runsheet.llm.pretokens import TextEncoder, read_tokenizer
 
-_CACHED_FRAGMENTS = 1 << 16
-_LONGEST_CACHED = 48
+# A word of Latin-1 letters is one pre-token. Anything else is normalised and split by the library.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
+_ABSORBED = _UNRANKED = -1
+_NO_MERGE = 1 << 31
 
 
 def encode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -51,67 +59,98 @@ def decode(rows: DataFrame, tokenizer_file: str) -> DataFrame:
 
 
 class FragmentEncoder:
-    """Encodes short texts. The library normalises them and spells their bytes as characters."""
+    """Encodes a batch of short texts by merging all their fragments side by side."""
 
     def __init__(self, tokenizer_json: str):
-        spec = json.loads(tokenizer_json)
+        spec, self._byte_of = json.loads(tokenizer_json), _bytes_by_character()
         model = spec["model"]
-        self._ids = ids = model["vocab"]
-        self._word_end = model["end_of_word_suffix"] or ""
-        pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
-        self._merges = {(ids[a], ids[b]): (rank, ids[a + b]) for rank, (a, b) in enumerate(pairs)}
-        self._joinable = {
-            pair for token in ids for pair in pairwise(token.removesuffix(self._word_end))
-        }
+        ids, word_end = model["vocab"], model["end_of_word_suffix"] or ""
+        alphabet = sorted(self._byte_of, key=self._byte_of.get)
+        self._byte_ids = np.array([[ids[c + end] for c in alphabet] for end in ("", word_end)])
+        self._joinable = np.zeros((256, 256), bool)
+        for a, b in {pair for token in ids for pair in pairwise(token.removesuffix(word_end))}:
+            self._joinable[self._byte_of[a], self._byte_of[b]] = True
+
+        merges = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
+        pairs = np.array([ids[a] << 32 | ids[b] for a, b in merges])
+        self._ranks = np.argsort(pairs)
+        self._pairs, self._merged = pairs[self._ranks], np.array([ids[a + b] for a, b in merges])
+
         self._special_ids = {token["content"]: token["id"] for token in spec["added_tokens"]}
         self._specials = re.compile(f"({'|'.join(map(re.escape, self._special_ids)) or '(?!)'})")
         no_model = {"model": model | {"vocab": {}, "merges": []}, "added_tokens": []}
         front = Tokenizer.from_str(json.dumps(spec | no_model))
-        self._normalize = front.normalizer.normalize_str if spec["normalizer"] else str
-        self._pre_tokenize = front.pre_tokenizer.pre_tokenize_str
-        self._merge_short = lru_cache(_CACHED_FRAGMENTS)(self._merge)
+        self._normalizer, self._pre_tokenizer = front.normalizer, front.pre_tokenizer
 
     def __call__(self, texts: list[str]) -> list[list[int]]:
         """The ids of each text."""
-        return list(map(self._encode, texts))
-
-    def fragments(self, word: str) -> list[str]:
-        """Cut a pre-token, spelled one character per byte, at every forced boundary."""
-        cuts = [at for at, pair in enumerate(pairwise(word), 1) if pair not in self._joinable]
-        return [word[start:end] for start, end in pairwise([0, *cuts, len(word)])]
-
-    def _encode(self, text: str) -> list[int]:
-        ids = []
+        parts = list(map(self._pre_tokens, texts))
+        words = [part for own in parts for part in own if isinstance(part, bytes)]
+        encoded, result = self._encode_words(words), []
+        for own in parts:
+            result.append(ids := [])
+            for part in own:
+                ids += next(encoded) if isinstance(part, bytes) else [part]
+        return result
+
+    def forced_boundaries(self, data: np.ndarray) -> np.ndarray:
+        """For each byte, whether no token holds it directly after the byte before it."""
+        forced = np.ones(len(data), bool)
+        forced[1:] = ~self._joinable[data[:-1], data[1:]]
+        return forced
+
+    def _pre_tokens(self, text: str) -> list[bytes | int]:
+        """The normalised pre-tokens of a text as bytes, and its special tokens as ids."""
+        if _PLAIN_WORD.fullmatch(text):
+            return [(text.lstrip().lower() if self._normalizer is not None else text).encode()]
+        found = []
         for part in self._specials.split(text):
             if part in self._special_ids:
-                ids.append(self._special_ids[part])
-                continue
-            for word, _ in self._pre_tokenize(self._normalize(part)):
-                fragments = self.fragments(word)
-                for place, fragment in enumerate(fragments, 1):
-                    merge = self._merge_short if len(fragment) <= _LONGEST_CACHED else self._merge
-                    ids += merge(fragment, self._word_end if place == len(fragments) else "")
-        return ids
-
-    def _merge(self, fragment: str, ending: str) -> tuple[int, ...]:
-        """Merge by rank, leftmost first. A heap keeps a long fragment from taking square time."""
-        find = self._merges.get
-        # The None at the end stands both after the last symbol and, at index -1, before the first.
-        symbols = [*map(self._ids.get, fragment[:-1]), self._ids[fragment[-1] + ending], None]
-        after, before = list(range(1, len(symbols) + 1)), list(range(-1, len(symbols)))
-        heap = [(merge, at) for at, merge in enumerate(map(find, pairwise(symbols))) if merge]
-        heapq.heapify(heap)
-        while heap:
-            merge, left = heapq.heappop(heap)
-            right = after[left]
-            if find((symbols[left], symbols[right])) is not merge:
+                found.append(self._special_ids[part])
                 continue
-            symbols[left], symbols[right] = merge[1], None
-            after[left], before[after[right]] = after[right], left
-            for at in (before[left], left):
-                if merge := find((symbols[at], symbols[after[at]]) if at >= 0 else None):
-                    heapq.heappush(heap, (merge, at))
-        return tuple(symbol for symbol in symbols if symbol is not None)
+            normal = part if self._normalizer is None else self._normalizer.normalize_str(part)
+            spelled = self._pre_tokenizer.pre_tokenize_str(normal)
+            found += [bytes(map(self._byte_of.get, word)) for word, _ in spelled]
+        return found
+
+    def _encode_words(self, words: list[bytes]) -> Iterator[list[int]]:
+        data = np.frombuffer(b"".join(words), np.uint8)
+        bounds = running_offsets(list(map(len, words)))
+        symbols, last = self._byte_ids[0, data], bounds[1:] - 1
+        symbols[last] = self._byte_ids[1, data[last]]
+        cuts = self.forced_boundaries(data)
+        cuts[bounds[:-1]] = True
+        self._merge(symbols, np.cumsum(cuts))
+        left = symbols != _ABSORBED
+        ids = symbols[left].tolist()
+        return (ids[a:b] for a, b in pairwise(running_offsets(left)[bounds].tolist()))
+
+    def _merge(self, symbols: np.ndarray, fragment: np.ndarray) -> None:
+        """In each pass, every unfinished fragment merges all occurrences of its best pair.
+
+        Forced boundaries keep fragments short, so few passes are needed even without spaces.
+        """
+        at, ranks = np.arange(len(symbols)), np.full(len(symbols), _UNRANKED)
+        while len(at):
+            starts = run_starts(fragment)
+            ranks[starts - 1] = _NO_MERGE
+            new = np.flatnonzero(ranks == _UNRANKED)
+            ranks[new] = self._rank_of(symbols[at[new]] << 32 | symbols[at[new + 1]])
+            best = np.repeat(np.minimum.reduceat(ranks, starts), np.diff(starts, append=len(at)))
+            going = best != _NO_MERGE
+            left = np.flatnonzero(going & (ranks == best))
+            # Where occurrences overlap, as in "aaaa", every second one merges.
+            chains = run_starts(left - np.arange(len(left)))
+            left = left[places(np.diff(chains, append=len(left))) % 2 == 0]
+
+            symbols[at[left]], symbols[at[left + 1]] = self._merged[ranks[left]], _ABSORBED
+            ranks[left] = ranks[left - 1] = _UNRANKED
+            going[left + 1] = False
+            at, fragment, ranks = at[going], fragment[going], ranks[going]
+
+    def _rank_of(self, pairs: np.ndarray) -> np.ndarray:
+        nearest = np.minimum(np.searchsorted(self._pairs, pairs), len(self._pairs) - 1)
+        return np.where(self._pairs[nearest] == pairs, self._ranks[nearest], _NO_MERGE)
 
 
 class Decoder:

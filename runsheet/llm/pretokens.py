@@ -10,6 +10,7 @@ import os
 import re
 import string
 import unicodedata
+from array import array
 from collections.abc import Callable
 from pathlib import Path
 
@@ -129,7 +130,7 @@ class TextEncoder:
     """Encodes texts by asking ``encode`` only for the pre-tokens that it has not seen lately."""
 
     def __init__(self, encode: Callable[[list[str]], list[list[int]]]):
-        self._packed = Cache(lambda new: [np.array(ids, np.int32).tobytes() for ids in encode(new)])
+        self._packed = Cache(lambda new: [array("i", ids).tobytes() for ids in encode(new)])
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text."""

@@ -1,6 +1,7 @@
 import random
 from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -58,8 +59,14 @@ def test_any_text_encodes_as_in_the_library(fragment_encoder, library_ids, texts
 
 
 def test_bytes_that_share_no_token_force_a_boundary(fragment_encoder):
-    # U+0100 spells the zero byte, which is part of no longer token.
-    assert fragment_encoder.fragments("theĀend") == ["the", "Ā", "end"]
+    forced = fragment_encoder.forced_boundaries(np.frombuffer(b"the\x00end", np.uint8))
+    assert np.flatnonzero(forced).tolist() == [0, 3, 4]
+
+
+@pytest.mark.parametrize("alphabet", ["acgt", "etaoinshrdlqxz", "東京大阪の人は", "=-"])
+def test_long_texts_without_spaces(fragment_encoder, library_ids, alphabet):
+    text = "".join(random.Random(0).choices(alphabet, k=20_000))
+    assert fragment_encoder([text]) == [library_ids(text)]
 
 
 def test_encoding_and_decoding_equal_the_library(spark, tokenizer_file, library, library_ids):
