@@ -39,11 +39,7 @@ def encode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     No begin or end token is added, but a special token's string inside a text is that token.
     Null and empty texts have no ids. Rows are independent: nothing is shuffled or deduplicated.
     """
-    encoder = per_worker(
-        docs.sparkSession,
-        lambda tokenizer_json: TextEncoder(FragmentEncoder(tokenizer_json)),
-        read_tokenizer(tokenizer_file),
-    )
+    encoder = per_worker(docs.sparkSession, _text_encoder, read_tokenizer(tokenizer_file))
     return annotate(docs, whole_text(), "ids ARRAY<INT>", lambda texts: [encoder()(texts)])
 
 
@@ -58,6 +54,22 @@ def decode(rows: DataFrame, tokenizer_file: str) -> DataFrame:
     return annotate(rows, ids, "decoded STRING", lambda lists: [decoder()(lists)])
 
 
+def encode_and_decode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
+    """``encode`` and then ``decode``, in one Python worker per task instead of two."""
+    codec = per_worker(
+        docs.sparkSession,
+        lambda tokenizer_json: (_text_encoder(tokenizer_json), Decoder(tokenizer_json)),
+        read_tokenizer(tokenizer_file),
+    )
+
+    def there_and_back(texts: pa.Array) -> tuple:
+        encoder, decoder = codec()
+        ids = encoder(texts)
+        return ids, decoder(ids)
+
+    return annotate(docs, whole_text(), "ids ARRAY<INT>, decoded STRING", there_and_back)
+
+
 class FragmentEncoder:
     """Encodes a batch of short texts by merging all their fragments side by side."""
 
@@ -180,6 +192,10 @@ class Decoder:
         return [text.decode(errors="replace") for text in joined.to_pylist()]
 
 
+def _text_encoder(tokenizer_json: str) -> TextEncoder:
+    return TextEncoder(FragmentEncoder(tokenizer_json))
+
+
 def _bytes_by_character() -> dict[str, int]:
     """Byte-level vocabularies spell visible bytes as themselves and the others from U+0100 on."""
     visible = [byte for byte in range(256) if chr(byte).isprintable() and chr(byte) != " "]

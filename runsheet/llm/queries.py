@@ -45,13 +45,6 @@ def pseudonym_key(spark: SparkSession) -> str:
     return spark.conf.get(KEY_SETTING, DEMONSTRATION_KEY)
 
 
-def encode_and_decode(docs: DataFrame) -> DataFrame:
-    """``doc_id``, the ``ids`` of its text, and the text ``decoded`` from them."""
-    tokenizer = tokenizer_path(ENCODING_TOKENIZER)
-    encoded = bpe.encode(docs.select("doc_id", "text"), tokenizer)
-    return bpe.decode(encoded.drop("text"), tokenizer)
-
-
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's SimHash in hexadecimal, and the smallest id among its near duplicates."""
     groups = near_duplicate_groups(read_corpus_table(spark, folder, "documents"), Scratch(spark))
@@ -62,7 +55,8 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of their decoding."""
     docs = read_corpus_table(spark, folder, "documents")
-    return encode_and_decode(docs).selectExpr("doc_id", *TOKEN_DIGESTS)
+    encoded = bpe.encode_and_decode(docs, tokenizer_path(ENCODING_TOKENIZER))
+    return encoded.selectExpr("doc_id", *TOKEN_DIGESTS)
 
 
 def token_records(spark: SparkSession, folder: str) -> DataFrame:

@@ -74,6 +74,8 @@ def test_encoding_and_decoding_equal_the_library(spark, tokenizer_file, library,
     rows = sorted(bpe.decode(encoded, tokenizer_file).select("doc_id", "ids", "decoded").collect())
     assert [row.ids for row in rows] == list(map(library_ids, ODD_TEXTS))
     assert all(row.decoded == library.decode(row.ids, skip_special_tokens=False) for row in rows)
+    at_once = bpe.encode_and_decode(documents(spark, ODD_TEXTS), tokenizer_file)
+    assert sorted(at_once.drop("text").collect()) == rows
 
 
 def test_decoding_skips_unknown_ids_and_mends_cut_characters(spark, tokenizer_file, library):
