@@ -7,10 +7,12 @@ Every stage accepts an empty table, and all but the last return the columns that
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from runsheet.llm.bpe import encode_and_decode
 from runsheet.llm.decontamination import drop_contaminated
+from runsheet.llm.pretokens import tokenizer_path
 from runsheet.llm.pseudonyms import pseudonymize
 from runsheet.llm.quality_rules import keep_good, train_ngram_model
-from runsheet.llm.queries import TOKEN_DIGESTS, encode_and_decode, pseudonym_key, read_corpus_table
+from runsheet.llm.queries import ENCODING_TOKENIZER, TOKEN_DIGESTS, pseudonym_key, read_corpus_table
 from runsheet.llm.simhash import drop_near_duplicates
 from runsheet.sources.scratch import Scratch
 
@@ -41,7 +43,8 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every row its ``ids``, none for a null text, with digests of them and their decoding."""
-    return encode_and_decode(docs).selectExpr("doc_id", *TOKEN_DIGESTS, "ids")
+    encoded = encode_and_decode(docs, tokenizer_path(ENCODING_TOKENIZER))
+    return encoded.selectExpr("doc_id", *TOKEN_DIGESTS, "ids")
 
 
 STAGES = [
