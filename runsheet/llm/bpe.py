@@ -25,10 +25,9 @@ from runsheet.llm.batches import (
     running_offsets,
     whole_text,
 )
-from runsheet.llm.pretokens import TextEncoder, read_tokenizer
+from runsheet.llm.pretokens import BYTE_ALPHABET, TextEncoder, plain_word, read_tokenizer
 
-# A word of Latin-1 letters is one pre-token. Anything else is normalised and split by the library.
-_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
+_BYTE_OF = {character: byte for byte, character in enumerate(BYTE_ALPHABET)}
 _ABSORBED = _UNRANKED = -1
 _NO_MERGE = 1 << 31
 
@@ -74,14 +73,13 @@ class FragmentEncoder:
     """Encodes a batch of short texts by merging all their fragments side by side."""
 
     def __init__(self, tokenizer_json: str):
-        spec, self._byte_of = json.loads(tokenizer_json), _bytes_by_character()
+        spec = json.loads(tokenizer_json)
         model = spec["model"]
         ids, word_end = model["vocab"], model["end_of_word_suffix"] or ""
-        alphabet = sorted(self._byte_of, key=self._byte_of.get)
-        self._byte_ids = np.array([[ids[c + end] for c in alphabet] for end in ("", word_end)])
+        self._byte_ids = np.array([[ids[c + end] for c in BYTE_ALPHABET] for end in ("", word_end)])
         self._joinable = np.zeros((256, 256), bool)
         for a, b in {pair for token in ids for pair in pairwise(token.removesuffix(word_end))}:
-            self._joinable[self._byte_of[a], self._byte_of[b]] = True
+            self._joinable[_BYTE_OF[a], _BYTE_OF[b]] = True
 
         merges = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
         pairs = np.array([ids[a] << 32 | ids[b] for a, b in merges])
@@ -113,8 +111,8 @@ class FragmentEncoder:
 
     def _pre_tokens(self, text: str) -> list[bytes | int]:
         """The normalised pre-tokens of a text as bytes, and its special tokens as ids."""
-        if _PLAIN_WORD.fullmatch(text):
-            return [(text.lstrip().lower() if self._normalizer is not None else text).encode()]
+        if word := plain_word(text, self._normalizer is not None):
+            return [word]
         found = []
         for part in self._specials.split(text):
             if part in self._special_ids:
@@ -122,7 +120,7 @@ class FragmentEncoder:
                 continue
             normal = part if self._normalizer is None else self._normalizer.normalize_str(part)
             spelled = self._pre_tokenizer.pre_tokenize_str(normal)
-            found += [bytes(map(self._byte_of.get, word)) for word, _ in spelled]
+            found += [bytes(map(_BYTE_OF.get, word)) for word, _ in spelled]
         return found
 
     def _encode_words(self, words: list[bytes]) -> Iterator[list[int]]:
@@ -173,8 +171,7 @@ class Decoder:
         self._byte_level = spec["decoder"] is not None
         if self._byte_level and spec["decoder"]["type"] != "ByteLevel":
             raise ValueError(f"the {spec['decoder']['type']} decoder is not supported")
-        byte_of = _bytes_by_character()
-        spell = (lambda token: bytes(map(byte_of.get, token))) if self._byte_level else str.encode
+        spell = (lambda token: bytes(map(_BYTE_OF.get, token))) if self._byte_level else str.encode
         tokens = {number: spell(token) for token, number in spec["model"]["vocab"].items()}
         tokens |= {token["id"]: token["content"].encode() for token in spec["added_tokens"]}
         self._tokens = pa.array(map(tokens.get, range(max(tokens) + 1)), pa.binary())
@@ -194,10 +191,3 @@ class Decoder:
 
 def _text_encoder(tokenizer_json: str) -> TextEncoder:
     return TextEncoder(FragmentEncoder(tokenizer_json))
-
-
-def _bytes_by_character() -> dict[str, int]:
-    """Byte-level vocabularies spell visible bytes as themselves and the others from U+0100 on."""
-    visible = [byte for byte in range(256) if chr(byte).isprintable() and chr(byte) != " "]
-    hidden = [byte for byte in range(256) if byte not in visible]
-    return {chr(code): byte for code, byte in [*zip(visible, visible), *enumerate(hidden, 256)]}

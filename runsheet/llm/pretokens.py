@@ -11,7 +11,9 @@ import re
 import string
 import unicodedata
 from array import array
+from codecs import charmap_decode
 from collections.abc import Callable
+from itertools import count
 from pathlib import Path
 
 import numpy as np
@@ -37,6 +39,7 @@ _KNOWN_PIPELINES = (
     ],
 )
 
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
 _OTHER, _WORD, _PUNCTUATION, _RARE_SPACE, _SPACE, _BREAK = range(6)
 
 
@@ -71,12 +74,24 @@ def read_tokenizer(path: str) -> str:
     return json.dumps(spec | {"truncation": None, "padding": None})
 
 
+def plain_word(piece: str, normalizes: bool) -> bytes | None:
+    """The one pre-token of a piece of Latin-1 letters, which needs no regex; otherwise None."""
+    if _PLAIN_WORD.fullmatch(piece):
+        return (piece.lstrip().lower() if normalizes else piece).encode()
+    return None
+
+
 def library_encoder(tokenizer_json: str) -> Callable[[list[str]], list[list[int]]]:
-    """A function that gives the ids of each text as the tokenizers library finds them."""
-    # Spark already runs one task on each core.
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    encode = Tokenizer.from_str(tokenizer_json).encode_batch_fast
-    return lambda texts: [found.ids for found in encode(texts, add_special_tokens=False)]
+    """A function that gives the ids of each piece as the tokenizers library finds them."""
+    tokenizer = Tokenizer.from_str(tokenizer_json)
+    merge, normalizes = tokenizer.model.tokenize, tokenizer.normalizer is not None
+
+    def encode(piece: str) -> list[int]:
+        if word := plain_word(piece, normalizes):
+            return [token.id for token in merge(charmap_decode(word, "strict", BYTE_ALPHABET)[0])]
+        return tokenizer.encode(piece, add_special_tokens=False).ids
+
+    return lambda pieces: list(map(encode, pieces))
 
 
 def split_pre_tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -160,4 +175,12 @@ def _kind(character: str) -> int:
     return _WORD if is_letter or character in string.digits else _OTHER
 
 
+def _byte_alphabet() -> str:
+    """Byte-level vocabularies spell visible bytes as themselves and the others from U+0100 on."""
+    stand_ins = map(chr, count(256))
+    characters = map(chr, range(256))
+    return "".join(c if c.isprintable() and c != " " else next(stand_ins) for c in characters)
+
+
+BYTE_ALPHABET = _byte_alphabet()
 _KINDS = np.array([_kind(chr(code)) for code in range(1 << 16)], np.uint8)

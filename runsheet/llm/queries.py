@@ -1,14 +1,8 @@
 """The corpus operators with their production settings, over a folder of Parquet tables."""
 
-import zlib
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from runsheet.llm import attention, bpe, quality_rules, records
-from runsheet.llm.batches import annotate
 from runsheet.llm.decontamination import find_contamination
 from runsheet.llm.licenses import scan_licenses
 from runsheet.llm.pretokens import tokenizer_path
@@ -63,8 +57,7 @@ def token_records(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents as binary records, and describe each record as it is read back."""
     docs, target = read_corpus_table(spark, folder, "documents"), new_work_folder(spark)
     records.write_records(docs, target, tokenizer_path(ENCODING_TOKENIZER), END_OF_DOCUMENT_ID)
-    stored = records.read_records(records.read_index(spark, target))
-    return annotate(stored, F.col("ids"), "n_tokens LONG, ids_crc32 LONG", _checksums).drop("ids")
+    return records.checksum_records(records.read_index(spark, target))
 
 
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
@@ -123,10 +116,3 @@ def pseudonymized_documents(spark: SparkSession, folder: str) -> DataFrame:
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """The licenses that each document names or quotes."""
     return scan_licenses(read_corpus_table(spark, folder, "documents"))
-
-
-def _checksums(lists: pa.Array) -> tuple[np.ndarray, list[int]]:
-    """The length of each list of ids, and its CRC-32 as little-endian 32-bit integers."""
-    lengths = lists.value_lengths().to_numpy()
-    ids = np.split(lists.flatten().to_numpy().astype("<u4"), np.cumsum(lengths)[:-1])
-    return lengths, list(map(zlib.crc32, ids))

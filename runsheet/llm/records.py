@@ -99,8 +99,15 @@ def read_records(index: DataFrame) -> DataFrame:
 
     The rows may be any part of ``read_index`` in any order. A damaged record fails the job.
     """
-    wanted = index.select("doc_id", "start", "path", "offset", "n_tokens", "id_bytes")
-    return wanted.mapInArrow(_read_batches, "doc_id LONG, start LONG, ids ARRAY<INT>")
+    return _read(index, "ids ARRAY<INT>", _as_lists)
+
+
+def checksum_records(index: DataFrame) -> DataFrame:
+    """Read records like ``read_records``, but return only their ``n_tokens`` and ``ids_crc32``.
+
+    The checksum takes the ids as little-endian 32-bit integers, however they are stored.
+    """
+    return _read(index, "n_tokens LONG, ids_crc32 LONG", _as_checksums)
 
 
 def frame(payload: bytes) -> bytes:
@@ -158,14 +165,26 @@ def _write_shard(batches: Batches, folder: str, encoder: Callable, end: bytes) -
             yield pa.record_batch(columns, names)
 
 
-def _read_batches(batches: Batches) -> Batches:
-    for batch in batches:
-        for first, last in chunk_ranges(batch["n_tokens"].to_numpy()):
-            chunk = batch[first:last]
-            ids = _read_chunk(chunk)
-            offsets = running_offsets(list(map(len, ids)))
-            lists = pa.ListArray.from_arrays(offsets, np.concatenate(ids).astype(np.int32))
-            yield chunk.select(["doc_id", "start"]).append_column("ids", lists)
+def _read(index: DataFrame, schema: str, columns_of: Callable[[list], dict]) -> DataFrame:
+    def task(batches: Batches) -> Batches:
+        for batch in batches:
+            for first, last in chunk_ranges(batch["n_tokens"].to_numpy()):
+                chunk = batch[first:last]
+                keys = {name: chunk[name] for name in ("doc_id", "start")}
+                yield pa.record_batch(keys | columns_of(_read_chunk(chunk)))
+
+    wanted = index.select("doc_id", "start", "path", "offset", "n_tokens", "id_bytes")
+    return wanted.mapInArrow(task, f"doc_id LONG, start LONG, {schema}")
+
+
+def _as_lists(records: list[np.ndarray]) -> dict:
+    offsets = running_offsets(list(map(len, records)))
+    return {"ids": pa.ListArray.from_arrays(offsets, np.concatenate(records).astype(np.int32))}
+
+
+def _as_checksums(records: list[np.ndarray]) -> dict:
+    checksums = [zlib.crc32(ids.astype("<u4")) for ids in records]
+    return {"n_tokens": list(map(len, records)), "ids_crc32": checksums}
 
 
 def _read_chunk(chunk: pa.RecordBatch) -> list[np.ndarray]:

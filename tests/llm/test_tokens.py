@@ -11,6 +11,7 @@ from runsheet.llm import bpe
 from runsheet.llm.pretokens import (
     Cache,
     TextEncoder,
+    library_encoder,
     read_tokenizer,
     split_pre_tokens,
     tokenizer_path,
@@ -31,30 +32,35 @@ def fragment_encoder(tokenizer_file):
     return bpe.FragmentEncoder(read_tokenizer(tokenizer_file))
 
 
+@pytest.fixture(scope="module", params=[bpe.FragmentEncoder, library_encoder])
+def text_encoder(request, tokenizer_file):
+    return TextEncoder(request.param(read_tokenizer(tokenizer_file)))
+
+
 def test_ordinary_prose_is_cut_into_single_pre_tokens():
     pieces, offsets = split_pre_tokens(pa.array(["Café, au  lait.\nOui", "", "x"]))
     assert pieces.to_pylist() == ["Café", ",", " au", " ", " lait", ".", "\n", "Oui", "x"]
     assert offsets.tolist() == [0, 8, 8, 9]
 
 
-def test_awkward_neighbours_encode_as_in_the_library(fragment_encoder, library_ids):
+def test_awkward_neighbours_encode_as_in_the_library(text_encoder, library_ids):
     rng = random.Random(0)
     texts = ["".join(rng.choices(AWKWARD, k=rng.randint(0, 12))) for _ in range(20_000)]
-    found = TextEncoder(fragment_encoder)(pa.array(texts)).to_pylist()
+    found = text_encoder(pa.array(texts)).to_pylist()
     assert [text for text, ids in zip(texts, found) if ids != library_ids(text)] == []
 
 
-def test_no_character_makes_a_cut_wrong(fragment_encoder, library_ids):
+def test_no_character_makes_a_cut_wrong(text_encoder, library_ids):
     characters = map(chr, chain(range(0x3400), range(0xA000, 0xAD00), range(0xF900, 0x10400)))
     texts = [f"{c}.  {c}  a\n\n{c}" for c in characters]
-    found = TextEncoder(fragment_encoder)(pa.array(texts)).to_pylist()
+    found = text_encoder(pa.array(texts)).to_pylist()
     assert [text for text, ids in zip(texts, found) if ids != library_ids(text)] == []
 
 
 @settings(deadline=None, database=None)
 @given(texts=st.lists(st.text(), min_size=1, max_size=5))
-def test_any_text_encodes_as_in_the_library(fragment_encoder, library_ids, texts):
-    found = TextEncoder(fragment_encoder)(pa.array(texts))
+def test_any_text_encodes_as_in_the_library(text_encoder, library_ids, texts):
+    found = text_encoder(pa.array(texts))
     assert found.to_pylist() == list(map(library_ids, texts))
 
 
