@@ -34,8 +34,9 @@ def unit_response_benchmark(
     spark: SparkSession, folder: str, cutoff: date = TRAINING_CUTOFF
 ) -> DataFrame:
     """Tell which units respond slower or faster than expected for the calls that they get."""
-    expectations = expected_response_time(spark, folder, cutoff)
-    return benchmark_units(expectations, *read_tables(spark, folder, FACT_INCIDENT, DIM_UNIT))
+    reports, units = read_tables(spark, folder, FACT_INCIDENT, DIM_UNIT)
+    expectations = expected_response_times(reports, cutoff, Scratch(spark), keep="unit_key")
+    return benchmark_units(expectations, units)
 
 
 def forecast_daily_volume(

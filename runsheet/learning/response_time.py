@@ -22,12 +22,13 @@ FACTORS = {
 }
 # An effect is pulled towards zero as if this many average reports had also been seen.
 PRIOR_REPORTS = 2
-# What it takes for a unit to stand out. The bar is high because hundreds of units are tested.
-FEWEST_CALLS = 10
+# The half-width of a unit's interval. It is wide because hundreds of units are tested.
 STANDARD_ERRORS = 3
 
 
-def expected_response_times(reports: DataFrame, cutoff: date, scratch: Scratch) -> DataFrame:
+def expected_response_times(
+    reports: DataFrame, cutoff: date, scratch: Scratch, keep: str = "pcr_number"
+) -> DataFrame:
     """Learn from calls dispatched before ``cutoff``, and predict those from then on.
 
     The log of the response time is modelled as an overall mean plus one effect per factor, each
@@ -35,7 +36,7 @@ def expected_response_times(reports: DataFrame, cutoff: date, scratch: Scratch)
     estimates the median. The model is a table per factor and can have any number of levels.
     """
     calls = reports.selectExpr(
-        "pcr_number",
+        keep,
         f"{interval_seconds('response')} AS actual_seconds",
         f"unit_dispatch_time < {literal(cutoff)} AS is_training",
         *(f"{value} AS {factor}" for factor, value in FACTORS.items()),
@@ -57,29 +58,31 @@ def expected_response_times(reports: DataFrame, cutoff: date, scratch: Scratch)
 
     bounded = f"least(greatest(expm1(fitted), 0), {LONGEST_RESPONSE_SECONDS})"
     return unseen.selectExpr(
-        "pcr_number", "actual_seconds", f"IF(fitted IS NULL, NULL, {bounded}) AS expected_seconds"
+        keep, "actual_seconds", f"IF(fitted IS NULL, NULL, {bounded}) AS expected_seconds"
     )
 
 
-def benchmark_units(expectations: DataFrame, reports: DataFrame, units: DataFrame) -> DataFrame:
-    """Each unit's typical ratio of actual to expected response time, and whether it stands out.
+def benchmark_units(expectations: DataFrame, units: DataFrame) -> DataFrame:
+    """Each unit's typical ratio of actual to expected response time, with an interval around it.
 
-    A unit is slower or faster only if that is beyond what the spread of its own calls explains.
+    The spread of calls within a unit is pooled over all units, so even one call gives an interval.
+    A unit is slower or faster only if its interval excludes 1.
     """
-    calls = expectations.join(with_unit_code(reports, units), "pcr_number")
     excess = "log1p(actual_seconds) - log1p(expected_seconds)"
-    errors = f"try_divide(avg({excess}) * sqrt(count(*)), stddev({excess}))"
-    standing = [
-        (f"count(expected_seconds) < {FEWEST_CALLS}", "'too_few_calls'"),
-        (f"{errors} > {STANDARD_ERRORS}", "'slower'"),
-        (f"{errors} < -{STANDARD_ERRORS}", "'faster'"),
-    ]
-    return calls.groupBy("unit_code").agg(
-        *exprs(
-            "count(*) AS calls",
-            f"exp(avg({excess})) AS ratio_to_expected",
-            f"{first_match(standing, literal('as_expected'))} AS standing",
-        )
+    totals = with_unit_code(expectations, units).groupBy("unit_code")
+    totals = totals.agg(
+        *exprs("count(*) AS calls", f"avg({excess}) AS excess", f"var_pop({excess}) AS variance")
+    )
+    pooled = "try_divide(sum(calls * variance) OVER (), sum(calls - 1) OVER ())"
+    margin = f"{STANDARD_ERRORS} * sqrt({pooled} / calls) AS margin"
+    standing = [("excess > margin", "'slower'"), ("excess < -margin", "'faster'")]
+    return totals.selectExpr("*", margin).selectExpr(
+        "unit_code",
+        "calls",
+        "exp(excess) AS ratio_to_expected",
+        "exp(excess - margin) AS ratio_low",
+        "exp(excess + margin) AS ratio_high",
+        f"{first_match(standing, literal('as_expected'))} AS standing",
     )
 
 

@@ -4,13 +4,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from runsheet.functions.syntax import exprs, literal
+from runsheet.functions.syntax import exprs, let, literal
 from runsheet.functions.times import date_of
 from runsheet.mart.star import with_service_level
 
 HORIZON_DAYS = 28
-# The weekly volume is smoothed over this many weeks, with whichever gain fits them best.
-VOLUME_WEEKS = 26
+# The weekly volume is smoothed over the whole history, with whichever gain fits it best.
 GAINS = (0.05, 0.15, 0.3, 0.6, 1.0)
 # The weight that a day keeps, in its weekday's share of a week, for each week of its age.
 RHYTHM_DECAY = 0.98
@@ -22,7 +21,8 @@ def forecast_volume(
     """Forecast each service level's daily reports from ``origin`` on, beside the true counts.
 
     The forecast is the smoothed weekly volume times the weekday's usual share of a week, both
-    taken from days before the origin only.
+    taken from all days before the origin, and only those. The oldest week may be known in part; it
+    then counts for the share of a week that its known days usually bring.
     """
     start = literal(origin)
     daily = (
@@ -30,27 +30,29 @@ def forecast_volume(
         .groupBy(*exprs("service_level", f"{date_of('unit_dispatch_time')} AS day"))
         .agg(*exprs("count(*) AS reports"))
     )
-    whole_weeks = f"slice(weeks, -int(least(days_known DIV 7, {VOLUME_WEEKS})), {VOLUME_WEEKS})"
+    known_days = "sequence(7 * back - 6, least(7 * back, days_known))"
+    known = _total(f"transform({known_days}, d -> rhythm[weekday(date_sub({start}, int(d)))])")
+    series = f"""transform(sequence(ceil(days_known / 7), 1, -1), back -> struct(
+        coalesce(try_element_at(weeks, back), 0) AS total, {known} / {_total("rhythm")} AS weight))"""
     share = f"rhythm[weekday({start} + ahead)] / {_total('rhythm')}"
-    daily_mean = "element_at(weeks, -1) / days_known"
     return (
         _histories(daily, start, days)
         .where("days_known > 0")
+        .selectExpr("*", f"{let('series', series, _smoothed('series'))} AS weekly_volume")
         .selectExpr("*", "posexplode(actuals) AS (ahead, actual_reports)")
         .selectExpr(
             "service_level",
             f"{start} + ahead AS forecast_date",
             "actual_reports",
-            f"IF(days_known < 7, {daily_mean}, {_smoothed(whole_weeks)} * {share}) "
-            "AS forecast_reports",
+            f"weekly_volume * {share} AS forecast_reports",
         )
     )
 
 
 def _histories(daily: DataFrame, start: str, days: int) -> DataFrame:
-    """One row per service level, with its daily counts gathered into arrays of fixed length.
+    """One row per service level, with its daily counts gathered by week, weekday and day ahead.
 
-    ``weeks`` has the weekly totals up to the start, oldest first; ``rhythm`` a weighted total per
+    ``weeks`` maps each number of weeks back to its total; ``rhythm`` has a weighted total per
     weekday; and ``actuals`` the counts from the start on. A day without reports counts as 0.
     """
     history = daily.selectExpr(
@@ -58,11 +60,9 @@ def _histories(daily: DataFrame, start: str, days: int) -> DataFrame:
         f"datediff({start}, day) AS days_back",
         f"datediff({start}, min(day) OVER (PARTITION BY service_level)) AS days_known",
     )
+    week_total = "sum(reports) OVER (PARTITION BY service_level, ceil(days_back / 7))"
+    history = history.selectExpr("*", f"struct(ceil(days_back / 7), {week_total}) AS week")
     in_a_whole_week = "days_back BETWEEN 1 AND days_known DIV 7 * 7"
-    by_week = (
-        f"sum(IF(ceil(days_back / 7) = {weeks_back}, reports, 0))"
-        for weeks_back in range(VOLUME_WEEKS, 0, -1)
-    )
     by_weekday = (
         f"1 + sum(IF({in_a_whole_week} AND weekday(day) = {weekday}, "
         f"reports * pow({RHYTHM_DECAY}, ceil(days_back / 7)), 0))"
@@ -72,7 +72,7 @@ def _histories(daily: DataFrame, start: str, days: int) -> DataFrame:
     return history.groupBy("service_level").agg(
         *exprs(
             "max(days_known) AS days_known",
-            f"array({', '.join(by_week)}) AS weeks",
+            "map_from_entries(collect_set(week)) AS weeks",
             f"array({', '.join(by_weekday)}) AS rhythm",
             f"array({', '.join(actuals)}) AS actuals",
         )
@@ -85,10 +85,12 @@ def _total(numbers: str) -> str:
 
 def _smoothed(series: str) -> str:
     """The last level of exponential smoothing, at the gain with the least one-step error."""
-    first = f"struct(0D AS error, {_total(series)} / array_size({series}) AS level)"
+    mean = f"{_total(f'{series}.total')} / {_total(f'{series}.weight')}"
+    first = f"struct(0D AS error, {mean} AS level)"
+    surprise = "(seen.total - seen.weight * fit.level)"
     step = (
-        "(fit, seen) -> struct(fit.error + pow(seen - fit.level, 2) AS error, "
-        "fit.level + gain * (seen - fit.level) AS level)"
+        f"(fit, seen) -> struct(fit.error + pow({surprise}, 2) / seen.weight AS error, "
+        f"fit.level + gain * {surprise} AS level)"
     )
     gains = f"array({', '.join(map(literal, GAINS))})"
     return f"array_min(transform({gains}, gain -> aggregate({series}, {first}, {step}))).level"

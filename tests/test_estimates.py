@@ -116,9 +116,12 @@ def test_a_unit_is_not_slow_merely_for_serving_a_remote_area(spark, scratch):
         "unit_dispatch_time + seconds * INTERVAL 1 SECOND AS unit_arrival_time",
     )
     units = rows_of(spark, DIM_UNIT, *({"unit_key": n, "unit_code": f"A{n}"} for n in range(5)))
-    found = benchmark_units(expected_response_times(calls, T2, scratch), calls, units)
-    standings = ["as_expected", "faster", "as_expected", "slower", "too_few_calls"]
-    assert [row.standing for row in sorted(found.collect())] == standings
+    found = benchmark_units(expected_response_times(calls, T2, scratch, "unit_key"), units)
+    *busy, single = sorted(found.collect())
+    assert [row.standing for row in busy] == ["as_expected", "faster", "as_expected", "slower"]
+    assert (single.calls, single.standing) == (1, "as_expected")
+    assert single.ratio_to_expected == pytest.approx(1.2, rel=0.02)
+    assert single.ratio_low < busy[0].ratio_low < 1 < busy[0].ratio_high < single.ratio_high
 
 
 def test_the_forecast_beats_repeating_last_week(spark, sample):
@@ -140,10 +143,21 @@ def test_the_forecast_beats_repeating_last_week(spark, sample):
         (70, "IF(weekday(day) = 5, 300, 100)", [100, 100, 100, 100, 100, 300, 100]),
         (300, "IF(id < -21, 100, 200)", [200] * 7),
         (3, "IF(id = -2, 0, 30)", [20] * 7),
+        (10, "IF(weekday(day) = 5, 300, 100)", [100, 100, 100, 100, 100, 300, 100]),
     ],
-    ids=["busy Saturdays", "a recent jump", "less than a week"],
+    ids=["busy Saturdays", "a recent jump", "less than a week", "a week and a part"],
 )
 def test_the_forecast_follows_the_past_and_ignores_the_future(spark, days_known, reports, expected):
+    assert _forecast(spark, days_known, reports) == pytest.approx(expected, rel=0.01)
+
+
+def test_weeks_of_any_age_enter_the_forecast(spark):
+    alternating = "IF(floor(id / 7) % 2 = 0, 60, 140)"
+    quiet, busy = (_forecast(spark, 280, f"{alternating} + IF(id < -189, {n}, 0)") for n in (0, 20))
+    assert sum(busy) > sum(quiet) + 7
+
+
+def _forecast(spark, days_known, reports):
     origin = date(2024, 12, 2)
     days = spark.range(-days_known, 7).selectExpr(f"date_add(DATE'{origin}', int(id)) AS day", "id")
     calls = days.selectExpr(
@@ -151,4 +165,4 @@ def test_the_forecast_follows_the_past_and_ignores_the_future(spark, days_known,
         f"explode(array_repeat(1L, IF(id >= 0, 999, {reports}))) AS unit_key",
     )
     found = sorted(forecast_volume(calls, rows_of(spark, DIM_UNIT), origin, days=7).collect())
-    assert [row.forecast_reports for row in found] == pytest.approx(expected, rel=0.01)
+    return [row.forecast_reports for row in found]
