@@ -34,11 +34,12 @@ class Measure(NamedTuple):
     is_met: str
 
 
+_TRAITS = ("suspected", "category", "scene_seconds")
 _IS_CARDIAC = "suspected IN ('chest_pain', 'heart_attack')"
 _IS_TIMED_TRANSPORT = "category = 'transport' AND scene_seconds IS NOT NULL"
 _LEFT_IN_TIME = f"scene_seconds <= {SCENE_TARGET_SECONDS}"
 MEASURES = {
-    "cardiac_12_lead_ecg": Measure(_IS_CARDIAC, "first_ecg IS NOT NULL"),
+    "cardiac_12_lead_ecg": Measure(_IS_CARDIAC, "has_ecg"),
     "cardiac_12_lead_ecg_in_10_minutes": Measure(
         f"{_IS_CARDIAC} AND unit_pt_contact_time IS NOT NULL",
         f"{seconds_between('unit_pt_contact_time', 'first_ecg')} <= {ECG_TARGET_SECONDS}",
@@ -65,7 +66,11 @@ def measure_results(
     vital_types: DataFrame,
     dispositions: DataFrame,
 ) -> DataFrame:
-    """One row per report and measure that applies to it, telling whether it ``is_met``."""
+    """One row per report and measure that applies to it, telling whether it ``is_met``.
+
+    An ECG timed before patient contact is someone else's or has a wrong clock. It shows that an
+    ECG was done, but not that this crew did one in time.
+    """
     category = f"left({normalized('primary_impression_code')}, 3)"
     suspected = first_match((one_of(category, v), literal(k)) for k, v in CONDITIONS.items())
     patients = (
@@ -74,7 +79,18 @@ def measure_results(
             "*", f"{suspected} AS suspected", f"{interval_seconds('scene')} AS scene_seconds"
         )
         .where("suspected IS NOT NULL")
-        .join(_care_given(measurements, procedures, vital_types), "pcr_number", "left")
+        .select("pcr_number", "unit_dispatch_time", "unit_pt_contact_time", *_TRAITS)
+    )
+    is_crews_ecg = "care = 'ecg' AND time >= unit_pt_contact_time"
+    patients = (
+        patients.join(_care_given(measurements, procedures, vital_types), "pcr_number", "left")
+        .groupBy(*patients.columns)
+        .agg(
+            *exprs(
+                f"min(IF({is_crews_ecg}, time, NULL)) AS first_ecg",
+                *(f"any(care = '{care}') AS has_{care}" for care in ("ecg", "screen", "glucose")),
+            )
+        )
     )
     results = stack(
         patients,
@@ -97,7 +113,7 @@ def measure_rates(results: DataFrame) -> DataFrame:
 def _care_given(
     measurements: DataFrame, procedures: DataFrame, vital_types: DataFrame
 ) -> DataFrame:
-    """Per report, the evidence that the measures ask for. An ECG may be charted in either feed."""
+    """The evidence that the measures ask for, with its time. An ECG may be charted in either feed."""
     twelve_lead = literal(TWELVE_LEAD)
     care = first_match(
         [
@@ -114,15 +130,5 @@ def _care_given(
         .where(f"procedure_description RLIKE {twelve_lead} AND successful IS NOT FALSE")
         .selectExpr("pcr_number", "'ecg' AS care", "procedure_time AS time")
     )
-    return (
-        measured.where("care IS NOT NULL")
-        .union(performed)
-        .groupBy("pcr_number")
-        .agg(
-            *exprs(
-                "min(IF(care = 'ecg', time, NULL)) AS first_ecg",
-                "any(care = 'screen') AS has_screen",
-                "any(care = 'glucose') AS has_glucose",
-            )
-        )
-    )
+    evidence = measured.where("care IS NOT NULL").union(performed)
+    return evidence.selectExpr("pcr_number", "care", "IF(care = 'ecg', time, NULL) time").distinct()

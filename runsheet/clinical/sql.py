@@ -36,7 +36,7 @@ PAIN_REASSESSMENT_SQL = f"""
 
 HEART_AND_STROKE_RATES_SQL = rf"""
     WITH measured AS (FROM fact_vital JOIN dim_vital_type USING (vital_type_key)), tracings AS (
-        SELECT pcr_number, min(taken) AS first_ecg
+        SELECT pcr_number, list(taken) AS ecgs
         FROM (SELECT pcr_number, vital_taken_time AS taken, value_text AS text FROM measured
               WHERE vital_type_code = 'ecg_type'
               UNION ALL
@@ -45,6 +45,7 @@ HEART_AND_STROKE_RATES_SQL = rf"""
         WHERE regexp_matches(lower(text), '\b(1[258]|twelve|fifteen|eighteen)[ -]?lead') GROUP BY 1
     ), patients AS (
         SELECT *, upper(trim(primary_impression_code, ' '))[:3] AS icd,
+               list_min([t FOR t IN ecgs IF t >= unit_pt_contact_time]) AS first_ecg,
                icd IN ('I20', 'I21', 'I22', 'I24', 'R07') AS cardiac,
                icd IN ('G45', 'G46') OR icd BETWEEN 'I60' AND 'I64' AS stroke,
                if(category = 'transport',
@@ -57,7 +58,7 @@ HEART_AND_STROKE_RATES_SQL = rf"""
         LEFT JOIN dim_disposition ON transport_disp_key = disposition_key
     ), results AS (
         SELECT coalesce(strftime(unit_dispatch_time, '%Y-%m'), 'unknown') AS dispatch_month,
-               if(cardiac, first_ecg IS NOT NULL, NULL) AS cardiac_12_lead_ecg,
+               if(cardiac, ecgs IS NOT NULL, NULL) AS cardiac_12_lead_ecg,
                if(cardiac, coalesce(first_ecg, 'infinity')
                            < unit_pt_contact_time + INTERVAL 601 SECOND, NULL)
                    AS cardiac_12_lead_ecg_in_10_minutes,

@@ -81,3 +81,21 @@ def test_heart_and_stroke_measures_of_two_patients(spark):
             ("stroke", "stroke_bundle", False),
         ],
     )
+
+
+def test_an_ecg_from_before_patient_contact_is_not_a_timely_one(spark):
+    ecgs = [("early", -70), ("early and late", -1), ("early and late", 11), ("at contact", 0)]
+    call = {"primary_impression_code": "R07", "unit_pt_contact_time": _at(0)}
+    procedures = (
+        {"pcr_number": name, "procedure_time": _at(minutes), "procedure_description": "12-lead"}
+        for name, minutes in ecgs
+    )
+    results = measure_results(
+        rows_of(spark, mart.FACT_INCIDENT, *(call | {"pcr_number": name} for name in dict(ecgs))),
+        rows_of(spark, mart.FACT_VITAL),
+        rows_of(spark, PROCEDURES_STG, *procedures),
+        rows_of(spark, mart.DIM_VITAL_TYPE),
+        rows_of(spark, mart.DIM_DISPOSITION),
+    )
+    late = [(name, "cardiac_12_lead_ecg_in_10_minutes") for name in ("early", "early and late")]
+    assert_rows(results.where("NOT is_met"), "pcr_number measure", late)
