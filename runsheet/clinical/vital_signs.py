@@ -85,8 +85,8 @@ def trends(measurements: DataFrame, vital_types: DataFrame) -> DataFrame:
 
     Each hour of a series is summarised on its own, and the summaries supply the gaps between.
     """
-    series = ["pcr_number", "vital_type_code"]
-    points = readings(measurements, vital_types).selectExpr(
+    series = ["pcr_number", "vital_type_key"]
+    points = measurements.where("value_numeric IS NOT NULL").selectExpr(
         *series,
         f"{hour_start('vital_taken_time')} AS hour",
         "vital_taken_time AS time",
@@ -102,7 +102,9 @@ def trends(measurements: DataFrame, vital_types: DataFrame) -> DataFrame:
     )
     hours = _summarise(single_readings, [*series, "hour"])
     widest = f"greatest(longest_gap_seconds, {_gap_before('first_time', 'last_time', series)})"
-    return _summarise(hours.selectExpr("*", f"{widest} AS gap"), series)
+    summary = _summarise(hours.selectExpr("*", f"{widest} AS gap"), series)
+    coded = summary.join(vital_types, "vital_type_key")
+    return coded.select("pcr_number", "vital_type_code", *summary.columns[len(series) :])
 
 
 def wide_sets(measurements: DataFrame, vital_types: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from runsheet.sources.scratch import Scratch
 EDGES_PER_CHUNK = 1_000_000
 # Up to this size a group's members are simply paired, which costs a bounded amount per member.
 SMALL_GROUP = 8
+_LANES_PER_GROUP = 16
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -69,9 +70,12 @@ def count_companions(groups: DataFrame) -> DataFrame:
     )
     circles = seats.groupBy("member").agg(*exprs(f"{bag_fingerprint('team')} AS circle"))
     delegates = circles.groupBy("circle").agg(*exprs("min(member) AS member"))
+    # Spark sees skew only in a join's input, so a large group's output is spread by hand.
+    lane = f"pmod(xxhash64(member), {_LANES_PER_GROUP}) AS lane"
     acquaintances = (
         seats.join(delegates, "member")
-        .join(seats.selectExpr("team", "member AS companion"), "team")
+        .selectExpr("team", "circle", f"explode(sequence(0L, {_LANES_PER_GROUP - 1})) AS lane")
+        .join(seats.selectExpr("team", lane, "member AS companion"), ["team", "lane"])
         .select("circle", "companion")
         .distinct()
     )

@@ -59,7 +59,10 @@ def duplicate_vitals(vitals: DataFrame) -> DataFrame:
 
 
 def resent_files(records: DataFrame) -> DataFrame:
-    """Export files that hold the same lines as an earlier-named one, in whatever order."""
+    """Export files that hold the same lines as an earlier-named one, in whatever order.
+
+    Files with only a header are left out: two days without records are not a resent export.
+    """
     content = f"{bag_fingerprint('line_text')} AS content"
     files = records.groupBy("file_name").agg(*exprs("count(*) - 1 AS records", content))
     files = files.where("records > 0")

@@ -71,6 +71,8 @@ def volume_cube(reports: DataFrame, units: DataFrame, dispositions: DataFrame) -
     axes = ["dispatch_month", "service_level", "dispatch_reason"]
     rows = with_service_level(reports, units)
     rows = with_disposition(rows, dispositions, "transport", "category")
+    # Cells without an incident have nothing in common, so they must not meet in one task.
+    own_cell = f"IF(incident IS NULL, xxhash64({', '.join(axes)}), 0)"
     cells = (
         rows.selectExpr(
             DISPATCH_MONTH,
@@ -81,7 +83,7 @@ def volume_cube(reports: DataFrame, units: DataFrame, dispositions: DataFrame) -
         )
         .groupBy(*axes, "incident")
         .agg(*exprs("count(*) AS reports", "count_if(category = 'transport') AS transports"))
-        .selectExpr("*", "count(*) OVER (PARTITION BY incident) > 1 AS spans_cells")
+        .selectExpr("*", f"count(*) OVER (PARTITION BY incident, {own_cell}) > 1 AS spans_cells")
     )
     totals = cells.cube(*axes).agg(
         *exprs(
