@@ -5,6 +5,7 @@ import logging
 from collections.abc import Sequence
 from datetime import date
 from functools import partial
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
@@ -14,9 +15,11 @@ from runsheet.model.mart import MART
 from runsheet.plans.backfill import backfill
 from runsheet.plans.daily import run_daily_load
 from runsheet.plans.loads import repair_keys
-from runsheet.plans.logs import load_summary
+from runsheet.plans.logs import audit_trail, load_summary
 from runsheet.plans.promotion import promote
 from runsheet.plans.setup import STAGE, create_and_seed
+from runsheet.quality.dictionary import export_dictionary
+from runsheet.quality.extended import check_extended_tables
 from runsheet.quality.gate import GATE_PERCENT, run_gate
 from runsheet.session import get_session
 from runsheet.sources.drop_folder import DropFolder
@@ -44,6 +47,13 @@ _ARGUMENTS = {
     "--promote": {"action": "store_true", "help": "promote each batch once it is staged"},
     "--corrected": {"action": "store_true", "help": "use the corrected merge and scoring rules"},
     "--extended": {"action": "store_true", "help": "also load crews, procedures and medications"},
+    "--by-month": {"action": "store_true", "help": "give new tables a folder per month, not day"},
+    "--salt-file": {
+        "dest": "salt",
+        "metavar": "FILE",
+        "type": lambda path: Path(path).read_text().strip(),
+        "help": "hash identifiers with the salt in this file, and keep no record's text",
+    },
     "--first": {"type": date.fromisoformat, "help": "first export date to load"},
     "--last": {"type": date.fromisoformat, "help": "last export date to load"},
     "--percent": {"type": float, "default": GATE_PERCENT, "help": "reports that a check may flag"},
@@ -67,7 +77,7 @@ def _adopt(args: argparse.Namespace) -> None:
 def _daily_load(args: argparse.Namespace) -> None:
     """Stage new exports, promote them, run the quality gate and log the load."""
     options = {"by_name": args.by_name, "corrected": args.corrected, "extended": args.extended}
-    _show(run_daily_load(get_session(), args.exports, args.warehouse, **options))
+    _show(run_daily_load(get_session(), args.exports, args.warehouse, salt=args.salt, **options))
 
 
 def _stage(args: argparse.Namespace) -> None:
@@ -80,7 +90,7 @@ def _stage(args: argparse.Namespace) -> None:
 def _land(args: argparse.Namespace) -> None:
     """Land new exports untouched, stage their good records and quarantine the rest."""
     warehouse = _open(args)
-    quarantine_folder(warehouse, DropFolder(args.exports), ALL_FEEDS)
+    quarantine_folder(warehouse, DropFolder(args.exports), ALL_FEEDS, salt=args.salt)
     _show(warehouse.read(QUARANTINE).groupBy("reason", "column_name").count())
 
 
@@ -116,15 +126,19 @@ def _gate(args: argparse.Namespace) -> int:
     return 0 if summary.where("NOT passed").isEmpty() else 1
 
 
-def _compact(args: argparse.Namespace) -> None:
-    """Rewrite a table into evenly sized files."""
-    _open(args).compact(TABLES[args.table])
+def _check_extended(args: argparse.Namespace) -> None:
+    """Test the crew bridge and the procedure and medication facts, and write the failing rows."""
+    _show(check_extended_tables(_open(args)))
 
 
-def _unused(args: argparse.Namespace) -> None:
-    """Print the folders that a table no longer uses, for a retention job to delete."""
-    for folder in _open(args).unused_folders(TABLES[args.table]):
-        print(folder)
+def _audit(args: argparse.Namespace) -> None:
+    """Show the row counts and quality results of the latest loads."""
+    _show(audit_trail(_open(args)).orderBy("load_number", "entry_type", ascending=False))
+
+
+def _dictionary(args: argparse.Namespace) -> None:
+    """Document every stage and mart table as Markdown, in the warehouse's docs folder."""
+    export_dictionary(_open(args))
 
 
 def _list(_: argparse.Namespace) -> None:
@@ -143,11 +157,11 @@ def _query(args: argparse.Namespace) -> None:
 
 
 _COMMANDS = {
-    "setup": (_setup, "warehouse"),
-    "adopt": (_adopt, "warehouse table path"),
-    "daily-load": (_daily_load, "exports warehouse --by-name --corrected --extended"),
+    "setup": (_setup, "warehouse --by-month"),
+    "adopt": (_adopt, "warehouse table path --by-month"),
+    "daily-load": (_daily_load, "exports warehouse --by-name --corrected --extended --salt-file"),
     "stage": (_stage, "exports warehouse --by-name"),
-    "land": (_land, "exports warehouse"),
+    "land": (_land, "exports warehouse --salt-file"),
     "watch": (
         _watch,
         "exports warehouse checkpoint --every --by-name --promote --corrected --extended",
@@ -156,8 +170,9 @@ _COMMANDS = {
     "backfill": (_backfill, "warehouse --first --last"),
     "repair-keys": (_repair_keys, "warehouse"),
     "gate": (_gate, "warehouse --percent"),
-    "compact": (_compact, "warehouse table"),
-    "unused": (_unused, "warehouse table"),
+    "check-extended": (_check_extended, "warehouse"),
+    "audit": (_audit, "warehouse"),
+    "dictionary": (_dictionary, "warehouse"),
     "list": (_list, ""),
     "query": (_query, "name folder --output"),
 }
@@ -178,7 +193,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _open(args: argparse.Namespace) -> Warehouse:
-    return Warehouse(get_session(), args.warehouse)
+    return Warehouse(get_session(), args.warehouse, by_month=getattr(args, "by_month", False))
 
 
 def _show(rows: DataFrame) -> None:

@@ -29,6 +29,13 @@ def missing_pain_scores(
 ) -> DataFrame:
     """The transported patients of the cohort for whom no pain score was recorded."""
     scored = _pain_scores(measurements, vital_types).select("pcr_number").distinct()
+    return unassessed(reports, scored, dispositions, cohort)
+
+
+def unassessed(
+    reports: DataFrame, scored: DataFrame, dispositions: DataFrame, cohort: str = IS_INJURY
+) -> DataFrame:
+    """The transported patients of the cohort whose report number is not among those ``scored``."""
     return (
         transported(reports.where(cohort), dispositions)
         .join(scored, "pcr_number", "left_anti")

@@ -5,8 +5,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from runsheet.clinical import heart_and_stroke, pain, procedures, vital_signs
+from runsheet.clinical.care_timeline import timeline
+from runsheet.clinical.follow_through import INDICATIONS, Indication, follow_through
 from runsheet.model.mart import DIM_DISPOSITION, DIM_UNIT, DIM_VITAL_TYPE, FACT_INCIDENT, FACT_VITAL
-from runsheet.model.stage import INCIDENTS_STG, PROCEDURES_STG, VITALS_STG
+from runsheet.model.stage import INCIDENTS_STG, MEDICATIONS_STG, PROCEDURES_STG, VITALS_STG
 from runsheet.sources.scratch import Scratch
 from runsheet.sources.tables import read_table, read_tables
 
@@ -37,6 +39,20 @@ def cardiac_stroke_measures(spark: SparkSession, folder: str) -> DataFrame:
     return heart_and_stroke.measure_rates(heart_and_stroke.measure_results(*tables))
 
 
+def treatment_follow_through(
+    spark: SparkSession, folder: str, indications: Mapping[str, Indication] = INDICATIONS
+) -> DataFrame:
+    """Tell how often and how fast alarming readings were medicated and then measured again."""
+    tables = (FACT_INCIDENT, FACT_VITAL, MEDICATIONS_STG, DIM_VITAL_TYPE, DIM_UNIT)
+    return follow_through(*read_tables(spark, folder, *tables), indications)
+
+
+def care_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    """List each report's milestones, vital sets, procedures and medications in order."""
+    tables = read_tables(spark, folder, FACT_INCIDENT, FACT_VITAL, PROCEDURES_STG, MEDICATIONS_STG)
+    return timeline(*tables, Scratch(spark))
+
+
 def gcs_total_mismatches(spark: SparkSession, folder: str) -> DataFrame:
     """Flag vital sets whose coma-scale total differs from the sum of its components."""
     return vital_signs.coma_total_mismatches(*read_tables(spark, folder, *_VITAL_TABLES))

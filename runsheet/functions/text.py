@@ -29,6 +29,11 @@ def is_blank(text: str) -> str:
     return f"coalesce(trim({text}) = '', true)"
 
 
+def salted_hash(text: str, salt: str) -> str:
+    """The SHA-256 of the salt followed by the trimmed text; null if the text is blank."""
+    return f"sha2(concat({literal(salt)}, {non_blank(text)}), 256)"
+
+
 def slug(label: str) -> str:
     """The label's runs of ASCII letters and digits, in lower case, joined by underscores."""
     return f"lower(array_join(regexp_extract_all({label}, '[A-Za-z0-9]+', 0), '_'))"

@@ -32,6 +32,11 @@ def month_id(time: str) -> str:
     return f"coalesce(year({time}) * 100 + month({time}), 0)"
 
 
+def day_id(time: str) -> str:
+    """The day as a number such as 20240305; 0 for a null time."""
+    return f"coalesce(year({time}) * 10000L + month({time}) * 100 + day({time}), 0)"
+
+
 def day_start(time: str) -> str:
     """Midnight at the start of the day."""
     return f"CAST({date_of(time)} AS TIMESTAMP_NTZ)"

@@ -98,6 +98,11 @@ def incident_changes(
     return resolve_keys(accepted, dimensions, corrected=corrected)
 
 
+def count_reports(incidents: DataFrame) -> DataFrame:
+    """One row for the load log: a batch's rows, those that it drops (none), and its reports."""
+    return incidents.selectExpr("count(*)", "0L", "count(DISTINCT pcr_number)")
+
+
 def backlog_changes(incidents: DataFrame, stored: DataFrame, dimensions: Dimensions) -> DataFrame:
     """The net effect of loading each export date in turn under the classic rules, in one pass.
 

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runsheet.functions.text import non_blank, non_blank_code, yes_no
+from runsheet.functions.text import non_blank_code, salted_hash, yes_no
 from runsheet.model.mart import (
     DIM_MEDICATION,
     DIM_PROCEDURE,
@@ -56,7 +56,7 @@ MEDICATIONS = Treatment(
     DIM_MEDICATION,
     FACT_MEDICATION,
     code="medication_code",
-    name="medication_name",
+    name="medication_description",
     time="medication_time",
 )
 
@@ -101,8 +101,5 @@ def deidentify(rows: DataFrame, hashed: Mapping[str, str], salt: str) -> DataFra
 
     Values are trimmed first, so equal identifiers stay joinable. A blank one becomes null.
     """
-    hashes = {
-        name: F.sha2(F.concat(F.lit(salt), F.expr(non_blank(identifier))), 256)
-        for identifier, name in hashed.items()
-    }
+    hashes = {name: F.expr(salted_hash(identifier, salt)) for identifier, name in hashed.items()}
     return rows.withColumns(hashes).drop(*(hashed.keys() - hashes.keys()))

@@ -3,9 +3,10 @@
 from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from runsheet.functions.coma_scale import COMPONENTS, coma_score
-from runsheet.functions.syntax import first_match, literal, mapped, one_of
+from runsheet.functions.syntax import exprs, first_match, literal, mapped, one_of
 from runsheet.functions.text import yes_no
 from runsheet.model.mart import FACT_VITAL
 from runsheet.model.stage import STROKE_SCALE_SCORE, VITALS_STG, exported_fields
@@ -62,7 +63,7 @@ def unpivot_measurements(
     vitals: DataFrame, *, corrected: bool = False, keep: Sequence[str] = ()
 ) -> DataFrame:
     """One row per usable cell of each keyed vital set, repeats included, in a single scan."""
-    measured = [*MEASURED, *(field for field in LATER_MEASURED if field.name in vitals.columns)]
+    measured = _measured_in(vitals)
     ids = ["pcr_number", "vital_taken_time", "last_modified", "scale", "gcs_qualifier_list", *keep]
     cells = vitals.where(IS_KEYED_SET).selectExpr(
         "pcr_number",
@@ -128,6 +129,31 @@ def vital_changes(
     return upsert_newer(stored, newest, FACT_VITAL.key)
 
 
+def count_measurements(
+    vitals: DataFrame, vital_types: DataFrame, *, corrected: bool = False
+) -> DataFrame:
+    """One row for the load log: a batch's sets, those that yield nothing, and its measurements.
+
+    A set's usable cells are bits of one number, so nothing is unpivoted just to be counted.
+    """
+    measured = _measured_in(vitals)
+    bits = {field.name: 1 << place for place, field in enumerate(measured)}
+    known = vital_types.selectExpr(f"coalesce(bit_or(bigint({mapped('vital_type_code', bits)})), 0)")
+    cells = (f"IF({_usable_text(f, corrected)} IS NULL, 0, {bits[f.name]}L)" for f in measured)
+    usable = F.expr(f"IF({IS_KEYED_SET}, {' | '.join(cells)}, 0)").bitwiseAND(known.scalar())
+    counts = {"sets": "count(*)", "empty": "count_if(cells = 0)", "keys": "bit_count(bit_or(cells))"}
+    return (
+        vitals.select("pcr_number", "vital_taken_time", usable.alias("cells"))
+        .groupBy("pcr_number", "vital_taken_time")
+        .agg(*exprs(*(f"{count} AS {name}" for name, count in counts.items())))
+        .selectExpr(*(f"coalesce(sum({name}), 0)" for name in counts))
+    )
+
+
+def _measured_in(vitals: DataFrame) -> list[Field]:
+    return [*MEASURED, *(field for field in LATER_MEASURED if field.name in vitals.columns)]
+
+
 def _usable_text(field: Field, corrected: bool) -> str:
     """The cell's value as text, or null if it gives no measurement."""
     if field.type == INT:

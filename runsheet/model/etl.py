@@ -1,10 +1,12 @@
 """The operational zone: what was loaded, when, and what was turned away."""
 
 from runsheet.model.stage import EXPORT_DATE, EXPORT_LINES, FILE_NAME
-from runsheet.model.table import INSTANT, LONG, TEXT, Field, Table, allowed_values, not_null
+from runsheet.model.table import BOOLEAN, INSTANT, LONG, TEXT, Field, Table, allowed_values, not_null
 
+_SOURCE = Field("source", TEXT, "The job or stream that loaded")
+_LOAD_NUMBER = Field("load_number", LONG, "The source's own number for the load")
 _TABLE_NAME = Field("table_name", TEXT, "The table that was loaded")
-_REASON = Field("reason", TEXT, "unknown_feed, malformed, missing_key or bad_value")
+_REASON = Field("reason", TEXT, "unknown_feed, empty_file, malformed, missing_key or bad_value")
 _BAD_COLUMN = Field("column_name", TEXT, "The first column with a bad value")
 
 FILE_LEDGER = Table(
@@ -19,6 +21,7 @@ FILE_LEDGER = Table(
         Field("line_no", LONG, "Where the first bad record is"),
         _REASON,
         _BAD_COLUMN,
+        Field("signature", TEXT, "How the file was read, with its size and time of modification"),
     ),
     key=("file_name",),
     rules=(*not_null("file_name", "status"), allowed_values("status", ("loaded", "refused"))),
@@ -30,16 +33,35 @@ LOAD_LOG = Table(
     "etl",
     "load_log",
     (
-        Field("source", TEXT, "The job or stream that loaded"),
+        _SOURCE,
         _TABLE_NAME,
-        Field("load_number", LONG, "The source's own number for the load"),
+        _LOAD_NUMBER,
         Field("rows_before", LONG, "Rows in the table before the load"),
         Field("rows_inserted", LONG, "Natural keys that were new"),
         Field("rows_changed", LONG, "Stored rows in which a column changed"),
         Field("rows_after", LONG, "Rows counted in the written table"),
         Field("started_at", INSTANT, "When the table's load began"),
         Field("finished_at", INSTANT, "When it was published"),
+        Field("rows_read", LONG, "Staged rows behind a fact's load, repeats included"),
+        Field("rows_dropped", LONG, "Those of them that gave nothing to load"),
+        Field("rows_unchanged", LONG, "Keys of the batch whose stored row was left as it was"),
     ),
+    key=("source", "table_name", "load_number"),
+)
+
+GATE_HISTORY = Table(
+    "etl",
+    "gate_history",
+    (
+        _SOURCE,
+        _LOAD_NUMBER,
+        Field("check_name", TEXT, "The quality check that ran after the load"),
+        Field("findings", LONG, "Rows that it found"),
+        Field("reports_affected", LONG, "Reports among them"),
+        Field("passed", BOOLEAN, "Whether those were few enough"),
+        Field("checked_at", INSTANT, "When this entry was written"),
+    ),
+    key=("source", "load_number", "check_name"),
 )
 
 EXPORT_LOG = Table(

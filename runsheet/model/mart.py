@@ -123,7 +123,9 @@ DIM_PROCEDURE = _dimension(
 )
 
 DIM_MEDICATION = _dimension(
-    "medication", MEDICATIONS_STG.pick("medication_code"), *MEDICATIONS_STG.pick("medication_name")
+    "medication",
+    MEDICATIONS_STG.pick("medication_code"),
+    *MEDICATIONS_STG.pick("medication_description"),
 )
 
 DIM_LOCATION = _dimension(
@@ -173,7 +175,7 @@ FACT_INCIDENT = Table(
         ForeignKey("transport_disp_key", DIM_DISPOSITION),
         ForeignKey("unit_disp_key", DIM_DISPOSITION),
     ),
-    month_column="unit_dispatch_time",
+    date_column="unit_dispatch_time",
 )
 
 FACT_VITAL = Table(
@@ -194,7 +196,7 @@ FACT_VITAL = Table(
     key=("pcr_number", "vital_type_key", "vital_taken_time"),
     rules=not_null("pcr_number", "vital_type_key", "vital_taken_time", "last_modified"),
     foreign_keys=(ForeignKey("vital_type_key", DIM_VITAL_TYPE),),
-    month_column="vital_taken_time",
+    date_column="vital_taken_time",
 )
 
 FACT_PROCEDURE = Table(
@@ -225,7 +227,7 @@ FACT_PROCEDURE = Table(
     key=("pcr_number", "procedure_key", "procedure_time"),
     rules=not_null("pcr_number", "procedure_key", "procedure_time", "last_modified"),
     foreign_keys=(ForeignKey("procedure_key", DIM_PROCEDURE),),
-    month_column="procedure_time",
+    date_column="procedure_time",
 )
 
 FACT_MEDICATION = Table(
@@ -238,12 +240,15 @@ FACT_MEDICATION = Table(
             MEDICATIONS_STG.pick(
                 "medication_time",
                 "last_modified",
-                "route",
                 "dose",
                 "dose_unit",
+                "route",
+                "complication_list",
                 "patient_response",
+                "medication_authorization",
                 "prior_to_ems",
                 "crew_member_id",
+                "performer_role",
             ),
             "prior_to_ems",
         ),
@@ -251,7 +256,7 @@ FACT_MEDICATION = Table(
     key=("pcr_number", "medication_key", "medication_time"),
     rules=not_null("pcr_number", "medication_key", "medication_time", "last_modified"),
     foreign_keys=(ForeignKey("medication_key", DIM_MEDICATION),),
-    month_column="medication_time",
+    date_column="medication_time",
 )
 
 REPORT_CREW = Table(
@@ -260,6 +265,7 @@ REPORT_CREW = Table(
     (PCR_NUMBER, Field("crew", ArrayType(TEXT), "Distinct crew ids, as listed"), LAST_MODIFIED),
     key=("pcr_number",),
     rules=not_null("pcr_number"),
+    date_column="last_modified",
 )
 
 CREW_BRIDGE = Table(
@@ -271,6 +277,9 @@ CREW_BRIDGE = Table(
         Field("crew_position", INT, "Place in the report's crew list, from 1"),
         LAST_MODIFIED,
     ),
+    key=("pcr_number", "crew_member_id"),
+    rules=not_null("pcr_number", "crew_member_id", "crew_position"),
+    date_column="last_modified",
 )
 
 CORE_DIMENSIONS = (DIM_UNIT, DIM_DESTINATION, DIM_DISPOSITION, DIM_VITAL_TYPE)

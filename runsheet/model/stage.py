@@ -12,16 +12,15 @@ PCR_NUMBER = Field("pcr_number", TEXT, "Number of the patient care report", "eRe
 LAST_MODIFIED = Field("last_modified", TIME, "When the record was last edited: its version")
 EXPORT_DATE = Field("export_date", DATE, "Date of the daily export that brought the row")
 FILE_NAME = Field("file_name", TEXT, "Export file that brought the row")
+LINE_NO = Field("line_no", LONG, "Place of the record in its file; the lowest is the header")
 
 EXPORT_LINES = Table(
     "landing",
     "export_lines",
-    (
-        FILE_NAME,
-        Field("line_no", LONG, "Place of the record in its file; the lowest is the header"),
-        Field("line_text", TEXT, "The record exactly as it was sent"),
-    ),
+    (FILE_NAME, LINE_NO, Field("line_text", TEXT, "The record exactly as it was sent")),
 )
+# Medication exports arrive in a drop folder of their own.
+MEDICATION_LINES = Table("landing", "medication_lines", EXPORT_LINES.fields)
 
 # The milestones of a completed call, in the order in which they should happen.
 _CALL_SEQUENCE = (
@@ -159,22 +158,29 @@ MEDICATIONS_STG = Table(
         PCR_NUMBER,
         Field("medication_time", TIME, "When the dose was given", "eMedications.01"),
         LAST_MODIFIED,
-        Field("medication_name", TEXT, "The medication in words", "eMedications.03"),
+        Field("medication_description", TEXT, "The medication in words", "eMedications.03"),
         Field("medication_code", TEXT, "Code of the medication", "eMedications.03"),
-        Field("route", TEXT, "How it was given", "eMedications.04"),
         Field("dose", DECIMAL, "Amount given", "eMedications.05"),
         Field("dose_unit", TEXT, "Unit of that amount", "eMedications.06"),
+        Field("route", TEXT, "How it was given", "eMedications.04"),
+        Field("complication_list", TEXT, "Complications, joined by | ; or ,", "eMedications.08"),
         Field("patient_response", TEXT, "How the patient fared afterwards", "eMedications.07"),
+        Field("medication_authorization", TEXT, "Kind of order that allowed it", "eMedications.11"),
+        Field("authorizing_physician", TEXT, "Name of who gave that order", "eMedications.12"),
         Field("prior_to_ems", TEXT, "Yes if given before this crew's care", "eMedications.02"),
         Field("crew_member_id", TEXT, "Id of the crew member", "eMedications.09"),
+        Field("performer_role", TEXT, "Qualification of who gave it", "eMedications.10"),
         EXPORT_DATE,
     ),
 )
 
+STAGE_TABLES = (INCIDENTS_STG, VITALS_STG, PROCEDURES_STG, MEDICATIONS_STG)
+
 
 def exported_fields(stage: Table) -> tuple[Field, ...]:
     """The fields that come from the export file itself, as opposed to those stamped on import."""
-    return tuple(field for field in stage.fields if field not in (EXPORT_DATE, FILE_NAME))
+    stamped = (EXPORT_DATE.name, FILE_NAME.name, LINE_NO.name)
+    return tuple(field for field in stage.fields if field.name not in stamped)
 
 
 # What can differ between two versions of a report, in table order.

@@ -86,8 +86,8 @@ class ForeignKey:
 class Table:
     """A table of the warehouse.
 
-    ``key`` is unique, ``surrogate`` is filled by the warehouse, and ``month_column`` is the time
-    by whose month the files are partitioned.
+    ``key`` is unique, ``surrogate`` is filled by the warehouse, and ``date_column`` is the time
+    by whose date the files are partitioned.
     """
 
     zone: str
@@ -97,7 +97,7 @@ class Table:
     surrogate: str | None = None
     rules: tuple[Rule, ...] = ()
     foreign_keys: tuple[ForeignKey, ...] = ()
-    month_column: str | None = None
+    date_column: str | None = None
 
     @classmethod
     def for_rows(cls, zone: str, name: str, rows: DataFrame) -> Table:

@@ -1,15 +1,16 @@
-"""Dimension lookups and the two join hints that the library uses.
+"""Dimension lookups, measured broadcasts, and joins on keys that may be hot.
 
 Lookups carry no hint. Dimensions are read from Parquet, so Spark knows their size: it broadcasts
 one that is under its threshold, and otherwise shuffles and splits the hot keys.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_LIMIT_BYTES = 64 << 20
+SALTS = 256
 _HASH_ENTRY_BYTES = 64
 
 
@@ -42,11 +43,31 @@ def fits_broadcast(measured_bytes: int) -> bool:
     return measured_bytes <= BROADCAST_LIMIT_BYTES
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Measure rows of numbers and text, and mark them for broadcast only if they fit."""
+def broadcast_bytes(rows: DataFrame) -> int:
+    """Measure the memory that rows of numbers and text would take in a broadcast."""
     texts = [name for name, type_name in rows.dtypes if type_name == "string"]
-    measured = rows.selectExpr(f"coalesce(sum({key_bytes(texts)}), 0)").first()[0]
-    return F.broadcast(rows) if fits_broadcast(measured) else rows
+    return rows.selectExpr(f"coalesce(sum({key_bytes(texts)}), 0)").first()[0]
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Measure the rows, and mark them for broadcast only if they fit."""
+    return F.broadcast(rows) if fits_broadcast(broadcast_bytes(rows)) else rows
+
+
+def once_per_key(
+    rows: DataFrame,
+    key: Sequence[str],
+    spread: Sequence[str],
+    describe: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Add the columns that ``describe`` joins to the distinct values of a non-null, hot ``key``.
+
+    The key is salted with the columns ``spread``, so that its rows go to many tasks while the
+    tables behind ``describe`` meet it at most ``SALTS`` times.
+    """
+    salted = rows.selectExpr("*", f"pmod(xxhash64({', '.join(spread)}), {SALTS}) AS _salt")
+    described = describe(salted.select(*key, "_salt").distinct())
+    return salted.join(described, [*key, "_salt"]).drop("_salt")
 
 
 def splittable(totals: DataFrame) -> DataFrame:

@@ -12,13 +12,16 @@ from pyspark.sql import DataFrame
 from runsheet.functions.syntax import exprs
 
 
-def cumulative_histogram(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
+def cumulative_histogram(
+    rows: DataFrame, group: Sequence[str], value: str, *aggregates: str
+) -> DataFrame:
     """One row per group and ``value``, null included, for the aggregates below to work on.
 
     ``frequency`` counts the rows with that value. Nulls aside, ``at_or_below`` counts those up
-    to it, and ``total`` those of the whole group.
+    to it, and ``total`` those of the whole group. Further ``aggregates`` are computed alongside.
     """
-    counts = rows.groupBy(*group, *exprs(f"{value} AS value")).agg(*exprs("count(*) AS frequency"))
+    values = rows.groupBy(*group, *exprs(f"{value} AS value"))
+    counts = values.agg(*exprs("count(*) AS frequency", *aggregates))
     valued = "sum(IF(value IS NULL, 0, frequency))"
     ascending = f"PARTITION BY {', '.join(group)} ORDER BY value ROWS BETWEEN UNBOUNDED PRECEDING"
     return counts.selectExpr(

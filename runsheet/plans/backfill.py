@@ -15,13 +15,22 @@ def backfill(warehouse: Warehouse, first: date | None = None, last: date | None
     """Load the staged export dates from ``first`` to ``last`` as if one day at a time.
 
     Dates are recorded once the fact is published, and a later call continues after the last one
-    recorded. Repeating dates that were loaded but not yet recorded changes nothing.
+    recorded. Repeating dates that were loaded but not yet recorded changes nothing. The order of
+    dates affects the result, so a range that would break it raises ``ValueError``.
     """
-    loaded_through = warehouse.read(LOADED_EXPORTS).selectExpr("max(export_date)").first()[0]
-    backlog = warehouse.read(INCIDENTS_STG)
-    for comparison, bound in ((">", loaded_through), (">=", first), ("<=", last)):
-        if bound is not None:
-            backlog = backlog.where(f"export_date {comparison} {literal(bound)}")
+    backlog, loaded = warehouse.read(INCIDENTS_STG), warehouse.read(LOADED_EXPORTS)
+    loaded_through = loaded.selectExpr("max(export_date)").first()[0]
+    is_due, from_first, up_to_last = (
+        "true" if bound is None else f"export_date {comparison} {literal(bound)}"
+        for comparison, bound in ((">", loaded_through), (">=", first), ("<=", last))
+    )
+    if loaded_through or first:
+        waiting = backlog.select("export_date").subtract(loaded.select("export_date"))
+        misplaced = waiting.where(f"({is_due}) != ({from_first}) AND {up_to_last}")
+        if day := misplaced.selectExpr("min(export_date)").first()[0]:
+            problem = "would be skipped" if first and day < first else "is older than those loaded"
+            raise ValueError(f"nothing was loaded: the staged export of {day} {problem}")
+    backlog = backlog.where(f"{is_due} AND {from_first} AND {up_to_last}")
 
     load_incident_dimensions(warehouse, backlog, day_by_day=True)
     stored = warehouse.read_overlap(FACT_INCIDENT, backlog)

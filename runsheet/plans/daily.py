@@ -4,13 +4,15 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from runsheet.plans.logs import load_summary
+from runsheet.plans.logs import load_summary, log_gate
 from runsheet.plans.promotion import Promotion
+from runsheet.quality.extended import check_extended_tables
 from runsheet.quality.gate import run_gate
 from runsheet.sources.drop_folder import DropFolder
+from runsheet.sources.table_folder import Load
 from runsheet.sources.warehouse import Warehouse
 from runsheet.staging.feeds import ALL_FEEDS, CORE_FEEDS
-from runsheet.staging.loader import refused_files, stage_folder
+from runsheet.staging.loader import quarantine_folder, refused_files, stage_folder
 
 log = logging.getLogger(__name__)
 
@@ -23,20 +25,37 @@ def run_daily_load(
     by_name: bool = False,
     corrected: bool = False,
     extended: bool = False,
+    salt: str | None = None,
 ) -> DataFrame:
     """Stage the new exports, promote them, run the quality gate, and return the load log.
 
-    The stage is cleared last, so the same call finishes a run that failed at any point. Quality
-    findings are written to the warehouse and remove no rows.
+    With a ``salt``, all feeds are landed and staged by name without their identifiers, and bad
+    records are quarantined one by one. The stage is cleared last, so the same call finishes a run
+    that failed at any point.
     """
     warehouse = Warehouse(spark, warehouse_folder)
     folder = DropFolder(exports) if isinstance(exports, str) else exports
-    stage_folder(warehouse, folder, ALL_FEEDS if extended else CORE_FEEDS, by_name=by_name)
+    if salt is None:
+        stage_folder(warehouse, folder, ALL_FEEDS if extended else CORE_FEEDS, by_name=by_name)
+    else:
+        quarantine_folder(warehouse, folder, ALL_FEEDS, salt=salt)
     if refused := refused_files(warehouse).count():
         log.warning("%d export files stand refused; the file ledger gives the reasons", refused)
+    load = promote_and_check(warehouse, corrected=corrected, extended=extended)
+    return load_summary(warehouse, load)
 
+
+def promote_and_check(
+    warehouse: Warehouse, *, corrected: bool = False, extended: bool = False
+) -> Load:
+    """Promote the stage, add the quality gate's results to its history, and clear the stage.
+
+    Quality findings are written to the warehouse and remove no rows.
+    """
     promotion = Promotion(warehouse, corrected=corrected, extended=extended)
     promotion.run()
-    run_gate(warehouse)
+    log_gate(warehouse, promotion.load, run_gate(warehouse))
+    if extended:
+        check_extended_tables(warehouse)
     promotion.clear_stage()
-    return load_summary(warehouse, promotion.load)
+    return promotion.load

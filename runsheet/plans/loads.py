@@ -6,10 +6,16 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from runsheet.mart import dimensions
-from runsheet.mart.incidents import Dimensions, changed_keys, incident_changes, rekeyed_reports
+from runsheet.mart.incidents import (
+    Dimensions,
+    changed_keys,
+    count_reports,
+    incident_changes,
+    rekeyed_reports,
+)
 from runsheet.mart.lists import crew_members, report_crews
 from runsheet.mart.treatments import Treatment, treatment_changes
-from runsheet.mart.vitals import vital_changes
+from runsheet.mart.vitals import count_measurements, vital_changes
 from runsheet.model.mart import (
     CREW_BRIDGE,
     DIM_DESTINATION,
@@ -22,13 +28,24 @@ from runsheet.model.mart import (
     FACT_VITAL,
     REPORT_CREW,
 )
+from runsheet.model.table import TEXT, Field, Table
 from runsheet.operators.constraints import broken_rules
 from runsheet.operators.merge import upsert_newer
 from runsheet.session import concurrently
+from runsheet.sources.scratch import Scratch
 from runsheet.sources.table_folder import Load
 from runsheet.sources.warehouse import Warehouse
 
 INCIDENT_DIMENSIONS = (DIM_UNIT, DIM_DESTINATION, DIM_DISPOSITION)
+INVALID_VITAL_TYPES = Table(
+    "qa",
+    "invalid_vital_types",
+    (
+        Field("column_name", TEXT, "The column whose value is not allowed"),
+        Field("rule", TEXT, "The rule that it breaks"),
+        Field("failing_row", TEXT, "The stored type as JSON, as it was before the refresh"),
+    ),
+)
 
 log = logging.getLogger(__name__)
 
@@ -60,15 +77,20 @@ def load_incident_dimensions(
 
 
 def load_vital_types(warehouse: Warehouse, load: Load | None = None) -> None:
-    """Refresh the standard measurement types, then recheck all types against the current rules.
+    """Check the stored measurement types against the current rules, then refresh the standard ones.
 
-    A local type that breaks one is reported but kept: measurements may refer to it.
+    Every type that breaks a rule is listed in ``INVALID_VITAL_TYPES``. A local one is kept all the
+    same, since measurements may refer to it.
     """
-    changes = dimensions.vital_type_changes(warehouse.read(DIM_VITAL_TYPE))
-    warehouse.merge(DIM_VITAL_TYPE, changes, load)
-    broken = broken_rules(warehouse.read(DIM_VITAL_TYPE), DIM_VITAL_TYPE.rules).first()
-    if broken:
-        log.warning("%s of a stored measurement type breaks %s: %s", *broken)
+    if warehouse.snapshot(DIM_VITAL_TYPE).has_taken(load):
+        return
+    stored = warehouse.read(DIM_VITAL_TYPE)
+    broken = broken_rules(stored, DIM_VITAL_TYPE.rules)
+    if found := broken.count():
+        log.warning("stored measurement types break %d rules: see qa/invalid_vital_types", found)
+    if found or warehouse.snapshot(INVALID_VITAL_TYPES).parts:
+        warehouse.overwrite(INVALID_VITAL_TYPES, broken)
+    warehouse.merge(DIM_VITAL_TYPE, dimensions.vital_type_changes(stored), load)
 
 
 def load_incidents(
@@ -78,16 +100,17 @@ def load_incidents(
     stored = warehouse.read_overlap(FACT_INCIDENT, incidents)
     members = incident_dimensions(warehouse)
     changes = incident_changes(incidents, stored, members, corrected=corrected)
-    warehouse.merge(FACT_INCIDENT, changes, load)
+    warehouse.merge(FACT_INCIDENT, changes, load, load and count_reports(incidents))
 
 
 def load_vitals(
     warehouse: Warehouse, vitals: DataFrame, load: Load | None = None, *, corrected: bool = False
 ) -> None:
     """Merge staged vital sets into the measurement fact, for the types that the mart knows."""
-    stored = warehouse.read_overlap(FACT_VITAL, vitals)
-    changes = vital_changes(vitals, stored, warehouse.read(DIM_VITAL_TYPE), corrected=corrected)
-    warehouse.merge(FACT_VITAL, changes, load)
+    stored, types = warehouse.read_overlap(FACT_VITAL, vitals), warehouse.read(DIM_VITAL_TYPE)
+    changes = vital_changes(vitals, stored, types, corrected=corrected)
+    counts = load and count_measurements(vitals, types, corrected=corrected)
+    warehouse.merge(FACT_VITAL, changes, load, counts)
 
 
 def load_treatment_codes(
@@ -136,13 +159,17 @@ def load_crews(
     """Load the bridge between reports and crew members.
 
     Crews are merged as one row per report, so that a newer version replaces the whole crew and
-    is remembered even if it names nobody. The bridge is that table exploded.
+    is remembered even if it names nobody. The bridge takes the changed crews first, so that a
+    repeated load finds the same changes.
     """
     crews = report_crews(incidents, corrected=corrected)
     stored = warehouse.read_overlap(REPORT_CREW, incidents)
     changes = upsert_newer(stored, crews, REPORT_CREW.key, undated_is_oldest=corrected)
-    warehouse.merge(REPORT_CREW, changes, load)
-    warehouse.overwrite(CREW_BRIDGE, crew_members(warehouse.read(REPORT_CREW)), load)
+    with Scratch(warehouse.spark) as scratch:
+        changes = scratch.keep(changes)
+        reports = changes.select("pcr_number")
+        warehouse.replace_groups(CREW_BRIDGE, reports, crew_members(changes), load)
+        warehouse.merge(REPORT_CREW, changes, load)
 
 
 def repair_keys(warehouse: Warehouse) -> DataFrame:

@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame
 
 from runsheet.functions.syntax import exprs, literal, one_of
 from runsheet.mart.vitals import MEASURED, keyed_measurements, yields_measurement
-from runsheet.model.etl import EXPORT_LOG, LOAD_LOG
+from runsheet.model.etl import EXPORT_LOG, GATE_HISTORY, LOAD_LOG
 from runsheet.model.mart import DIM_VITAL_TYPE, FACT_INCIDENT, FACT_VITAL
 from runsheet.model.stage import INCIDENTS_STG, VITALS_STG
 from runsheet.model.table import Table
+from runsheet.operators.merge import insert_missing
 from runsheet.sources.literals import literal_rows
 from runsheet.sources.table_folder import Load
-from runsheet.sources.warehouse import LOG_PARTS, Warehouse
+from runsheet.sources.warehouse import Warehouse
 
 
 def log_loads(warehouse: Warehouse, source: str, tables: Iterable[Table]) -> None:
@@ -24,12 +25,32 @@ def log_loads(warehouse: Warehouse, source: str, tables: Iterable[Table]) -> Non
     entries = [
         (source, table.name, *astuple(receipt))
         for table in tables
-        if (receipt := warehouse.snapshot(table).receipts.get(source))
+        if (receipt := warehouse.snapshot(table).receipts.get(source)) and receipt.finished_at
     ]
     if entries:
-        rows = literal_rows(warehouse.spark, LOAD_LOG.fields, entries).coalesce(1)
-        warehouse.append(LOAD_LOG, rows, once_per=["source", "table_name", "load_number"])
-        warehouse.compact(LOAD_LOG, above_parts=LOG_PARTS)
+        _log_once(warehouse, LOAD_LOG, literal_rows(warehouse.spark, LOAD_LOG.fields, entries))
+
+
+def log_gate(warehouse: Warehouse, load: Load, summary: DataFrame) -> None:
+    """Append the quality gate's results after a load to their history, unless it has them."""
+    stamps = (f"{literal(load.source)} AS source", f"{load.number}L AS load_number")
+    entries = summary.selectExpr(*stamps, "*", "current_timestamp() AS checked_at")
+    _log_once(warehouse, GATE_HISTORY, entries)
+
+
+def audit_trail(warehouse: Warehouse) -> DataFrame:
+    """Every logged load of the two core facts, and every check that followed a load."""
+    loads = warehouse.read(LOAD_LOG).where("rows_read IS NOT NULL")
+    loads = loads.selectExpr(
+        *("source", "load_number", "'load' AS entry_type", "table_name AS subject"),
+        *("rows_read", "rows_dropped", "rows_inserted AS inserted", "rows_changed AS updated"),
+        "rows_unchanged AS unchanged",
+    )
+    checks = warehouse.read(GATE_HISTORY).selectExpr(
+        *("source", "load_number", "'check' AS entry_type", "check_name AS subject"),
+        *("findings", "reports_affected", "passed"),
+    )
+    return loads.unionByName(checks, allowMissingColumns=True)
 
 
 def load_summary(warehouse: Warehouse, load: Load) -> DataFrame:
@@ -63,6 +84,10 @@ def vital_export_effects(vitals: DataFrame, stored: DataFrame, vital_types: Data
     return _export_effects(FACT_VITAL, vitals, is_usable, measurements, stored)
 
 
+def _log_once(warehouse: Warehouse, log: Table, entries: DataFrame) -> None:
+    warehouse.merge(log, insert_missing(warehouse.read(log), entries.coalesce(1), log.key))
+
+
 def _export_effects(
     fact: Table, staged: DataFrame, is_usable: str, candidates: DataFrame, stored: DataFrame
 ) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from runsheet.mart.treatments import MEDICATIONS
 from runsheet.model.mart import FACT_INCIDENT
 from runsheet.model.stage import MEDICATIONS_STG
+from runsheet.operators.joins import once_per_key
 from runsheet.operators.reshape import conform
 from runsheet.plans.loads import load_treatment_codes, load_treatment_fact
 from runsheet.sources.scratch import Scratch
@@ -23,9 +24,15 @@ def load_medications(warehouse: Warehouse, staged: DataFrame, load: Load | None
     """
     doses = conform(staged, MEDICATIONS_STG.fields).union(warehouse.read(PENDING_MEDICATIONS))
     reports = warehouse.read(FACT_INCIDENT).selectExpr("pcr_number", "true AS has_report")
+    doses = once_per_key(
+        doses.where(MEDICATIONS.is_keyed),
+        ["pcr_number"],
+        [MEDICATIONS.time],
+        lambda numbers: numbers.join(reports, "pcr_number", "left"),
+    )
+    load_treatment_codes(warehouse, staged, MEDICATIONS, load)
     with Scratch(warehouse.spark) as scratch:
-        doses = scratch.keep(doses.where(MEDICATIONS.is_keyed).join(reports, "pcr_number", "left"))
-        load_treatment_codes(warehouse, doses, MEDICATIONS, load)
+        doses = scratch.keep(doses)
         # Reports may have come since a failed attempt, so a repeated load merges again, unlogged.
         unless_repeated = None if warehouse.snapshot(MEDICATIONS.fact).has_taken(load) else load
         load_treatment_fact(warehouse, doses.where("has_report"), MEDICATIONS, unless_repeated)

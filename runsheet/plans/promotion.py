@@ -5,7 +5,13 @@ from functools import partial
 
 from runsheet.mart.treatments import PROCEDURES
 from runsheet.model.mart import CORE_MART, FACT_INCIDENT, FACT_VITAL, MART
-from runsheet.model.stage import INCIDENTS_STG, MEDICATIONS_STG, PROCEDURES_STG, VITALS_STG
+from runsheet.model.stage import (
+    INCIDENTS_STG,
+    MEDICATIONS_STG,
+    PROCEDURES_STG,
+    STAGE_TABLES,
+    VITALS_STG,
+)
 from runsheet.model.table import Table
 from runsheet.plans import loads
 from runsheet.plans.logs import log_loads
@@ -15,14 +21,13 @@ from runsheet.sources.table_folder import Load
 from runsheet.sources.warehouse import Warehouse
 
 CORE_STAGE = (INCIDENTS_STG, VITALS_STG)
-EXTENDED_STAGE = (*CORE_STAGE, PROCEDURES_STG, MEDICATIONS_STG)
 
 
 class Promotion:
     """One promotion of the stage as it is now.
 
-    The load is numbered by the stage's own versions, and each mart table remembers the loads it
-    has taken. So a promotion made after a failure skips what the failed one had published, and
+    The load is numbered by the deliveries to the stage, and each mart table remembers its last
+    load. So a promotion made after a failure skips what the failed one had published, and
     needs no state but the warehouse. ``extended`` adds crews, providers, locations, procedures
     and medications to the core star of reports and measurements.
     """
@@ -31,8 +36,8 @@ class Promotion:
         self._warehouse = warehouse
         self._corrected = corrected
         self._extended = extended
-        self._snapshots = {table: warehouse.snapshot(table) for table in EXTENDED_STAGE}
-        self.load = Load("promotion", sum(each.version for each in self._snapshots.values()))
+        self._snapshots = {table: warehouse.snapshot(table) for table in STAGE_TABLES}
+        self.load = Load("promotion", sum(each.deliveries for each in self._snapshots.values()))
 
     def run(self, *, defer: Collection[Table] = ()) -> None:
         """Publish and log the tables, leaving the core facts in ``defer`` to a later run."""
@@ -47,7 +52,7 @@ class Promotion:
         for table in MART if self._extended else CORE_MART:
             if not self._warehouse.snapshot(table).has_taken(self.load):
                 raise RuntimeError(f"the stage is kept: {table.name} has not been loaded from it")
-        for table in EXTENDED_STAGE if self._extended else CORE_STAGE:
+        for table in STAGE_TABLES if self._extended else CORE_STAGE:
             self._warehouse.clear(table, self._snapshots[table])
 
     def _waves(self, defer: Collection[Table]) -> list[Sequence[Callable[[], None]]]:
@@ -58,7 +63,7 @@ class Promotion:
             return partial(loader, warehouse, *inputs, self.load, **options)
 
         incidents = warehouse.read(INCIDENTS_STG)
-        vitals = warehouse.read(self._snapshots[VITALS_STG].with_stored_columns(VITALS_STG))
+        vitals = warehouse.read(warehouse.as_stored(VITALS_STG))
         dimensions = [
             step(loads.load_incident_dimensions, incidents, corrected=self._corrected),
             step(loads.load_vital_types),
@@ -69,18 +74,25 @@ class Promotion:
         }
         waves = [dimensions, [load for table, load in facts.items() if table not in defer]]
         if self._extended:
-            procedures = warehouse.read(PROCEDURES_STG)
-            extras = [
-                step(loads.load_providers, incidents, procedures),
-                step(loads.load_locations, incidents),
-                step(loads.load_crews, incidents, corrected=self._corrected),
-                step(loads.load_treatments, procedures, PROCEDURES),
-                step(load_medications, warehouse.read(MEDICATIONS_STG)),
-            ]
-            waves.append(extras)
+            waves.append([step(load_extended_tables, corrected=self._corrected)])
         return waves
 
 
+def load_extended_tables(
+    warehouse: Warehouse, load: Load | None = None, *, corrected: bool = False
+) -> None:
+    """Load providers, locations, crews, procedures and medications from the stage, side by side."""
+    incidents, procedures = warehouse.read(INCIDENTS_STG), warehouse.read(PROCEDURES_STG)
+    steps = [
+        partial(loads.load_providers, warehouse, incidents, procedures, load),
+        partial(loads.load_locations, warehouse, incidents, load),
+        partial(loads.load_crews, warehouse, incidents, load, corrected=corrected),
+        partial(loads.load_treatments, warehouse, procedures, PROCEDURES, load),
+        partial(load_medications, warehouse, warehouse.read(MEDICATIONS_STG), load),
+    ]
+    concurrently(warehouse.spark, steps)
+
+
 def promote(warehouse: Warehouse, *, corrected: bool = False, extended: bool = False) -> Load:
     """Promote the stage, or finish a promotion that was cut short, and then clear the stage."""
     promotion = Promotion(warehouse, corrected=corrected, extended=extended)

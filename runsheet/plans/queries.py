@@ -4,10 +4,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from runsheet.functions.syntax import exprs, literal
+from runsheet.functions.syntax import exprs, literal, mapped
 from runsheet.mart import dimensions
 from runsheet.mart.incidents import Dimensions, with_member_names
-from runsheet.mart.treatments import PROCEDURES, with_codes
+from runsheet.mart.star import with_type_code
+from runsheet.mart.treatments import MEDICATIONS, PROCEDURES, with_codes
 from runsheet.model.etl import EXPORT_LOG
 from runsheet.model.mart import (
     CORE_MART,
@@ -15,27 +16,40 @@ from runsheet.model.mart import (
     DIM_DESTINATION,
     DIM_DISPOSITION,
     DIM_LOCATION,
+    DIM_MEDICATION,
     DIM_PROCEDURE,
     DIM_PROVIDER,
     DIM_UNIT,
     DIM_VITAL_TYPE,
     FACT_INCIDENT,
+    FACT_MEDICATION,
     FACT_PROCEDURE,
     FACT_VITAL,
 )
-from runsheet.model.stage import INCIDENTS_STG, PROCEDURES_STG, VITALS_STG
+from runsheet.model.stage import (
+    INCIDENTS_STG,
+    MEDICATION_LINES,
+    MEDICATIONS_STG,
+    PROCEDURES_STG,
+    STAGE_TABLES,
+    VITALS_STG,
+)
 from runsheet.operators.reshape import union_all
 from runsheet.plans import loads
 from runsheet.plans.backfill import backfill
-from runsheet.plans.daily import run_daily_load
+from runsheet.plans.daily import promote_and_check, run_daily_load
 from runsheet.plans.loads import INCIDENT_DIMENSIONS, incident_dimensions
-from runsheet.plans.logs import load_summary, log_staged_exports
-from runsheet.plans.promotion import CORE_STAGE, Promotion, promote
+from runsheet.plans.logs import audit_trail, load_summary, log_staged_exports
+from runsheet.plans.medications import load_medications
+from runsheet.plans.promotion import CORE_STAGE, Promotion, load_extended_tables, promote
 from runsheet.plans.setup import create_and_seed
+from runsheet.quality.dictionary import export_dictionary
+from runsheet.quality.extended import check_extended_tables
 from runsheet.reports.calls import with_dimensions
 from runsheet.sources.tables import read_table, read_tables, sandbox
 from runsheet.sources.warehouse import Warehouse
-from runsheet.staging.feeds import CORE_FEEDS
+from runsheet.staging.feeds import CORE_FEEDS, MEDICATION_FEED, STROKE_SCORED_VITAL_FEED, VITAL_FEED
+from runsheet.staging.loader import quarantine_folder
 from runsheet.staging.replay import replayed_exports
 
 SECOND_RUN_FROM = date(2025, 4, 1)
@@ -47,6 +61,30 @@ def daily_load(spark: SparkSession, folder: str) -> DataFrame:
     return run_daily_load(spark, replayed_exports(spark, folder, *CORE_FEEDS), warehouse.root)
 
 
+def promote_added_vital(spark: SparkSession, folder: str) -> DataFrame:
+    """Widen the vitals stage by the stroke scale score, and let the daily run promote it."""
+    warehouse = sandbox(spark, folder, VITALS_STG, DIM_VITAL_TYPE, FACT_VITAL)
+    warehouse.create(STROKE_SCORED_VITAL_FEED.table)
+    exports = replayed_exports(spark, folder, VITAL_FEED)
+    run_daily_load(spark, exports, warehouse.root, by_name=True)
+    return _coded_measurements(warehouse)
+
+
+def load_audit_trail(
+    spark: SparkSession, folder: str, second_run_from: date = SECOND_RUN_FROM
+) -> DataFrame:
+    """Load the stage in two runs, and read back each run's row counts and quality results."""
+    warehouse, run_numbers = sandbox(spark, folder, *CORE_MART), {}
+    for run_no, comparison in enumerate(("<", ">="), start=1):
+        in_run = f"export_date {comparison} {literal(second_run_from)}"
+        for table in (*CORE_STAGE, PROCEDURES_STG):
+            warehouse.overwrite(table, read_table(spark, folder, table).where(in_run))
+        run_numbers[promote_and_check(warehouse).number] = run_no
+    return audit_trail(warehouse).selectExpr(
+        f"{mapped('load_number', run_numbers)} AS run_no", "* EXCEPT (source, load_number)"
+    )
+
+
 def promote_mart(spark: SparkSession, folder: str) -> DataFrame:
     """Promote the stage, and show every report with its members and its measurement count."""
     warehouse = sandbox(spark, folder, *CORE_STAGE, *CORE_MART)
@@ -184,8 +222,7 @@ def first_load_fact_vital(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = sandbox(spark, folder)
     loads.load_vital_types(warehouse)
     loads.load_vitals(warehouse, read_table(spark, folder, VITALS_STG))
-    coded = warehouse.read(FACT_VITAL).join(warehouse.read(DIM_VITAL_TYPE), "vital_type_key")
-    return coded.select("pcr_number", "vital_type_code", *FACT_VITAL.columns[2:])
+    return _coded_measurements(warehouse)
 
 
 def upsert_fact_vital(spark: SparkSession, folder: str, corrected: bool = False) -> DataFrame:
@@ -207,6 +244,31 @@ def upsert_fact_procedure(spark: SparkSession, folder: str) -> DataFrame:
     return with_codes(warehouse.read(FACT_PROCEDURE), warehouse.read(DIM_PROCEDURE), PROCEDURES)
 
 
+def upsert_fact_medication(spark: SparkSession, folder: str) -> DataFrame:
+    """Stage the good medication records, and build the fact from the doses of stored reports."""
+    warehouse = sandbox(spark, folder, MEDICATIONS_STG, FACT_INCIDENT)
+    exports = replayed_exports(spark, folder, landing=MEDICATION_LINES)
+    quarantine_folder(warehouse, exports, [MEDICATION_FEED])
+    load_medications(warehouse, warehouse.read(MEDICATIONS_STG))
+    return with_codes(warehouse.read(FACT_MEDICATION), warehouse.read(DIM_MEDICATION), MEDICATIONS)
+
+
+def check_extended_mart(spark: SparkSession, folder: str) -> DataFrame:
+    """Load crews, procedures and medications, then test their reports, members and keys."""
+    tables = (INCIDENTS_STG, PROCEDURES_STG, MEDICATIONS_STG, FACT_INCIDENT)
+    warehouse = sandbox(spark, folder, *tables)
+    load_extended_tables(warehouse)
+    return check_extended_tables(warehouse)
+
+
+def warehouse_dictionary(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the extended tables, then document every stage and mart column with its null count."""
+    warehouse = sandbox(spark, folder, *STAGE_TABLES, *CORE_MART)
+    loads.load_locations(warehouse, warehouse.read(FACT_INCIDENT))
+    load_extended_tables(warehouse)
+    return export_dictionary(warehouse)
+
+
 def crew_bridge(spark: SparkSession, folder: str) -> DataFrame:
     """Build the bridge between staged reports and the members of their crews."""
     warehouse = sandbox(spark, folder)
@@ -216,9 +278,7 @@ def crew_bridge(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_log(spark: SparkSession, folder: str) -> DataFrame:
     """Log the rows that each staged export date reads, drops, inserts, updates and leaves."""
-    warehouse = sandbox(
-        spark, folder, *CORE_STAGE, DIM_VITAL_TYPE, FACT_INCIDENT, FACT_VITAL
-    )
+    warehouse = sandbox(spark, folder, *CORE_STAGE, DIM_VITAL_TYPE, FACT_INCIDENT, FACT_VITAL)
     log_staged_exports(warehouse)
     return warehouse.read(EXPORT_LOG).drop("logged_at")
 
@@ -230,6 +290,11 @@ def _loaded_reports(warehouse: Warehouse, *, corrected: bool) -> DataFrame:
     return with_member_names(warehouse.read(FACT_INCIDENT), incident_dimensions(warehouse))
 
 
+def _coded_measurements(warehouse: Warehouse) -> DataFrame:
+    coded = with_type_code(warehouse.read(FACT_VITAL), warehouse.read(DIM_VITAL_TYPE))
+    return coded.select("pcr_number", "vital_type_code", *FACT_VITAL.columns[2:])
+
+
 def _members(stored: Dimensions) -> DataFrame:
     listings = (
         stored.units.selectExpr("'unit'", "unit_code", "service_level", "unit_key"),

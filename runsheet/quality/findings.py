@@ -40,14 +40,32 @@ _PREDECESSORS = {
     **{name: CALL_SEQUENCE[:place][::-1] for place, name in enumerate(CALL_SEQUENCE) if place},
     "unit_cancel_time": ("unit_dispatch_time",),
 }
+_PREVIOUS = {name: f"coalesce({', '.join(earlier)})" for name, earlier in _PREDECESSORS.items()}
+_IS_OUT_OF_ORDER = " OR ".join(f"{name} < {time}" for name, time in _PREVIOUS.items())
+_IS_CONFLICT = f"is_transport_expected = {is_blank('destination_code')}"
+
+
+def may_be_flagged(reports: DataFrame) -> str:
+    """An expression that holds for every report that the checks below flag by default.
+
+    It needs the transport disposition's ``is_transport_expected`` and the unit one's ``slug``.
+    """
+    too_long = (f"{interval_seconds(name)} > {limit}" for name, limit in DURATION_LIMITS.items())
+    empty = (f"{_emptiness(reports, column)} IS NOT NULL" for column in REQUIRED_COLUMNS)
+    no_contact = one_of("slug", NO_CONTACT_SLUGS)
+    return f"({' OR '.join([_IS_OUT_OF_ORDER, *too_long, *empty, _IS_CONFLICT, no_contact])})"
+
+
+def rows_per_report(rows: DataFrame, *aggregates: str) -> DataFrame:
+    """The ``child_rows``, and any further aggregates, of each report number that the rows use."""
+    numbered = rows.where("pcr_number IS NOT NULL")
+    return numbered.groupBy("pcr_number").agg(*exprs("count(*) AS child_rows", *aggregates))
 
 
 def chronology_violations(reports: DataFrame, keep: Sequence[str] = ("pcr_number",)) -> DataFrame:
     """Milestones earlier than the nearest recorded one before them. Needs no shuffle."""
-    previous = {name: f"coalesce({', '.join(earlier)})" for name, earlier in _PREDECESSORS.items()}
-    out_of_order = reports.where(" OR ".join(f"{name} < {time}" for name, time in previous.items()))
     compared = stack(
-        out_of_order,
+        reports.where(_IS_OUT_OF_ORDER),
         keep,
         ["milestone", "previous_milestone", "milestone_time", "previous_time"],
         [
@@ -55,7 +73,7 @@ def chronology_violations(reports: DataFrame, keep: Sequence[str] = ("pcr_number
                 literal(name),
                 first_match((f"{each} IS NOT NULL", literal(each)) for each in earlier),
                 name,
-                previous[name],
+                _PREVIOUS[name],
             )
             for name, earlier in _PREDECESSORS.items()
         ],
@@ -78,13 +96,7 @@ def extreme_durations(reports: DataFrame, limits: Mapping[str, int] = DURATION_L
 
 def missing_values(reports: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS) -> DataFrame:
     """Required columns that a report leaves null or blank."""
-    types = dict(reports.dtypes)
-
-    def problem(column: str) -> str:
-        blank = [(is_blank(column), "'blank'")] if types[column] == "string" else []
-        return first_match([(f"{column} IS NULL", "'null'"), *blank])
-
-    layers = [(literal(column), problem(column)) for column in required]
+    layers = [(literal(column), _emptiness(reports, column)) for column in required]
     cells = stack(reports, ["pcr_number"], ["column_name", "problem"], layers)
     return cells.where("problem IS NOT NULL")
 
@@ -93,7 +105,7 @@ def disposition_conflicts(reports: DataFrame, dispositions: DataFrame) -> DataFr
     """Transports without a destination, and destinations where a curated label expects none."""
     curated = dispositions.where("category != 'other'")
     labelled = with_disposition(reports, curated, "transport", "slug", "is_transport_expected")
-    return labelled.where(f"is_transport_expected = {is_blank('destination_code')}").selectExpr(
+    return labelled.where(_IS_CONFLICT).selectExpr(
         "pcr_number",
         "IF(is_transport_expected, 'missing_destination', 'unexpected_destination') AS conflict",
         "slug AS transport_slug",
@@ -102,22 +114,22 @@ def disposition_conflicts(reports: DataFrame, dispositions: DataFrame) -> DataFr
 
 
 def contact_contradictions(
-    reports: DataFrame, measurements: DataFrame, dispositions: DataFrame
+    reports: DataFrame, measured: DataFrame, dispositions: DataFrame
 ) -> DataFrame:
     """Reports that say no patient was reached, yet have a contact time or measurements.
 
-    This goes by slug, since the encounter flag is also false for labels nobody has curated.
+    ``measured`` is the ``rows_per_report`` of the measurements. The check goes by slug, since the
+    encounter flag is also false for labels nobody has curated.
     """
     labelled = with_disposition(reports, dispositions, "unit", "slug")
-    counts = measurements.groupBy("pcr_number").agg(*exprs("count(*) AS measurements"))
     return (
         labelled.where(one_of("slug", NO_CONTACT_SLUGS))
-        .join(counts, "pcr_number", "left")
+        .join(measured, "pcr_number", "left")
         .selectExpr(
             "pcr_number",
             "slug AS unit_slug",
             "unit_pt_contact_time IS NOT NULL AS has_contact_time",
-            "coalesce(measurements, 0) AS measurements",
+            "coalesce(child_rows, 0) AS measurements",
         )
         .where("has_contact_time OR measurements > 0")
     )
@@ -189,18 +201,21 @@ def uncurated_dispositions(reports: DataFrame, dispositions: DataFrame) -> DataF
 def orphan_records(
     children: Mapping[str, DataFrame], reports: DataFrame, staged_reports: DataFrame
 ) -> DataFrame:
-    """Report numbers that the named child tables use but the report fact lacks."""
+    """Numbers in the ``rows_per_report`` of the named child tables that the report fact lacks."""
     numbers = union_all(
-        rows.selectExpr(f"{literal(name)} AS table_name", "pcr_number")
+        rows.selectExpr(f"{literal(name)} AS table_name", "pcr_number", "child_rows")
         for name, rows in children.items()
     )
     pending = staged_reports.selectExpr("pcr_number", "true AS is_pending").distinct()
     return (
-        numbers.where("pcr_number IS NOT NULL")
-        .groupBy("table_name", "pcr_number")
-        .agg(*exprs("count(*) AS child_rows"))
-        .join(reports, "pcr_number", "left_anti")
+        numbers.join(reports, "pcr_number", "left_anti")
         .join(pending, "pcr_number", "left")
         .fillna(False, "is_pending")
         .select("table_name", "pcr_number", "child_rows", "is_pending")
     )
+
+
+def _emptiness(reports: DataFrame, column: str) -> str:
+    """An expression that is 'null' or 'blank' where the column is, and otherwise null."""
+    blank = [(is_blank(column), "'blank'")] if dict(reports.dtypes)[column] == "string" else []
+    return first_match([(f"{column} IS NULL", "'null'"), *blank])

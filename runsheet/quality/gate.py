@@ -4,40 +4,61 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from runsheet.clinical.pain import missing_pain_scores
-from runsheet.functions.syntax import literal
+from runsheet.clinical.pain import IS_INJURY, unassessed
+from runsheet.functions.syntax import exprs, literal
+from runsheet.mart.star import with_disposition
 from runsheet.model.mart import DIM_DISPOSITION, DIM_VITAL_TYPE, FACT_INCIDENT, FACT_VITAL
-from runsheet.model.stage import INCIDENTS_STG, PROCEDURES_STG, VITALS_STG
+from runsheet.model.stage import INCIDENTS_STG, MILESTONES, PROCEDURES_STG, VITALS_STG
 from runsheet.operators.constraints import Reader
+from runsheet.operators.joins import look_up
 from runsheet.operators.reshape import union_all
 from runsheet.quality import findings, versions
 from runsheet.session import concurrently
+from runsheet.sources.scratch import Scratch
 from runsheet.sources.warehouse import Warehouse
 
 GATE_PERCENT = 2
 CHILD_TABLES = (FACT_VITAL, VITALS_STG, PROCEDURES_STG)
 GATE_INPUTS = (FACT_INCIDENT, INCIDENTS_STG, DIM_DISPOSITION, DIM_VITAL_TYPE, *CHILD_TABLES)
 
+_CHECKED_COLUMNS = {
+    *("pcr_number", "transport_disp_key", "unit_disp_key"),
+    *("destination_code", "primary_impression_code"),
+    *MILESTONES,
+    *findings.REQUIRED_COLUMNS,
+}
 
-def gate_checks(read: Reader) -> dict[str, DataFrame]:
-    """The findings of each gated check. Every finding has a ``pcr_number``."""
-    reports, measurements = read(FACT_INCIDENT), read(FACT_VITAL)
-    staged, dispositions = read(INCIDENTS_STG), read(DIM_DISPOSITION)
-    children = {table.name: read(table) for table in CHILD_TABLES}
+
+def stage_checks(read: Reader) -> dict[str, DataFrame]:
+    """The findings of the gated checks that read only the stage."""
     return {
-        "chronology_violations": findings.chronology_violations(reports),
-        "missing_pain_scores": missing_pain_scores(
-            reports, measurements, dispositions, read(DIM_VITAL_TYPE)
-        ),
         "duplicate_vitals": versions.duplicate_vitals(read(VITALS_STG)),
-        "duplicate_incidents": versions.duplicate_incidents(staged),
-        "disposition_conflicts": findings.disposition_conflicts(reports, dispositions),
-        "contact_contradictions": findings.contact_contradictions(
-            reports, measurements, dispositions
-        ),
-        "orphan_records": findings.orphan_records(children, reports, staged),
-        "missing_required_values": findings.missing_values(reports),
-        "extreme_durations": findings.extreme_durations(reports),
+        "duplicate_incidents": versions.duplicate_incidents(read(INCIDENTS_STG)),
+    }
+
+
+def mart_checks(read: Reader, scratch: Scratch) -> dict[str, DataFrame]:
+    """The findings of the gated checks that read the facts.
+
+    They share one pass over the measurements, reduced to a row per report, and one over the
+    reports, reduced to those that some check may flag. Only report numbers are read again.
+    """
+    reports, dispositions = read(FACT_INCIDENT), read(DIM_DISPOSITION)
+    shared = (_suspects(reports, dispositions), _measured(read(FACT_VITAL), read(DIM_VITAL_TYPE)))
+    passes = [partial(scratch.keep, rows) for rows in shared]
+    suspects, measured = concurrently(reports.sparkSession, passes)
+    children = {
+        table.name: measured if table == FACT_VITAL else findings.rows_per_report(read(table))
+        for table in CHILD_TABLES
+    }
+    return {
+        "chronology_violations": findings.chronology_violations(suspects),
+        "missing_pain_scores": unassessed(suspects, measured.where("has_pain_score"), dispositions),
+        "disposition_conflicts": findings.disposition_conflicts(suspects, dispositions),
+        "contact_contradictions": findings.contact_contradictions(suspects, measured, dispositions),
+        "orphan_records": findings.orphan_records(children, reports, read(INCIDENTS_STG)),
+        "missing_required_values": findings.missing_values(suspects),
+        "extreme_durations": findings.extreme_durations(suspects),
     }
 
 
@@ -46,16 +67,37 @@ def run_gate(warehouse: Warehouse, gate_percent: float = GATE_PERCENT) -> DataFr
 
     A check passes if the reports that it flags are at most ``gate_percent`` of those stored.
     """
-    allowed = f"{gate_percent} * {warehouse.read(FACT_INCIDENT).count()}L"
-
-    def run(name: str, found: DataFrame) -> DataFrame:
-        return warehouse.publish_result("qa", name, found).selectExpr(
-            f"{literal(name)} AS check_name",
-            "count(*) AS findings",
-            "count(DISTINCT pcr_number) AS reports_affected",
-        )
-
-    checks = [partial(run, *check) for check in gate_checks(warehouse.read).items()]
-    totals = union_all(concurrently(warehouse.spark, checks))
-    summary = totals.selectExpr("*", f"reports_affected * 100 <= {allowed} AS passed")
-    return warehouse.publish_result("qa", "summary", summary)
+    spark, read = warehouse.spark, warehouse.read
+
+    def publish(checks: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        writes = [partial(warehouse.publish_result, "qa", *check) for check in checks.items()]
+        return dict(zip(checks, concurrently(spark, writes)))
+
+    with Scratch(spark) as scratch:
+        steps = (lambda: publish(stage_checks(read)), lambda: publish(mart_checks(read, scratch)))
+        of_stage, of_mart, stored = concurrently(spark, [*steps, read(FACT_INCIDENT).count])
+    found = of_stage | of_mart
+    flagged = union_all(
+        rows.selectExpr(f"{literal(name)} AS check_name", "pcr_number", "1 AS findings")
+        for name, rows in found.items()
+    )
+    clean = spark.sql(f"SELECT explode(array({', '.join(map(literal, found))})), NULL, 0")
+    totals = (
+        flagged.union(clean)
+        .groupBy("check_name")
+        .agg(*exprs("sum(findings) AS findings", "count(DISTINCT pcr_number) AS reports_affected"))
+    )
+    passed = f"reports_affected * 100 <= {gate_percent} * {stored}L AS passed"
+    return warehouse.publish_result("qa", "summary", totals.selectExpr("*", passed))
+
+
+def _suspects(reports: DataFrame, dispositions: DataFrame) -> DataFrame:
+    rows = with_disposition(reports, dispositions, "transport", "category", "is_transport_expected")
+    rows = with_disposition(rows, dispositions, "unit", "slug")
+    is_suspect = f"{findings.may_be_flagged(reports)} OR category = 'transport' AND {IS_INJURY}"
+    return rows.where(is_suspect).select(*sorted(_CHECKED_COLUMNS))
+
+
+def _measured(measurements: DataFrame, vital_types: DataFrame) -> DataFrame:
+    typed = look_up(measurements, vital_types, ("vital_type_key",) * 2, "is_pain_score")
+    return findings.rows_per_report(typed, "any(is_pain_score) AS has_pain_score")

@@ -59,8 +59,9 @@ def disposition_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def contact_contradictions(spark: SparkSession, folder: str) -> DataFrame:
     """Flag reports that say no patient was reached but hold a contact time or vital signs."""
-    tables = read_tables(spark, folder, FACT_INCIDENT, FACT_VITAL, DIM_DISPOSITION)
-    return findings.contact_contradictions(*tables)
+    read = table_reader(spark, folder)
+    measured = findings.rows_per_report(read(FACT_VITAL))
+    return findings.contact_contradictions(read(FACT_INCIDENT), measured, read(DIM_DISPOSITION))
 
 
 def vitals_outside_call(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,9 +82,9 @@ def uncurated_dispositions(spark: SparkSession, folder: str) -> DataFrame:
 
 def orphan_records(spark: SparkSession, folder: str) -> DataFrame:
     """Find vital signs and procedures without a stored report, and whether one is staged."""
-    children = {table.name: read_table(spark, folder, table) for table in gate.CHILD_TABLES}
-    reports, staged = read_tables(spark, folder, FACT_INCIDENT, INCIDENTS_STG)
-    return findings.orphan_records(children, reports, staged)
+    read = table_reader(spark, folder)
+    children = {table.name: findings.rows_per_report(read(table)) for table in gate.CHILD_TABLES}
+    return findings.orphan_records(children, read(FACT_INCIDENT), read(INCIDENTS_STG))
 
 
 def duplicate_incidents(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,17 +9,18 @@ class Files:
     """The Hadoop file system that holds ``root``, with the session's credentials."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._spark = spark
+        self._path = self._hadoop_class("Path")
         self._fs = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at the path."""
+        return self._fs.exists(self._path(path))
+
     def names(self, pattern: str) -> list[str]:
         """The names of the files and folders that match a glob, in order."""
-        return [status.getPath().getName() for status in self._matches(pattern)]
-
-    def last_name(self, pattern: str) -> str | None:
-        """The last of ``names``, without fetching the others."""
-        matches = self._matches(pattern)
-        return matches[-1].getPath().getName() if matches else None
+        matches = self._fs.globStatus(self._path(pattern)) or []
+        return [status.getPath().getName() for status in matches]
 
     def qualified(self, path: str) -> str:
         """The path in full, with the scheme of its file system."""
@@ -33,20 +34,36 @@ class Files:
         finally:
             stream.close()
 
-    def create_text(self, path: str, text: str) -> None:
-        """Create a file that appears whole or not at all. It must not exist yet."""
+    def replace_text(self, path: str, text: str) -> None:
+        """Write a small file by renaming a draft, which is one step where renames are atomic."""
+        # A local file's checksum lies in a second file, which could not move in the same step.
+        is_local = self._fs.getUri().getScheme() == "file"
+        fs = self._fs.getRawFileSystem() if is_local else self._fs
         target, draft = self._path(path), self._path(f"{path}.{uuid4().hex}.draft")
-        stream = self._fs.create(draft, False)
+        stream = fs.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._fs.exists(target) or not self._fs.rename(draft, target):
-            raise FileExistsError(f"{path} was created by another writer")
+        if not fs.rename(draft, target):
+            self._rename_over(draft, target)
 
     def delete_folder(self, path: str) -> None:
         """Delete a folder and everything in it."""
         self._fs.delete(self._path(path), True)
+        self._fs.cancelDeleteOnExit(self._path(path))
+
+    def delete_folder_on_exit(self, path: str) -> None:
+        """Delete an existing folder when the application ends."""
+        self._fs.deleteOnExit(self._path(path))
+
+    def _rename_over(self, draft: object, target: object) -> None:
+        """HDFS renames onto an existing file only through its newer interface."""
+        option = self._hadoop_class("Options$Rename")
+        options = self._spark.sparkContext._gateway.new_array(option, 1)
+        options[0] = option.OVERWRITE
+        context = self._hadoop_class("FileContext")
+        context.getFileContext(self._fs.getUri(), self._fs.getConf()).rename(draft, target, options)
 
-    def _matches(self, pattern: str):
-        return self._fs.globStatus(self._path(pattern)) or []
+    def _hadoop_class(self, name: str):
+        return getattr(self._spark._jvm, f"org.apache.hadoop.fs.{name}")

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import tempfile
+from functools import cache
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
+from runsheet.functions.syntax import exprs
 from runsheet.sources.files import Files
 
 
@@ -17,29 +19,42 @@ def new_work_folder(spark: SparkSession) -> str:
     """
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not shared:
-        if not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="runsheet-"))
-        shared = context.getCheckpointDir()
-    return f"{shared.rstrip('/')}/runsheet-{uuid4().hex}"
+    if not shared and context.master.partition("[")[0] != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    return f"{(shared or _temporary_folder()).rstrip('/')}/runsheet-{uuid4().hex}"
 
 
 class Scratch:
-    """A new folder of intermediate tables. Used in ``with``, it removes that folder at the end."""
+    """A new folder of intermediate tables.
+
+    It is removed at the end of a ``with`` block, or else when the application ends, since a result
+    that has been handed out may still read from it.
+    """
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
         self._folder = new_work_folder(spark)
+        self._files = Files(spark, self._folder)
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """Write the rows and read them back: this cuts the lineage and tells Spark their size."""
         path = f"{self._folder}/{uuid4().hex}"
         rows.write.parquet(path)
+        self._files.delete_folder_on_exit(self._folder)
         return self._spark.read.schema(rows.schema).parquet(path)
 
+    def keep_with_totals(self, rows: DataFrame, *aggregates: str) -> tuple[DataFrame, dict]:
+        """``keep`` the rows, and compute named aggregates over them as they are written."""
+        observation = Observation()
+        return self.keep(rows.observe(observation, *exprs(*aggregates))), observation.get
+
     def __enter__(self) -> Scratch:
         return self
 
     def __exit__(self, *failure: object) -> None:
-        Files(self._spark, self._folder).delete_folder(self._folder)
+        self._files.delete_folder(self._folder)
+
+
+@cache
+def _temporary_folder() -> str:
+    return tempfile.mkdtemp(prefix="runsheet-")

@@ -1,7 +1,8 @@
-"""One table's folder: Parquet data that is written once, and a pointer to the current data.
+"""One table's folder: Parquet data that is written once, and one pointer to the current data.
 
-Plain Parquet cannot be overwritten safely, so every write goes to a new subfolder, and becomes
-visible when the next numbered snapshot file names it. A table has one writer at a time.
+Plain Parquet cannot be overwritten safely, so every write goes to a fresh subfolder and becomes
+visible when the pointer file is replaced. That takes a file system with atomic renames, and one
+writer per table at a time. No history is kept.
 """
 
 from __future__ import annotations
@@ -14,14 +15,19 @@ from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from runsheet.functions.times import month_id
+from runsheet.functions.syntax import quoted
+from runsheet.functions.times import day_id, month_id
 from runsheet.model.table import Field, Table
 from runsheet.operators.reshape import conform, union_all
 from runsheet.sources.files import Files
 from runsheet.sources.literals import literal_rows
 
+POINTER = "current.json"
+PERIOD = "_period"
+
 
 def read_parquet(spark: SparkSession, table: Table, *paths: str) -> DataFrame:
     """Parquet data under the table's schema, with any partition columns in their declared place."""
@@ -38,51 +44,65 @@ class Load(NamedTuple):
 
 @dataclass(frozen=True)
 class Receipt:
-    """What a load did to a table. The times are ISO 8601 instants."""
+    """A source's last load of a table. Only a merge fills in counts and ISO 8601 times."""
 
     load_number: int
-    rows_before: int
-    rows_inserted: int
-    rows_changed: int
-    rows_after: int
-    started_at: str
-    finished_at: str
+    rows_before: int | None = None
+    rows_inserted: int | None = None
+    rows_changed: int | None = None
+    rows_after: int | None = None
+    started_at: str | None = None
+    finished_at: str | None = None
+    rows_read: int | None = None
+    rows_dropped: int | None = None
+    rows_unchanged: int | None = None
 
 
 @dataclass(frozen=True)
 class Part:
-    """A Parquet folder, relative to the table's own unless adopted. No month means any month."""
+    """A Parquet folder, relative to the table's own unless adopted. No period means any."""
 
     path: str
-    month: int | None = None
+    period: int | None = None
     adopted: bool = False
 
 
 @dataclass(frozen=True)
 class Snapshot:
-    """A table at one moment. Version 0 is a table that does not exist yet.
+    """What a table's pointer says. A table without a ``schema`` does not exist yet.
 
+    ``deliveries`` counts the times that rows were handed to the table other than by a merge.
     ``rows`` and ``highest_key`` are None until a write has had a reason to find them out.
     """
 
-    version: int = 0
+    by_month: bool
     schema: dict | None = None
     parts: tuple[Part, ...] = ()
+    deliveries: int = 0
     rows: int | None = None
     highest_key: int | None = None
-    last_loads: Mapping[str, int] = field(default_factory=dict)
     receipts: Mapping[str, Receipt] = field(default_factory=dict)
 
     def has_taken(self, load: Load | None) -> bool:
         """Whether this load, or a later one from the same source, is already in the table."""
-        return load is not None and self.last_loads.get(load.source, -1) >= load.number
+        receipt = load and self.receipts.get(load.source)
+        return receipt is not None and receipt.load_number >= load.number
+
+    def period(self, table: Table) -> str | None:
+        """An expression for the period whose folder a row belongs in; None if there are none."""
+        return table.date_column and (month_id if self.by_month else day_id)(table.date_column)
+
+    def parts_in(self, periods: Collection[int | None]) -> tuple[Part, ...]:
+        """The parts of these periods."""
+        return tuple(part for part in self.parts if part.period in periods)
 
-    def parts_in(self, months: Collection[int]) -> tuple[Part, ...]:
-        """The parts that can hold rows of these months."""
-        return tuple(part for part in self.parts if part.month is None or part.month in months)
+    def swapped(self, old: Collection[Part], new: Sequence[Part] = ()) -> Snapshot:
+        """The same state with the ``new`` parts instead of the ``old`` ones."""
+        dropped = set(old)
+        return replace(self, parts=(*(part for part in self.parts if part not in dropped), *new))
 
     def with_stored_columns(self, table: Table) -> Table:
-        """The table plus any columns that other writers added, which a rewrite must not lose."""
+        """The table plus any columns that other writers added, which a write must not lose."""
         stored = StructType.fromJson(self.schema) if self.schema else ()
         return table.widened(*map(Field.of, stored))
 
@@ -95,32 +115,19 @@ class TableFolder:
     files: Files
     path: str
 
-    def snapshot(self) -> Snapshot:
-        """The newest snapshot."""
-        name = self.files.last_name(f"{self.path}/snapshots/*.json")
-        if name is None:
-            return Snapshot()
-        saved = json.loads(self.files.read_text(f"{self.path}/snapshots/{name}"))
+    def snapshot(self) -> Snapshot | None:
+        """What the pointer says, if there is one."""
+        if not self.files.exists(pointer := f"{self.path}/{POINTER}"):
+            return None
+        saved = json.loads(self.files.read_text(pointer))
         saved["parts"] = tuple(Part(**part) for part in saved["parts"])
         saved["receipts"] = {source: Receipt(**each) for source, each in saved["receipts"].items()}
         return Snapshot(**saved)
 
-    def publish(
-        self, table: Table, edited: Snapshot, load: Load | None = None, rows: int | None = None
-    ) -> None:
-        """Publish an edited snapshot as the next version; fails if that version exists already."""
-        snapshot = replace(
-            edited,
-            version=edited.version + 1,
-            rows=rows,
-            schema=edited.with_stored_columns(table).schema.jsonValue(),
-            last_loads=dict(edited.last_loads) | ({load.source: load.number} if load else {}),
-        )
-        self._save(snapshot)
-
-    def start(self, snapshot: Snapshot) -> None:
-        """Publish a snapshot as the first version; fails if the table exists already."""
-        self._save(replace(snapshot, version=1))
+    def publish(self, table: Table, snapshot: Snapshot) -> None:
+        """Replace the pointer, adding any of the table's columns that it lacks."""
+        snapshot = replace(snapshot, schema=snapshot.with_stored_columns(table).schema.jsonValue())
+        self.files.replace_text(f"{self.path}/{POINTER}", json.dumps(asdict(snapshot)))
 
     def locate(self, part: Part) -> str:
         """The full path of a part."""
@@ -131,38 +138,21 @@ class TableFolder:
         if not parts:
             return literal_rows(self.spark, table.fields)
         # Adopted data may have partition folders of its own, which Spark cannot mix with others.
-        groups = groupby(parts, key=lambda part: part.adopted)
+        groups = groupby(parts, key=lambda part: part.adopted and f"/{PERIOD}=" not in part.path)
         paths = (map(self.locate, group) for _, group in groups)
         return union_all(read_parquet(self.spark, table, *group) for group in paths)
 
-    def write(self, table: Table, rows: DataFrame, sort_by: Sequence[str] = ()) -> tuple[Part, ...]:
-        """Write rows as new, unpublished parts: one per month, if the table is partitioned."""
+    def write(self, table: Table, rows: DataFrame, period: str | None) -> tuple[Part, ...]:
+        """Write rows as new, unpublished parts: one for each ``period``, sorted by key."""
         folder = f"data/{uuid4().hex}"
         path = f"{self.path}/{folder}"
-        rows = conform(rows, table.fields)
-        if table.month_column is None:
+        # The optimizer keeps a column's documentation only if an alias carries it.
+        documented = (F.col(quoted(c.name)).alias(c.name, metadata=c.metadata) for c in table.schema)
+        rows = conform(rows, table.fields).select(*documented)
+        if period is None:
             rows.write.parquet(path)
             return (Part(folder),)
-        rows = rows.selectExpr("*", f"{month_id(table.month_column)} AS month")
-        rows.sortWithinPartitions("month", *sort_by).write.partitionBy("month").parquet(path)
-        names = self._month_folders(folder)
-        return tuple(Part(f"{folder}/{name}", int(name.removeprefix("month="))) for name in names)
-
-    def unused_folders(self) -> list[str]:
-        """The data folders of earlier versions, failed writes and any write still under way."""
-        used = {part.path for part in self.snapshot().parts}
-        partly_used = {path.rpartition("/")[0] for path in used}
-        found = []
-        for folder in (f"data/{name}" for name in self.files.names(f"{self.path}/data/*")):
-            if folder in partly_used:
-                found += [f"{folder}/{month}" for month in self._month_folders(folder)]
-            else:
-                found.append(folder)
-        return [f"{self.path}/{folder}" for folder in found if folder not in used]
-
-    def _month_folders(self, folder: str) -> list[str]:
-        return self.files.names(f"{self.path}/{folder}/month=*")
-
-    def _save(self, snapshot: Snapshot) -> None:
-        path = f"{self.path}/snapshots/{snapshot.version:010d}.json"
-        self.files.create_text(path, json.dumps(asdict(snapshot)))
+        rows = rows.selectExpr("*", f"{period} AS {PERIOD}")
+        rows.sortWithinPartitions(PERIOD, *table.key).write.partitionBy(PERIOD).parquet(path)
+        names = self.files.names(f"{path}/{PERIOD}=*")
+        return tuple(Part(f"{folder}/{name}", int(name.partition("=")[2])) for name in names)

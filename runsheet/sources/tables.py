@@ -1,9 +1,12 @@
 """What the named queries run on: a warehouse, or a folder of plain ``<table>.parquet`` tables."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from runsheet.model.table import Table
 from runsheet.operators.constraints import Reader
+from runsheet.session import concurrently
 from runsheet.sources.scratch import new_work_folder
 from runsheet.sources.table_folder import read_parquet
 from runsheet.sources.warehouse import Warehouse
@@ -36,12 +39,12 @@ def sandbox(spark: SparkSession, folder: str, *tables: Table) -> Warehouse:
     """A new warehouse in the session's work folder, starting from these tables of ``folder``.
 
     No data is copied and ``folder`` is never written to, so any load can be rehearsed this way.
+    A sandbox takes too few loads for daily folders to pay, so its tables are split by month.
     """
-    source, copy = Warehouse(spark, folder), Warehouse(spark, new_work_folder(spark))
-    is_warehouse = source.exists()
-    for table in tables:
-        if is_warehouse:
-            copy.clone(table, source)
-        else:
-            copy.adopt(table, table_path(folder, table))
+    source, copy = Warehouse(spark, folder), Warehouse(spark, new_work_folder(spark), by_month=True)
+    if source.exists():
+        starts = [(source.as_stored(table), *source.folders(table)) for table in tables]
+    else:
+        starts = [(table, table_path(folder, table)) for table in tables]
+    concurrently(spark, [partial(copy.adopt, *start) for start in starts])
     return copy

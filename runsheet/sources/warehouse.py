@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import replace
 from datetime import datetime, timezone
 from functools import partial
@@ -11,21 +12,29 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from runsheet.functions.syntax import exprs
-from runsheet.functions.times import month_id
+from runsheet.functions.syntax import exprs, one_of, quoted
 from runsheet.model.mart import uses_of
 from runsheet.model.table import BOOLEAN, TEXT, Field, Table
 from runsheet.operators.constraints import PROBLEM, ConstraintError, with_problems
-from runsheet.operators.joins import fits_broadcast, key_bytes, splittable
+from runsheet.operators.joins import broadcast_bytes, fits_broadcast, key_bytes, splittable
 from runsheet.operators.keys import assign_keys
 from runsheet.operators.merge import IS_UPDATE
 from runsheet.operators.reshape import conform, union_all
 from runsheet.session import concurrently
 from runsheet.sources.files import Files
-from runsheet.sources.table_folder import Load, Part, Receipt, Snapshot, TableFolder
-
-# Logs gain a part with every load. They are small, so they are compacted beyond this many.
-LOG_PARTS = 32
+from runsheet.sources.scratch import Scratch
+from runsheet.sources.table_folder import (
+    PERIOD,
+    POINTER,
+    Load,
+    Part,
+    Receipt,
+    Snapshot,
+    TableFolder,
+)
+
+# Every merge adds a folder to the periods that gain rows. Beyond this many they are written as one.
+FOLDERS_PER_PERIOD = 32
 
 _UPDATE_FLAG = Field(IS_UPDATE, BOOLEAN, default=False)
 
@@ -43,23 +52,35 @@ class _Written(NamedTuple):
 class Warehouse:
     """The tables under ``root``, each in ``<zone>/<name>``.
 
-    Files are never changed or deleted, so a DataFrame keeps showing the table as it was when it
-    was read, and a failed write leaves the previous state in place. A write that names a
+    Data files are never changed or deleted, so a DataFrame keeps showing the table as it was when
+    it was read, and a failed write leaves the previous state in place. A write that names a
     ``Load`` is skipped if the table has already taken that load.
+
+    Dated tables have a folder per day, so that a correction rewrites little. Those created while
+    ``by_month`` is set have one per month for good, which suits small or short-lived warehouses.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, *, by_month: bool = False):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._by_month = by_month
         self._files = Files(spark, self.root)
 
     def exists(self) -> bool:
         """Whether a table has been created in the landing zone, the stage or the mart."""
-        return bool(self._files.last_name(f"{self.root}/{{landing,stage,mart}}/*/snapshots"))
+        return bool(self._files.names(f"{self.root}/{{landing,stage,mart}}/*/{POINTER}"))
 
     def snapshot(self, table: Table) -> Snapshot:
         """The table's current state."""
-        return self._folder(table).snapshot()
+        return self._folder(table).snapshot() or Snapshot(self._by_month)
+
+    def as_stored(self, table: Table) -> Table:
+        """The table with the further columns that it has gained in this warehouse."""
+        return self.snapshot(table).with_stored_columns(table)
+
+    def folders(self, table: Table) -> list[str]:
+        """The Parquet folders that hold the table now."""
+        return list(map(self._folder(table).locate, self.snapshot(table).parts))
 
     def read(self, table: Table) -> DataFrame:
         """All rows of the table; none if it does not exist yet."""
@@ -68,51 +89,45 @@ class Warehouse:
     def read_overlap(self, table: Table, batch: DataFrame, on: str = "pcr_number") -> DataFrame:
         """At least the stored rows whose key the batch could hold, and as few others as is cheap.
 
-        If the key includes the partitioning time, only the batch's months are read. If the batch
+        If the key includes the partitioning time, only the batch's periods are read. If the batch
         is small, rows with other values of ``on`` are dropped before they reach a shuffle.
         """
         snapshot = self.snapshot(table)
         if not snapshot.parts:
             return self._scan(table, ())
-        keyed_by_month = table.month_column in table.key
-        month = month_id(table.month_column) if keyed_by_month else "NULL"
-        totals = batch.groupBy(F.expr(month)).agg(F.expr(f"sum({key_bytes([on])})"))
-        bytes_by_month = dict(totals.collect())
-        parts = snapshot.parts_in(bytes_by_month) if keyed_by_month else snapshot.parts
+        keyed_by_date = table.date_column in table.key
+        period = snapshot.period(table) if keyed_by_date else "NULL"
+        sizes = dict(batch.groupBy(F.expr(period)).agg(F.expr(f"sum({key_bytes([on])})")).collect())
+        parts = snapshot.parts_in({None, *sizes}) if keyed_by_date else snapshot.parts
         stored = self._scan(table, parts)
-        if fits_broadcast(sum(bytes_by_month.values())):
+        if fits_broadcast(sum(sizes.values())):
             return stored.join(F.broadcast(batch.select(on)), on, "left_semi")
         return stored
 
-    def adopt(self, table: Table, path: str) -> None:
+    def adopt(self, table: Table, *paths: str) -> None:
         """Start a new table from existing Parquet data, which is neither copied nor changed."""
-        self._folder(table).start(Snapshot(parts=(Part(path, adopted=True),)))
-
-    def clone(self, table: Table, source: Warehouse) -> None:
-        """Start a new table from its current state in another warehouse, sharing the files."""
-        origin = source._folder(table)
-        snapshot = origin.snapshot()
-        parts = tuple(replace(p, path=origin.locate(p), adopted=True) for p in snapshot.parts)
-        self._folder(table).start(replace(snapshot, parts=parts, last_loads={}, receipts={}))
+        if (before := self.snapshot(table)).schema:
+            raise FileExistsError(f"{table.name} exists already")
+        found = self.spark.read.parquet(*paths, mergeSchema=True).schema if paths else table.schema
+        # Only the columns that the files have are recorded, so that ``create`` can fill the others.
+        fields = table.widened(*(Field.of(c) for c in found if c.name != IS_UPDATE)).fields
+        stored = replace(table, fields=tuple(f for f in fields if f.name in found.names))
+        parts = tuple(Part(path, adopted=True) for path in paths)
+        self._publish(stored, replace(before, parts=parts, deliveries=1))
 
     def create(self, table: Table) -> None:
         """Create the table if it is missing, and add the columns that it lacks.
 
         Stored rows are rewritten only if a new column has a default.
         """
-        folder = self._folder(table)
-        snapshot = folder.snapshot()
-        if snapshot.parts and not snapshot.schema:
-            found = self.spark.read.parquet(snapshot.parts[0].path).schema
-            snapshot = replace(snapshot, schema=found.jsonValue())
+        snapshot = self.snapshot(table)
         stored = snapshot.with_stored_columns(replace(table, fields=()))
         missing = [field for field in table.fields if field.name not in stored.columns]
         if snapshot.parts and any(field.default is not None for field in missing):
-            rows = folder.scan(stored, snapshot.parts)
-            parts = folder.write(snapshot.with_stored_columns(table), rows)
-            snapshot = replace(snapshot, parts=parts)
+            rows = self._scan(stored, snapshot.parts)
+            snapshot = self._rewrite(table, snapshot, snapshot.parts, rows, regroup=True)
         if missing:
-            folder.publish(table, snapshot)
+            self._publish(table, snapshot)
 
     def append(
         self, table: Table, rows: DataFrame, *, once_per: Sequence[str] | None = None
@@ -120,45 +135,50 @@ class Warehouse:
         """Add rows to a table without a key, skipping values of ``once_per`` that it holds."""
         if table.key:
             raise ValueError(f"{table.name} has a unique key; merge into it instead")
-        folder = self._folder(table)
-        before = folder.snapshot()
+        before = self.snapshot(table)
         if once_per and before.parts:
-            held = folder.scan(table, before.parts).select(*once_per).distinct()
+            held = self._scan(table, before.parts).select(*once_per).distinct()
             rows = rows.join(splittable(held), list(once_per), "left_anti")
-        folder.publish(table, replace(before, parts=before.parts + folder.write(table, rows)))
+        parts = before.parts + self._folder(table).write(table, rows, before.period(table))
+        self._publish(table, replace(before, parts=parts, deliveries=before.deliveries + 1))
 
     def clear(self, table: Table, as_of: Snapshot) -> None:
         """Drop the rows that an append-only table held ``as_of`` a snapshot; later ones stay."""
         before = self.snapshot(table)
-        remaining = tuple(part for part in before.parts if part not in as_of.parts)
-        if remaining != before.parts:
-            self._folder(table).publish(table, replace(before, parts=remaining))
+        if (after := before.swapped(as_of.parts)) != before:
+            self._publish(table, after)
 
     def overwrite(self, table: Table, rows: DataFrame, load: Load | None = None) -> None:
         """Replace the table's whole content. The rows may be derived from the table itself."""
         before = self.snapshot(table)
         if before.has_taken(load):
             return
-        written = self._write_checked(table, rows)
-        after = replace(before, parts=written.parts)
+        written = self._write_checked(table, before, rows)
+        after = replace(before, parts=written.parts, deliveries=before.deliveries + 1)
         if table.surrogate:
             highest_key = max(self._highest_key(table, before), written.highest_key)
             after = replace(after, highest_key=highest_key)
-        self._folder(table).publish(table, after, load)
+        self._publish(table, after, load)
 
     def publish_result(self, zone: str, name: str, rows: DataFrame) -> DataFrame:
         """Store the result of a query as a table of its own, and read it back."""
         table = Table.for_rows(zone, name, rows)
-        folder = self._folder(table)
-        parts = folder.write(table, rows)
-        folder.publish(table, replace(folder.snapshot(), parts=parts))
-        return folder.scan(table, parts)
-
-    def merge(self, table: Table, changes: DataFrame, load: Load | None = None) -> None:
+        parts = self._folder(table).write(table, rows, None)
+        self._publish(table, Snapshot(self._by_month, parts=parts))
+        return self._scan(table, parts)
+
+    def merge(
+        self,
+        table: Table,
+        changes: DataFrame,
+        load: Load | None = None,
+        batch_counts: DataFrame | None = None,
+    ) -> None:
         """Apply the output of a merge operator, giving new dimension members their keys.
 
-        The changes are written first. Then only the months in which a stored row is replaced
-        are rewritten; a month that merely gains rows is left as it is.
+        The changes are written first. Then only the periods in which a stored row is replaced are
+        rewritten. ``batch_counts`` completes the load's receipt: it is one row with the numbers of
+        rows read and dropped, and of distinct keys, in the batch behind the changes.
         """
         started_at = _now()
         after = before = self.snapshot(table)
@@ -169,40 +189,38 @@ class Warehouse:
             floor = self._highest_key(table, before)
             members = conform(changes, flagged.fields)
             keyed = assign_keys(members, table.key, table.surrogate, floor)
-            written = self._write_checked(flagged, keyed)
+            written = self._write_checked(flagged, before, keyed)
             after = replace(after, highest_key=max(floor, written.highest_key))
         else:
-            written = self._write_checked(flagged, changes)
+            written = self._write_checked(flagged, before, changes)
 
         if written.updated:
             replaced = self._scan(flagged, written.parts).where(IS_UPDATE).select(*table.key)
-            if fits_broadcast(written.updated_key_bytes):
-                replaced = F.broadcast(replaced)
-            after = replace(after, parts=self._parts_without(table, before, replaced))
+            after = self._without(table, after, replaced, written.updated_key_bytes)
         if written.inserted or written.updated:
-            after = replace(after, parts=after.parts + written.parts)
+            after = self._with_parts(table, after, written.parts)
         if load:
-            rows_before, rows_after = self._count_rows(table, before, after)
-            counted = (rows_before, written.inserted, written.updated, rows_after)
-            receipt = Receipt(load.number, *counted, started_at, _now())
-            after = replace(after, receipts={**before.receipts, load.source: receipt})
-            self._folder(table).publish(table, after, load, rows_after)
+            tally = batch_counts.first if batch_counts is not None else lambda: None
+            steps = [partial(self._count_rows, table, before, after), tally]
+            (rows_before, rows_after), batch = concurrently(self.spark, steps)
+            counts = [rows_before, written.inserted, written.updated, rows_after, started_at, _now()]
+            if batch:
+                counts += [*batch[:2], batch[2] - written.inserted - written.updated]
+            self._publish(table, after, load, *counts)
         elif after != before:
-            self._folder(table).publish(table, after)
-
-    def compact(self, table: Table, *, above_parts: int = 0) -> None:
-        """Rewrite a table into evenly sized files, if it has more parts than ``above_parts``."""
-        folder = self._folder(table)
-        before = folder.snapshot()
-        if len(before.parts) > above_parts:
-            whole = before.with_stored_columns(table)
-            rows = _rebalanced(table, folder.scan(whole, before.parts))
-            parts = folder.write(whole, rows, sort_by=table.key)
-            folder.publish(table, replace(before, parts=parts))
-
-    def unused_folders(self, table: Table) -> list[str]:
-        """What a retention job may delete, once no reader, writer or sandbox is using the table."""
-        return self._folder(table).unused_folders()
+            self._publish(table, after)
+
+    def replace_groups(
+        self, table: Table, groups: DataFrame, rows: DataFrame, load: Load | None = None
+    ) -> None:
+        """Drop the stored rows that match a row of ``groups`` in its columns, and add ``rows``."""
+        snapshot = self.snapshot(table)
+        if snapshot.has_taken(load):
+            return
+        written = self._write_checked(table, snapshot, rows)
+        if snapshot.parts:
+            snapshot = self._without(table, snapshot, groups, broadcast_bytes(groups))
+        self._publish(table, self._with_parts(table, snapshot, written.parts), load)
 
     def _folder(self, table: Table) -> TableFolder:
         return TableFolder(self.spark, self._files, f"{self.root}/{table.zone}/{table.name}")
@@ -210,50 +228,99 @@ class Warehouse:
     def _scan(self, table: Table, parts: Sequence[Part]) -> DataFrame:
         return self._folder(table).scan(table, parts)
 
-    def _count(self, table: Table, parts: Sequence[Part]) -> int:
-        return self._scan(table, parts).count() if parts else 0
-
-    def _write_checked(self, table: Table, rows: DataFrame) -> _Written:
-        """Write rows, counting them and testing every constraint on their way to the files."""
-        rows = with_problems(conform(rows, table.widened(_UPDATE_FLAG).fields), table, self.read)
-        text_key = [field.name for field in table.pick(*table.key) if field.type == TEXT]
-        observation = Observation()
-        observed = (_rebalanced(table, rows) if table.month_column else rows).observe(
-            observation,
-            *exprs(
-                f"min({PROBLEM}) AS problem",
-                f"count_if(NOT {IS_UPDATE}) AS inserted",
-                f"count_if({IS_UPDATE}) AS updated",
-                f"coalesce(sum(IF({IS_UPDATE}, {key_bytes(text_key)}, 0)), 0) AS updated_key_bytes",
-                f"coalesce(max({table.surrogate or 0}), 0) AS highest_key",
-            ),
-        )
-        parts = self._folder(table).write(table, observed, sort_by=table.key)
+    def _publish(self, table: Table, after: Snapshot, load: Load | None = None, *counts) -> None:
+        rows, receipts = None, dict(after.receipts)
+        if load:
+            receipts[load.source] = Receipt(load.number, *counts)
+            rows = receipts[load.source].rows_after
+        self._folder(table).publish(table, replace(after, rows=rows, receipts=receipts))
+
+    def _write_checked(self, table: Table, before: Snapshot, rows: DataFrame) -> _Written:
+        """Write rows, counting them and testing every constraint on their way to the files.
+
+        Stored columns that neither the table nor the rows have are carried over by key.
+        """
+        whole, period = before.with_stored_columns(table), before.period(table)
+        known = {*table.columns, *rows.columns}
+        carried = [quoted(column) for column in whole.columns if column not in known]
+        with Scratch(self.spark) as scratch:
+            if carried and table.key and before.parts:
+                rows = scratch.keep(rows)
+                stored = self.read_overlap(whole, rows, table.key[0])
+                rows = rows.join(stored.select(*table.key, *carried), list(table.key), "left")
+            rows = conform(rows, whole.widened(_UPDATE_FLAG).fields)
+            rows, observation = with_problems(rows, table, self.read), Observation()
+            observed = (_regrouped(rows, period) if period else rows).observe(
+                observation,
+                *exprs(
+                    f"min({PROBLEM}) AS problem",
+                    f"count_if(NOT {IS_UPDATE}) AS inserted",
+                    f"count_if({IS_UPDATE}) AS updated",
+                    f"sum(IF({IS_UPDATE}, {_key_bytes(table, table.key)}, 0)) AS updated_key_bytes",
+                    f"coalesce(max({table.surrogate or 0}), 0) AS highest_key",
+                ),
+            )
+            parts = self._folder(table).write(whole, observed, period)
         totals = dict(observation.get)
         if problem := totals.pop("problem"):
             raise ConstraintError(f"{table.name} was left unchanged: {problem}")
         return _Written(parts, **totals)
 
-    def _parts_without(self, table: Table, before: Snapshot, keys: DataFrame) -> tuple[Part, ...]:
-        """The table's parts, with the months that hold any of the keys rewritten to omit them."""
-        touched = before.parts
-        if any(part.month is not None for part in touched):
-            holders = keys
-            if table.month_column not in table.key:
-                holders = self._scan(table, touched).join(keys, list(table.key), "left_semi")
-            months = holders.selectExpr(month_id(table.month_column)).distinct().collect()
-            touched = before.parts_in({month for [month] in months})
-        whole = before.with_stored_columns(table)
-        kept = self._scan(whole, touched).join(keys, list(table.key), "left_anti")
-        untouched = tuple(part for part in before.parts if part not in touched)
-        return untouched + self._folder(table).write(whole, kept)
+    def _without(self, table: Table, snapshot: Snapshot, keys: DataFrame, size: int) -> Snapshot:
+        """Rewrite the parts that hold any of the keys, of ``size`` bytes in all, to omit them.
+
+        Periods are taken in groups whose keys fit a broadcast, so that their rows need no shuffle.
+        """
+        whole, period, on = snapshot.with_stored_columns(table), snapshot.period(table), keys.columns
+        dated = [part for part in snapshot.parts if part.period is not None]
+
+        def omit(parts: Sequence[Part], unwanted: DataFrame, fits: bool) -> Snapshot:
+            unwanted = F.broadcast(unwanted) if fits else unwanted
+            kept = self._scan(whole, parts).join(unwanted, on, "left_anti")
+            is_mixed = not fits or (period is not None and parts[0].period is None)
+            return self._rewrite(table, snapshot, parts, kept, regroup=is_mixed)
+
+        if undated := snapshot.parts_in([None]):
+            snapshot = omit(undated, keys, fits_broadcast(size))
+        if not dated:
+            return snapshot
+        with Scratch(self.spark) as scratch:
+            if table.date_column not in on:
+                sought = F.broadcast(keys) if fits_broadcast(size) else keys
+                holders = self._scan(table, dated).join(sought, on, "left_semi")
+                keys = scratch.keep(holders.select(*on, table.date_column))
+            sizes = keys.groupBy(F.expr(period)).agg(F.expr(f"sum({_key_bytes(table, on)})"))
+            for periods, total in _broadcast_groups(dict(sizes.collect())):
+                own = keys.where(one_of(period, periods)).select(*on)
+                snapshot = omit(snapshot.parts_in(periods), own, fits_broadcast(total))
+        return snapshot
+
+    def _with_parts(self, table: Table, snapshot: Snapshot, parts: Sequence[Part]) -> Snapshot:
+        snapshot = snapshot.swapped((), parts)
+        own = [part for part in snapshot.parts if not part.adopted]
+        folders = Counter(part.period for part in own)
+        if crowded := [part for part in own if folders[part.period] > FOLDERS_PER_PERIOD]:
+            rows = self._scan(snapshot.with_stored_columns(table), crowded)
+            return self._rewrite(table, snapshot, crowded, rows, regroup=True)
+        return snapshot
+
+    def _rewrite(
+        self, table: Table, snapshot: Snapshot, old: Sequence[Part], rows: DataFrame, regroup: bool
+    ) -> Snapshot:
+        whole, period = snapshot.with_stored_columns(table), snapshot.period(table)
+        rows = conform(rows, whole.fields)
+        rows = _regrouped(rows, period) if regroup else rows
+        return snapshot.swapped(old, self._folder(table).write(whole, rows, period))
 
     def _count_rows(self, table: Table, before: Snapshot, after: Snapshot) -> tuple[int, int]:
         """The rows before and after a merge. Parts that it left alone are rarely recounted."""
-        dropped = [part for part in before.parts if part not in after.parts]
-        added = [part for part in after.parts if part not in before.parts]
-        uncounted = [part for part in before.parts if before.rows is None and part in after.parts]
-        counts = [partial(self._count, table, parts) for parts in (dropped, added, uncounted)]
+
+        def count(parts: Sequence[Part]) -> int:
+            return self._scan(table, parts).count() if parts else 0
+
+        dropped, added = before.swapped(after.parts).parts, after.swapped(before.parts).parts
+        uncounted = before.swapped(dropped).parts if before.rows is None else ()
+        counts = [partial(count, parts) for parts in (dropped, added, uncounted)]
         lost, gained, rest = concurrently(self.spark, counts)
         rows_before = lost + rest if before.rows is None else before.rows
         return rows_before, rows_before - lost + gained
@@ -270,12 +337,29 @@ class Warehouse:
         return union_all(keys).selectExpr("greatest(max(used), 0)").first()[0] if keys else 0
 
 
-def _rebalanced(table: Table, rows: DataFrame) -> DataFrame:
-    """The rows in tasks of even size, each with few months. Spark splits a large month."""
-    if table.month_column is None:
+def _regrouped(rows: DataFrame, period: str | None) -> DataFrame:
+    """The rows in tasks of even size, each with few periods. Spark splits a large period."""
+    if period is None:
         return rows.hint("rebalance")
-    dated = rows.selectExpr("*", f"{month_id(table.month_column)} AS _month")
-    return dated.hint("rebalance", "_month")
+    return rows.selectExpr("*", f"{period} AS {PERIOD}").hint("rebalance", PERIOD)
+
+
+def _broadcast_groups(sizes: Mapping[int, int]) -> Iterator[tuple[set[int], int]]:
+    """Sets of periods with their total size: as few as fit a broadcast, then all too large ones."""
+    large = {period for period, size in sizes.items() if not fits_broadcast(size)}
+    group, total = set(), 0
+    for period in sorted(sizes.keys() - large):
+        if not fits_broadcast(total + sizes[period]):
+            yield group, total
+            group, total = set(), 0
+        group.add(period)
+        total += sizes[period]
+    for rest in filter(None, (group, large)):
+        yield rest, sum(map(sizes.get, rest))
+
+
+def _key_bytes(table: Table, columns: Sequence[str]) -> str:
+    return key_bytes([field.name for field in table.pick(*columns) if field.type == TEXT])
 
 
 def _now() -> str:

@@ -1,18 +1,33 @@
 """Staging runs that replay the landed exports of a folder of tables into a sandbox."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from runsheet.functions.syntax import literal
+from runsheet.mart.queries import EXAMPLE_SALT
 from runsheet.model.etl import QUARANTINE
-from runsheet.model.stage import EXPORT_LINES, VITALS_STG, exported_fields
+from runsheet.model.stage import (
+    EXPORT_LINES,
+    LINE_NO,
+    MEDICATION_LINES,
+    VITALS_STG,
+    exported_fields,
+)
+from runsheet.model.table import Table
+from runsheet.operators.reshape import union_all
+from runsheet.session import concurrently
 from runsheet.sources.tables import read_table, sandbox
 from runsheet.staging.feeds import (
+    ALL_FEEDS,
     INCIDENT_FEED,
     PROCEDURE_FEED,
     STROKE_SCORED_VITAL_FEED,
     VITAL_FEED,
     Feed,
 )
-from runsheet.staging.loader import stage_folder, stage_with_quarantine
+from runsheet.staging.identifiers import HASHED_LINES, HASHED_QUARANTINE
+from runsheet.staging.loader import quarantine_folder, stage_folder, stage_with_quarantine
 from runsheet.staging.replay import replayed_exports
 
 
@@ -52,6 +67,32 @@ def land_and_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.read(QUARANTINE)
 
 
+def ingest_without_identifiers(
+    spark: SparkSession, folder: str, salt: str = EXAMPLE_SALT
+) -> DataFrame:
+    """Land and stage both drop folders with identifiers hashed, and account for every record."""
+    landings = (EXPORT_LINES, MEDICATION_LINES)
+    runs = [partial(_ingested, spark, folder, landing, salt) for landing in landings]
+    return union_all(concurrently(spark, runs))
+
+
+def _ingested(spark: SparkSession, folder: str, landing: Table, salt: str) -> DataFrame:
+    """Each drop folder has a sandbox of its own, since both may use the same file name."""
+    warehouse = sandbox(spark, folder)
+    exports = replayed_exports(spark, folder, landing=landing, numbered=True)
+    quarantine_folder(warehouse, exports, ALL_FEEDS, salt=salt)
+    judged = warehouse.read(HASHED_QUARANTINE).drop("record_hash")
+    for feed in ALL_FEEDS:
+        staged = warehouse.read(feed.table.widened(LINE_NO))
+        judged = judged.unionByName(staged, allowMissingColumns=True)
+    return judged.join(warehouse.read(HASHED_LINES), ["file_name", "line_no"]).selectExpr(
+        f"{literal(landing.name)} AS source_table",
+        *("file_name", "line_no", "record_hash", "reason", "pcr_number"),
+        "authorizing_physician AS physician_hash",
+        "coalesce(crew_member_id, crew_member_id_list) AS crew_hashes",
+    )
+
+
 def _staged(spark: SparkSession, folder: str, feed: Feed, *, by_name: bool) -> DataFrame:
     warehouse = sandbox(spark, folder)
     stage_folder(warehouse, replayed_exports(spark, folder, feed), [feed], by_name=by_name)

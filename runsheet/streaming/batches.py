@@ -46,7 +46,7 @@ def stream_table(
     spark: SparkSession, path: str, table: Table, bytes_per_batch: int = BYTES_PER_BATCH
 ) -> DataFrame:
     """The Parquet files at ``path``, a folder or a single file, as a stream of the table's rows."""
-    if not Files(spark, path).last_name(path):
+    if not Files(spark, path).exists(path):
         raise FileNotFoundError(f"there is no Parquet file or folder to stream at {path}")
     reader = spark.readStream.schema(table.schema).option("maxBytesPerTrigger", bytes_per_batch)
     # Spark streams a single file only if it is named by a glob.

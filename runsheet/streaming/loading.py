@@ -5,8 +5,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from runsheet.mart.incidents import BY_CONTENT, ROLES, resolve_keys
-from runsheet.mart.vitals import BY_VALUE, keyed_measurements
+from runsheet.mart.incidents import BY_CONTENT, ROLES, count_reports, resolve_keys
+from runsheet.mart.vitals import BY_VALUE, count_measurements, keyed_measurements
 from runsheet.model.mart import DIM_VITAL_TYPE, FACT_INCIDENT, FACT_VITAL
 from runsheet.model.stage import EXPORT_DATE, INCIDENTS_STG
 from runsheet.model.table import Table
@@ -52,7 +52,7 @@ def watch_drop_folder(
 
     def stage(lines: DataFrame, _: Load) -> None:
         with Scratch(warehouse.spark) as scratch:
-            stage_files(warehouse, scratch.keep(folder.assemble(lines)), feeds, by_name=by_name)
+            stage_files(warehouse, folder.assemble(lines, scratch), feeds, by_name=by_name)
         if then:
             then(warehouse)
 
@@ -76,7 +76,7 @@ def promote_incident_stream(
         order = (*BY_VERSION_AND_EXPORT, *BY_CONTENT)
         winners = upsert_best(stored, batch, FACT_INCIDENT.key, order)
         changes = resolve_keys(winners, incident_dimensions(warehouse), corrected=True)
-        warehouse.merge(STREAMED_REPORTS, changes, load)
+        warehouse.merge(STREAMED_REPORTS, changes, load, count_reports(batch))
         log_loads(warehouse, load.source, (*INCIDENT_DIMENSIONS, FACT_INCIDENT))
 
     return run.start(incidents, promote)
@@ -88,13 +88,13 @@ def promote_vital_stream(
     """Score, unpivot and merge arriving vital sets into the measurement fact."""
 
     def promote(batch: DataFrame, load: Load) -> None:
-        measurements = keyed_measurements(
-            batch, warehouse.read(DIM_VITAL_TYPE), corrected=corrected, keep=["export_date"]
-        )
+        types = warehouse.read(DIM_VITAL_TYPE)
+        measurements = keyed_measurements(batch, types, corrected=corrected, keep=["export_date"])
         stored = _rivals(warehouse, STREAMED_MEASUREMENTS, batch)
         order = (*BY_VERSION_AND_EXPORT, *BY_VALUE)
         changes = upsert_best(stored, measurements, FACT_VITAL.key, order)
-        warehouse.merge(STREAMED_MEASUREMENTS, changes, load)
+        counts = count_measurements(batch, types, corrected=corrected)
+        warehouse.merge(STREAMED_MEASUREMENTS, changes, load, counts)
         log_loads(warehouse, load.source, [FACT_VITAL])
 
     return run.start(vitals, promote)

@@ -22,7 +22,7 @@ from runsheet.operators.reshape import conform, union_all
 from runsheet.quality.findings import chronology_violations
 from runsheet.sources.scratch import Scratch
 from runsheet.sources.table_folder import Load
-from runsheet.sources.warehouse import LOG_PARTS, Warehouse
+from runsheet.sources.warehouse import Warehouse
 from runsheet.streaming.batches import StreamRun
 from runsheet.streaming.loading import BY_VERSION_AND_EXPORT
 
@@ -36,6 +36,8 @@ CHRONOLOGY_FLAGS = Table(
         Field("previous_milestone", TEXT, "The milestone that it should follow"),
         Field("seconds_early", LONG, "By how much"),
     ),
+    key=("pcr_number", "last_modified", "milestone", "previous_milestone", "seconds_early"),
+    date_column="last_modified",
 )
 
 # Versions that tie up to the arrival time count the same, so later columns need not be kept.
@@ -45,7 +47,7 @@ CURRENT_VERSIONS = Table(
     "current_versions",
     (PCR_NUMBER, LAST_MODIFIED, EXPORT_DATE, *INCIDENTS_STG.pick(*_DECIDING)),
     key=("pcr_number",),
-    month_column="unit_dispatch_time",
+    date_column="unit_dispatch_time",
 )
 DAILY_VOLUME = Table(
     "live",
@@ -70,12 +72,14 @@ FEED_ARRIVALS = Table(
         Field("first_date", DATE, "The earlier of the two"),
     ),
     key=("pcr_number",),
-    month_column="first_date",
+    date_column="first_date",
 )
 ORPHAN_VITALS = Table(
     "live",
     "orphan_vitals",
     (*FEED_ARRIVALS.fields[:-1], Field("status", TEXT, "Whether the report is missing or late")),
+    key=("pcr_number",),
+    date_column="first_vitals_date",
 )
 
 
@@ -86,8 +90,7 @@ def flag_chronology(warehouse: Warehouse, incidents: DataFrame, run: StreamRun)
         violations = chronology_violations(batch, keep=["pcr_number", "last_modified"])
         flags = conform(violations, CHRONOLOGY_FLAGS.fields)
         raised = warehouse.read_overlap(CHRONOLOGY_FLAGS, flags)
-        warehouse.append(CHRONOLOGY_FLAGS, flags.subtract(raised))
-        warehouse.compact(CHRONOLOGY_FLAGS, above_parts=LOG_PARTS)
+        warehouse.merge(CHRONOLOGY_FLAGS, flags.subtract(raised))
 
     return run.start(incidents, flag)
 
@@ -129,9 +132,10 @@ def track_orphan_vitals(
         held = warehouse.read_overlap(FEED_ARRIVALS, batch)
         with Scratch(warehouse.spark) as scratch:
             changes = scratch.keep(_arrival_changes(held, batch))
-            listed = _revised_list(warehouse.read(ORPHAN_VITALS), changes)
-            stored = warehouse.read_overlap(FACT_INCIDENT, listed)
-            warehouse.overwrite(ORPHAN_VITALS, listed.join(stored, "pcr_number", "left_anti"), load)
+            flagged = _missing_or_late(changes)
+            stored = warehouse.read_overlap(FACT_INCIDENT, flagged)
+            orphans = flagged.join(stored, "pcr_number", "left_anti")
+            warehouse.replace_groups(ORPHAN_VITALS, changes.select("pcr_number"), orphans, load)
             warehouse.merge(FEED_ARRIVALS, changes, load)
 
     return run.start(sets.union(reports).where("pcr_number IS NOT NULL"), update)
@@ -173,12 +177,11 @@ def _arrival_changes(held: DataFrame, batch: DataFrame) -> DataFrame:
     return upsert(held, arrived, FEED_ARRIVALS.key, values=combined)
 
 
-def _revised_list(listed: DataFrame, changes: DataFrame) -> DataFrame:
+def _missing_or_late(changes: DataFrame) -> DataFrame:
     status = first_match(
         [
             ("first_report_date IS NULL", "'missing'"),
             ("first_report_date > first_vitals_date", "'late'"),
         ]
     )
-    flagged = changes.selectExpr("*", f"{status} AS status").where("status IS NOT NULL")
-    return listed.join(changes, "pcr_number", "left_anti").union(flagged.select(*listed.columns))
+    return changes.selectExpr("*", f"{status} AS status").where("status IS NOT NULL")

@@ -46,6 +46,7 @@ CHOICES = {
     "scene_postal_code": [None, " ", "00100", " 00100", "00100-1", "_UNK"],
     "dispatch_reason": [None, " ", "ALL", "unknown", " fall", "Fall"],
     "procedure_code": [None, "", "lx1", " LX1", "007", "_unk"],
+    "medication_code": [None, "", "mx0100", " MX0100", "008405", "MX0206", "MX9"],
     "procedure_description": [None, " ", "12-lead ECG", "Splint"],
     "complication_list": [None, "", "a;b,,c| d ", "\t|a|a"],
     "gcs_qualifier_list": [None, "", "Sedated| Intubated |Sedated"],
@@ -68,7 +69,7 @@ VITAL_CODES = (
 
 
 def write_awkward_tables(folder: Path, seed: int = 0) -> None:
-    """Write all ten tables to the folder. The stored dimensions lack most unknown members."""
+    """Write all twelve tables to the folder. The stored dimensions lack most unknown members."""
     rng = random.Random(seed)
     incidents = [_report(rng, stage.INCIDENTS_STG, _hot(rng, REPORTS[10:])) for _ in range(200)]
     vitals = [_event(rng, stage.VITALS_STG, "vital_taken_time") for _ in range(250)]
@@ -83,7 +84,10 @@ def write_awkward_tables(folder: Path, seed: int = 0) -> None:
         mart.FACT_VITAL: _measurements(rng),
         **_dimensions(),
     }
-    tables[stage.EXPORT_LINES] = _export_lines(rng, tables)
+    tables[stage.EXPORT_LINES] = _export_lines(rng, tables, stage.STAGE_TABLES[:3])
+    doses = [_event(rng, stage.MEDICATIONS_STG, "medication_time") for _ in range(250)]
+    tables[stage.MEDICATIONS_STG] = doses + doses[:20]
+    tables[stage.MEDICATION_LINES] = _export_lines(rng, tables, stage.STAGE_TABLES[3:])
     for table, rows in tables.items():
         write_parquet(folder / f"{table.name}.parquet", table, rows)
 
@@ -155,9 +159,11 @@ def _csv_field(value: object) -> str:
     return "" if value is None else f" {value}"
 
 
-def _export_lines(rng: random.Random, tables: dict[Table, list[dict]]) -> list[dict]:
+def _export_lines(
+    rng: random.Random, tables: dict[Table, list[dict]], exported: tuple[Table, ...]
+) -> list[dict]:
     files = {"notes, 100% +more.txt": ["header", "a line"], "vitals_header_only.csv": ["sbp"]}
-    for table in (stage.INCIDENTS_STG, stage.VITALS_STG, stage.PROCEDURES_STG):
+    for table in exported:
         usual = table.columns[:-1]
         layouts = {
             "usual": usual,
@@ -182,6 +188,8 @@ def _export_lines(rng: random.Random, tables: dict[Table, list[dict]]) -> list[d
         }
         for name, record in faults.items():
             files[f"{feed}_{name}.csv"] = [*good[:3], record, *good[3:9]]
+        # Read as plain CSV, these three records would be one with the right number of fields.
+        files[f"{feed}_paired_quotes.csv"] = [good[0], '"cut short', f"g2{empty}", f'g3"{empty}']
     return [
         {"file_name": name, "line_no": 5 + 3 * place, "line_text": text}
         for name, lines in files.items()

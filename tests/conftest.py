@@ -30,9 +30,17 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_folder():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def small_sample(data_folder):
+    """The smallest sample tables, for the tests that write a lot."""
+    return str(data_folder / "sf0.001")
+
+
 @pytest.fixture(scope="session")
 def sample(data_folder):
     """Tables that look like a real service's."""

@@ -1,14 +1,15 @@
 """Building small inputs and comparing results."""
 
+import tomllib
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from runsheet.model.stage import exported_fields
@@ -17,6 +18,7 @@ from runsheet.operators.reshape import conform
 from runsheet.sources.literals import literal_rows
 
 T1, T2, T3 = (datetime(2025, 1, day) for day in (1, 2, 3))
+RESULT_SHAPES = tomllib.loads(Path(__file__).with_name("result_shapes.toml").read_text())
 
 
 def rows_of(spark: SparkSession, table: Table, *rows: dict) -> DataFrame:
@@ -59,11 +61,24 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> None:
+def checked_rows(query: Callable[..., DataFrame], *arguments: object) -> list[Row]:
+    """Run a named query, asserting the columns, types and key that are fixed for it."""
+    result, shape = query(*arguments), RESULT_SHAPES.get(query.__name__, {})
+    rows = result.collect()
+    if shape:
+        assert [f"{name}:{kind}" for name, kind in result.dtypes] == shape["columns"].split()
+    if "key" in shape:
+        assert len({tuple(row[name] for name in shape["key"].split()) for row in rows}) == len(rows)
+    return rows
+
+
+def assert_matches_sql(result: DataFrame | list[Row], folder: str, sql: str) -> None:
     """Assert that the result equals what the SQL gives, in the columns that the SQL has."""
     columns, expected = run_sql(folder, sql)
     assert expected, "the tables should give the query something to find"
-    assert_rows(result, " ".join(columns), expected)
+    rows = result if isinstance(result, list) else result.select(*columns).collect()
+    places = [rows[0].__fields__.index(column) for column in columns] if rows else []
+    assert bag([row[place] for place in places] for row in rows) == bag(expected)
 
 
 def write_csv(path: Path, table: Table, *rows: dict) -> None:

@@ -1,11 +1,15 @@
 """A first day in the life of a warehouse, through the command line."""
 
+import re
+from hashlib import sha256
 from pathlib import Path
 
+import pyarrow.parquet as pq
+
 from runsheet.catalog import named_queries
 from runsheet.cli import main
 from runsheet.model import mart, stage
-from runsheet.model.etl import LOAD_LOG
+from runsheet.model.etl import LOAD_LOG, QUARANTINE
 from tests.helpers import T1, T2, assert_rows, write_csv, write_parquet
 
 
@@ -38,9 +42,11 @@ def test_from_csv_files_to_a_report(spark, warehouse, tmp_path, capsys):
     assert_rows(spark.read.parquet(output), "service_level mean_seconds", [("ALS", 86_400)])
     assert main(["gate", warehouse.root]) == 1
     assert "extreme_durations" in capsys.readouterr().out
+    assert main(["audit", warehouse.root]) == 0
+    assert capsys.readouterr().out.count("promotion") == 11
 
 
-def test_taking_over_an_existing_mart(warehouse, tmp_path, capsys):
+def test_taking_over_an_existing_mart(warehouse, tmp_path):
     report = {"pcr_number": "a", "unit_code": "A1", "unit_key": 77, "unit_dispatch_time": T1}
     existing = {
         mart.DIM_UNIT: {"unit_key": 5, "unit_code": "A1", "service_level": "BLS"},
@@ -51,12 +57,27 @@ def test_taking_over_an_existing_mart(warehouse, tmp_path, capsys):
         main(["adopt", warehouse.root, table.name, str(tmp_path / table.name)])
     main(["setup", warehouse.root])
     main(["repair-keys", warehouse.root])
-    main(["compact", warehouse.root, "fact_incident"])
     assert_rows(warehouse.read(mart.FACT_INCIDENT), "pcr_number unit_key", [("a", 5)])
 
-    capsys.readouterr()
-    main(["unused", warehouse.root, "fact_incident"])
-    unused = {Path(line) for line in capsys.readouterr().out.splitlines()}
-    [in_use] = set(Path(warehouse.root).glob("mart/fact_incident/data/*")) - unused
-    assert unused
-    assert all(in_use.name in file for file in warehouse.read(mart.FACT_INCIDENT).inputFiles())
+    main(["dictionary", warehouse.root])
+    page = Path(warehouse.root, "docs", "fact_incident.md").read_text()
+    assert "| unit_key | bigint | True | foreign key |" in page
+
+
+def test_a_salted_run_leaves_no_identifier_in_any_file(warehouse, tmp_path):
+    # The names, ids and the salt are made up for the test.
+    care = {"pcr_number": "a", "crew_member_id": "C-77", "authorizing_physician": " Dr. Quill "}
+    drop, salt_file = tmp_path / "drop", tmp_path / "salt"
+    report = {"pcr_number": "a", "crew_member_id_list": "C-77| |C-78"}
+    write_csv(drop / "incidents_1.csv", stage.INCIDENTS_STG, report)
+    procedures = [care | {"procedure_time": T2}, care | {"attempts": "Dr. Quill"}]
+    write_csv(drop / "procedures_1.csv", stage.PROCEDURES_STG, *procedures)
+    salt_file.write_text("pepper:\n")
+
+    main(["daily-load", str(drop), warehouse.root, "--extended", "--salt-file", str(salt_file)])
+    hashes = [(sha256(f"pepper:C-{number}".encode()).hexdigest(),) for number in (77, 78)]
+    assert_rows(warehouse.read(mart.CREW_BRIDGE), "crew_member_id", hashes)
+    assert_rows(warehouse.read(mart.FACT_PROCEDURE), "crew_member_id", hashes[:1])
+    assert_rows(warehouse.read(QUARANTINE), "line_text reason", [(None, "bad_value")])
+    for file in Path(warehouse.root).rglob("*.parquet"):
+        assert not re.search("Quill|C-7|pepper", str(pq.ParquetFile(file).read().to_pylist()))

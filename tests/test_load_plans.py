@@ -1,5 +1,6 @@
 """Loads that are split, repeated or interrupted end where one clean load would."""
 
+import json
 from datetime import date
 
 import pytest
@@ -18,7 +19,7 @@ from runsheet.plans.setup import create_and_seed
 from runsheet.sources.table_folder import Load
 from runsheet.sources.tables import read_table, sandbox
 from tests.awkward_tables import EXPORT_DATES
-from tests.helpers import T1, T2, T3, assert_matches_sql, assert_rows, rows_of
+from tests.helpers import T1, T2, T3, assert_matches_sql, assert_rows, rows_of, write_parquet
 
 
 def test_a_crashed_promotion_resumes_and_a_replay_changes_nothing(spark, awkward, crash_before):
@@ -27,7 +28,7 @@ def test_a_crashed_promotion_resumes_and_a_replay_changes_nothing(spark, awkward
     with pytest.raises(OSError):
         promote(warehouse)
     units = warehouse.snapshot(mart.DIM_UNIT)
-    assert warehouse.snapshot(mart.FACT_INCIDENT).version == 1
+    assert not warehouse.snapshot(mart.FACT_INCIDENT).receipts
     assert all(warehouse.snapshot(table).parts for table in CORE_STAGE)
 
     promote(warehouse)
@@ -59,6 +60,33 @@ def test_a_backfill_continues_after_the_last_recorded_date(spark, awkward):
     assert_rows(warehouse.read(LOADED_EXPORTS), "export_date", [(day,) for day in EXPORT_DATES])
 
 
+def test_a_backfill_refuses_to_skip_a_date_or_to_go_back(spark, warehouse):
+    def stage(*days):
+        reports = ({"pcr_number": "a", "export_date": day} for day in days)
+        warehouse.append(INCIDENTS_STG, rows_of(spark, INCIDENTS_STG, *reports))
+
+    stage(*EXPORT_DATES[1:])
+    with pytest.raises(ValueError, match=f"{EXPORT_DATES[1]} would be skipped"):
+        backfill(warehouse, first=EXPORT_DATES[2])
+    backfill(warehouse, first=EXPORT_DATES[1])
+    stage(EXPORT_DATES[0])
+    with pytest.raises(ValueError, match=f"{EXPORT_DATES[0]} is older"):
+        backfill(warehouse, EXPORT_DATES[0], EXPORT_DATES[0])
+
+
+def test_every_invalid_measurement_type_is_reported(spark, warehouse, tmp_path):
+    types = [
+        {"vital_type_key": key, "vital_type_code": f"local{key}", "scale_family": family}
+        for key, family in enumerate(["boolean", "stars", "colours"])
+    ]
+    write_parquet(tmp_path / "types", mart.DIM_VITAL_TYPE, types)
+    warehouse.adopt(mart.DIM_VITAL_TYPE, str(tmp_path / "types"))
+    loads.load_vital_types(warehouse)
+    invalid = sorted(row.failing_row for row in warehouse.read(loads.INVALID_VITAL_TYPES).collect())
+    assert list(map(json.loads, invalid)) == types[1:]
+    assert warehouse.read(mart.DIM_VITAL_TYPE).count() == 34
+
+
 def test_procedures_loaded_in_overlapping_runs_equal_one_load(spark, awkward, warehouse):
     staged = read_table(spark, awkward, PROCEDURES_STG)
     for comparison in ("<=", ">="):
@@ -69,6 +97,9 @@ def test_procedures_loaded_in_overlapping_runs_equal_one_load(spark, awkward, wa
 
 
 def test_a_newer_version_replaces_the_whole_crew_even_with_nobody(spark, warehouse):
+    undated = {"pcr_number": "z", "crew_member_id_list": "9"}
+    loads.load_crews(warehouse, rows_of(spark, INCIDENTS_STG, undated))
+    [untouched] = warehouse.folders(mart.CREW_BRIDGE)
     for version, crews in ((T1, ("1|2", "3")), (T3, ("2|4", "")), (T2, ("5", "6"))):
         reports = (
             {"pcr_number": number, "crew_member_id_list": crew, "last_modified": version}
@@ -76,7 +107,9 @@ def test_a_newer_version_replaces_the_whole_crew_even_with_nobody(spark, warehou
         )
         loads.load_crews(warehouse, rows_of(spark, INCIDENTS_STG, *reports))
     bridge = warehouse.read(mart.CREW_BRIDGE)
-    assert_rows(bridge, "pcr_number crew_member_id crew_position", [("a", "2", 1), ("a", "4", 2)])
+    members = [("a", "2", 1), ("a", "4", 2), ("z", "9", 1)]
+    assert_rows(bridge, "pcr_number crew_member_id crew_position", members)
+    assert untouched in warehouse.folders(mart.CREW_BRIDGE)
 
 
 @pytest.mark.parametrize("dimension", mart.CORE_DIMENSIONS, ids=lambda table: table.name)

@@ -11,6 +11,7 @@ from runsheet.model.stage import VITALS_STG
 from runsheet.operators.constraints import with_problems
 from runsheet.operators.joins import splittable
 from runsheet.operators.reshape import conform
+from runsheet.quality.gate import mart_checks
 from runsheet.sources.tables import table_reader
 from tests.helpers import physical_plan
 
@@ -47,6 +48,13 @@ def test_a_report_reads_only_its_columns(spark, sample):
     assert len(fact_scan.split(",")) == 4
 
 
+def test_the_gated_checks_share_their_scans_of_the_facts(spark, sample, scratch):
+    checks = mart_checks(table_reader(spark, sample), scratch)
+    files = [(name, file) for name, rows in checks.items() for file in rows.inputFiles()]
+    facts = [(name, file.rpartition("/")[2]) for name, file in files if "/fact_" in file]
+    assert facts == [("orphan_records", "fact_incident.parquet")]
+
+
 def test_no_dimension_is_broadcast_regardless_of_its_size(spark, sample, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "1"})
     assert "Broadcast" not in physical_plan(named_queries()["pain_assessment_rate"](spark, sample))

@@ -1,16 +1,20 @@
 """Writes are validated, all-or-nothing, applied once, and no larger than they need to be."""
 
+import os
 from dataclasses import astuple, replace
-from datetime import datetime
+from datetime import datetime, timedelta
 from unittest.mock import Mock
 
 import pytest
 
+from runsheet.functions.syntax import literal
 from runsheet.model.mart import DIM_UNIT, FACT_INCIDENT
 from runsheet.model.table import INT, TEXT, TIME, Field, Table
 from runsheet.operators import joins
 from runsheet.operators.constraints import ConstraintError
 from runsheet.operators.merge import insert_missing, upsert
+from runsheet.plans.loads import repair_keys
+from runsheet.sources.files import Files
 from runsheet.sources.scratch import new_work_folder
 from runsheet.sources.table_folder import Load
 from runsheet.sources.tables import read_table, sandbox
@@ -22,7 +26,7 @@ CALLS = Table(
     "calls",
     (Field("pcr_number", TEXT, "The report"), Field("called", TIME)),
     key=("pcr_number",),
-    month_column="called",
+    date_column="called",
 )
 
 
@@ -41,24 +45,44 @@ def _add_unit(warehouse, code):
     return warehouse.read(DIM_UNIT).where(f"unit_code = '{code}'").first().unit_key
 
 
-@pytest.mark.parametrize("broadcast_limit", [0, joins.BROADCAST_LIMIT_BYTES])
-def test_a_merge_rewrites_only_months_that_lose_a_row(warehouse, monkeypatch, broadcast_limit):
+@pytest.mark.parametrize("broadcast_limit", [0, 100, joins.BROADCAST_LIMIT_BYTES])
+def test_a_merge_rewrites_only_days_that_lose_a_row(warehouse, monkeypatch, broadcast_limit):
     monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", broadcast_limit)
-    _put(warehouse, moves=JANUARY, stays=FEBRUARY, dated=None, undated=None)
+    next_day = JANUARY + timedelta(1)
+    _put(warehouse, moves=JANUARY, stays=next_day, dated=None, undated=None)
     before, earlier_read = warehouse.snapshot(CALLS), warehouse.read(CALLS)
-    _put(warehouse, moves=FEBRUARY, dated=MARCH)
+    _put(warehouse, moves=next_day, dated=MARCH)
 
     after = warehouse.snapshot(CALLS)
-    assert [part.month for part in after.parts if part in before.parts] == [202402]
-    assert not after.parts_in([202401])
-    expected = {"moves": FEBRUARY, "stays": FEBRUARY, "dated": MARCH, "undated": None}
-    assert dict(warehouse.read(CALLS).collect()) == expected
+    assert [part.period for part in after.parts if part in before.parts] == [20240106]
+    assert not after.parts_in([20240105])
+    expected = {"moves": next_day, "stays": next_day, "dated": MARCH, "undated": None}
+    assert_rows(warehouse.read(CALLS), "pcr_number called", expected.items())
     assert dict(earlier_read.collect())["moves"] == JANUARY
-    unused = [folder.rpartition("/")[2] for folder in warehouse.unused_folders(CALLS)]
-    assert unused == ["month=0", "month=202401"]
+    assert sorted(os.listdir(f"{warehouse.root}/mart/calls")) == ["current.json", "data"]
 
 
-def test_a_batch_reads_its_months_and_is_broadcast_only_if_small(spark, warehouse, monkeypatch):
+def test_a_shuffled_rewrite_still_gives_one_file_a_day(spark, warehouse, monkeypatch, configure):
+    called = f"{literal(JANUARY)} + id % 3 * INTERVAL 1 DAY AS called"
+    calls = spark.range(600).selectExpr("string(id) AS pcr_number", called)
+    warehouse.overwrite(CALLS, calls)
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    _put(warehouse, **dict.fromkeys("012", MARCH))
+    assert len(warehouse.read(CALLS).inputFiles()) == 4
+    assert warehouse.read(CALLS).count() == 600
+
+
+def test_a_day_that_keeps_gaining_rows_does_not_keep_gaining_folders(warehouse, monkeypatch):
+    monkeypatch.setattr("runsheet.sources.warehouse.FOLDERS_PER_PERIOD", 2)
+    for name in "abc":
+        _put(warehouse, **{name: JANUARY})
+    assert len(warehouse.folders(CALLS)) == 1
+    assert_rows(warehouse.read(CALLS), "pcr_number", "abc")
+
+
+def test_a_batch_reads_its_days_and_is_broadcast_only_if_small(spark, warehouse, monkeypatch):
     table = replace(CALLS, key=("pcr_number", "called"))
     warehouse.overwrite(table, _calls(spark, a=JANUARY, b=JANUARY, c=MARCH))
     batch = _calls(spark, a=JANUARY, c=JANUARY)
@@ -84,7 +108,7 @@ def test_rows_that_break_a_constraint_are_not_published(spark, warehouse, rows,
     units = rows_of(spark, DIM_UNIT, *(dict(zip(DIM_UNIT.columns, row)) for row in rows))
     with pytest.raises(ConstraintError, match=problem):
         warehouse.overwrite(DIM_UNIT, units)
-    assert warehouse.snapshot(DIM_UNIT).version == 0
+    assert warehouse.snapshot(DIM_UNIT).schema is None
 
 
 def test_a_fact_cannot_name_a_missing_member(spark, warehouse):
@@ -138,6 +162,33 @@ def test_create_adds_missing_columns_once_and_keeps_local_ones(warehouse, tmp_pa
         warehouse.adopt(DIM_UNIT, str(tmp_path / "old.parquet"))
 
 
+def test_an_extra_column_survives_merge_and_repair_in_every_row(spark, warehouse, tmp_path):
+    units, reports = (table.widened(Field("station", INT)) for table in (DIM_UNIT, FACT_INCIDENT))
+    rows = [
+        {"pcr_number": code, "unit_code": code, "unit_key": n, "service_level": "BLS", "station": n}
+        for n, code in enumerate(["A1", "A2"], start=8)
+    ]
+    write_parquet(tmp_path / units.name, units, rows)
+    write_parquet(tmp_path / reports.name, reports, [row | {"unit_key": 8} for row in rows])
+    for table in (DIM_UNIT, FACT_INCIDENT):
+        warehouse.adopt(table, str(tmp_path / table.name))
+        warehouse.create(table)
+
+    edit = spark.sql("SELECT 'A2' AS unit_code, 'ALS' AS service_level")
+    warehouse.merge(DIM_UNIT, upsert(warehouse.read(DIM_UNIT), edit, DIM_UNIT.key))
+    repair_keys(warehouse)
+    assert_rows(warehouse.read(units), "service_level station", [("BLS", 8), ("ALS", 9)])
+    assert_rows(warehouse.read(reports), "unit_key station", [(8, 8), (9, 9)])
+
+
+def test_a_pointer_can_be_replaced_where_a_plain_rename_refuses(spark, tmp_path):
+    files, names = Files(spark, str(tmp_path)), ("draft", "pointer")
+    for name in names:
+        (tmp_path / name).write_text(name)
+    files._rename_over(*(files._path(str(tmp_path / name)) for name in names))
+    assert (tmp_path / "pointer").read_text() == "draft"
+
+
 def test_adopted_data_may_be_partitioned_in_its_own_way(spark, warehouse, tmp_path):
     _calls(spark, a=JANUARY).write.partitionBy("pcr_number").parquet(str(tmp_path / "old"))
     warehouse.adopt(CALLS, str(tmp_path / "old"))
@@ -145,16 +196,14 @@ def test_adopted_data_may_be_partitioned_in_its_own_way(spark, warehouse, tmp_pa
     assert dict(warehouse.read(CALLS).collect()) == {"a": JANUARY, "b": MARCH}
 
 
-def test_clearing_spares_later_rows_and_compacting_loses_none(spark, warehouse):
-    log = replace(CALLS, key=(), month_column=None)
+def test_clearing_spares_later_rows_and_files_keep_their_documentation(spark, warehouse):
+    log = replace(CALLS, key=(), date_column=None)
     warehouse.append(log, _calls(spark, a=JANUARY))
     promoted = warehouse.snapshot(log)
     for called in (FEBRUARY, MARCH):
         warehouse.append(log, _calls(spark, b=called), once_per=["pcr_number"])
     warehouse.clear(log, promoted)
-    warehouse.compact(log)
-    [file] = warehouse.read(log).inputFiles()
-    on_disk = spark.read.parquet(file)
+    on_disk = spark.read.parquet(*warehouse.folders(log))
     assert on_disk.collect() == [("b", FEBRUARY)]
     assert on_disk.schema["pcr_number"].metadata["comment"] == "The report"
 
