@@ -12,7 +12,7 @@ _PLANES_BETWEEN_CHECKS = 8
 def close_pairs(
     fingerprints: np.ndarray, bucket_ends: np.ndarray, radius: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The positions ``i < j < bucket_ends[i]`` whose fingerprints differ in at most ``radius`` bits.
+    """The positions ``i < j < bucket_ends[i]`` whose fingerprints lie within ``radius`` bits.
 
     A *probe* compares one fingerprint with a block of 64, which lie in the lanes of one word per
     bit plane. Its 64 distances are vertical counters as well, started so that a lane overflows

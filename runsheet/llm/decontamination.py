@@ -59,12 +59,10 @@ def find_contamination(
     A benchmark of more than ``bytes_per_pass`` is broadcast in parts, with one scan for each.
     """
     items = benchmark.select(F.col("item_id").cast("string"), whole_text().alias("text")).distinct()
-    size = f"octet_length(text) + coalesce(octet_length(item_id), 0) + {_ITEM_OVERHEAD}L"
-    passes = items.selectExpr(f"coalesce(sum({size}), 0) DIV {bytes_per_pass} + 1").first()[0]
-    if passes == 1:
-        found = _scan(docs, items, window_words)
+    if len(shares := _shares(items, bytes_per_pass)) > 1:
+        found = _scan_in_passes(docs, shares, window_words)
     else:
-        found = _scan_in_passes(docs, items, window_words, passes)
+        found = _scan(docs, items, window_words)
     hit_words = "aggregate(spans, 0L, (sum, span) -> sum + span.end_word - span.first_word)"
     return found.withColumn("n_hit", F.expr(hit_words))
 
@@ -88,16 +86,27 @@ def remove_spans(
     return found.select(F.col("row").withField("text", cleaned).alias("row")).select("row.*")
 
 
+def _shares(items: DataFrame, limit: int) -> list[DataFrame]:
+    """Deal the items into measured shares of at most ``limit`` bytes, or of one longer item."""
+    size = f"sum(octet_length(text) + coalesce(octet_length(item_id), 0) + {_ITEM_OVERHEAD}L)"
+    hands = 1
+    while True:
+        hand = F.expr(f"pmod(xxhash64(item_id IS NULL, item_id, text), {hands})")
+        dealt = items.groupBy(hand).agg(*exprs(size, "count(*)")).collect()
+        if all(measured <= limit or count == 1 for _, measured, count in dealt):
+            return [items.where(hand == number) for number, *_ in dealt]
+        hands = max(hands * 5 // 4, sum(measured for _, measured, _ in dealt) // limit) + 1
+
+
 def _scan(docs: DataFrame, items: DataFrame, window_words: int) -> DataFrame:
     scanner = per_worker(docs.sparkSession, _Scanner, *_index(items.toArrow(), window_words))
     return annotate(docs, whole_text(), _FOUND, lambda texts: scanner()(texts))
 
 
-def _scan_in_passes(docs: DataFrame, items: DataFrame, window_words: int, passes: int) -> DataFrame:
+def _scan_in_passes(docs: DataFrame, shares: list[DataFrame], window_words: int) -> DataFrame:
     """Keep only the hits of each pass, once per distinct text, and merge them at the end."""
     scratch, digest, hits = Scratch(docs.sparkSession), F.sha2(whole_text(), 256), []
-    for part in range(passes):
-        share = items.where(f"pmod(xxhash64(item_id, text), {passes}) = {part}")
+    for share in shares:
         found = _scan(docs.select("text"), share, window_words).where("size(spans) > 0")
         found = found.select(digest.alias("digest"), "spans", "item_ids")
         hits.append(scratch.keep(found.distinct()))
@@ -107,7 +116,7 @@ def _scan_in_passes(docs: DataFrame, items: DataFrame, window_words: int, passes
         .groupBy("digest")
         .agg(*exprs(f"{_MERGED_SPANS} AS spans", f"{all_items} AS item_ids"))
     )
-    rows = _scan(docs.select("text", F.struct("*").alias("row")), items.limit(0), window_words)
+    rows = _scan(docs.select("text", F.struct("*").alias("row")), shares[0].limit(0), window_words)
     rows = rows.select("row", "n_words", digest.alias("digest"))
     others = (name for name in docs.columns if name.lower() not in ("n_words", "spans", "item_ids"))
     return rows.join(scratch.keep(merged), "digest", "left").selectExpr(
@@ -123,6 +132,18 @@ def _normalised(texts: pa.Array) -> tuple[Words, SpanHashes]:
     return words, SpanHashes(words.hashes())
 
 
+def _spans(words: Words, hit: np.ndarray) -> list[list[tuple]]:
+    """The runs of hit words in each text."""
+    spans = [[] for _ in words.counts]
+    continued = np.zeros(len(words) + 1, bool)
+    continued[1:-1] = hit[:-1] & hit[1:] & (words.owner[:-1] == words.owner[1:])
+    firsts, lasts = np.flatnonzero(hit & ~continued[:-1]), np.flatnonzero(hit & ~continued[1:])
+    for first, last, text in zip(firsts, lasts, words.owner[firsts]):
+        origin = words.offsets[text]
+        spans[text].append((first - origin, last + 1 - origin, *words.byte_range(first, last)))
+    return spans
+
+
 def _index(items: pa.Table, window_words: int) -> tuple:
     """The arguments of a ``_Scanner`` for these items."""
     hashes, entries = [np.empty(0, np.uint64)], [np.empty((0, 3), np.int32)]
@@ -145,7 +166,7 @@ def _index(items: pa.Table, window_words: int) -> tuple:
 
 
 class _Scanner:
-    """Finds windows by sorted ``hashes``; ``entries`` gives each one's slice of ``joined`` and item."""
+    """Finds windows by sorted ``hashes``. ``entries`` has their slices of ``joined`` and items."""
 
     def __init__(
         self, hashes: np.ndarray, entries: np.ndarray, joined: bytes, item_ids: list, sizes: set
@@ -176,13 +197,7 @@ class _Scanner:
             sorted(set().union(*map(items_of.get, phrases_of_text.get(text, ()))) - {None})
             for text in range(len(texts))
         ]
-        spans = [[] for _ in range(len(texts))]
-        continued = np.zeros(len(words) + 1, bool)
-        continued[1:-1] = hit[:-1] & hit[1:] & (words.owner[:-1] == words.owner[1:])
-        for first, last in zip(*(np.flatnonzero(hit & ~c) for c in (continued[:-1], continued[1:]))):
-            origin = words.offsets[text := words.owner[first]]
-            spans[text].append((first - origin, last + 1 - origin, *words.byte_range(first, last)))
-        return words.counts, spans, item_ids
+        return words.counts, _spans(words, hit), item_ids
 
     def _candidates(self, first: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         likely = np.flatnonzero(self._occupied[hashes >> self._shift])

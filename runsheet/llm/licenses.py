@@ -69,7 +69,8 @@ def scan_licenses(
     )
     in_order = f"array({', '.join(map(literal, TERMS))})"
     by_strictness = f"""concat(
-        array_intersect({in_order}, best.terms), array_sort(array_except(best.terms, {in_order})))"""
+        array_intersect({in_order}, best.terms),
+        array_sort(array_except(best.terms, {in_order})))"""
     ids = docs.select("doc_id").distinct()
     return ids.join(best, F.expr("doc_id <=> matched_id"), "left").selectExpr(
         "doc_id",
@@ -161,8 +162,8 @@ def _bands(windows: DataFrame, banding: Banding) -> DataFrame:
 
     def shingle_hash(place: int) -> str:
         own = [f"w{k}" for k in words[place : place + banding.shingle_words]]
-        partial = f"{own[0]} IS NULL OR {own[-1]} IS NULL"
-        return f"IF({partial}, NULL, shiftrightunsigned(xxhash64({', '.join(own)}), 32)) AS h{place}"
+        value = f"shiftrightunsigned(xxhash64({', '.join(own)}), 32)"
+        return f"IF({own[0]} IS NULL OR {own[-1]} IS NULL, NULL, {value}) AS h{place}"
 
     # Odd 31-bit multipliers permute the 32-bit hashes, and their products cannot overflow.
     multipliers = random.Random(0).sample(range(1, 1 << 31, 2), banding.bands)

@@ -103,7 +103,8 @@ def _characters(part: str, permute: Permute) -> str:
     character = f"decode(unhex(lpad(hex({base} + moved[k]), 4, '0')), 'UTF-16BE')"
     new = let("moved", moved, f"transform(old, (c, k) -> {character})")
     new = let("old", f"regexp_extract_all({part}, {moving}, 0)", new)
-    return f"array_join(zip_with(split({part}, {moving}), {new}, (a, b) -> concat_ws('', a, b)), '')"
+    woven = f"zip_with(split({part}, {moving}), {new}, (kept, c) -> concat_ws('', kept, c))"
+    return f"array_join({woven}, '')"
 
 
 def _inner(kept_start: str, kept_end: str, permute: Permute) -> str:

@@ -1,5 +1,7 @@
 """The corpus operators with their production settings, over a folder of Parquet tables."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from runsheet.llm import attention, bpe, quality_rules, records
@@ -18,7 +20,6 @@ CONTEXT_TOKENS = 1024
 GOOD_SCORE = 0.3
 
 KEY_SETTING = "spark.runsheet.pseudonym.secret"
-# Anyone can undo pseudonyms made with this key. Set KEY_SETTING before processing real data.
 DEMONSTRATION_KEY = "runsheet demonstration key"
 
 TOKEN_DIGESTS = (
@@ -28,6 +29,8 @@ TOKEN_DIGESTS = (
 )
 _HELD_OUT = "crc32(CAST(doc_id AS STRING)) % 5 = 0"
 
+log = logging.getLogger(__name__)
+
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """``documents``, ``labels``, ``benchmark`` or ``conversations`` of the folder."""
@@ -36,7 +39,10 @@ def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def pseudonym_key(spark: SparkSession) -> str:
     """The key in the session's ``KEY_SETTING``, or else the public demonstration key."""
-    return spark.conf.get(KEY_SETTING, DEMONSTRATION_KEY)
+    key = spark.conf.get(KEY_SETTING, DEMONSTRATION_KEY)
+    if key == DEMONSTRATION_KEY:
+        log.warning("anyone can undo these pseudonyms: set %s for real data", KEY_SETTING)
+    return key
 
 
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:

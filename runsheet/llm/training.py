@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from runsheet.functions.syntax import exprs
 from runsheet.llm.batches import whole_text
+from runsheet.sources.scratch import Scratch
 
 SAMPLE_ROWS = 6000
 SAMPLE_BYTES = 16 << 20
@@ -28,18 +29,17 @@ def labelled_sample(
     )
     present = agreed.join(docs.select("doc_id"), "doc_id", "left_semi")
     chosen = present.withColumn("rank", F.xxhash64("doc_id")).orderBy("rank").limit(max_rows)
-    running = "sum(octet_length(text)) OVER (ORDER BY rank, text ROWS UNBOUNDED PRECEDING)"
-    sample = (
-        docs.select("doc_id", "text")
-        .join(F.broadcast(chosen), "doc_id")
-        .select("rank", whole_text().alias("text"), "label")
-        .where(f"octet_length(text) <= {max_bytes}")
-        .orderBy("rank", "text")
-        .limit(max_rows)
-        .selectExpr("text", "label", f"{running} AS bytes")
-        .where(f"bytes <= {max_bytes}")
-        .toArrow()
-    )
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    with Scratch(docs.sparkSession) as scratch:
+        texts = scratch.keep(texts.select("rank", whole_text().alias("text"), "label"))
+        sizes = texts.groupBy("rank").agg(
+            *exprs("count(*) AS n", "sum(octet_length(text)) AS size")
+        )
+        so_far = "OVER (ORDER BY rank)"
+        fits = f"sum(n) {so_far} <= {max_rows} AND sum(size) {so_far} <= {max_bytes} AS fits"
+        taken = sizes.where(f"n <= {max_rows} AND size <= {max_bytes}").selectExpr("rank", fits)
+        sample = texts.join(F.broadcast(taken.where("fits")), "rank", "left_semi").toArrow()
+    sample = sample.sort_by([("rank", "ascending"), ("text", "ascending")])
     return sample["text"].combine_chunks(), sample["label"].to_numpy()
 
 

@@ -92,7 +92,8 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark, odd, scratch):
 
 def test_each_stage_accepts_unfiltered_odd_rows(spark, odd):
     docs = queries.read_corpus_table(spark, odd, "documents")
-    runs = [lambda f=stage: f(spark, docs, odd).collect() for _, stage in corpus_pipeline.STAGES[1:]]
+    later_stages = corpus_pipeline.STAGES[1:]
+    runs = [lambda stage=stage: stage(spark, docs, odd).collect() for _, stage in later_stages]
     assert [len(ROWS) - len(rows) for rows in concurrently(spark, runs)] == [4, 1, 0, 0]
 
 
