@@ -113,7 +113,7 @@ def measure_rates(results: DataFrame) -> DataFrame:
 def _care_given(
     measurements: DataFrame, procedures: DataFrame, vital_types: DataFrame
 ) -> DataFrame:
-    """The evidence that the measures ask for, with its time. An ECG may be charted in either feed."""
+    """The timed evidence that the measures ask for. An ECG may be charted in either feed."""
     twelve_lead = literal(TWELVE_LEAD)
     care = first_match(
         [

@@ -33,7 +33,8 @@ def forecast_volume(
     known_days = "sequence(7 * back - 6, least(7 * back, days_known))"
     known = _total(f"transform({known_days}, d -> rhythm[weekday(date_sub({start}, int(d)))])")
     series = f"""transform(sequence(ceil(days_known / 7), 1, -1), back -> struct(
-        coalesce(try_element_at(weeks, back), 0) AS total, {known} / {_total("rhythm")} AS weight))"""
+        coalesce(try_element_at(weeks, back), 0) AS total,
+        {known} / {_total("rhythm")} AS weight))"""
     share = f"rhythm[weekday({start} + ahead)] / {_total('rhythm')}"
     return (
         _histories(daily, start, days)

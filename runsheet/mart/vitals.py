@@ -138,15 +138,16 @@ def count_measurements(
     """
     measured = _measured_in(vitals)
     bits = {field.name: 1 << place for place, field in enumerate(measured)}
-    known = vital_types.selectExpr(f"coalesce(bit_or(bigint({mapped('vital_type_code', bits)})), 0)")
+    bit = f"bigint({mapped('vital_type_code', bits)})"
+    known = vital_types.selectExpr(f"coalesce(bit_or({bit}), 0)").scalar()
     cells = (f"IF({_usable_text(f, corrected)} IS NULL, 0, {bits[f.name]}L)" for f in measured)
-    usable = F.expr(f"IF({IS_KEYED_SET}, {' | '.join(cells)}, 0)").bitwiseAND(known.scalar())
-    counts = {"sets": "count(*)", "empty": "count_if(cells = 0)", "keys": "bit_count(bit_or(cells))"}
+    usable = F.expr(f"IF({IS_KEYED_SET}, {' | '.join(cells)}, 0)").bitwiseAND(known)
+    counts = ("count(*) AS sets", "count_if(cells = 0) AS empty", "bit_count(bit_or(cells)) AS n")
     return (
         vitals.select("pcr_number", "vital_taken_time", usable.alias("cells"))
         .groupBy("pcr_number", "vital_taken_time")
-        .agg(*exprs(*(f"{count} AS {name}" for name, count in counts.items())))
-        .selectExpr(*(f"coalesce(sum({name}), 0)" for name in counts))
+        .agg(*exprs(*counts))
+        .selectExpr(*(f"coalesce(sum({name}), 0)" for name in ("sets", "empty", "n")))
     )
 
 

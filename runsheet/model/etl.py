@@ -1,7 +1,16 @@
 """The operational zone: what was loaded, when, and what was turned away."""
 
 from runsheet.model.stage import EXPORT_DATE, EXPORT_LINES, FILE_NAME
-from runsheet.model.table import BOOLEAN, INSTANT, LONG, TEXT, Field, Table, allowed_values, not_null
+from runsheet.model.table import (
+    BOOLEAN,
+    INSTANT,
+    LONG,
+    TEXT,
+    Field,
+    Table,
+    allowed_values,
+    not_null,
+)
 
 _SOURCE = Field("source", TEXT, "The job or stream that loaded")
 _LOAD_NUMBER = Field("load_number", LONG, "The source's own number for the load")

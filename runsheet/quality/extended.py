@@ -45,10 +45,11 @@ def check_extended_tables(warehouse: Warehouse) -> DataFrame:
     write = partial(warehouse.publish_result, "qa", "extended_failing_rows", failing)
     failing, *sizes = concurrently(spark, [write, *(read(table).count for table in RULES)])
     checked = [(table.name, rule, n) for table, n in zip(RULES, sizes) for rule in RULES[table]]
-    violations = failing.groupBy("table_name", "rule").agg(
+    each_rule = ["table_name", "rule"]
+    violations = failing.groupBy(*each_rule).agg(
         *exprs("count(*) AS violations", "count(DISTINCT pcr_number) AS reports_affected")
     )
-    summary = literal_rows(spark, _CHECKED, checked).join(violations, ["table_name", "rule"], "left")
+    summary = literal_rows(spark, _CHECKED, checked).join(violations, each_rule, "left")
     return warehouse.publish_result("qa", "extended_summary", summary.fillna(0))
 
 

@@ -147,8 +147,8 @@ class TableFolder:
         folder = f"data/{uuid4().hex}"
         path = f"{self.path}/{folder}"
         # The optimizer keeps a column's documentation only if an alias carries it.
-        documented = (F.col(quoted(c.name)).alias(c.name, metadata=c.metadata) for c in table.schema)
-        rows = conform(rows, table.fields).select(*documented)
+        aliases = (F.col(quoted(c.name)).alias(c.name, metadata=c.metadata) for c in table.schema)
+        rows = conform(rows, table.fields).select(*aliases)
         if period is None:
             rows.write.parquet(path)
             return (Part(folder),)

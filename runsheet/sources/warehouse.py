@@ -203,7 +203,8 @@ class Warehouse:
             tally = batch_counts.first if batch_counts is not None else lambda: None
             steps = [partial(self._count_rows, table, before, after), tally]
             (rows_before, rows_after), batch = concurrently(self.spark, steps)
-            counts = [rows_before, written.inserted, written.updated, rows_after, started_at, _now()]
+            counts = [rows_before, written.inserted, written.updated, rows_after]
+            counts += [started_at, _now()]
             if batch:
                 counts += [*batch[:2], batch[2] - written.inserted - written.updated]
             self._publish(table, after, load, *counts)
@@ -271,7 +272,8 @@ class Warehouse:
 
         Periods are taken in groups whose keys fit a broadcast, so that their rows need no shuffle.
         """
-        whole, period, on = snapshot.with_stored_columns(table), snapshot.period(table), keys.columns
+        whole, period = snapshot.with_stored_columns(table), snapshot.period(table)
+        on = keys.columns
         dated = [part for part in snapshot.parts if part.period is not None]
 
         def omit(parts: Sequence[Part], unwanted: DataFrame, fits: bool) -> Snapshot:

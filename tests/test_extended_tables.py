@@ -118,7 +118,8 @@ def test_medication_files_correct_staged_doses_of_stored_reports(spark, tmp_path
 
 def test_each_extended_rule_flags_its_own_rows(spark, tmp_path):
     crews = {"stored": "01|02", "pending": "03"}
-    given = [("stored", "x", " 01 "), ("stored", None, "03"), ("pending", "x", ""), ("no", "x", "9")]
+    given = [("stored", "x", " 01 "), ("stored", None, "03"), ("pending", "x", "")]
+    given.append(("unheard of", "x", "9"))
     tables = {
         mart.FACT_INCIDENT: [{"pcr_number": "stored"}],
         stage.INCIDENTS_STG: [
