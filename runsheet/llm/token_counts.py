@@ -6,7 +6,7 @@ and their pre-tokens are never shuffled.
 """
 
 from collections.abc import Iterable, Iterator
-from math import isqrt
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +28,7 @@ TABLE_ENTRIES = 1 << 16
 # A key is the pre-token itself with its size in the last byte, so a hit is never a false one.
 _KEY_BYTES = 15
 _LOW_BYTES = np.array([(1 << 8 * size) - 1 for size in range(9)], np.uint64)
+_MERGES_PER_CORE, _FAN_IN = 3, 32
 _SUMMARY = "pre_tokens ARRAY<STRING>, counts ARRAY<LONG>"
 
 Tally = tuple[pa.Array, np.ndarray]
@@ -54,7 +55,7 @@ def frequent_pre_tokens(docs: DataFrame, entries: int = TABLE_ENTRIES) -> list[s
     """At most ``entries`` pre-tokens, including each short one with over 1/``entries`` of all uses.
 
     Every task reduces its texts to one Misra-Gries summary of that size, and the summaries are
-    merged in a tree of two levels.
+    merged in a tree.
     """
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -64,9 +65,12 @@ def frequent_pre_tokens(docs: DataFrame, entries: int = TABLE_ENTRIES) -> list[s
         return _summary(((b[0].flatten(), b[1].flatten().to_numpy()) for b in batches), entries)
 
     summaries = docs.select(whole_text().alias("text")).mapInArrow(summarise, _SUMMARY)
-    for tasks in (isqrt(docs.sparkSession.sparkContext.defaultParallelism) * 2, 1):
+    tasks = _MERGES_PER_CORE * docs.sparkSession.sparkContext.defaultParallelism
+    while tasks > 1:
         summaries = summaries.repartition(tasks).mapInArrow(merge, _SUMMARY)
-    return [piece for row in summaries.select("pre_tokens").collect() for piece in row.pre_tokens]
+        tasks = ceil(tasks / _FAN_IN)
+    merged = summaries.repartition(1).mapInArrow(merge, _SUMMARY).select("pre_tokens")
+    return [piece for row in merged.collect() for piece in row.pre_tokens]
 
 
 class _Counter:
