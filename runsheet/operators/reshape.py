@@ -4,7 +4,7 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from runsheet.functions.syntax import literal
 from runsheet.functions.text import list_items
@@ -36,7 +36,7 @@ def conform(rows: DataFrame, fields: Sequence[Field]) -> DataFrame:
         for field in fields
         if field.name not in present and field.default is not None
     ]
-    schema = StructType([field.as_struct_field() for field in fields])
+    schema = StructType([StructField(field.name, field.type) for field in fields])
     return (rows.selectExpr("*", *defaults) if defaults else rows).to(schema)
 
 
