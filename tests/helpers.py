@@ -12,7 +12,8 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from runsheet.model.stage import exported_fields
+from runsheet.model.mart import CORE_MART
+from runsheet.model.stage import EXPORT_LINES, MEDICATION_LINES, STAGE_TABLES, exported_fields
 from runsheet.model.table import Table
 from runsheet.operators.reshape import conform
 from runsheet.sources.literals import literal_rows
@@ -34,6 +35,13 @@ def write_parquet(path: Path, table: Table, rows: Sequence[dict]) -> None:
     pq.write_table(pa.Table.from_pylist(list(rows), to_arrow_schema(table.schema)), path)
 
 
+def write_tables(folder: Path, rows_by_table: dict[Table, list[dict]]) -> str:
+    """Write a folder with every input table, empty unless rows are given for it."""
+    for table in (*STAGE_TABLES, *CORE_MART, EXPORT_LINES, MEDICATION_LINES):
+        write_parquet(folder / f"{table.name}.parquet", table, rows_by_table.get(table, []))
+    return str(folder)
+
+
 def bag(rows: Iterable[Sequence]) -> Counter:
     """Rows without their order, and with floats cut to nine significant digits."""
     return Counter(

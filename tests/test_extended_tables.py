@@ -17,7 +17,7 @@ from runsheet.plans.logs import audit_trail
 from runsheet.quality.extended import failing_rows
 from runsheet.staging.feeds import STROKE_SCORED_VITAL_FEED
 from runsheet.staging.queries import ingest_without_identifiers
-from tests.helpers import T1, T2, assert_rows, bag, checked_rows, rows_of, write_csv, write_parquet
+from tests.helpers import T1, T2, assert_rows, bag, checked_rows, rows_of, write_csv, write_tables
 
 SECOND = timedelta(seconds=1)
 MARCH, APRIL = ({"export_date": date(2025, month, 1)} for month in (3, 4))
@@ -31,12 +31,6 @@ def _code(text):
     return (text or "").strip(" ").upper() or "_UNK"
 
 
-def _folder(path, rows_by_table):
-    for table in (*stage.STAGE_TABLES, *mart.CORE_MART, stage.EXPORT_LINES, stage.MEDICATION_LINES):
-        write_parquet(path / f"{table.name}.parquet", table, rows_by_table.get(table, []))
-    return str(path)
-
-
 def _lines(name, *texts):
     return [{"file_name": name, "line_no": 10 * n, "line_text": t} for n, t in enumerate(texts)]
 
@@ -112,7 +106,7 @@ def test_medication_files_correct_staged_doses_of_stored_reports(spark, tmp_path
         stage.MEDICATIONS_STG: [dose, dose | {"medication_code": None}],
         stage.MEDICATION_LINES: _lines("medications_1.csv", header, *records),
     }
-    fact = plans.upsert_fact_medication(spark, _folder(tmp_path, tables))
+    fact = plans.upsert_fact_medication(spark, write_tables(tmp_path, tables))
     assert_rows(fact, "pcr_number medication_code dose", [("a", "MX1", 2.5), ("a", "_UNK", 1)])
 
 
@@ -131,7 +125,7 @@ def test_each_extended_rule_flags_its_own_rows(spark, tmp_path):
         columns = ("pcr_number", f"{kind}_code", "crew_member_id", f"{kind}_time")
         staged = [MARCH | dict(zip(columns, (*row, T1))) for row in rows]
         tables[getattr(stage, f"{kind.upper()}S_STG")] = staged
-    rows = checked_rows(plans.check_extended_mart, spark, _folder(tmp_path, tables))
+    rows = checked_rows(plans.check_extended_mart, spark, write_tables(tmp_path, tables))
     sizes = {("crew_bridge", 3): 4, ("fact_procedure", 4): 6, ("fact_medication", 1): 6}
     assert Counter((row.table_name, row.rows_checked) for row in rows) == sizes
     broken = {
@@ -180,7 +174,7 @@ def test_the_audit_trail_of_two_runs(spark, tmp_path):
         ],
         stage.PROCEDURES_STG: [MARCH | {"pcr_number": "unknown"}],
     }
-    rows = checked_rows(plans.load_audit_trail, spark, _folder(tmp_path, tables))
+    rows = checked_rows(plans.load_audit_trail, spark, write_tables(tmp_path, tables))
     entries = {(row.run_no, row.subject): [x for x in row[3:] if x is not None] for row in rows}
     expected = {
         "fact_incident": ([3, 0, 2, 0, 0], [2, 0, 0, 1, 1]),
@@ -197,7 +191,7 @@ def test_an_added_vital_reaches_the_fact_and_an_older_layout_does_not_remove_it(
     newer = MARCH | {"pcr_number": "a", "vital_taken_time": T1, "last_modified": T2, "sbp": 90}
     header = "stroke_scale_score,pcr_number,vital_taken_time,sbp"
     lines = _lines("vitals_1.csv", header, f"0,a,{T1},120")
-    folder = _folder(tmp_path, {stage.VITALS_STG: [newer], stage.EXPORT_LINES: lines})
+    folder = write_tables(tmp_path, {stage.VITALS_STG: [newer], stage.EXPORT_LINES: lines})
     rows = checked_rows(plans.promote_added_vital, spark, folder)
     found = {row.vital_type_code: (row.value_numeric, row.value_text) for row in rows}
     assert found == {"stroke_scale_score": (0, "0"), "sbp": (90, "90")}
@@ -227,7 +221,7 @@ def test_every_record_is_accounted_for_without_its_identifiers(spark, tmp_path):
         stage.EXPORT_LINES: crews + _lines("fuel.csv", "litres", " "),
         stage.MEDICATION_LINES: _lines("medications_1.csv", header, *doses),
     }
-    rows = checked_rows(ingest_without_identifiers, spark, _folder(tmp_path, tables))
+    rows = checked_rows(ingest_without_identifiers, spark, write_tables(tmp_path, tables))
     assert [row[2:] for row in sorted(rows)] == [
         (10, None, "unknown_feed", None, None, None),
         (10, hashed("a,7| 8 ||7"), None, "a", None, "|".join(map(hashed, "787"))),
