@@ -1,7 +1,8 @@
 """License detection by MinHash bands over overlapping windows, in built-in functions only.
 
 Texts are read once and never shuffled. Only windows that share a band with a window of some
-template leave the scan, and their shingles are then compared with the template's word for word.
+template leave the scan. Their shingles are then compared with the template's word for word, and
+lined up into passages, so that each notice of a document is judged on its own.
 """
 
 import random
@@ -56,16 +57,11 @@ def scan_licenses(
     text, has empty lists and null terms. For the rest, see ``match_templates``.
     """
     found = match_templates(docs, templates, min_containment, banding)
-    shown = ("first_word", "last_word", "license", "terms", "containment")
-    beaten = """exists(found, rival -> rival.family = m.family
-        AND rival.first_word <= m.last_word AND m.first_word <= rival.last_word
-        AND (rival.containment > m.containment
-             OR rival.containment = m.containment AND rival.shingles > m.shingles))"""
-    match = f"struct({', '.join(f'm.{name} AS {name}' for name in shown)})"
+    match = F.struct("first_word", "last_word", "license", "terms", "containment")
     best = (
-        found.groupBy(F.col("doc_id").alias("matched_id"))
-        .agg(F.sort_array(F.collect_set(F.struct(*shown, "family", "shingles"))).alias("found"))
-        .selectExpr("matched_id", f"transform(filter(found, m -> NOT {beaten}), m -> {match}) best")
+        _best_of_overlapping(found)
+        .groupBy(F.col("doc_id").alias("matched_id"))
+        .agg(F.sort_array(F.collect_set(match)).alias("best"))
     )
     in_order = f"array({', '.join(map(literal, TERMS))})"
     by_strictness = f"""concat(
@@ -86,14 +82,15 @@ def match_templates(
     min_containment: float = MIN_CONTAINMENT,
     banding: Banding = Banding(),
 ) -> DataFrame:
-    """One row for each document and template whose ``containment`` reaches the minimum.
+    """One row for each passage and template whose ``containment`` reaches the minimum.
 
-    Containment is the share of the template's distinct shingles that stand, word for word, in the
-    windows that retrieved it; ``first_word`` and ``last_word`` enclose them. Words are lower-cased
-    runs of letters and digits. ``templates`` is shaped like ``standard_templates``, the default;
-    one of fewer words than a shingle never matches.
+    Containment is the share of the template's distinct shingles that stand, word for word, in one
+    passage; ``first_word`` and ``last_word`` enclose them. A passage survives insertions and cuts
+    of up to half the template's length each, so phrases scattered over a text do not add up.
+    Words are lower-cased runs of letters and digits. ``templates`` is shaped like
+    ``standard_templates``, the default; one of fewer words than a shingle never matches.
 
-    Rows that share a ``doc_id``, or have none, count as parts of one document, so repeated rows
+    Rows that share a ``doc_id``, or have none, count as versions of one document, so repeated rows
     change nothing. Other columns are ignored.
     """
     templates = standard_templates(docs.sparkSession) if templates is None else templates
@@ -104,8 +101,12 @@ def match_templates(
     offsets = f"sequence({1 - banding.window}, size(words))"
     indexed = wordings.selectExpr("*", f"explode({offsets}) AS at")
     index = _bands(indexed, banding).select("band", "template").distinct()
-    shingles = indexed.selectExpr("template", f"{_shingle(0, banding)} AS shingle")
-    shingles = shingles.where("shingle IS NOT NULL").distinct()
+    shingles = (
+        indexed.selectExpr("*", f"{_shingle(0, banding)} AS shingle")
+        .where("shingle IS NOT NULL")
+        .groupBy("template", "shingle")
+        .agg(*exprs("min(at) AS offset", "max(size(words)) DIV 2 AS slack"))
+    )
     sizes = shingles.groupBy("template").agg(*exprs("count(*) AS shingles"))
     described = templates.drop("text").join(sizes, "template")
 
@@ -119,20 +120,52 @@ def match_templates(
     verified = (
         retrieved.selectExpr("doc_id", "template", "word", "posexplode(texts) AS (place, shingle)")
         .join(broadcast_if_small(shingles), ["template", "shingle"])
-        .groupBy("doc_id", "template")
+        .selectExpr("doc_id", "template", "slack", "offset", "word + place AS word")
+    )
+    return (
+        _passages(verified, banding)
+        .join(broadcast_if_small(described), "template")
+        .withColumn("containment", F.expr("shared / shingles"))
+        .where(F.col("containment") >= min_containment)
+        .drop("template", "passage", "shared")
+    )
+
+
+def _passages(verified: DataFrame, banding: Banding) -> DataFrame:
+    """Group verified shingles by the word at which each implies that its template starts.
+
+    A verbatim copy implies one start, an edited copy a few within ``slack`` of each other. Starts
+    are summed up first, so an id has no more of them than its longest text has words.
+    """
+    starts = verified.groupBy(*exprs("doc_id", "template", "slack", "word - offset AS start")).agg(
+        *exprs("collect_set(offset) AS offsets", "min(word) AS earliest", "max(word) AS latest")
+    )
+    in_order = "OVER (PARTITION BY doc_id, template ORDER BY start)"
+    return (
+        starts.repartition("doc_id")
+        .selectExpr("*", f"start - lag(start) {in_order} > slack AS opens")
+        .selectExpr("*", f"count_if(opens) {in_order} AS passage")
+        .groupBy("doc_id", "template", "passage")
         .agg(
             *exprs(
-                "size(collect_set(shingle)) AS shared",
-                "min(word + place) AS first_word",
-                f"max(word + place) + {banding.shingle_words - 1} AS last_word",
+                "size(array_distinct(flatten(collect_list(offsets)))) AS shared",
+                "min(earliest) AS first_word",
+                f"max(latest) + {banding.shingle_words - 1} AS last_word",
             )
         )
     )
+
+
+def _best_of_overlapping(matches: DataFrame) -> DataFrame:
+    """The best contained, and then the longest, of each run of overlapping matches of a family."""
+    in_order = "PARTITION BY doc_id, family ORDER BY first_word"
+    reach = f"max(last_word) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    by_merit = "PARTITION BY doc_id, family, notice ORDER BY containment DESC, shingles DESC"
     return (
-        verified.join(broadcast_if_small(described), "template")
-        .withColumn("containment", F.expr("shared / shingles"))
-        .where(F.col("containment") >= min_containment)
-        .drop("template", "shared")
+        matches.selectExpr("*", f"first_word > {reach} AS opens")
+        .selectExpr("*", f"count_if(opens) OVER ({in_order}) AS notice")
+        .selectExpr("*", f"rank() OVER ({by_merit}) AS merit")
+        .where("merit = 1")
     )
 
 

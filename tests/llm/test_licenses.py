@@ -55,6 +55,26 @@ def test_versions_are_told_apart_and_the_strictest_terms_count(spark):
     assert [(m.first_word, m.last_word) for m in rows[4].matches] == [(0, 2), (104, 107)]
 
 
+def test_each_notice_of_a_document_is_judged_on_its_own(spark):
+    filler, two, three = prose(3, 50), LONGEST["BSD-2-Clause"], LONGEST["BSD-3-Clause"]
+    creative = ["CC-BY-NC-4.0", "CC-BY-NC-SA-4.0"]
+    cases = {
+        f"CC BY-NC 4.0 {filler} CC BY-NC-SA 4.0": creative,
+        "CC BY-NC-SA 4.0, CC BY-NC 4.0": creative,
+        f"{three} {two}": ["BSD-2-Clause", "BSD-3-Clause"],
+        f"{three} {three}": ["BSD-3-Clause"],
+        f"GNU General Public License, version 2. {filler} Fishing license, version 3": ["GPL-2.0"],
+        f"under the MIT dome {filler} the MIT license office": [],
+        LONGEST["MIT"].replace("to deal", f"{prose(4, 12)} to deal"): ["MIT"],
+    }
+    assert by_id(scan_licenses(documents(spark, cases)), "licenses") == list(cases.values())
+
+
+def test_every_copy_of_a_repeated_notice_is_located(spark):
+    (row,) = scan_licenses(documents(spark, ["All rights reserved. " * 5000])).collect()
+    assert [m[:2] for m in row.matches] == [(first, first + 2) for first in range(0, 15_000, 3)]
+
+
 def test_own_templates_with_repeated_and_null_ids(spark):
     # A license made up for the test.
     wordings = ["for the eyes of Zorb only", "too short", None]
