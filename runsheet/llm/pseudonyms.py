@@ -22,10 +22,44 @@ FEISTEL_STEPS = 10
 _ALPHABETS = ("09", "az", "AZ", "àö", "ÀÖ", "øþ", "ØÞ", "αω", "ая", "АЯ", "一龥")
 # The 73,049 days of the years 1900 to 2099, as two symbols.
 _FIRST_DAY, _DAY_RADICES = "DATE'1900-01-01'", (17, 4297)
+_MONTHS = (
+    *("January", "February", "March", "April", "May", "June"),
+    *("July", "August", "September", "October", "November", "December"),
+)
+_MONTH = f"(?=[A-S])(?:{'|'.join(f'{name[:3]}(?:{name[3:]})?' for name in _MONTHS)})"
+_YEAR, _DAY = r"(?:19|20)\d\d", r"\d\d?(?:st|nd|rd|th)?"
+# The ways to write a date, by the order of its year, month and day.
+_DATE_LAYOUTS = {
+    "ymd": rf"{_YEAR}(?:-\d\d-|/\d\d/)\d\d",
+    "mdy": rf"(?:\d\d?/\d\d?/|{_MONTH}\.? {_DAY},? ){_YEAR}",
+    "dmy": rf"(?:\d\d?\.\d\d?\.|\d\d?-{_MONTH}-|{_DAY} {_MONTH}[.,]? ){_YEAR}",
+}
+# The length of an international bank account number in each European country.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK|FI|NL",
+    19: "SI",
+    20: "AT|EE|LT|LU",
+    21: "CH|HR|LI|LV",
+    22: "BG|DE|GB|IE",
+    24: "AD|CZ|ES|RO|SE|SK",
+    25: "PT",
+    26: "IS",
+    27: "FR|GR|IT|MC|SM",
+    28: "CY|HU|PL",
+    31: "MT",
+}
+_IBAN = "|".join(
+    rf"(?:{countries})\d\d(?: ?[A-Z\d]){{{length - 4}}}"
+    for length, countries in _IBAN_COUNTRIES.items()
+)
 _SECRET_LABEL = (
     r"(?i:password|passwd|secret|token|api[_-]?key|access[_-]?key)[\"']? {0,3}[=:] {0,3}[\"']?"
 )
 _SECRET_PREFIX = r"AKIA|ASIA|gh[pousr]_"
+# A value touches no letter or digit, except for the T that joins a time to a date.
+_VALUE_START, _VALUE_END = "(?<![A-Za-z0-9])", r"(?!(?!T\d\d:)[A-Za-z0-9])"
 
 Permute = Callable[[str, str], str]
 
@@ -45,7 +79,10 @@ def pseudonymize(docs: DataFrame, key: str, kinds: Iterable[str] | None = None)
 
 
 def restore(docs: DataFrame, key: str, kinds: Iterable[str] | None = None) -> DataFrame:
-    """Undo ``pseudonymize``, given the same key and kinds."""
+    """Undo ``pseudonymize``, given the same key and kinds.
+
+    A date comes back as the same day, though perhaps with other padding or its month spelled out.
+    """
     return _rewrite(docs, key, kinds, direction=-1).drop("pii")
 
 
@@ -55,7 +92,7 @@ def _rewrite(docs: DataFrame, key: str, kinds: Iterable[str] | None, direction:
         raise ValueError(f"give a key, and kinds out of {', '.join(KINDS)}")
     chosen = {name: kind for name, kind in KINDS.items() if name in wanted}
     any_value = "|".join(kind.pattern for kind in chosen.values())
-    pattern = literal(f"(?<![A-Za-z0-9])(?:{any_value})(?![A-Za-z0-9])")
+    pattern = literal(f"{_VALUE_START}(?:{any_value}){_VALUE_END}")
 
     def branch(name: str, kind: Kind) -> tuple[str, str]:
         subkey = sha256(f"{name}:{key}".encode()).hexdigest()
@@ -132,6 +169,20 @@ def _card(permute: Permute) -> str:
     return f"IF({_luhn_remainder('value')} = 0, {pseudonym}, NULL)"
 
 
+def _iban_check_digits(iban: str) -> str:
+    """The two digits that ISO 13616 derives from the account and country. A counts as 10."""
+    symbols = f"regexp_extract_all(concat(substr({iban}, 5), left({iban}, 2), '00'), '[^ ]', 0)"
+    step = "IF(c < 'A', rest * 10 + ascii(c) - 48, rest * 100 + ascii(c) - 55) % 97"
+    return f"format_string('%02d', 98 - aggregate({symbols}, 0, (rest, c) -> {step}))"
+
+
+def _bank_account(permute: Permute) -> str:
+    """The country stays, and the check digits are made anew."""
+    checked = f"overlay(account PLACING {_iban_check_digits('account')} FROM 3)"
+    pseudonym = let("account", _inner(".{4}", "", permute), checked)
+    return f"IF(substr(value, 3, 2) = {_iban_check_digits('value')}, {pseudonym}, NULL)"
+
+
 def _phone(permute: Permute) -> str:
     """The last ten digits move, so a number links with and without its country code."""
     before_last_ten = r".*?(?=(?:\D*\d){0,10}$)"
@@ -153,20 +204,46 @@ def _ip_address(permute: Permute) -> str:
 
 
 def _date(permute: Permute) -> str:
-    """A day has one pseudonym in all three layouts, written with two-digit days and months."""
-    layouts = {"-": "yyyy-MM-dd", "/": "MM/dd/yyyy", ".": "dd.MM.yyyy"}
-    orders = {"-": "n[0], n[1], n[2]", "/": "n[2], n[0], n[1]", ".": "n[2], n[1], n[0]"}
-    layout = first_match((f"contains(value, '{mark}')", f"'{x}'") for mark, x in layouts.items())
-    iso = first_match(
-        (f"contains(value, '{mark}')", f"concat_ws('-', {x})") for mark, x in orders.items()
+    """A day has one pseudonym in all layouts, so it links however each document writes it."""
+    layout = first_match(
+        (f"value RLIKE {literal(f'^{pattern}$')}", literal(order))
+        for order, pattern in _DATE_LAYOUTS.items()
     )
-    days = let("n", _numbers("value"), f"datediff(try_cast({iso} AS DATE), {_FIRST_DAY})")
+    fields = "map_from_arrays(split(layout, ''), regexp_extract_all(value, '[A-Za-z0-9]+', 0))"
+    short_names = f"array({', '.join(literal(name[:3]) for name in _MONTHS)})"
+    month = f"coalesce(try_cast(old['m'] AS INT), array_position({short_names}, left(old['m'], 3)))"
+    iso = f"concat_ws('-', old['y'], {month}, regexp_extract(old['d'], '[0-9]+', 0))"
     major, minor = _DAY_RADICES
     moved = permute(f"array(days DIV {minor}, days % {minor})", f"array({major}, {minor})")
-    day = f"split(CAST(date_add({_FIRST_DAY}, m[0] * {minor} + m[1]) AS STRING), '-')"
-    spelled = f"replace(replace(replace({layout}, 'yyyy', ymd[0]), 'MM', ymd[1]), 'dd', ymd[2])"
-    pseudonym = let("ymd", let("m", moved, day), spelled)
-    return let("days", days, f"IF(days IS NULL, NULL, {pseudonym})")
+    new_date = let("m", moved, f"date_add({_FIRST_DAY}, m[0] * {minor} + m[1])")
+    pseudonym = f"IF(days IS NULL, NULL, {let('new', new_date, _date_spelled_alike())})"
+    days = f"datediff(try_cast({iso} AS DATE), {_FIRST_DAY})"
+    return let("old", let("layout", layout, fields), let("days", days, pseudonym))
+
+
+def _date_spelled_alike() -> str:
+    """The date ``new``, written like ``value``, whose fields are in the map ``old``.
+
+    Numbers get two digits, except for a day that a space sets off from its month's name.
+    """
+    name = f"elt(month(new), {', '.join(map(literal, _MONTHS))})"
+    is_short = "length(old['m']) = 3 AND (old['m'] != 'May' OR value RLIKE '[-.]')"
+    month = first_match(
+        [("old['m'] < 'A'", "format_string('%02d', month(new))"), (is_short, f"left({name}, 3)")],
+        otherwise=name,
+    )
+    ending = "IF(day(new) DIV 10 = 1, NULL, get(array('st', 'nd', 'rd'), day(new) % 10 - 1))"
+    day = first_match(
+        [
+            ("length(old['d']) > 2", f"concat(day(new), coalesce({ending}, 'th'))"),
+            ("contains(value, ' ')", "string(day(new))"),
+        ],
+        otherwise="format_string('%02d', day(new))",
+    )
+    fields = f"map('y', string(year(new)), 'm', {month}, 'd', {day})"
+    woven = f"""zip_with(split(value, '[A-Za-z0-9]+'), map_keys(old),
+        (kept, field) -> concat_ws('', kept, {fields}[field]))"""
+    return f"array_join({woven}, '')"
 
 
 class Kind(NamedTuple):
@@ -186,6 +263,7 @@ KINDS = {
         r"|(?:AKIA|ASIA)[A-Z\d]{16}|gh[pousr]_[A-Za-z\d]{36}",
         partial(_inner, f"{_SECRET_LABEL}|{_SECRET_PREFIX}", ""),
     ),
+    "bank_account": Kind(rf"(?=[A-Z][A-Z]\d)(?:{_IBAN})", _bank_account),
     "card": Kind(r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}", _card),
     "phone": Kind(
         r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}|\+\d(?:[ ()-]{0,2}\d){7,14}",
@@ -193,7 +271,5 @@ KINDS = {
     ),
     "social_security": Kind(r"\d{3}-\d{2}-\d{4}", _social_security),
     "ip_address": Kind(r"(?<!\d\.)\d{1,3}(?:\.\d{1,3}){3}(?!\.\d)", _ip_address),
-    "date": Kind(
-        r"(?:19|20)\d\d-\d\d-\d\d|\d\d?/\d\d?/(?:19|20)\d\d|\d\d?\.\d\d?\.(?:19|20)\d\d", _date
-    ),
+    "date": Kind("|".join(_DATE_LAYOUTS.values()), _date),
 }
