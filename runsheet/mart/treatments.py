@@ -89,6 +89,13 @@ def treatment_changes(
     return upsert_newer(stored, keyed, kind.fact.key)
 
 
+def count_treatments(staged: DataFrame, kind: Treatment, is_ready: str = "true") -> DataFrame:
+    """One row for the load log: a batch's rows, those that it leaves out, and its treatments."""
+    taken = f"({kind.is_keyed} AND {is_ready}) IS TRUE"
+    keys = f"count(DISTINCT IF({taken}, pcr_number, NULL), {kind.member_code}, {kind.time})"
+    return staged.selectExpr("count(*)", f"count_if(NOT {taken})", keys)
+
+
 def with_codes(fact: DataFrame, dimension: DataFrame, kind: Treatment) -> DataFrame:
     """The fact with its surrogate key shown as the member's code."""
     key = kind.dimension.surrogate

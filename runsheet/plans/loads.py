@@ -14,7 +14,7 @@ from runsheet.mart.incidents import (
     rekeyed_reports,
 )
 from runsheet.mart.lists import crew_members, report_crews
-from runsheet.mart.treatments import Treatment, treatment_changes
+from runsheet.mart.treatments import Treatment, count_treatments, treatment_changes
 from runsheet.mart.vitals import count_measurements, vital_changes
 from runsheet.model.mart import (
     CREW_BRIDGE,
@@ -131,12 +131,20 @@ def load_treatments(
 
 
 def load_treatment_fact(
-    warehouse: Warehouse, staged: DataFrame, kind: Treatment, load: Load | None = None
+    warehouse: Warehouse,
+    staged: DataFrame,
+    kind: Treatment,
+    load: Load | None = None,
+    is_ready: str = "true",
 ) -> None:
-    """Merge staged procedures or medications into their fact. Their codes must be loaded first."""
-    stored = warehouse.read_overlap(kind.fact, staged)
-    changes = treatment_changes(staged, stored, warehouse.read(kind.dimension), kind)
-    warehouse.merge(kind.fact, changes, load)
+    """Merge staged procedures or medications into their fact. Their codes must be loaded first.
+
+    Rows for which the expression ``is_ready`` does not hold are left out, and logged as dropped.
+    """
+    ready = staged.where(is_ready)
+    stored = warehouse.read_overlap(kind.fact, ready)
+    changes = treatment_changes(ready, stored, warehouse.read(kind.dimension), kind)
+    warehouse.merge(kind.fact, changes, load, load and count_treatments(staged, kind, is_ready))
 
 
 def load_providers(

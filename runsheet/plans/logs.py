@@ -39,7 +39,7 @@ def log_gate(warehouse: Warehouse, load: Load, summary: DataFrame) -> None:
 
 
 def audit_trail(warehouse: Warehouse) -> DataFrame:
-    """Every logged load of the two core facts, and every check that followed a load."""
+    """Every logged load of a fact, and every check that followed a load."""
     loads = warehouse.read(LOAD_LOG).where("rows_read IS NOT NULL")
     loads = loads.selectExpr(
         *("source", "load_number", "'load' AS entry_type", "table_name AS subject"),

@@ -20,10 +20,12 @@ PENDING_MEDICATIONS = replace(MEDICATIONS_STG, zone="etl", name="pending_medicat
 def load_medications(warehouse: Warehouse, staged: DataFrame, load: Load | None = None) -> None:
     """Load the doses whose report is stored. The others wait, and are tried with each later load.
 
-    A dose without a report number or a time can never be loaded and is dropped.
+    A dose without a report number or a time can never be loaded and is dropped. The load log
+    counts a waiting dose as read by every load that tries it, and as dropped until one takes it.
     """
     doses = conform(staged, MEDICATIONS_STG.fields).union(warehouse.read(PENDING_MEDICATIONS))
     reports = warehouse.read(FACT_INCIDENT).selectExpr("pcr_number", "true AS has_report")
+    unkeyed = doses.where(f"NOT ({MEDICATIONS.is_keyed})")
     doses = once_per_key(
         doses.where(MEDICATIONS.is_keyed),
         ["pcr_number"],
@@ -35,5 +37,6 @@ def load_medications(warehouse: Warehouse, staged: DataFrame, load: Load | None
         doses = scratch.keep(doses)
         # Reports may have come since a failed attempt, so a repeated load merges again, unlogged.
         unless_repeated = None if warehouse.snapshot(MEDICATIONS.fact).has_taken(load) else load
-        load_treatment_fact(warehouse, doses.where("has_report"), MEDICATIONS, unless_repeated)
+        batch = doses.unionByName(unkeyed, allowMissingColumns=True)
+        load_treatment_fact(warehouse, batch, MEDICATIONS, unless_repeated, is_ready="has_report")
         warehouse.overwrite(PENDING_MEDICATIONS, doses.where("has_report IS NULL").distinct())

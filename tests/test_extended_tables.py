@@ -10,11 +10,15 @@ import pytest
 
 from runsheet.clinical.follow_through import INDICATIONS
 from runsheet.clinical.queries import care_timeline, treatment_follow_through
+from runsheet.mart.treatments import PROCEDURES
 from runsheet.model import mart, stage
 from runsheet.plans import queries as plans
 from runsheet.plans.daily import run_daily_load
-from runsheet.plans.logs import audit_trail
+from runsheet.plans.loads import load_treatments
+from runsheet.plans.logs import audit_trail, log_loads
+from runsheet.plans.medications import load_medications
 from runsheet.quality.extended import failing_rows
+from runsheet.sources.table_folder import Load
 from runsheet.staging.feeds import STROKE_SCORED_VITAL_FEED
 from runsheet.staging.queries import ingest_without_identifiers
 from tests.helpers import T1, T2, assert_rows, bag, checked_rows, rows_of, write_csv, write_tables
@@ -110,6 +114,32 @@ def test_medication_files_correct_staged_doses_of_stored_reports(spark, tmp_path
     assert_rows(fact, "pcr_number medication_code dose", [("a", "MX1", 2.5), ("a", "_UNK", 1)])
 
 
+def test_treatment_loads_log_what_they_read_dropped_and_left(spark, warehouse):
+    def staged(table, kind, *rows):
+        columns = ("pcr_number", f"{kind}_code", f"{kind}_time", "last_modified")
+        return rows_of(spark, table, *(MARCH | dict(zip(columns, row)) for row in rows))
+
+    warehouse.overwrite(mart.FACT_INCIDENT, rows_of(spark, mart.FACT_INCIDENT, {"pcr_number": "a"}))
+    first = [("a", "x", T1, T1), ("a", " X", T1, T1), ("a", "y", T1, T1), ("a", "x", None, T1)]
+    second = [("a", "x", T1, T2), ("a", "y", T1, T1), (None, "y", T1, T1)]
+    for number, rows in enumerate([first, second], start=1):
+        procedures = staged(stage.PROCEDURES_STG, "procedure", *rows)
+        load_treatments(warehouse, procedures, PROCEDURES, Load("test", number))
+        log_loads(warehouse, "test", [mart.FACT_PROCEDURE])
+    doses = staged(stage.MEDICATIONS_STG, "medication", *first, ("not stored", "x", T1, T1))
+    load_medications(warehouse, doses, Load("test", 1))
+    log_loads(warehouse, "test", [mart.FACT_MEDICATION])
+    assert_rows(
+        audit_trail(warehouse),
+        "subject load_number rows_read rows_dropped inserted updated unchanged",
+        [
+            ("fact_procedure", 1, 4, 1, 2, 0, 0),
+            ("fact_procedure", 2, 3, 1, 0, 1, 1),
+            ("fact_medication", 1, 5, 2, 2, 0, 0),
+        ],
+    )
+
+
 def test_each_extended_rule_flags_its_own_rows(spark, tmp_path):
     crews = {"stored": "01|02", "pending": "03"}
     given = [("stored", "x", " 01 "), ("stored", None, "03"), ("pending", "x", "")]
