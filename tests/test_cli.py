@@ -43,7 +43,9 @@ def test_from_csv_files_to_a_report(spark, warehouse, tmp_path, capsys):
     assert main(["gate", warehouse.root]) == 1
     assert "extreme_durations" in capsys.readouterr().out
     assert main(["audit", warehouse.root]) == 0
-    assert capsys.readouterr().out.count("promotion") == 11
+    trail = capsys.readouterr().out
+    assert trail.count("promotion") == 13
+    assert trail.count("fact_procedure") == trail.count("fact_medication") == 1
 
 
 def test_taking_over_an_existing_mart(warehouse, tmp_path):
