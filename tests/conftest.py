@@ -22,7 +22,8 @@ def spark(tmp_path_factory):
         # A zone with clock changes exposes any expression that converts local times.
         "spark.sql.session.timeZone": "America/New_York",
     }
-    session = get_session("local[*]", settings)
+    # A failed task gets a second attempt, as it would on a cluster.
+    session = get_session("local[*, 2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
