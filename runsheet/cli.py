@@ -58,6 +58,7 @@ _ARGUMENTS = {
     "--last": {"type": date.fromisoformat, "help": "last export date to load"},
     "--percent": {"type": float, "default": GATE_PERCENT, "help": "reports that a check may flag"},
     "--every": {"help": "keep looking for files this often, such as '1 minute'"},
+    "--batch-bytes": {"type": int, "help": "take a backlog of single files in batches this large"},
     "--output": {"help": "write the whole result to this new Parquet folder"},
 }
 
@@ -98,8 +99,9 @@ def _watch(args: argparse.Namespace) -> None:
     """Stage exports as they appear in a folder, and promote them if asked to."""
     folder, run = DropFolder(args.exports), StreamRun(args.checkpoint, args.every)
     promotion = partial(promote, corrected=args.corrected, extended=args.extended)
-    options = {"by_name": args.by_name, "then": promotion if args.promote else None}
-    watch_drop_folder(_open(args), folder, run, ALL_FEEDS, **options).awaitTermination()
+    options = {"by_name": args.by_name, "bytes_per_batch": args.batch_bytes}
+    then = promotion if args.promote else None
+    watch_drop_folder(_open(args), folder, run, ALL_FEEDS, then=then, **options).awaitTermination()
 
 
 def _promote(args: argparse.Namespace) -> None:
@@ -164,7 +166,8 @@ _COMMANDS = {
     "land": (_land, "exports warehouse --salt-file"),
     "watch": (
         _watch,
-        "exports warehouse checkpoint --every --by-name --promote --corrected --extended",
+        "exports warehouse checkpoint --every --batch-bytes --by-name "
+        "--promote --corrected --extended",
     ),
     "promote": (_promote, "warehouse --corrected --extended"),
     "backfill": (_backfill, "warehouse --first --last"),

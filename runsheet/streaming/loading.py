@@ -43,10 +43,12 @@ def watch_drop_folder(
     feeds: Sequence[Feed] = STANDARD_FEEDS,
     *,
     by_name: bool = False,
+    bytes_per_batch: int | None = None,
     then: Callable[[Warehouse], object] | None = None,
 ) -> StreamingQuery:
     """Stage each export that appears in the folder, once. Exports must appear whole.
 
+    ``bytes_per_batch`` splits a backlog of single-file exports, so that a failure costs one batch.
     ``then`` runs after each batch and must be safe to repeat, as a promotion is.
     """
 
@@ -56,7 +58,7 @@ def watch_drop_folder(
         if then:
             then(warehouse)
 
-    return run.start(folder.stream_lines(warehouse.spark), stage)
+    return run.start(folder.stream_lines(warehouse.spark, bytes_per_batch), stage)
 
 
 def promote_incident_stream(

@@ -121,3 +121,25 @@ def test_the_drop_folder_stages_each_file_once(warehouse, tmp_path, run, crash_b
     assert_rows(warehouse.read(PROCEDURES_STG), "pcr_number", [("a\nb",), ("c",)])
     assert_rows(warehouse.read(FILE_LEDGER), "status staged_rows", [("loaded", 1)] * 2)
     assert staged_after_batch == [1, 2]
+
+
+def test_a_backlog_of_exports_is_staged_in_batches(warehouse, tmp_path, run):
+    for name in "ab":
+        rows = [{"pcr_number": name}] * 2
+        write_csv(tmp_path / "drop" / f"procedures_{name}.csv", PROCEDURES_STG, *rows)
+    staged_after_batch = []
+    loading.watch_drop_folder(
+        *(warehouse, DropFolder(str(tmp_path / "drop")), run, [PROCEDURE_FEED]),
+        bytes_per_batch=1,
+        then=lambda loaded: staged_after_batch.append(loaded.read(PROCEDURES_STG).count()),
+    ).awaitTermination()
+    assert staged_after_batch == [2, 4]
+
+
+def test_batches_never_stage_a_piece_of_an_export(warehouse, tmp_path, run):
+    part = tmp_path / "drop" / "file_name=procedures_1.csv" / "part-0.txt"
+    write_csv(part, PROCEDURES_STG, {"pcr_number": "a"})
+    folder = DropFolder(str(tmp_path / "drop"))
+    with pytest.raises(StreamingQueryException, match="export in parts"):
+        loading.watch_drop_folder(warehouse, folder, run, bytes_per_batch=1).awaitTermination()
+    assert warehouse.read(FILE_LEDGER).isEmpty()
