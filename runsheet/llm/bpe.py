@@ -7,7 +7,10 @@ and then concatenated. The ids are those of the tokenizers library.
 
 import json
 import re
+from array import array
 from collections.abc import Iterator
+from functools import cached_property
+from heapq import heappop, heappush
 from itertools import pairwise
 
 import numpy as np
@@ -30,6 +33,7 @@ from runsheet.llm.pretokens import BYTE_ALPHABET, TextEncoder, plain_word, read_
 _BYTE_OF = {character: byte for byte, character in enumerate(BYTE_ALPHABET)}
 _ABSORBED = _UNRANKED = -1
 _NO_MERGE = 1 << 31
+_SHARED_PASSES = 64
 
 
 def encode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -138,10 +142,13 @@ class FragmentEncoder:
     def _merge(self, symbols: np.ndarray, fragment: np.ndarray) -> None:
         """In each pass, every unfinished fragment merges all occurrences of its best pair.
 
-        Forced boundaries keep fragments short, so few passes are needed even without spaces.
+        Forced boundaries keep most fragments short. A long run of letters could take a pass for
+        every token of the vocabulary, so whatever outlasts the shared passes is finished alone.
         """
         at, ranks = np.arange(len(symbols)), np.full(len(symbols), _UNRANKED)
-        while len(at):
+        for _ in range(_SHARED_PASSES):
+            if not len(at):
+                return
             starts = run_starts(fragment)
             ranks[starts - 1] = _NO_MERGE
             new = np.flatnonzero(ranks == _UNRANKED)
@@ -157,6 +164,39 @@ class FragmentEncoder:
             ranks[left] = ranks[left - 1] = _UNRANKED
             going[left + 1] = False
             at, fragment, ranks = at[going], fragment[going], ranks[going]
+        for members in np.split(at, run_starts(fragment)[1:]):
+            symbols[members] = self._merge_alone(symbols[members].tolist())
+
+    def _merge_alone(self, fragment: list[int]) -> array:
+        """Merge one fragment's pairs by rank, then position, with a heap over a linked list."""
+        size = len(fragment)
+        # The extra symbol merges with nothing. It follows the last one and, at -1, leads the first.
+        symbols = array("i", [*fragment, _ABSORBED])
+        before, after = array("i", range(-1, size)), array("i", [*range(1, size + 1), 0])
+        waiting = []
+
+        def rank_at(left: int) -> int | None:
+            return self._rank_by_pair.get(symbols[left] << 32 | symbols[after[left]])
+
+        def offer(left: int) -> None:
+            if (rank := rank_at(left)) is not None:
+                heappush(waiting, rank * size + left)
+
+        for left in range(size):
+            offer(left)
+        while waiting:
+            rank, left = divmod(heappop(waiting), size)
+            if rank_at(left) == rank:
+                right = after[left]
+                symbols[left], symbols[right] = self._merged[rank], _ABSORBED
+                after[left], before[after[right]] = after[right], left
+                offer(before[left])
+                offer(left)
+        return symbols[:size]
+
+    @cached_property
+    def _rank_by_pair(self) -> dict[int, int]:
+        return dict(zip(self._pairs.tolist(), self._ranks.tolist()))
 
     def _rank_of(self, pairs: np.ndarray) -> np.ndarray:
         nearest = np.minimum(np.searchsorted(self._pairs, pairs), len(self._pairs) - 1)

@@ -75,6 +75,16 @@ def test_long_texts_without_spaces(fragment_encoder, library_ids, alphabet):
     assert fragment_encoder([text]) == [library_ids(text)]
 
 
+@pytest.mark.parametrize("passes", [0, 1, 3])
+def test_fragments_finished_alone_get_the_same_ids(
+    fragment_encoder, library_ids, monkeypatch, passes
+):
+    monkeypatch.setattr(bpe, "_SHARED_PASSES", passes)
+    texts = [*filter(None, ODD_TEXTS[:-1]), prose(1, 500), *("a" * size for size in range(20))]
+    assert fragment_encoder(texts) == list(map(library_ids, texts))
+    assert fragment_encoder(["", "a"]) == [[], library_ids("a")]
+
+
 def test_encoding_and_decoding_equal_the_library(spark, tokenizer_file, library, library_ids):
     encoded = bpe.encode(documents(spark, ODD_TEXTS), tokenizer_file)
     rows = sorted(bpe.decode(encoded, tokenizer_file).select("doc_id", "ids", "decoded").collect())
