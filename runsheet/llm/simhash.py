@@ -26,6 +26,7 @@ SHINGLE_WORDS = 3
 RADIUS = 3
 BUCKET_SIZE = 2048
 HASH_SEED = 42
+HOT_FINGERPRINTS = 10_000
 
 _BITS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(float)
 
@@ -56,7 +57,8 @@ def near_duplicate_groups(
     """
     marked = with_fingerprints(docs.select("doc_id", "text"), shingle_words)
     members = scratch.keep(marked.select("doc_id", "fingerprint"))
-    distinct = scratch.keep(members.groupBy("fingerprint").agg(*exprs("min(doc_id) AS first_id")))
+    totals = exprs("min(doc_id) AS first_id", "count(*) AS copies")
+    distinct = scratch.keep(members.groupBy("fingerprint").agg(*totals))
     links = link_fingerprints(distinct.select("fingerprint"), scratch, radius, bucket_size)
 
     linked = distinct.join(connected_components(links, scratch), F.expr("fingerprint = node"))
@@ -66,10 +68,11 @@ def near_duplicate_groups(
     led = linked.join(splittable(leaders), "component")
     labels = look_up(distinct, led, ("fingerprint", "node"), "leader").selectExpr(
         "fingerprint",
+        "copies",
         "coalesce(leader.first_id, first_id) AS component_id",
         "coalesce(leader.fingerprint = fingerprint, true) AS leads",
     )
-    return members.join(scratch.keep(labels), "fingerprint").selectExpr(
+    return _with_labels(members, scratch.keep(labels)).selectExpr(
         "doc_id", "fingerprint", "component_id", "leads AND doc_id <=> component_id AS is_first"
     )
 
@@ -120,6 +123,18 @@ def link_fingerprints(
     return ordered.mapInArrow(partial(_link_buckets, radius=radius), "a LONG, b LONG")
 
 
+def _with_labels(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """Give every member the label of its fingerprint, however many ``copies`` share it.
+
+    The labels of the ``HOT_FINGERPRINTS`` most copied are broadcast, and their members stay where
+    they are. All others are shuffled, and none of those keys has over 1/``HOT_FINGERPRINTS`` of
+    the rows.
+    """
+    hot = F.broadcast(labels.orderBy(F.desc("copies"), "fingerprint").limit(HOT_FINGERPRINTS))
+    others = members.join(hot, "fingerprint", "left_anti").join(labels, "fingerprint")
+    return members.join(hot, "fingerprint").unionByName(others)
+
+
 def _bounded_buckets(distinct: DataFrame, scratch: Scratch, radius: int, limit: int) -> DataFrame:
     """Deal fingerprints into buckets of at most ``limit`` so that each close pair shares one.
 

@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from runsheet.llm import queries
+from runsheet.llm import queries, simhash
 from runsheet.llm.bit_slices import close_pairs
 from runsheet.llm.simhash import (
     drop_near_duplicates,
@@ -88,6 +88,17 @@ def test_texts_without_words_form_one_group_and_null_ids_lead_last(spark, scratc
     assert_rows(groups, "doc_id component_id is_first", expected)
 
 
+def test_copies_of_a_hot_text_do_not_meet_in_one_task(spark, scratch, configure, monkeypatch):
+    configure({"spark.sql.adaptive.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1})
+    monkeypatch.setattr(simhash, "HOT_FINGERPRINTS", 1)
+    text = "IF(id % 2 = 0, 'hot', sha1(string(id DIV 4))) AS text"
+    docs = spark.range(0, 800, numPartitions=8).selectExpr("id AS doc_id", text)
+    groups = near_duplicate_groups(docs, scratch).selectExpr("*", "spark_partition_id() AS task")
+    rows = sorted(groups.collect())
+    assert [row.component_id for row in rows] == [n % 2 * (n // 4 * 4 + 1) for n in range(800)]
+    assert len({row.task for row in rows if row.component_id == 0}) > 1
+
+
 def test_one_row_of_each_group_stays_although_ids_repeat(spark, scratch):
     a, b, c, d = (prose(seed, 50) for seed in range(4))
     rows = [(0, a, "x"), (1, a, "x"), (1, b, "x"), (2, c, "y"), (2, c, "x"), (2, c, "x")]
