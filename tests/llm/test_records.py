@@ -1,11 +1,13 @@
+import os
 import struct
 import zlib
 from itertools import accumulate
 
 import pytest
+from pyspark import TaskContext
 from tokenizers import Tokenizer
 
-from runsheet.llm import queries
+from runsheet.llm import queries, records
 from runsheet.llm.pretokens import tokenizer_path
 from runsheet.llm.records import (
     frame,
@@ -80,6 +82,22 @@ def test_wide_ids_odd_keys_and_the_leftovers_of_a_lost_task(spark, tmp_path):
     assert rows == [(-1, 0, empty), (4, 1, twice), (4, 4, twice), (None, 7, last)]
 
 
+def test_writers_that_die_half_way_are_replaced_without_loss(spark, tmp_path, monkeypatch):
+    def one_by_one_until_killed(sizes):
+        for row in range(len(sizes)):
+            if row == 5 and TaskContext.get().attemptNumber() == 0:
+                os._exit(1)
+            yield row, row + 1
+
+    with monkeypatch.context() as patch:
+        patch.setattr(records, "chunk_ranges", one_by_one_until_killed)
+        write_records(documents(spark, TEXTS), str(tmp_path), TOKENIZER, 2, shards=2)
+    assert len(list((tmp_path / "records").iterdir())) == 4
+    rows = read_records(read_index(spark, str(tmp_path))).orderBy("start").collect()
+    ids = with_end(TEXTS)
+    assert rows == list(zip(range(len(ids)), accumulate(map(len, ids), initial=0), ids))
+
+
 def test_an_existing_record_set_is_never_overwritten(spark, folder):
     with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
         write_records(documents(spark, ["again"]), str(folder), TOKENIZER, 2)
