@@ -8,13 +8,17 @@ from pyspark.sql import functions as F
 from runsheet.functions.coma_scale import COMPONENTS, coma_score
 from runsheet.functions.syntax import exprs, first_match, literal, mapped, one_of
 from runsheet.functions.text import yes_no
-from runsheet.model.mart import FACT_VITAL
 from runsheet.model.stage import STROKE_SCALE_SCORE, VITALS_STG, exported_fields
 from runsheet.model.table import INT, Field
 from runsheet.operators.joins import look_up
 from runsheet.operators.merge import upsert_newer
+from runsheet.operators.partitions import spread_by_key
 from runsheet.operators.ranking import Order, first_per_key
+from runsheet.operators.reshape import stack
 
+SET_KEY = ("pcr_number", "vital_taken_time")
+# The fact's key with the set first, so that one sort serves both ranking and merging.
+MEASUREMENT_KEY = (*SET_KEY, "vital_type_key")
 IS_KEYED_SET = "pcr_number IS NOT NULL AND vital_taken_time IS NOT NULL"
 
 # Every exported column is a measurement of its own, apart from these.
@@ -62,7 +66,10 @@ def score_coma_texts(vitals: DataFrame, *, corrected: bool = False) -> DataFrame
 def unpivot_measurements(
     vitals: DataFrame, *, corrected: bool = False, keep: Sequence[str] = ()
 ) -> DataFrame:
-    """One row per usable cell of each keyed vital set, repeats included, in a single scan."""
+    """One row per usable cell of each keyed vital set, repeats included, in a single scan.
+
+    The cells are stacked, which keeps the partitioning of the sets; ``unpivot`` would lose it.
+    """
     measured = _measured_in(vitals)
     ids = ["pcr_number", "vital_taken_time", "last_modified", "scale", "gcs_qualifier_list", *keep]
     cells = vitals.where(IS_KEYED_SET).selectExpr(
@@ -82,8 +89,9 @@ def unpivot_measurements(
             for name, component in COMPONENTS.items()
         ),
     ]
+    layers = [(literal(field.name), field.name) for field in measured]
     return (
-        cells.unpivot(ids, None, code, "value_text")
+        stack(cells, ids, [code, "value_text"], layers)
         .where("value_text IS NOT NULL")
         .selectExpr(
             "pcr_number",
@@ -100,6 +108,12 @@ def unpivot_measurements(
     )
 
 
+def spread_sets(vitals: DataFrame) -> DataFrame:
+    """The keyed vital sets by ``SET_KEY``, in tasks sized for the measurements that they yield."""
+    cells = " + ".join(f"count({field.name})" for field in _measured_in(vitals))
+    return spread_by_key(vitals.where(IS_KEYED_SET), SET_KEY, cells)
+
+
 def yields_measurement(codes: Collection[str]) -> str:
     """An expression for whether a staged vital set gives a measurement of one of these types."""
     cells = [f"{_usable_text(f, False)} IS NOT NULL" for f in MEASURED if f.name in codes]
@@ -110,7 +124,7 @@ def keyed_measurements(
     vitals: DataFrame, vital_types: DataFrame, *, corrected: bool = False, keep: Sequence[str] = ()
 ) -> DataFrame:
     """The measurements with their type's key. Those of a type the dimension lacks are dropped."""
-    measurements = unpivot_measurements(vitals, corrected=corrected, keep=keep)
+    measurements = unpivot_measurements(spread_sets(vitals), corrected=corrected, keep=keep)
     on = ("vital_type_code", "vital_type_code")
     keyed = look_up(measurements, vital_types, on, "vital_type_key", required=True)
     return keyed.drop("vital_type_code")
@@ -122,11 +136,12 @@ def vital_changes(
     """The measurements that one batch inserts or replaces.
 
     The choice is made per measurement, so a newer set with an empty cell leaves the older value.
-    Rows are shuffled once, on the whole key, which spreads a report with very many of them.
+    Sets are shuffled once, before they are unpivoted. They go by report and time, which spreads
+    a report with very many of them.
     """
     measurements = keyed_measurements(vitals, vital_types, corrected=corrected)
-    newest = first_per_key(measurements, FACT_VITAL.key, [NEWEST_FIRST, *BY_VALUE])
-    return upsert_newer(stored, newest, FACT_VITAL.key)
+    newest = first_per_key(measurements, MEASUREMENT_KEY, [NEWEST_FIRST, *BY_VALUE])
+    return upsert_newer(stored, newest, MEASUREMENT_KEY, partitioned_by=SET_KEY)
 
 
 def count_measurements(

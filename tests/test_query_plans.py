@@ -65,8 +65,8 @@ def test_measurements_are_ranked_merged_and_validated_on_one_shuffle(spark, samp
     read = table_reader(spark, sample)
     changes = vital_changes(*map(read, (VITALS_STG, FACT_VITAL, DIM_VITAL_TYPE)))
     plan = physical_plan(with_problems(conform(changes, FACT_VITAL.fields), FACT_VITAL, read))
-    assert plan.count("Expand") == 1
-    assert re.search("WindowGroupLimit .* Partial", plan)
+    assert re.findall("Expand|Generate", plan) == ["Generate"]
+    assert re.search("(?s)WindowGroupLimit .* Final.*Generate.*REPARTITION_BY_NUM", plan)
     assert plan.count("Exchange hashpartitioning") == 2, "one for each side of the merge"
 
 
