@@ -9,9 +9,10 @@ from runsheet.catalog import named_queries
 from runsheet.mart.vitals import vital_changes
 from runsheet.model import mart
 from runsheet.model.stage import VITALS_STG
-from runsheet.operators import partitions
+from runsheet.operators import joins, partitions
+from runsheet.operators.merge import upsert
 from runsheet.sources.table_folder import TableFolder
-from tests.helpers import T1, assert_rows, physical_plan, rows_of
+from tests.helpers import T1, T2, T3, assert_rows, physical_plan, rows_of
 
 
 @pytest.fixture
@@ -27,6 +28,12 @@ def write_plans(monkeypatch):
     return plans
 
 
+@pytest.fixture
+def large_batches(monkeypatch):
+    """Make a few keys too many for a broadcast."""
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 512)
+
+
 def _routes(plan, source):
     """For each step of the plan that matches ``source``, the steps that its rows pass, in order."""
     routes, above = [], []
@@ -59,3 +66,39 @@ def test_a_set_too_hot_for_one_task_is_ranked_before_the_shuffle(spark, monkeypa
     changes = vital_changes(vitals, rows_of(spark, mart.FACT_VITAL), types)
     assert re.search("WindowGroupLimit .* Partial", physical_plan(changes))
     assert_rows(changes, "pcr_number value_text", [("hot", "59"), ("cold", "7")])
+
+
+def test_a_batch_too_large_to_broadcast_meets_few_other_rows(spark, warehouse, large_batches):
+    taken = "TIMESTAMP_NTZ'2025-01-01' + id * INTERVAL 1 SECOND"
+    stored = spark.range(2_000).selectExpr(
+        "string(id % 7) AS pcr_number", f"{taken} AS vital_taken_time", "id AS vital_type_key"
+    )
+    stored.write.parquet(f"{warehouse.root}/given")
+    warehouse.adopt(mart.FACT_VITAL, f"{warehouse.root}/given")
+    overlap = warehouse.read_overlap(mart.FACT_VITAL, stored.where("vital_type_key < 30"))
+    found = [row.vital_type_key for row in overlap.collect()]
+    assert set(found) >= set(range(30))
+    assert len(set(found)) == len(found) < 150
+
+
+def test_large_periods_are_rewritten_without_a_sort(spark, warehouse, monkeypatch):
+    def put(**days):
+        rows = ({"pcr_number": pcr, "unit_dispatch_time": day} for pcr, day in days.items())
+        reports = rows_of(spark, fact, *rows)
+        warehouse.merge(fact, upsert(warehouse.read(fact), reports, fact.key))
+
+    def recording(folder, table, rows, period):
+        if period:
+            sorted_reports.update(row.pcr_number for row in rows.select("pcr_number").collect())
+        return write(folder, table, rows, period)
+
+    fact, write, sorted_reports = mart.FACT_INCIDENT, TableFolder.write, set()
+    monkeypatch.setattr("runsheet.sources.warehouse.LARGE_PERIOD_ROWS", 3)
+    put(a=T1, b=T1, c=T1, d=T1, x=T2, y=T2)
+    monkeypatch.setattr(TableFolder, "write", recording)
+    put(a=T3, x=T3)
+    put(b=T3)
+    assert sorted_reports == set("abxy")
+    expected = {"a": T3, "b": T3, "c": T1, "d": T1, "x": T3, "y": T2}
+    assert_rows(warehouse.read(fact), "pcr_number unit_dispatch_time", expected.items())
+    assert {part.period for part in warehouse.snapshot(fact).parts} == {*range(20250101, 20250104)}
