@@ -11,8 +11,9 @@ from runsheet.model import mart
 from runsheet.model.stage import VITALS_STG
 from runsheet.operators import joins, partitions
 from runsheet.operators.merge import upsert
+from runsheet.plans import sql as plans_sql
 from runsheet.sources.table_folder import TableFolder
-from tests.helpers import T1, T2, T3, assert_rows, physical_plan, rows_of
+from tests.helpers import T1, T2, T3, assert_matches_sql, assert_rows, physical_plan, rows_of
 
 
 @pytest.fixture
@@ -52,6 +53,12 @@ def _shuffles(plan, source):
     return [re.findall(r"Exchange hashpartitioning\((\w+)", each) for each in _routes(plan, source)]
 
 
+def _assert_only_possible_matches_are_joined(rewrite):
+    """Stored rows take two routes: straight to their period, or through the join first."""
+    whole_rows = r"FileScan parquet \[([^],]*,){6}"
+    assert _shuffles(rewrite, whole_rows) == [["_period"], ["pcr_number", "_period"]]
+
+
 def test_a_widened_stage_is_shuffled_before_it_is_unpivoted(spark, small_sample, write_plans):
     named_queries()["promote_added_vital"](spark, small_sample)
     assert _shuffles(write_plans["fact_vital"][0], "Generate|Expand") == [["_period"]]
@@ -102,3 +109,9 @@ def test_large_periods_are_rewritten_without_a_sort(spark, warehouse, monkeypatc
     expected = {"a": T3, "b": T3, "c": T1, "d": T1, "x": T3, "y": T2}
     assert_rows(warehouse.read(fact), "pcr_number unit_dispatch_time", expected.items())
     assert {part.period for part in warehouse.snapshot(fact).parts} == {*range(20250101, 20250104)}
+
+
+def test_untouched_measurements_skip_the_join(spark, small_sample, large_batches, write_plans):
+    fact = named_queries()["upsert_fact_vital_corrected"](spark, small_sample)
+    assert_matches_sql(fact, small_sample, plans_sql.CORRECTED_MEASUREMENT_FACT_SQL)
+    _assert_only_possible_matches_are_joined(write_plans["fact_vital"][1])
