@@ -115,3 +115,12 @@ def test_untouched_measurements_skip_the_join(spark, small_sample, large_batches
     fact = named_queries()["upsert_fact_vital_corrected"](spark, small_sample)
     assert_matches_sql(fact, small_sample, plans_sql.CORRECTED_MEASUREMENT_FACT_SQL)
     _assert_only_possible_matches_are_joined(write_plans["fact_vital"][1])
+
+
+def test_a_large_promotion_joins_little_of_either_fact(
+    spark, small_sample, large_batches, write_plans
+):
+    reports = named_queries()["promote_mart"](spark, small_sample)
+    assert_matches_sql(reports, small_sample, plans_sql.PROMOTED_REPORTS_SQL)
+    for fact in ("fact_incident", "fact_vital"):
+        _assert_only_possible_matches_are_joined(write_plans[fact][1])
