@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from runsheet.mart.incidents import BY_CONTENT, ROLES, count_reports, resolve_keys
-from runsheet.mart.vitals import BY_VALUE, count_measurements, keyed_measurements
+from runsheet.mart.vitals import (
+    BY_VALUE,
+    MEASUREMENT_KEY,
+    SET_KEY,
+    count_measurements,
+    keyed_measurements,
+)
 from runsheet.model.mart import DIM_VITAL_TYPE, FACT_INCIDENT, FACT_VITAL
 from runsheet.model.stage import EXPORT_DATE, INCIDENTS_STG
 from runsheet.model.table import Table
@@ -94,7 +100,7 @@ def promote_vital_stream(
         measurements = keyed_measurements(batch, types, corrected=corrected, keep=["export_date"])
         stored = _rivals(warehouse, STREAMED_MEASUREMENTS, batch)
         order = (*BY_VERSION_AND_EXPORT, *BY_VALUE)
-        changes = upsert_best(stored, measurements, FACT_VITAL.key, order)
+        changes = upsert_best(stored, measurements, MEASUREMENT_KEY, order, partitioned_by=SET_KEY)
         counts = count_measurements(batch, types, corrected=corrected)
         warehouse.merge(STREAMED_MEASUREMENTS, changes, load, counts)
         log_loads(warehouse, load.source, [FACT_VITAL])

@@ -13,6 +13,7 @@ from runsheet.operators import joins, partitions
 from runsheet.operators.merge import upsert
 from runsheet.plans import sql as plans_sql
 from runsheet.sources.table_folder import TableFolder
+from runsheet.streaming import sql as streaming_sql
 from tests.helpers import T1, T2, T3, assert_matches_sql, assert_rows, physical_plan, rows_of
 
 
@@ -124,3 +125,11 @@ def test_a_large_promotion_joins_little_of_either_fact(
     assert_matches_sql(reports, small_sample, plans_sql.PROMOTED_REPORTS_SQL)
     for fact in ("fact_incident", "fact_vital"):
         _assert_only_possible_matches_are_joined(write_plans[fact][1])
+
+
+def test_streamed_sets_are_merged_where_they_are_unpivoted(
+    spark, small_sample, large_batches, write_plans
+):
+    fact = named_queries()["stream_promote_vitals"](spark, small_sample)
+    assert_matches_sql(fact, small_sample, streaming_sql.STREAMED_MEASUREMENT_FACT_SQL)
+    assert _shuffles(write_plans["fact_vital"][0], "Generate|Expand") == [["_period"]]
