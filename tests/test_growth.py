@@ -133,3 +133,12 @@ def test_streamed_sets_are_merged_where_they_are_unpivoted(
     fact = named_queries()["stream_promote_vitals"](spark, small_sample)
     assert_matches_sql(fact, small_sample, streaming_sql.STREAMED_MEASUREMENT_FACT_SQL)
     assert _shuffles(write_plans["fact_vital"][0], "Generate|Expand") == [["_period"]]
+
+
+def test_a_large_merge_is_exact_on_edge_cases(spark, awkward, monkeypatch, write_plans):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 64)
+    fact = named_queries()["upsert_fact_vital"](spark, awkward)
+    assert_matches_sql(fact, awkward, plans_sql.MEASUREMENT_FACT_SQL)
+    changes, rewrite = write_plans["fact_vital"]
+    assert _shuffles(changes, "Generate|Expand") == [["_period"]]
+    _assert_only_possible_matches_are_joined(rewrite)
