@@ -142,3 +142,13 @@ def test_a_large_merge_is_exact_on_edge_cases(spark, awkward, monkeypatch, write
     changes, rewrite = write_plans["fact_vital"]
     assert _shuffles(changes, "Generate|Expand") == [["_period"]]
     _assert_only_possible_matches_are_joined(rewrite)
+
+
+def test_a_resumed_promotion_rewrites_each_fact_once(
+    spark, small_sample, large_batches, write_plans
+):
+    counts = named_queries()["resume_promotion"](spark, small_sample)
+    assert_matches_sql(counts, small_sample, plans_sql.PROMOTION_COUNTS_SQL)
+    for fact in ("fact_incident", "fact_vital"):
+        _, rewrite = write_plans[fact]
+        _assert_only_possible_matches_are_joined(rewrite)
