@@ -5,10 +5,11 @@ from pyspark.sql import DataFrame
 from runsheet.functions.sketches import bag_fingerprint, row_fingerprint
 from runsheet.functions.syntax import exprs, first_match, literal
 from runsheet.mart.incidents import BY_CONTENT, newest_versions
-from runsheet.mart.vitals import unpivot_measurements
+from runsheet.mart.vitals import SET_KEY, spread_sets, unpivot_measurements
 from runsheet.model.stage import REPORT_CONTENT
 from runsheet.operators.joins import splittable
 from runsheet.operators.ranking import first_per_key
+from runsheet.operators.reshape import stack
 from runsheet.operators.timeline import previous_times
 
 
@@ -37,15 +38,20 @@ def duplicate_incidents(incidents: DataFrame) -> DataFrame:
 
 
 def duplicate_vitals(vitals: DataFrame) -> DataFrame:
-    """Measurements staged more than once. Only sets that share a report and time are unpivoted."""
-    moment = ["pcr_number", "vital_taken_time"]
-    shared = vitals.groupBy(*moment).count().where("count > 1")
-    measurements = unpivot_measurements(vitals.join(splittable(shared), moment, "left_semi"))
+    """Measurements staged more than once. Only sets that share a report and time are unpivoted.
+
+    Values and versions are counted in the task that holds the set, so measurements stay in place.
+    """
+    shared = vitals.groupBy(*SET_KEY).count().where("count > 1")
+    repeated = spread_sets(vitals).join(splittable(shared), list(SET_KEY), "left_semi")
+    measurements = unpivot_measurements(repeated)
     key = ["pcr_number", "vital_type_code", "vital_taken_time"]
     varying = ["value_text", "last_modified"]
-    variants = measurements.groupingSets([[*key, column] for column in varying], *key, *varying)
+    one_at_a_time = [("value_text", "NULL"), ("NULL", "last_modified")]
+    variants = stack(measurements, key, varying, one_at_a_time)
     entries = (
-        variants.agg(*exprs("count(*) AS copies"))
+        variants.groupBy(*key, *varying)
+        .agg(*exprs("count(*) AS copies"))
         .groupBy(*key)
         .agg(
             *exprs(

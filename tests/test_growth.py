@@ -12,6 +12,7 @@ from runsheet.model.stage import VITALS_STG
 from runsheet.operators import joins, partitions
 from runsheet.operators.merge import upsert
 from runsheet.plans import sql as plans_sql
+from runsheet.quality import sql as quality_sql
 from runsheet.sources.table_folder import TableFolder
 from runsheet.streaming import sql as streaming_sql
 from tests.helpers import T1, T2, T3, assert_matches_sql, assert_rows, physical_plan, rows_of
@@ -36,6 +37,12 @@ def large_batches(monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 512)
 
 
+@pytest.fixture
+def small_tasks(monkeypatch):
+    """Make a few hundred rows all that a task should hold."""
+    monkeypatch.setattr(partitions, "ROWS_PER_TASK", 200)
+
+
 def _routes(plan, source):
     """For each step of the plan that matches ``source``, the steps that its rows pass, in order."""
     routes, above = [], []
@@ -60,6 +67,12 @@ def _assert_only_possible_matches_are_joined(rewrite):
     assert _shuffles(rewrite, whole_rows) == [["_period"], ["pcr_number", "_period"]]
 
 
+def _assert_tasks_hold(plan, rows):
+    """The plan's one sized shuffle has enough tasks for this many rows."""
+    [tasks] = re.findall(r"(\d+)\), REPARTITION_BY_NUM", plan)
+    assert int(tasks) * partitions.ROWS_PER_TASK >= rows > 10 * partitions.ROWS_PER_TASK
+
+
 def test_a_widened_stage_is_shuffled_before_it_is_unpivoted(spark, small_sample, write_plans):
     named_queries()["promote_added_vital"](spark, small_sample)
     assert _shuffles(write_plans["fact_vital"][0], "Generate|Expand") == [["_period"]]
@@ -152,3 +165,11 @@ def test_a_resumed_promotion_rewrites_each_fact_once(
     for fact in ("fact_incident", "fact_vital"):
         _, rewrite = write_plans[fact]
         _assert_only_possible_matches_are_joined(rewrite)
+
+
+def test_repeated_measurements_are_counted_in_bounded_tasks(spark, small_sample, small_tasks):
+    repeats = named_queries()["duplicate_vitals"](spark, small_sample)
+    plan = physical_plan(repeats)
+    _assert_tasks_hold(plan, named_queries()["unpivot_vitals"](spark, small_sample).count())
+    assert _shuffles(plan, "Generate|Expand") == [[], []]
+    assert_matches_sql(repeats, small_sample, quality_sql.DUPLICATE_VITALS_SQL)
