@@ -173,3 +173,10 @@ def test_repeated_measurements_are_counted_in_bounded_tasks(spark, small_sample,
     _assert_tasks_hold(plan, named_queries()["unpivot_vitals"](spark, small_sample).count())
     assert _shuffles(plan, "Generate|Expand") == [[], []]
     assert_matches_sql(repeats, small_sample, quality_sql.DUPLICATE_VITALS_SQL)
+
+
+def test_the_gate_counts_repeats_in_bounded_tasks(spark, small_sample, small_tasks, write_plans):
+    summary = named_queries()["qa_gate"](spark, small_sample)
+    [plan] = write_plans["duplicate_vitals"]
+    _assert_tasks_hold(plan, named_queries()["unpivot_vitals"](spark, small_sample).count())
+    assert_matches_sql(summary, small_sample, quality_sql.GATE_SUMMARY_SQL)
