@@ -14,6 +14,7 @@ from runsheet.operators.merge import upsert
 from runsheet.plans import sql as plans_sql
 from runsheet.quality import sql as quality_sql
 from runsheet.sources.table_folder import TableFolder
+from runsheet.sources.tables import read_table
 from runsheet.streaming import sql as streaming_sql
 from tests.helpers import T1, T2, T3, assert_matches_sql, assert_rows, physical_plan, rows_of
 
@@ -73,6 +74,13 @@ def _assert_tasks_hold(plan, rows):
     assert int(tasks) * partitions.ROWS_PER_TASK >= rows > 10 * partitions.ROWS_PER_TASK
 
 
+def _assert_measurements_are_spread_first(result, folder):
+    """Nothing sorts or groups a whole input split of the measurement fact."""
+    [route] = _routes(physical_plan(result), r"FileScan parquet \[pcr_number#\d+,vital_type_key")
+    assert re.search("Exchange|Sort|Aggregate", route).group() == "Exchange"
+    _assert_tasks_hold(route, read_table(result.sparkSession, folder, mart.FACT_VITAL).count())
+
+
 def test_a_widened_stage_is_shuffled_before_it_is_unpivoted(spark, small_sample, write_plans):
     named_queries()["promote_added_vital"](spark, small_sample)
     assert _shuffles(write_plans["fact_vital"][0], "Generate|Expand") == [["_period"]]
@@ -180,3 +188,9 @@ def test_the_gate_counts_repeats_in_bounded_tasks(spark, small_sample, small_tas
     [plan] = write_plans["duplicate_vitals"]
     _assert_tasks_hold(plan, named_queries()["unpivot_vitals"](spark, small_sample).count())
     assert_matches_sql(summary, small_sample, quality_sql.GATE_SUMMARY_SQL)
+
+
+def test_keys_are_counted_in_bounded_tasks(spark, small_sample, small_tasks):
+    summary = named_queries()["check_unique_keys"](spark, small_sample)
+    _assert_measurements_are_spread_first(summary, small_sample)
+    assert_matches_sql(summary, small_sample, quality_sql.KEY_SUMMARY_SQL)
