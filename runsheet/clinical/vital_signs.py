@@ -13,6 +13,7 @@ from runsheet.functions.sketches import approximate_percentiles, distinct_sketch
 from runsheet.functions.syntax import exprs, first_match, literal, mapped
 from runsheet.functions.times import date_of, hour_start, month_of, seconds_between
 from runsheet.mart.star import readings, with_type_code
+from runsheet.operators.partitions import spread_by_key
 
 # The lowest and highest possible value of each type that has limits.
 POSSIBLE_RANGES = {
@@ -108,9 +109,12 @@ def trends(measurements: DataFrame, vital_types: DataFrame) -> DataFrame:
 
 
 def wide_sets(measurements: DataFrame, vital_types: DataFrame) -> DataFrame:
-    """One row per report and time taken, with the charted types as columns."""
+    """One row per report and time taken, with the charted types as columns.
+
+    Aggregating text makes Spark sort its input, so that is first cut into tasks of bounded size.
+    """
     return (
-        with_type_code(measurements, vital_types)
+        with_type_code(spread_by_key(measurements, _SET), vital_types)
         .groupBy(*_SET)
         .agg(
             *exprs(

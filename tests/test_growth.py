@@ -6,6 +6,7 @@ from collections import defaultdict
 import pytest
 
 from runsheet.catalog import named_queries
+from runsheet.clinical import sql as clinical_sql
 from runsheet.mart.vitals import vital_changes
 from runsheet.model import mart
 from runsheet.model.stage import VITALS_STG
@@ -110,29 +111,6 @@ def test_a_batch_too_large_to_broadcast_meets_few_other_rows(spark, warehouse, l
     assert len(set(found)) == len(found) < 150
 
 
-def test_large_periods_are_rewritten_without_a_sort(spark, warehouse, monkeypatch):
-    def put(**days):
-        rows = ({"pcr_number": pcr, "unit_dispatch_time": day} for pcr, day in days.items())
-        reports = rows_of(spark, fact, *rows)
-        warehouse.merge(fact, upsert(warehouse.read(fact), reports, fact.key))
-
-    def recording(folder, table, rows, period):
-        if period:
-            sorted_reports.update(row.pcr_number for row in rows.select("pcr_number").collect())
-        return write(folder, table, rows, period)
-
-    fact, write, sorted_reports = mart.FACT_INCIDENT, TableFolder.write, set()
-    monkeypatch.setattr("runsheet.sources.warehouse.LARGE_PERIOD_ROWS", 3)
-    put(a=T1, b=T1, c=T1, d=T1, x=T2, y=T2)
-    monkeypatch.setattr(TableFolder, "write", recording)
-    put(a=T3, x=T3)
-    put(b=T3)
-    assert sorted_reports == set("abxy")
-    expected = {"a": T3, "b": T3, "c": T1, "d": T1, "x": T3, "y": T2}
-    assert_rows(warehouse.read(fact), "pcr_number unit_dispatch_time", expected.items())
-    assert {part.period for part in warehouse.snapshot(fact).parts} == {*range(20250101, 20250104)}
-
-
 def test_untouched_measurements_skip_the_join(spark, small_sample, large_batches, write_plans):
     fact = named_queries()["upsert_fact_vital_corrected"](spark, small_sample)
     assert_matches_sql(fact, small_sample, plans_sql.CORRECTED_MEASUREMENT_FACT_SQL)
@@ -194,3 +172,32 @@ def test_keys_are_counted_in_bounded_tasks(spark, small_sample, small_tasks):
     summary = named_queries()["check_unique_keys"](spark, small_sample)
     _assert_measurements_are_spread_first(summary, small_sample)
     assert_matches_sql(summary, small_sample, quality_sql.KEY_SUMMARY_SQL)
+
+
+def test_sets_are_pivoted_in_bounded_tasks(spark, small_sample, small_tasks):
+    sets = named_queries()["vital_sets_wide"](spark, small_sample)
+    _assert_measurements_are_spread_first(sets, small_sample)
+    assert_matches_sql(sets, small_sample, clinical_sql.WIDE_SETS_SQL)
+
+
+def test_large_periods_are_rewritten_without_a_sort(spark, warehouse, monkeypatch):
+    def put(**days):
+        rows = ({"pcr_number": pcr, "unit_dispatch_time": day} for pcr, day in days.items())
+        reports = rows_of(spark, fact, *rows)
+        warehouse.merge(fact, upsert(warehouse.read(fact), reports, fact.key))
+
+    def recording(folder, table, rows, period):
+        if period:
+            sorted_reports.update(row.pcr_number for row in rows.select("pcr_number").collect())
+        return write(folder, table, rows, period)
+
+    fact, write, sorted_reports = mart.FACT_INCIDENT, TableFolder.write, set()
+    monkeypatch.setattr("runsheet.sources.warehouse.LARGE_PERIOD_ROWS", 3)
+    put(a=T1, b=T1, c=T1, d=T1, x=T2, y=T2)
+    monkeypatch.setattr(TableFolder, "write", recording)
+    put(a=T3, x=T3)
+    put(b=T3)
+    assert sorted_reports == set("abxy")
+    expected = {"a": T3, "b": T3, "c": T1, "d": T1, "x": T3, "y": T2}
+    assert_rows(warehouse.read(fact), "pcr_number unit_dispatch_time", expected.items())
+    assert {part.period for part in warehouse.snapshot(fact).parts} == {*range(20250101, 20250104)}
