@@ -2,8 +2,10 @@
 
 import re
 from collections import defaultdict
+from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from runsheet.catalog import named_queries
 from runsheet.clinical import sql as clinical_sql
@@ -14,7 +16,7 @@ from runsheet.operators import joins, partitions
 from runsheet.operators.merge import upsert
 from runsheet.plans import sql as plans_sql
 from runsheet.quality import sql as quality_sql
-from runsheet.sources.table_folder import TableFolder
+from runsheet.sources.table_folder import OPEN_FILES_PER_TASK, TableFolder
 from runsheet.sources.tables import read_table
 from runsheet.streaming import sql as streaming_sql
 from tests.helpers import T1, T2, T3, assert_matches_sql, assert_rows, physical_plan, rows_of
@@ -45,6 +47,20 @@ def small_tasks(monkeypatch):
     monkeypatch.setattr(partitions, "ROWS_PER_TASK", 200)
 
 
+@pytest.fixture
+def bulk_plans(monkeypatch):
+    """Make a few rows a bulk, and give the plan of all that reaches Parquet, by table name."""
+    plans, parquet = defaultdict(list), DataFrameWriter.parquet
+
+    def recording(writer, path):
+        plans[Path(path).parents[1].name].append(physical_plan(writer._df))
+        parquet(writer, path)
+
+    monkeypatch.setattr("runsheet.sources.warehouse.BULK_ROWS", 2)
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return plans
+
+
 def _routes(plan, source):
     """For each step of the plan that matches ``source``, the steps that its rows pass, in order."""
     routes, above = [], []
@@ -69,6 +85,13 @@ def _assert_only_possible_matches_are_joined(rewrite):
     assert _shuffles(rewrite, whole_rows) == [["_period"], ["pcr_number", "_period"]]
 
 
+def _assert_untouched_rows_stay_in_place(rewrite):
+    """Stored rows that cannot match reach their files without a shuffle or a sort."""
+    whole_rows = r"FileScan parquet \[([^],]*,){6}"
+    assert _shuffles(rewrite, whole_rows) == [[], ["pcr_number"]]
+    assert "Sort" not in _routes(rewrite, whole_rows)[0]
+
+
 def _assert_tasks_hold(plan, rows):
     """The plan's one sized shuffle has enough tasks for this many rows."""
     [tasks] = re.findall(r"(\d+)\), REPARTITION_BY_NUM", plan)
@@ -201,3 +224,34 @@ def test_large_periods_are_rewritten_without_a_sort(spark, warehouse, monkeypatc
     expected = {"a": T3, "b": T3, "c": T1, "d": T1, "x": T3, "y": T2}
     assert_rows(warehouse.read(fact), "pcr_number unit_dispatch_time", expected.items())
     assert {part.period for part in warehouse.snapshot(fact).parts} == {*range(20250101, 20250104)}
+
+
+def test_a_bulk_promotion_leaves_untouched_rows_in_place(spark, awkward, monkeypatch, bulk_plans):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 64)
+    reports = named_queries()["promote_mart"](spark, awkward)
+    assert_matches_sql(reports, awkward, plans_sql.PROMOTED_REPORTS_SQL)
+    for fact in ("fact_incident", "fact_vital"):
+        _assert_untouched_rows_stay_in_place(bulk_plans[fact][1])
+
+
+def test_a_bulk_rewrite_splits_days_in_the_order_read(spark, warehouse, bulk_plans):
+    fact, given = mart.FACT_INCIDENT, f"{warehouse.root}/given"
+    days = dict(zip("fedcba", [T1, T2, None] * 2))
+    rows = ({"pcr_number": pcr, "unit_dispatch_time": day} for pcr, day in days.items())
+    rows_of(spark, fact, *rows).coalesce(1).write.parquet(given)
+    warehouse.adopt(fact, given)
+    moved = rows_of(spark, fact, {"pcr_number": "b", "unit_dispatch_time": T3})
+    warehouse.merge(fact, upsert(warehouse.read(fact), moved, fact.key))
+    held = {
+        part.period: "".join(row.pcr_number for row in spark.read.parquet(folder).collect())
+        for part, folder in zip(warehouse.snapshot(fact).parts, warehouse.folders(fact))
+    }
+    assert held == {20250101: "fc", 20250102: "e", 0: "da", 20250103: "b"}
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+def test_rows_of_many_periods_are_no_bulk(spark, warehouse, bulk_plans):
+    day = "TIMESTAMP_NTZ'2025-01-01' + id * INTERVAL 1 DAY AS unit_dispatch_time"
+    reports = spark.range(OPEN_FILES_PER_TASK).selectExpr("id", day)
+    assert warehouse.is_bulk(mart.FACT_INCIDENT, reports.where("id > 0"))
+    assert not warehouse.is_bulk(mart.FACT_INCIDENT, reports)
