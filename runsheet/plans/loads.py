@@ -110,7 +110,7 @@ def load_vitals(
     stored, types = warehouse.read_overlap(FACT_VITAL, vitals), warehouse.read(DIM_VITAL_TYPE)
     changes = vital_changes(vitals, stored, types, corrected=corrected)
     counts = load and count_measurements(vitals, types, corrected=corrected)
-    warehouse.merge(FACT_VITAL, changes, load, counts)
+    warehouse.merge(FACT_VITAL, changes, load, counts, bulk=warehouse.is_bulk(FACT_VITAL, vitals))
 
 
 def load_treatment_codes(

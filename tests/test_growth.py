@@ -13,6 +13,7 @@ from runsheet.mart.vitals import vital_changes
 from runsheet.model import mart
 from runsheet.model.stage import VITALS_STG
 from runsheet.operators import joins, partitions
+from runsheet.operators.constraints import ConstraintError
 from runsheet.operators.merge import upsert
 from runsheet.plans import sql as plans_sql
 from runsheet.quality import sql as quality_sql
@@ -255,3 +256,20 @@ def test_rows_of_many_periods_are_no_bulk(spark, warehouse, bulk_plans):
     reports = spark.range(OPEN_FILES_PER_TASK).selectExpr("id", day)
     assert warehouse.is_bulk(mart.FACT_INCIDENT, reports.where("id > 0"))
     assert not warehouse.is_bulk(mart.FACT_INCIDENT, reports)
+
+
+def test_a_bulk_of_measurements_is_written_where_it_is_unpivoted(
+    spark, awkward, large_batches, bulk_plans
+):
+    fact = named_queries()["upsert_fact_vital"](spark, awkward)
+    assert_matches_sql(fact, awkward, plans_sql.MEASUREMENT_FACT_SQL)
+    changes, rewrite = bulk_plans["fact_vital"]
+    assert _shuffles(changes, "Generate|Expand") == [[]]
+    _assert_untouched_rows_stay_in_place(rewrite)
+
+
+def test_a_bulk_merge_is_validated(spark, warehouse):
+    fact, report = mart.FACT_INCIDENT, {"pcr_number": "a", "unit_dispatch_time": T1}
+    with pytest.raises(ConstraintError, match="not unique"):
+        warehouse.merge(fact, rows_of(spark, fact, report, report), bulk=True)
+    assert not warehouse.snapshot(fact).parts
