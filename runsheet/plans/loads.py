@@ -97,16 +97,21 @@ def load_incidents(
     warehouse: Warehouse, incidents: DataFrame, load: Load | None = None, *, corrected: bool = False
 ) -> None:
     """Merge staged reports into the report fact. Their dimensions must be loaded first."""
+    if warehouse.snapshot(FACT_INCIDENT).has_taken(load):
+        return
     stored = warehouse.read_overlap(FACT_INCIDENT, incidents)
     members = incident_dimensions(warehouse)
     changes = incident_changes(incidents, stored, members, corrected=corrected)
-    warehouse.merge(FACT_INCIDENT, changes, load, load and count_reports(incidents))
+    bulk = warehouse.is_bulk(FACT_INCIDENT, incidents)
+    warehouse.merge(FACT_INCIDENT, changes, load, load and count_reports(incidents), bulk=bulk)
 
 
 def load_vitals(
     warehouse: Warehouse, vitals: DataFrame, load: Load | None = None, *, corrected: bool = False
 ) -> None:
     """Merge staged vital sets into the measurement fact, for the types that the mart knows."""
+    if warehouse.snapshot(FACT_VITAL).has_taken(load):
+        return
     stored, types = warehouse.read_overlap(FACT_VITAL, vitals), warehouse.read(DIM_VITAL_TYPE)
     changes = vital_changes(vitals, stored, types, corrected=corrected)
     counts = load and count_measurements(vitals, types, corrected=corrected)

@@ -19,6 +19,7 @@ from runsheet.plans import sql as plans_sql
 from runsheet.quality import sql as quality_sql
 from runsheet.sources.table_folder import OPEN_FILES_PER_TASK, TableFolder
 from runsheet.sources.tables import read_table
+from runsheet.sources.warehouse import Warehouse
 from runsheet.streaming import sql as streaming_sql
 from tests.helpers import T1, T2, T3, assert_matches_sql, assert_rows, physical_plan, rows_of
 
@@ -273,3 +274,20 @@ def test_a_bulk_merge_is_validated(spark, warehouse):
     with pytest.raises(ConstraintError, match="not unique"):
         warehouse.merge(fact, rows_of(spark, fact, report, report), bulk=True)
     assert not warehouse.snapshot(fact).parts
+
+
+def test_a_resumed_bulk_promotion_reads_each_batch_once_and_gathers_no_period(
+    spark, awkward, bulk_plans, monkeypatch
+):
+    def recording(warehouse, table, *arguments):
+        compared.append(table.name)
+        return read_overlap(warehouse, table, *arguments)
+
+    compared, read_overlap = [], Warehouse.read_overlap
+    monkeypatch.setattr(Warehouse, "read_overlap", recording)
+    counts = named_queries()["resume_promotion"](spark, awkward)
+    assert_matches_sql(counts, awkward, plans_sql.PROMOTION_COUNTS_SQL)
+    assert compared == ["fact_incident", "fact_vital"]
+    for fact in compared:
+        changes, rewrite = bulk_plans[fact]
+        assert "hashpartitioning(_period" not in changes + rewrite
