@@ -108,10 +108,10 @@ def unpivot_measurements(
     )
 
 
-def spread_sets(vitals: DataFrame) -> DataFrame:
-    """The keyed vital sets by ``SET_KEY``, in tasks sized for the measurements that they yield."""
+def spread_sets(vitals: DataFrame, rows_per_measurement: int = 1) -> DataFrame:
+    """The keyed vital sets by ``SET_KEY``, in tasks sized for the rows that they will yield."""
     cells = " + ".join(f"count({field.name})" for field in _measured_in(vitals))
-    return spread_by_key(vitals.where(IS_KEYED_SET), SET_KEY, cells)
+    return spread_by_key(vitals.where(IS_KEYED_SET), SET_KEY, cells, fan_out=rows_per_measurement)
 
 
 def yields_measurement(codes: Collection[str]) -> str:

@@ -16,17 +16,22 @@ ROWS_PER_TASK = 2_000_000
 _BUCKETS = 1024
 
 
-def spread_by_key(rows: DataFrame, key: Sequence[str], size: str = "count(*)") -> DataFrame:
+def spread_by_key(
+    rows: DataFrame, key: Sequence[str], size: str = "count(*)", *, fan_out: int = 1
+) -> DataFrame:
     """The same rows, partitioned by ``key`` into tasks of about ``ROWS_PER_TASK`` at most.
 
     One scan measures the aggregate ``size``: the number of rows that these will turn into. Grouping
     or ranking by columns that include the key then needs no further shuffle, unless a key is too
     hot for one task. Its rows are left where they are, for Spark to reduce before it shuffles.
+
+    Work that holds each of those rows ``fan_out`` times gets that many times the tasks.
     """
     bucket = f"pmod(xxhash64({', '.join(key)}), {_BUCKETS})"
     sizes = dict(rows.groupBy(F.expr(bucket)).agg(F.expr(size)).collect())
     total = sum(sizes.values())
-    tasks = max(ceil(total / ROWS_PER_TASK), rows.sparkSession.sparkContext.defaultParallelism)
+    needed = ceil(total * fan_out / ROWS_PER_TASK)
+    tasks = max(needed, rows.sparkSession.sparkContext.defaultParallelism)
     hot = [number for number, count in sizes.items() if count > total / _BUCKETS + ROWS_PER_TASK]
     if not hot:
         return rows.repartition(tasks, *key)

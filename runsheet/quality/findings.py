@@ -201,15 +201,22 @@ def uncurated_dispositions(reports: DataFrame, dispositions: DataFrame) -> DataF
 def orphan_records(
     children: Mapping[str, DataFrame], reports: DataFrame, staged_reports: DataFrame
 ) -> DataFrame:
-    """Numbers in the ``rows_per_report`` of the named child tables that the report fact lacks."""
+    """Numbers in the ``rows_per_report`` of the named child tables that the report fact lacks.
+
+    The joins sort. Spark underestimates one column of a wide table, and would otherwise broadcast
+    millions of report numbers to every task.
+    """
     numbers = union_all(
         rows.selectExpr(f"{literal(name)} AS table_name", "pcr_number", "child_rows")
         for name, rows in children.items()
     )
     pending = staged_reports.selectExpr("pcr_number", "true AS is_pending").distinct()
+    stored = reports.selectExpr("pcr_number", "true AS is_stored")
+    # Spark would repeat an anti join, and its sort of all reports, for each child table.
     return (
-        numbers.join(reports, "pcr_number", "left_anti")
-        .join(pending, "pcr_number", "left")
+        numbers.join(stored.hint("merge"), "pcr_number", "left")
+        .where("is_stored IS NULL")
+        .join(pending.hint("merge"), "pcr_number", "left")
         .fillna(False, "is_pending")
         .select("table_name", "pcr_number", "child_rows", "is_pending")
     )

@@ -43,11 +43,12 @@ def duplicate_vitals(vitals: DataFrame) -> DataFrame:
     Values and versions are counted in the task that holds the set, so measurements stay in place.
     """
     shared = vitals.groupBy(*SET_KEY).count().where("count > 1")
-    repeated = spread_sets(vitals).join(splittable(shared), list(SET_KEY), "left_semi")
+    one_at_a_time = [("value_text", "NULL"), ("NULL", "last_modified")]
+    sets = spread_sets(vitals, rows_per_measurement=len(one_at_a_time))
+    repeated = sets.join(splittable(shared), list(SET_KEY), "left_semi")
     measurements = unpivot_measurements(repeated)
     key = ["pcr_number", "vital_type_code", "vital_taken_time"]
     varying = ["value_text", "last_modified"]
-    one_at_a_time = [("value_text", "NULL"), ("NULL", "last_modified")]
     variants = stack(measurements, key, varying, one_at_a_time)
     entries = (
         variants.groupBy(*key, *varying)

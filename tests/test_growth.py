@@ -291,3 +291,16 @@ def test_a_resumed_bulk_promotion_reads_each_batch_once_and_gathers_no_period(
     for fact in compared:
         changes, rewrite = bulk_plans[fact]
         assert "hashpartitioning(_period" not in changes + rewrite
+
+
+def test_no_task_of_the_gate_holds_all_reports_or_too_many_variants(
+    spark, awkward, monkeypatch, write_plans
+):
+    measurements = named_queries()["unpivot_vitals"](spark, awkward).count()
+    monkeypatch.setattr(partitions, "ROWS_PER_TASK", measurements // 12)
+    summary = named_queries()["qa_gate"](spark, awkward)
+    assert_matches_sql(summary, awkward, quality_sql.GATE_SUMMARY_SQL)
+    [orphans], [repeats] = write_plans["orphan_records"], write_plans["duplicate_vitals"]
+    assert "Broadcast" not in orphans
+    assert orphans.count("SortMergeJoin") == 2
+    _assert_tasks_hold(repeats, 2 * measurements)
